@@ -1,8 +1,8 @@
 """Predicting a symbol's next interval. Every feature comes from intervals before that one."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +49,7 @@ def forecast_volume(records: DataFrame) -> Evaluation:
         scored = held_out.withColumn("prediction", F.log1p("previous_volume"))
     else:
         model = LinearRegression(solver="normal", regParam=_RIDGE).fit(_vectorized(training))
-        scored = model.transform(_vectorized(held_out))
+        scored = held_out.withColumn("prediction", _linear_score(model))
     in_range = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_VOLUME))
     predictions = scored.withColumn("predicted_volume", F.expm1(in_range)).select(
         "symbol", "window_start", "actual_volume", "previous_volume", "predicted_volume"
@@ -90,8 +90,7 @@ def predict_gains(records: DataFrame) -> Evaluation:
         scored = held_out.withColumn("gain_probability", F.lit(share))
     else:
         model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(_vectorized(training))
-        scored = model.transform(_vectorized(held_out))
-        scored = scored.withColumn("gain_probability", vector_to_array("probability")[1])
+        scored = held_out.withColumn("gain_probability", 1 / (1 + F.exp(-_linear_score(model))))
 
     def error(guess: Column) -> Column:
         return F.avg((guess - F.col("label")) ** 2)
@@ -106,6 +105,17 @@ def _vectorized(cases: DataFrame) -> DataFrame:
     return cases.withColumn("features", array_to_vector("features"))
 
 
+def _linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """The model's weighted sum of ``features`` as a plain expression.
+
+    ``transform`` would send the model to the executors with its training summary. That summary
+    holds the session, which cannot be serialised once any query has used an ``Observation``.
+    """
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col("features")[place] * weight for place, weight in enumerate(weights))
+    return sum(terms, F.lit(model.intercept))
+
+
 @job
 def forecast_interval_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's volume forecast 10 minutes ahead, so that a purchase can be picked early."""
