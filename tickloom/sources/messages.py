@@ -9,8 +9,8 @@ It must start with a standard JSON object; what follows the object is ignored. F
 case-sensitive and the last value of a repeated field holds. A quoted number is that number, and a
 number given as symbol or timestamp is its text. No payload can fail a job.
 
-Payloads in the producer's usual layout are taken apart by one regular expression, which is several
-times cheaper than a JSON parser. All others go through ``from_json``. Both give the same result.
+Every payload is parsed with the declared schema. The few that do not fit it are read a second time
+with all values as text, to save what can be saved and to tell what is wrong with the rest.
 """
 
 from collections.abc import Sequence
@@ -44,46 +44,61 @@ _STANDARD_JSON = {
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _JSON_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _WRITTEN_NUMBER = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
+# How from_json fills a string field from an object, an array, a boolean or a number.
+_MAY_BE_NO_STRING = r'\A(?:[{\["]|(?:true|false|[-+.\deE]++)\z)'
 _SCALAR_MARK = "="
 
 
-def decode(records: DataFrame, unknown_fields: bool = False) -> DataFrame:
+def message_schema(prices: Sequence[str] = PRICE_FIELDS) -> str:
+    """The declared schema of a payload, narrowed to the given price fields."""
+    numbers = ", ".join(f"{field}: double" for field in prices)
+    return f"{_text_schema(TEXT_FIELDS)}, {PRICE_OBJECT} struct<{numbers}>"
+
+
+def decode(
+    records: DataFrame, prices: Sequence[str] = PRICE_FIELDS, unknown_fields: bool = False
+) -> DataFrame:
     """Add the content of each record's ``payload``, keeping every row.
 
-    The new columns are ``symbol``, ``tick_time``, the price fields (null unless finite, volume
+    The new columns are ``symbol``, ``tick_time``, the ``prices`` (null unless finite, volume
     without its sign), and the flags ``is_object`` and ``has_price_data``. On request there is also
     ``unknown_fields``: the different fields that the schema lacks, each as ``in_price_data`` and
     ``field_name``.
     """
-    usual, message = F.col("is_usual"), F.col("message")
-    prices = F.from_json(_price_object(), _text_schema(PRICE_FIELDS), _STANDARD_JSON)
-    parsed = _parse(records).withColumn("prices", prices)
-
-    def usual_value(field: str) -> Column:
-        return F.col("usual_values")[(*TEXT_FIELDS, *PRICE_FIELDS).index(field)]
+    payload, typed, fits = F.col("payload"), F.col("typed"), F.col("fits")
+    verdict = _fits_schema(typed)
+    if unknown_fields:
+        verdict &= _has_nothing_else(typed, payload, prices)
+    as_text = _parse(_mark_scalars(payload), _text_schema(MESSAGE_FIELDS))
+    parsed = (
+        records.withColumn("typed", _parse(payload, message_schema(prices)))
+        .withColumn("fits", verdict)
+        .withColumn("message", F.when(~fits, as_text))
+        .withColumn("prices", _parse(_price_object(), _text_schema(prices)))
+    )
 
     def text(field: str) -> Column:
-        return F.when(usual, usual_value(field)).otherwise(_scalar(message[field]))
+        return F.when(fits, typed[field]).otherwise(_scalar(F.col("message")[field]))
 
     def number(field: str) -> Column:
         written = _scalar(F.col("prices")[field])
-        digits = F.when(usual, usual_value(field)).when(written.rlike(_WRITTEN_NUMBER), written)
-        return digits.try_cast("double")
+        value = F.when(fits, typed[PRICE_OBJECT][field])
+        value = value.when(written.rlike(_WRITTEN_NUMBER), written.try_cast("double"))
+        return F.abs(value) if field == "volume" else value
 
     content = {
-        "is_object": usual | _is_object(),
-        "has_price_data": usual | _price_object().isNotNull(),
+        "is_object": fits | _was_read(F.col("message")),
+        "has_price_data": (fits & typed[PRICE_OBJECT].isNotNull()) | _price_object().isNotNull(),
         "symbol": text("symbol"),
         "tick_time": text("timestamp"),
-        **{field: number(field) for field in PRICE_FIELDS},
+        **{field: number(field) for field in prices},
     }
     if unknown_fields:
-        content["unknown_fields"] = _unknown_fields()
+        content["unknown_fields"] = F.when(fits, F.array()).otherwise(_unknown_fields())
     return (
         with_columns_once(parsed, content)
         .select(*records.columns, *content)
-        .withColumns({field: finite_or_null(F.col(field)) for field in PRICE_FIELDS})
-        .withColumn("volume", F.abs("volume"))
+        .withColumns({field: finite_or_null(F.col(field)) for field in prices})
     )
 
 
@@ -108,11 +123,37 @@ def rejection_reason(needed: Sequence[str] = CORE_FIELDS, exact: bool = False) -
     return reason
 
 
+def _parse(json: Column, schema: str) -> Column:
+    return F.from_json(json, f"{schema}, unreadable string", _STANDARD_JSON)
+
+
+def _was_read(parsed: Column) -> Column:
+    return parsed.isNotNull() & parsed["unreadable"].isNull()
+
+
+def _fits_schema(typed: Column) -> Column:
+    """True where each declared field of a payload is missing, null or surely of its type."""
+    fits = _was_read(typed)
+    for field in TEXT_FIELDS:
+        fits &= typed[field].isNull() | ~typed[field].rlike(_MAY_BE_NO_STRING)
+    return fits
+
+
+def _has_nothing_else(typed: Column, payload: Column, prices: Sequence[str]) -> Column:
+    """True where the declared names and texts account for every quotation mark in a payload."""
+    quoted = len(MESSAGE_FIELDS) + len(prices) + len(TEXT_FIELDS)
+    marks = F.octet_length(payload) - F.octet_length(F.replace(payload, F.lit('"')))
+    complete = marks == 2 * quoted
+    for value in [typed[name] for name in TEXT_FIELDS] + [typed[PRICE_OBJECT][p] for p in prices]:
+        complete &= value.isNotNull()
+    return complete
+
+
 def _unknown_fields() -> Column:
     def unknown(json: Column, known: Sequence[str], in_price_data: bool) -> Column:
-        names = F.array_except(F.json_object_keys(F.when(_is_object(), json)), F.lit(list(known)))
+        names = F.json_object_keys(F.when(_was_read(F.col("message")), json))
         return F.transform(
-            F.coalesce(names, F.array()),
+            F.coalesce(F.array_except(names, F.lit(list(known))), F.array()),
             lambda name: F.struct(
                 F.lit(in_price_data).alias("in_price_data"), name.alias("field_name")
             ),
@@ -124,32 +165,6 @@ def _unknown_fields() -> Column:
     )
 
 
-def _parse(records: DataFrame) -> DataFrame:
-    """Add ``usual_values`` for payloads in the usual layout and ``message`` for all others."""
-    payload = F.col("payload")
-    last_value = F.element_at("usual_values", -1)
-    schema = _text_schema((*MESSAGE_FIELDS, "unreadable"))
-    message = F.from_json(_mark_scalars(payload), schema, _STANDARD_JSON)
-    return (
-        records.withColumn("usual_values", _usual_values(payload))
-        .withColumn("is_usual", F.coalesce(last_value != "", F.lit(False)))
-        .withColumn("message", F.when(~F.col("is_usual"), message))
-    )
-
-
-def _usual_values(payload: Column) -> Column:
-    """The values of a payload that has just the declared fields, in order and without escapes.
-
-    For any other payload all values are empty.
-    """
-    texts = [rf'"{field}": ?"([^"\\\x00-\x1f]*+)"' for field in TEXT_FIELDS]
-    numbers = [rf'"{field}": ?(?:({_JSON_NUMBER})|"({_JSON_NUMBER})")' for field in PRICE_FIELDS]
-    layout = r"\{" + ", ?".join(texts) + rf', ?"{PRICE_OBJECT}": ?\{{' + ", ?".join(numbers) + "}}"
-    # Each number has two groups, bare and quoted, of which one is empty.
-    groups = "$1\n$2\n$3$4\n$5$6\n$7$8\n$9$10\n$11$12"
-    return F.split(F.regexp_replace(payload, rf"(?s)\A(?:{layout}.*|.*)", groups), "\n")
-
-
 def _mark_scalars(payload: Column) -> Column:
     """Turn every field value that is a string or a number into a string with a leading mark.
 
@@ -167,10 +182,6 @@ def _scalar(value: Column) -> Column:
     return F.when(value.startswith(_SCALAR_MARK), F.substr(value, F.lit(2)))
 
 
-def _is_object() -> Column:
-    return F.col("message").isNotNull() & F.col("message.unreadable").isNull()
-
-
 def _price_object() -> Column:
     value = F.col("message")[PRICE_OBJECT]
     return F.when(value.startswith("{"), value)

@@ -119,7 +119,7 @@ class MessageJob(WindowJob):
 
     def plan(self, feed: Feed) -> DataFrame:
         reason = F.col("reason")
-        decoded = decode(feed.of_topic(self.topic).rows)
+        decoded = decode(feed.of_topic(self.topic).rows, self.fields)
         is_rejected = reason.isNotNull() & F.col("topic").isNotNull()
         ticks = decoded.withColumn("reason", rejection_reason(self.fields, exact=True)).withColumns(
             {
