@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import slot_number
+from tickloom.session import shuffle_partitions
 from tickloom.storage import materialize
 
 # The numpy steps travel with their tasks, so executors need not have this package installed.
@@ -28,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_SYMBOLS = 512
 CHUNK_INTERVALS = 2048
 
+_LEAST_BLOCK_SYMBOLS = 32
 # Below this share of the raw sum of squares, a variance from matrix products has lost digits.
 _CANCELLATION = 1e-6
 
@@ -53,12 +55,17 @@ def tile_returns(
         .agg(F.collect_list(point).alias("points"))
         .select("symbol", "chunk", "points.place", "points.log_return")
     )
-    blocks = max(1, math.ceil(pieces.select("symbol").distinct().count() / block_symbols))
+    symbols = pieces.select("symbol").distinct().count()
+    # Even few symbols are cut into enough blocks to give every partition a tile.
+    partitions = shuffle_partitions(returns.sparkSession)
+    enough = min(math.isqrt(2 * partitions), symbols // _LEAST_BLOCK_SYMBOLS)
+    blocks = max(1, enough, math.ceil(symbols / block_symbols))
+    tile_number = (F.col("right") * (F.col("right") + 1) / 2 + F.col("left")).cast("int")
     return (
         pieces.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .repartition(blocks * (blocks + 1) // 2, "left", "right")
+        .repartitionById(blocks * (blocks + 1) // 2, tile_number)
         .sortWithinPartitions("left", "right", "chunk")
     )
 

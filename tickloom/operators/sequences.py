@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import INTERVALS, Windows
+from tickloom.functions.clock import HOURS, MINUTES
 from tickloom.session import max_group_rows, shuffle_partitions
 from tickloom.storage import materialize
 
@@ -40,19 +40,18 @@ def range_blocks(
 
 
 def time_blocks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str] = ARRIVAL_ORDER,
-    spans: Windows = INTERVALS,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ARRIVAL_ORDER
 ) -> DataFrame:
     """Cut sequences at fixed times of the first ``order`` column, which takes no shuffle.
 
-    If a burst makes any such block too large for one task, :func:`range_blocks` cuts instead.
+    Blocks are hours, or minutes if a count shows that some hour is too large for one task. If a
+    burst overfills even a minute, :func:`range_blocks` cuts instead.
     """
-    blocked = rows.withColumn("block", spans.of(order[0])["start"])
-    largest, total = group_sizes(blocked, [*keys, "block"])
-    if largest <= max_group_rows(rows.sparkSession):
-        return blocked
+    for spans in (HOURS, MINUTES):
+        blocked = rows.withColumn("block", spans.of(order[0])["start"])
+        largest, total = group_sizes(blocked, [*keys, "block"])
+        if largest <= max_group_rows(rows.sparkSession):
+            return blocked
     return range_blocks(rows, keys, order, total)
 
 

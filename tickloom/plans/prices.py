@@ -106,7 +106,7 @@ def prices_in_busiest_coin(records: DataFrame, max_age: int = 10) -> DataFrame:
     order = ("arrived_at", "is_quoted", "tick_id")
     sequence = ticks.withColumn("is_quoted", F.col("symbol") != base_symbol)
     base_tick = F.when(~F.col("is_quoted"), F.struct("arrived_at", "tick_id", "close"))
-    priced = with_earlier_max(time_blocks(sequence, [], order, MINUTES), "base", base_tick, [], order)
+    priced = with_earlier_max(time_blocks(sequence, [], order), "base", base_tick, [], order)
     fresh = F.col("base.arrived_at") >= F.col("arrived_at") - minutes(max_age)
     return priced.where("is_quoted").select(
         "tick_id",

@@ -1,68 +1,91 @@
 """The analyses within each buyer's own list of symbols.
 
-Ticks are reduced to one row per window and symbol before they meet the lists, so a symbol that is
-on many lists is aggregated only once.
+Ticks are reduced to one row per window and symbol, and those are ranked across the whole market,
+before they meet the lists. The winner of a list is then simply its member with the best rank. So a
+symbol that is on many lists is aggregated only once, and the large table of lists by windows holds
+nothing but a few numbers, which Spark aggregates without sorting.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
-from tickloom.functions.clock import INTERVALS, SLIDING, Windows
-from tickloom.functions.measures import amount, gain_units, named, profit_key
+from tickloom.functions.clock import INTERVALS, SLIDING, Windows, minutes
+from tickloom.functions.measures import amount, gain_units, profit_key
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.ranking import with_rank
-from tickloom.operators.windows import WINDOW
 from tickloom.plans.profit import price_totals
 from tickloom.plans.volume import volume_totals
+from tickloom.session import shuffle_partitions
 from tickloom.sources.tables import read_table, read_ticks
+from tickloom.storage import materialize
+
+_MEMBER = ["watchlist_id", "place"]
 
 
 def members(watchlists: DataFrame) -> DataFrame:
-    """One row per ``watchlist_id`` and different, non-null ``symbol`` on that list."""
+    """One row per ``watchlist_id`` and different, non-null ``symbol``, numbered by ``place``."""
     symbols = F.array_distinct(F.array_compact("symbols"))
-    return watchlists.select("watchlist_id", F.explode(symbols).alias("symbol"))
+    return watchlists.select("watchlist_id", F.posexplode(symbols).alias("place", "symbol"))
 
 
 def pick_by_volume(
     records: DataFrame, watchlists: DataFrame, intervals: Windows = INTERVALS
 ) -> DataFrame:
     """Per list and interval: its most traded member, how many traded, and their total volume."""
-    ranked = with_rank(volume_totals(records, intervals), "rank", F.col("volume_units"), WINDOW)
-    volumes = ranked.select(*WINDOW, "symbol", "rank", amount("volume"))
-    return (
-        lookup_join(volumes, members(watchlists), ["symbol"], "window_end")
-        .groupBy("watchlist_id", *WINDOW)
+    listed = members(watchlists)
+    ranked = _with_market_rank(volume_totals(records, intervals), F.col("volume_units"))
+    volumes = ranked.select("window_end", "symbol", "rank", amount("volume"))
+    picks = (
+        lookup_join(volumes, listed, ["symbol"], "window_end")
+        .groupBy("watchlist_id", "window_end")
         .agg(
-            F.min_by("symbol", "rank").alias("symbol"),
+            F.min_by("place", "rank").alias("place"),
             F.max("volume").alias("volume"),
             F.count("*").cast("int").alias("traded_members"),
             F.sum("volume").alias("list_volume"),
         )
     )
+    start = (F.col("window_end") - minutes(intervals.length)).alias("window_start")
+    return picks.join(listed, _MEMBER).select(
+        "watchlist_id", start, "window_end", "symbol", "volume", "traded_members", "list_volume"
+    )
 
 
 def count_profit_wins(
     records: DataFrame, watchlists: DataFrame, windows: Windows = SLIDING
 ) -> DataFrame:
     """Per list and member: in how many windows it traded, won, and won with a profit above 0."""
-    # The exact comparison is done once per window; within a list the market rank then decides.
-    ranked = with_rank(price_totals(records, windows), "rank", profit_key(), ["window_end"])
-    ranks = ranked.select("window_end", "symbol", "rank", (gain_units() > 0).alias("gainful"))
     listed = members(watchlists)
-    best = F.min("rank").over(Window.partitionBy("watchlist_id", "window_end"))
-    counts = {
-        "window_count": F.count("won"),
-        "win_count": F.count_if("won"),
-        "gainful_win_count": F.count_if(F.col("won") & F.col("gainful")),
-    }
-    return (
+    sums = materialize(price_totals(records, windows))
+    ranks = _with_market_rank(sums, profit_key()).select(
+        "window_end", "symbol", "rank", (gain_units() > 0).alias("gainful")
+    )
+    wins = (
         lookup_join(ranks, listed, ["symbol"], "window_end")
-        .select("watchlist_id", "symbol", "gainful", (F.col("rank") == best).alias("won"))
-        .unionByName(listed, allowMissingColumns=True)
-        .groupBy("watchlist_id", "symbol")
-        .agg(*named(counts))
+        .groupBy("watchlist_id", "window_end")
+        .agg(F.min_by("place", "rank").alias("place"), F.bool_or("gainful").alias("gainful"))
+        .groupBy(_MEMBER)
+        .agg(F.count("*").alias("win_count"), F.count_if("gainful").alias("gainful_win_count"))
     )
+    traded = sums.groupBy("symbol").agg(F.count("*").alias("window_count"))
+    counts = ["window_count", "win_count", "gainful_win_count"]
+    return (
+        lookup_join(listed, traded, ["symbol"], "watchlist_id", "left")
+        .join(wins, _MEMBER, "left")
+        .fillna(0, counts)
+        .select("watchlist_id", "symbol", *counts)
+    )
+
+
+def _with_market_rank(totals: DataFrame, score: Column) -> DataFrame:
+    """Add each symbol's ``rank`` in its window.
+
+    The number of partitions is stated, because Spark would merge them by their present size and
+    not by what the join with the lists makes of them.
+    """
+    spread = totals.repartition(shuffle_partitions(totals.sparkSession), "window_end")
+    return with_rank(spread, "rank", score, ["window_end"])
 
 
 @job
