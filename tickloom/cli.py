@@ -31,7 +31,14 @@ def _parser() -> argparse.ArgumentParser:
     analysis.add_argument("checkpoint_folder", help="also gets the output and the quarantine")
     analysis.add_argument("number", type=int, help="1: mean close, 2: top profit, 3: top volume")
     analysis.add_argument("--batch-interval", default=BATCH_INTERVAL, help="default: %(default)s")
-    analysis.add_argument("--starting-offsets", default="latest", help="default: %(default)s")
+    analysis.add_argument(
+        "--broker-option",
+        type=_name_and_value,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="for Spark's Kafka source, such as startingOffsets=earliest; may be repeated",
+    )
     analysis.add_argument(
         "--max-disorder", type=int, default=1, help="minutes a window stays open after its end"
     )
@@ -49,6 +56,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _name_and_value(option: str) -> tuple[str, str]:
+    name, equals, value = option.partition("=")
+    if not name or not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {option!r}")
+    return name, value
+
+
 def _analyse(arguments: argparse.Namespace) -> None:
     run_analysis(
         build_session(),
@@ -58,7 +72,7 @@ def _analyse(arguments: argparse.Namespace) -> None:
         checkpoint_folder=arguments.checkpoint_folder,
         analysis=arguments.number,
         batch_interval=arguments.batch_interval,
-        starting_offsets=arguments.starting_offsets,
+        broker_options=dict(arguments.broker_option),
         max_disorder=arguments.max_disorder,
         follow=arguments.follow,
         console=not arguments.quiet,

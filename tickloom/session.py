@@ -8,15 +8,21 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.tickloom.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.tickloom.maxBroadcastBytes"
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Spark removes the files behind a checkpointed DataFrame once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(
     name: str = "tickloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import storage
 
-_PREFIX = "batch_id="
-
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -44,11 +42,10 @@ class BatchLog:
 
         A repeated batch finds the same state as its first attempt did.
         """
-        names = storage.child_names(self.spark, self.path)
-        written = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        written = map(int, storage.partition_values(self.spark, self.path, "batch_id"))
         last = max((earlier for earlier in written if earlier < batch_id), default=None)
         folders = [] if last is None else [self._folder(last)]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{_PREFIX}{batch_id}"
+        return f"{self.path}/batch_id={batch_id}"

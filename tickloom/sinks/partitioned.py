@@ -89,6 +89,4 @@ class PartitionedTable:
         return f"{self.path}/{self.partition}={value}"
 
     def _present(self) -> set[str]:
-        prefix = f"{self.partition}="
-        names = storage.child_names(self.spark, self.path)
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return storage.partition_values(self.spark, self.path, self.partition)

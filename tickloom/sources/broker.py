@@ -1,5 +1,7 @@
 """Reading a Kafka topic. This needs Spark's ``spark-sql-kafka-0-10`` package."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,28 +11,27 @@ from tickloom.functions.clock import from_instant
 LOG_APPEND_TIME = 1
 
 
-def broker_options(
-    servers: str, topic: str, consumer_group: str, starting_offsets: str = "latest"
-) -> dict[str, str]:
-    """Options of the Kafka source. ``starting_offsets`` only counts while there is no checkpoint."""
-    return {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
-        "kafka.group.id": consumer_group,
-        "startingOffsets": starting_offsets,
-    }
-
-
 def stream_topic(
     spark: SparkSession,
     servers: str,
     topic: str,
     consumer_group: str,
-    starting_offsets: str = "latest",
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The records of one topic as a stream with the columns of ``tick_messages``."""
-    options = broker_options(servers, topic, consumer_group, starting_offsets)
-    return as_messages(spark.readStream.format("kafka").options(**options).load())
+    """The records of one topic as a stream with the columns of ``tick_messages``.
+
+    While there is no checkpoint, reading begins at the latest offsets. ``options`` go to Spark's
+    Kafka source, for instance ``startingOffsets`` or the ``kafka.`` settings of a secured cluster.
+    """
+    defaults = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "kafka.group.id": consumer_group,
+        "startingOffsets": "latest",
+        # Records are often routed by symbol. This splits a busy symbol's partition among tasks.
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
+    }
+    return as_messages(spark.readStream.load(format="kafka", **(defaults | dict(options or {}))))
 
 
 def as_messages(kafka_records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Intermediate data, kept in the cluster's shared folder so that it outlives any executor."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.session import is_local
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -26,20 +29,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that no other run uses. It is logged, so output can be found."""
+    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _log.info("Writing to %s", folder)
+    return folder
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder in the shared folder that is removed again when the block ends."""
-    folder = new_folder(spark, purpose)
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new subfolder of ``parent`` that is removed again when the block ends without an error.
+
+    One that a failed run left behind is handed out instead, to go on from, and is not removed.
+    """
+    left_behind = [name for name in child_names(spark, parent) if name.startswith("scratch-")]
+    if left_behind:
+        yield f"{parent}/{left_behind[0]}"
+        return
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
     make_folder(spark, folder)
-    try:
-        yield folder
-    finally:
-        files, path = _locate(spark, folder)
-        files.delete(path, True)
+    yield folder
+    files, path = _locate(spark, folder)
+    files.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -84,6 +94,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(path)]
 
 
+def partition_values(spark: SparkSession, table: str, column: str) -> set[str]:
+    """The values of ``column`` for which the folder ``table`` has a partition."""
+    prefix = f"{column}="
+    names = child_names(spark, table)
+    return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target`` on the same file system."""
     files, path = _locate(spark, source)

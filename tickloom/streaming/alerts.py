@@ -121,10 +121,10 @@ class VolumeSurges(WindowJob):
 @job
 def stream_quiet_symbol_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a symbol is silent for over 10 minutes, and the time it came back."""
-    return QuietSymbols.in_new_folder(spark).replay_from(data_dir)
+    return QuietSymbols.in_new_folder(spark).replay(data_dir)
 
 
 @job
 def stream_volume_surges(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a symbol trades far more in 10 minutes than during the hour before."""
-    return VolumeSurges.in_new_folder(spark).replay_from(data_dir)
+    return VolumeSurges.in_new_folder(spark).replay(data_dir)

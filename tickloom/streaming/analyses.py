@@ -24,8 +24,6 @@ from tickloom.operators.ranking import with_rank
 from tickloom.operators.reports import average_report, profit_report, volume_report
 from tickloom.operators.windows import WINDOW, WINDOW_SCHEMA
 from tickloom.sources.messages import CORE_FIELDS
-from tickloom.sources.tables import table_path
-from tickloom.streaming.replay import replay_by_arrival
 from tickloom.streaming.windowed import MessageJob, last_window_end
 
 
@@ -155,43 +153,41 @@ def _with_carried_volume(owner: MessageJob, closed: DataFrame, batch_id: int) ->
 @job
 def stream_moving_avg_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis 1 on the feed: each symbol's mean close over 10 minutes, every 5 minutes."""
-    return MovingAverageClose.in_new_folder(spark).replay_from(data_dir)
+    return MovingAverageClose.in_new_folder(spark).replay(data_dir)
 
 
 @job
 def stream_hourly_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis 1 over a whole hour, kept up from 5-minute panes so that no tick is added twice."""
     hourly = MovingAverageClose.in_new_folder(spark, windows=Windows(length=60, slide=5))
-    return hourly.replay_from(data_dir)
+    return hourly.replay(data_dir)
 
 
 @job
 def stream_top_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis 2 on the feed: the symbol with the greatest profit over 10 minutes, every 5."""
-    return TopProfit.in_new_folder(spark).replay_from(data_dir)
+    return TopProfit.in_new_folder(spark).replay(data_dir)
 
 
 @job
 def stream_running_volume_top_four(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis 3 on the feed: every 10 minutes, the four symbols most traded since the start."""
-    return TopRunningVolume.in_new_folder(spark).replay_from(data_dir)
+    return TopRunningVolume.in_new_folder(spark).replay(data_dir)
 
 
 @job
 def stream_purchase_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four most traded symbols of each 10 minutes of the feed, and which of them to buy."""
-    return PurchasePick.in_new_folder(spark).replay_from(data_dir)
+    return PurchasePick.in_new_folder(spark).replay(data_dir)
 
 
 @job
 def stream_combined_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three analyses on one board, which shows where the profit and volume picks agree."""
-    return CombinedBoard.in_new_folder(spark).replay_from(data_dir)
+    return CombinedBoard.in_new_folder(spark).replay(data_dir)
 
 
 @job
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume job stopped twice in mid-stream, each time going on from its checkpoint."""
-    volumes = IntervalVolumes.in_new_folder(spark)
-    path = table_path(data_dir, volumes.table)
-    return volumes.run(replay_by_arrival(spark, path, volumes.table, parts=3))
+    return IntervalVolumes.in_new_folder(spark).replay_by_arrival(data_dir, min_runs=3)

@@ -88,4 +88,4 @@ def archive_summary(archived: DataFrame) -> DataFrame:
 @job
 def stream_archive_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed in a table by day, each broker record once, and sum up what it holds."""
-    return archive_summary(TickArchive.in_new_folder(spark).replay_from(data_dir))
+    return archive_summary(TickArchive.in_new_folder(spark).replay(data_dir))

@@ -14,7 +14,7 @@ from tickloom.sinks.batch_log import BatchLog
 from tickloom.sources.tables import table_path
 from tickloom.storage import new_folder
 from tickloom.streaming.feeds import Feed
-from tickloom.streaming.replay import replay_files
+from tickloom.streaming.replay import Replay
 
 BATCH_INTERVAL = "1 minute"
 # Into how many batches, at least, a stored table is cut for jobs that revise earlier results.
@@ -27,6 +27,7 @@ _DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 _WATCH_SECONDS = 10
 
@@ -102,15 +103,17 @@ class StreamJob(ABC):
                 raise LateInputError(f"Batches {sorted(late_batches)} came too late to be counted.")
         return self.result()
 
-    def replay(self, path: str, min_batches: int = 1, name: str | None = None) -> DataFrame:
-        """Run over the whole stored table at ``path``, last windows included."""
-        marks_folder = f"{self.folder}/marks" if self.closes_windows else None
-        feeds = replay_files(self.spark, path, self.table, marks_folder, min_batches)
-        return self.run(feeds, name=name)
+    def replay_of(self, path: str) -> Replay:
+        """The stored table at ``path``, ready to be played to this job with :meth:`run`."""
+        return Replay(self.spark, path, self.table, f"{self.folder}/replay", self.closes_windows)
 
-    def replay_from(self, data_dir: str, min_batches: int = 1) -> DataFrame:
-        """:meth:`replay` the job's table in a folder of tables."""
-        return self.replay(table_path(data_dir, self.table), min_batches)
+    def replay(self, data_dir: str, min_batches: int = 1) -> DataFrame:
+        """Run over the job's table in a folder of tables, file by file, last windows included."""
+        return self.run(self.replay_of(table_path(data_dir, self.table)).by_file(min_batches))
+
+    def replay_by_arrival(self, data_dir: str, min_runs: int = REPLAY_BATCHES) -> DataFrame:
+        """Like :meth:`replay`, in order of arrival, with a stop and restart after each stretch."""
+        return self.run(self.replay_of(table_path(data_dir, self.table)).by_arrival(min_runs))
 
     def log(self, name: str, schema: str) -> BatchLog:
         """A table in the job's folder that is written batch by batch."""

@@ -16,20 +16,12 @@ from tickloom.operators.cleaning import (
 from tickloom.operators.picks import average_closes
 from tickloom.operators.windows import WINDOW, WINDOW_SCHEMA, aggregate_windows, with_window
 from tickloom.sinks.partitioned import PartitionedTable
-from tickloom.sources.tables import table_path
 from tickloom.storage import cached
 from tickloom.streaming.base import REPLAY_BATCHES, StreamJob
-from tickloom.streaming.feeds import Feed, with_clock, with_window_bounds
-from tickloom.streaming.replay import replay_by_arrival
+from tickloom.streaming.feeds import Feed, with_clock
 from tickloom.streaming.windowed import WindowJob, masked_ticks
 
 
-def _with_placing_time(masked: DataFrame) -> DataFrame:
-    """Add ``time``: event time for usable ticks, and arrival for rows that only move the clock."""
-    time = F.when(F.col("symbol").isNotNull(), F.col("event_time")).otherwise(F.col("arrived_at"))
-    return masked.withColumn("time", time)
-
-
 class EventTimeAverage(WindowJob):
     """Mean closes in windows of event time that close ``grace`` minutes after their end.
 
@@ -58,7 +50,9 @@ class EventTimeAverage(WindowJob):
 
     def plan(self, feed: Feed) -> DataFrame:
         usable = is_usable("open", "close", exact=True) & F.col("event_time").isNotNull()
-        ticks = _with_placing_time(masked_ticks(with_event_time(feed.rows), usable))
+        # Rows that only move the clock are placed by their arrival.
+        time = F.when(F.col("symbol").isNull(), F.col("arrived_at")).otherwise(F.col("event_time"))
+        ticks = masked_ticks(with_event_time(feed.rows), usable).withColumn("time", time)
         closes_at = F.col("window_end") + minutes(self.grace)
         placed = with_window(ticks, self.windows, "time").withColumn("closes_at", closes_at)
 
@@ -92,42 +86,54 @@ class EventTimeAverage(WindowJob):
         return self._missed.read().drop("batch_id")
 
 
-class DistinctVolume(WindowJob):
+class DistinctVolume(StreamJob):
     """Ticks and volume per interval of event time, with resent ticks counted once.
 
-    Only ticks dated within ``max_offset`` minutes of their arrival are used. That bounds how long a
-    tick must be remembered: every copy arrives before the watermark passes its event time.
+    Only ticks dated within ``max_offset`` minutes of their arrival are used. That bounds how long
+    the state store must remember a tick: every copy arrives before the watermark passes its event
+    time. Each batch logs what its new ticks add, so the totals are current long before that.
     """
 
-    schema = f"{WINDOW_SCHEMA}, symbol string, tick_count bigint, volume double"
+    output_mode = "update"
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        windows: Windows | None = None,
+        intervals: Windows = INTERVALS,
         max_offset: int = 12 * 60,
     ) -> None:
-        super().__init__(spark, folder, windows)
+        super().__init__(spark, folder)
+        self.intervals = intervals
         self.max_offset = max_offset
+        schema = f"{WINDOW_SCHEMA}, symbol string, tick_count bigint, volume double"
+        self._additions = self.log("output", schema)
 
     def plan(self, feed: Feed) -> DataFrame:
         plausible = F.abs(F.col("event_time") - F.col("arrived_at")) <= minutes(self.max_offset)
-        ticks = masked_ticks(with_event_time(feed.rows), is_usable("volume") & plausible)
         prices = comparable_prices()
+        ticks = timed(usable_ticks(feed.rows, "volume")).where(plausible).withColumns(prices)
         # One tick may be ahead by the full offset, and the next behind by as much.
         delay = 2 * self.max_offset + feed.max_disorder + 1
-        different = (
-            with_clock(_with_placing_time(ticks).withColumns(prices), "time", delay)
-            .select("clock", "symbol", *prices)
-            .dropDuplicates()
+        # Unlike dropDuplicates, an aggregation merges copies before the shuffle, so a flood of one
+        # tick stays cheap. A tick is new if all its copies came in the batch that reports it.
+        return (
+            with_clock(ticks.select("event_time", "symbol", *prices), "event_time", delay)
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("clock", "symbol", *prices)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+            .select("symbol", from_instant(F.col("clock")).alias("event_time"), "sent_volume")
         )
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
         sums = {"tick_count": F.count("*"), "volume": F.sum(F.abs("sent_volume"))}
-        grouped = different.groupBy(self.windows.of("clock"), "symbol")
-        return with_window_bounds(grouped.agg(*named(sums)))
+        added = aggregate_windows(batch, self.intervals, sums, time="event_time")
+        self._additions.write(added, batch_id)
 
-    def finish(self, closed: DataFrame, batch_id: int) -> DataFrame:
-        return closed.select(*WINDOW, "symbol", "tick_count", "volume")
+    def result(self) -> DataFrame:
+        sums = {name: F.sum(name) for name in ("tick_count", "volume")}
+        return self._additions.read().groupBy(*WINDOW, "symbol").agg(*named(sums))
 
 
 class CorrectedVolume(StreamJob):
@@ -179,18 +185,16 @@ class CorrectedVolume(StreamJob):
 @job
 def stream_event_time_moving_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis 1 on the ticks' own time, leaving out what comes over a minute after a window."""
-    return EventTimeAverage.in_new_folder(spark).replay_from(data_dir)
+    return EventTimeAverage.in_new_folder(spark).replay(data_dir)
 
 
 @job
 def stream_distinct_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume per 10 minutes of the ticks' own time, without counting a resent tick twice."""
-    volumes = DistinctVolume.in_new_folder(spark)
-    path = table_path(data_dir, volumes.table)
-    return volumes.run(replay_by_arrival(spark, path, volumes.table, REPLAY_BATCHES))
+    return DistinctVolume.in_new_folder(spark).replay_by_arrival(data_dir)
 
 
 @job
 def stream_late_volume_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of 10-minute volumes on the ticks' own time, corrected by every late tick."""
-    return CorrectedVolume.in_new_folder(spark).replay_from(data_dir, REPLAY_BATCHES)
+    return CorrectedVolume.in_new_folder(spark).replay(data_dir, REPLAY_BATCHES)

@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -39,7 +40,7 @@ def run_analysis(
     analysis: int,
     *,
     batch_interval: str = BATCH_INTERVAL,
-    starting_offsets: str = "latest",
+    broker_options: Mapping[str, str] | None = None,
     max_disorder: int = 1,
     follow: bool = False,
     console: bool = False,
@@ -55,7 +56,7 @@ def run_analysis(
         checkpoint_folder: Gets a subfolder per analysis for its checkpoint, output and quarantine.
         analysis: The number of the analysis.
         batch_interval: How often a live source is asked for new records.
-        starting_offsets: Where to begin in a Kafka topic while there is no checkpoint.
+        broker_options: Further options for Spark's Kafka source.
         max_disorder: How many minutes a window of a live source stays open after its end.
         follow: Keep waiting for new files under a path, instead of playing it to its end.
         console: Print a report for every window.
@@ -76,12 +77,12 @@ def run_analysis(
     chosen = job_class(spark, folder, topic=topic, console=console)
     name = f"analysis {analysis} of {topic} for {consumer_group}"
     if _SERVERS.fullmatch(source):
-        records = stream_topic(spark, source, topic, consumer_group, starting_offsets)
+        records = stream_topic(spark, source, topic, consumer_group, broker_options)
         feed = Feed(records, max_disorder).with_heartbeat()
     elif follow:
         feed = Feed(stream_table(spark, source, chosen.table), max_disorder)
     else:
-        return chosen.replay(source, name=name)
+        return chosen.run(chosen.replay_of(source).by_file(), name=name)
     return chosen.run([feed], batch_interval, name)
 
 

@@ -106,10 +106,10 @@ class HeavySymbols(StreamJob):
 @job
 def stream_approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's delay hour by hour: its median, its slow tail and its maximum."""
-    return DelayPercentiles.in_new_folder(spark).replay_from(data_dir, REPLAY_BATCHES)
+    return DelayPercentiles.in_new_folder(spark).replay(data_dir, REPLAY_BATCHES)
 
 
 @job
 def stream_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that dominate traded volume, found without a total for every symbol."""
-    return HeavySymbols.in_new_folder(spark).replay_from(data_dir, REPLAY_BATCHES)
+    return HeavySymbols.in_new_folder(spark).replay(data_dir, REPLAY_BATCHES)

@@ -83,10 +83,10 @@ class LatestQuotes(StreamJob):
 @job
 def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """10-minute candles of open, high, low, close and volume from the tick stream."""
-    return Candles.in_new_folder(spark).replay_from(data_dir)
+    return Candles.in_new_folder(spark).replay(data_dir)
 
 
 @job
 def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of each symbol's newest quote, which late ticks never push back."""
-    return LatestQuotes.in_new_folder(spark).replay_from(data_dir, REPLAY_BATCHES)
+    return LatestQuotes.in_new_folder(spark).replay(data_dir, REPLAY_BATCHES)

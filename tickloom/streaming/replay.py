@@ -1,104 +1,149 @@
 """Playing a stored table to a streaming job.
 
 A replay is a series of bounded feeds. The job reads each to its end, stops, and takes up the next
-from its checkpoint. No replay relies on the order of the table's rows or files.
+from its checkpoint. No replay relies on the order of the table's rows or files, and one that is
+started again goes on where it was interrupted.
 """
 
-from collections.abc import Iterator
-from dataclasses import replace
-from datetime import datetime
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import storage
-from tickloom.functions.clock import epoch_millis, time_literal
+from tickloom.functions.clock import epoch_millis
 from tickloom.sources.tables import SCHEMAS, stream_table
 from tickloom.streaming.feeds import Feed
 
-_END_OF_FEED = datetime(9999, 1, 1)
-# In minutes: longer than any history, yet short enough for the last clock mark to outlast it.
-_ANY_DISORDER = 2000 * 365 * 24 * 60
+# In minutes: longer than any history. The last clock mark outlasts it even for the year 9999.
+_ANY_DISORDER = 10_000 * 366 * 24 * 60
+_END_OF_FEED = "+25000-01-01"
+_LONGEST_STRETCH_MILLIS = 7 * 24 * 60 * 60 * 1000
 _FILES_PER_CORE = 16
-
-# A replay can be run again from its table, so it does without a second checksum per state file.
-_LAST_FEED = {"spark.sql.streaming.checkpoint.fileChecksum.enabled": "false"}
+# Small row groups let all cores share in reading a batch of few files.
+_COPY_ROW_GROUP_BYTES = 4 * 2**20
+
+_LAST_FEED = {
+    # A replay can be run again from its table, so it does without a second checksum per state file.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    # After few, large batches, state loads faster from a snapshot than from a log of its changes.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+}
 # While more is to come, the next batch with data emits whatever has closed in the meantime.
 _EARLIER_FEED = {**_LAST_FEED, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
-def replay_files(
-    spark: SparkSession, path: str, table: str, marks_folder: str | None, min_batches: int = 1
-) -> Iterator[Feed]:
-    """Play a table's files where they lie, in ``min_batches`` or more batches of bounded size.
+@dataclass(frozen=True)
+class Replay:
+    """The stored ``table`` at ``path``, played to one job.
 
-    Any file may hold any time, so windows stay open until the last clock mark is written to
-    ``marks_folder``. Pass None for a job that has no windows to close. Only a table with fewer
-    files than batches is copied, to cut it up.
+    Attributes:
+        folder: Where the replay keeps its own files, which belong with the job's checkpoint.
+        closes_windows: Whether to end with a clock mark, for a job that waits for the clock.
     """
-    stored = _read(spark, path, table)
-    if len(stored.inputFiles()) >= min_batches:
-        yield from _play_files(spark, path, table, marks_folder, min_batches)
-        return
-    with storage.scratch_folder(spark, "replay") as folder:
-        rows_per_file = stored.count() // min_batches + 1
-        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{folder}/files")
-        yield from _play_files(spark, f"{folder}/files", table, marks_folder, min_batches)
-
 
-def replay_by_arrival(spark: SparkSession, path: str, table: str, parts: int) -> Iterator[Feed]:
-    """Play a table as it once arrived, in ``parts`` stretches of equal duration.
-
-    Windows close along the way, so a job holds no more state than on a live feed. The price is a
-    copy of the table, filed by stretch, for as long as the replay runs.
-    """
-    stored = _read(spark, path, table)
-    arrival = epoch_millis(F.col("arrived_at"))
-    first, last = (time or 0 for time in stored.agg(F.min(arrival), F.max(arrival)).first())
-    stretch = F.width_bucket(arrival, F.lit(first), F.lit(last + 1), parts)
-    with storage.scratch_folder(spark, "replay") as folder:
-        waiting, inbox, marks = (f"{folder}/{name}" for name in ("waiting", "inbox", "marks"))
-        stored.withColumn("part", stretch).write.partitionBy("part").parquet(waiting)
-        storage.make_folder(spark, inbox)
-        rows = stream_table(spark, inbox, table, nested=True)
-        feed = Feed(rows, bounded=True, settings=_EARLIER_FEED).with_marks(_marks(spark, marks))
-        for part in range(1, parts + 1):
-            if storage.exists(spark, f"{waiting}/part={part}"):
-                storage.move(spark, f"{waiting}/part={part}", f"{inbox}/{part}")
-            yield feed if part < parts else _ended(feed, marks)
-
-
-def _play_files(
-    spark: SparkSession, path: str, table: str, marks_folder: str | None, min_batches: int
-) -> Iterator[Feed]:
-    files = len(_read(spark, path, table).inputFiles())
-    most = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    files_per_batch = max(1, min(files // min_batches, most))
-    rows = stream_table(spark, path, table, files_per_batch)
-    feed = Feed(rows, _ANY_DISORDER, bounded=True, settings=_EARLIER_FEED)
-    if marks_folder is None:
-        yield feed
-        return
-    feed = feed.with_marks(_marks(spark, marks_folder))
-    # A mark takes effect after its batch, so it may travel with the data only if that is one batch.
-    if files > files_per_batch:
-        yield feed
-    yield _ended(feed, marks_folder)
-
-
-def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
-
-
-def _marks(spark: SparkSession, folder: str) -> DataFrame:
-    storage.make_folder(spark, folder)
-    return spark.readStream.schema("arrived_at timestamp_ntz").parquet(folder)
-
-
-def _ended(feed: Feed, marks_folder: str) -> Feed:
-    """Write the clock mark that closes all of the feed's windows, unless it is there already."""
-    spark = feed.rows.sparkSession
-    if not any(name.endswith(".parquet") for name in storage.child_names(spark, marks_folder)):
-        mark = spark.range(1, numPartitions=1).select(time_literal(_END_OF_FEED).alias("arrived_at"))
-        mark.write.mode("append").parquet(marks_folder)
-    return replace(feed, settings=_LAST_FEED)
+    spark: SparkSession
+    path: str
+    table: str
+    folder: str
+    closes_windows: bool
+
+    def by_file(self, min_batches: int = 1) -> Iterator[Feed]:
+        """Play the files where they lie, in ``min_batches`` or more batches of bounded size.
+
+        Any file may hold any time, so windows stay open until the end. Only a table with fewer
+        files than batches is copied, to cut it up.
+        """
+        stored = self._read(self.path)
+        if len(stored.inputFiles()) >= min_batches:
+            return self._play_files(self.path, min_batches)
+        return self._play_copy(
+            lambda: stored.write.option("maxRecordsPerFile", stored.count() // min_batches + 1),
+            lambda copy: self._play_files(copy, min_batches),
+        )
+
+    def by_arrival(self, min_stretches: int) -> Iterator[Feed]:
+        """Play the table as it once arrived, in equally long stretches of at most a week.
+
+        Windows close along the way, so a job's state does not grow with the length of the history.
+        The price is a copy of the table, filed by stretch, for as long as the replay runs.
+        """
+        return self._play_copy(
+            lambda: self._filed_by_stretch(min_stretches),
+            lambda copy: self._play_stretches(copy, min_stretches),
+        )
+
+    def _play_copy(
+        self, writer: Callable[[], DataFrameWriter], play: Callable[[str], Iterator[Feed]]
+    ) -> Iterator[Feed]:
+        """A checkpoint knows its input by file name, so a job must never be given a second copy."""
+        played = f"{self.folder}/played"
+        if storage.exists(self.spark, played):
+            return
+        with storage.scratch_folder(self.spark, self.folder) as scratch:
+            copy, complete = f"{scratch}/copy", f"{scratch}/complete"
+            if not storage.exists(self.spark, complete):
+                small_groups = writer().option("parquet.block.size", _COPY_ROW_GROUP_BYTES)
+                small_groups.mode("overwrite").parquet(copy)
+                storage.make_folder(self.spark, complete)
+            yield from play(copy)
+            storage.make_folder(self.spark, played)
+
+    def _play_files(self, path: str, min_batches: int) -> Iterator[Feed]:
+        files = len(self._read(path).inputFiles())
+        per_batch = min(files, _FILES_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        if min_batches > 1:
+            per_batch = min(per_batch, (files - 1) // (min_batches - 1))
+        rows = stream_table(self.spark, path, self.table, max(1, per_batch))
+        feed = self._feed(rows, _ANY_DISORDER)
+        # A mark takes effect after its batch, so it may only travel with data that is one batch.
+        if self.closes_windows and files > max(1, per_batch):
+            yield feed
+        yield self._ended(feed)
+
+    def _filed_by_stretch(self, min_stretches: int) -> DataFrameWriter:
+        stored = self._read(self.path)
+        ends = (epoch_millis(end("arrived_at")) for end in (F.min, F.max))
+        first, last = (time or 0 for time in stored.agg(*ends).first())
+        count = max(min_stretches, math.ceil((last - first) / _LONGEST_STRETCH_MILLIS))
+        arrival = epoch_millis(F.col("arrived_at"))
+        stretch = F.width_bucket(arrival, F.lit(first), F.lit(last + 1), count)
+        return stored.withColumn("stretch", stretch).write.partitionBy("stretch")
+
+    def _play_stretches(self, copy: str, min_stretches: int) -> Iterator[Feed]:
+        inbox = f"{copy}/inbox"
+        storage.make_folder(self.spark, inbox)
+        feed = self._feed(stream_table(self.spark, inbox, self.table, nested=True), max_disorder=1)
+        waiting = set(map(int, storage.partition_values(self.spark, copy, "stretch")))
+        stretches = sorted(waiting.union(range(1, min_stretches + 1)))
+        for stretch in stretches:
+            if stretch in waiting:
+                storage.move(self.spark, f"{copy}/stretch={stretch}", f"{inbox}/{stretch}")
+            yield self._ended(feed) if stretch == stretches[-1] else feed
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[self.table]).parquet(path)
+
+    @property
+    def _marks(self) -> str:
+        return f"{self.folder}/marks"
+
+    def _feed(self, rows: DataFrame, max_disorder: int) -> Feed:
+        feed = Feed(rows, max_disorder, bounded=True, settings=_EARLIER_FEED)
+        if not self.closes_windows:
+            return feed
+        storage.make_folder(self.spark, self._marks)
+        marks = self.spark.readStream.schema("arrived_at timestamp_ntz").parquet(self._marks)
+        return feed.with_marks(marks)
+
+    def _ended(self, feed: Feed) -> Feed:
+        """Write the clock mark that closes all windows, unless it is there already."""
+        if not self.closes_windows:
+            return feed
+        written = storage.child_names(self.spark, self._marks)
+        if not any(name.endswith(".parquet") for name in written):
+            end = F.lit(_END_OF_FEED).cast("timestamp_ntz").alias("arrived_at")
+            self.spark.range(1, numPartitions=1).select(end).write.parquet(self._marks, "append")
+        return replace(feed, settings=_LAST_FEED)
