@@ -21,7 +21,8 @@ def query(data_dir: str, statement: str) -> pa.Table:
 
 def flat_ticks(data_dir: str, condition: str) -> list[dict]:
     """The flat ticks that meet a SQL ``condition``, in order of arrival."""
-    statement = f"FROM ({expected_sql('flat_ticks')}) WHERE {condition} ORDER BY arrived_at, tick_id"
+    ticks = expected_sql("flat_ticks")
+    statement = f"FROM ({ticks}) WHERE {condition} ORDER BY arrived_at, tick_id"
     return query(data_dir, statement).to_pylist()
 
 

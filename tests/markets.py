@@ -11,7 +11,8 @@ from tests.rows import at, fetched, payload, record, tick, write_tables, written
 PEGGED = ("Ｐ", "🪙")
 _MINUTES = 560
 _SILENCE = range(200, 245)
-_BROKEN_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0, 4e-9, 123456789012.5)
+_BROKEN_NUMBERS = (None, math.nan, math.inf, -math.inf, 0.0, -0.0, -1.0)
+_FAR_NUMBERS = (4e-9, 123456789012.5)
 _BROKEN_TIMES = (
     None,
     "",
@@ -100,7 +101,8 @@ def _spoiled(ticks: list[dict], chance: random.Random) -> list[dict]:
         elif fault < 0.15:
             field = chance.choice(list(row["price_data"]))
             if field != "close" or row["symbol"] in ("HOT", "LONE", "CCC"):
-                row["price_data"][field] = chance.choice(_BROKEN_NUMBERS[: 7 + 2 * (field != "close")])
+                numbers = _BROKEN_NUMBERS if field == "close" else _BROKEN_NUMBERS + _FAR_NUMBERS
+                row["price_data"][field] = chance.choice(numbers)
     resent = [
         row | {"arrived_at": row["arrived_at"] + timedelta(minutes=chance.choice([0, 0.5, 300]))}
         for row in chance.choices(ticks, k=60)

@@ -61,7 +61,7 @@ def score_intervals(records: DataFrame, min_intervals: int = 12, limit: float =
 
 
 def _interval_features(records: DataFrame) -> DataFrame:
-    """The figures of each interval, and as ``<feature>_x`` the same on a roughly symmetric scale."""
+    """Each interval's figures, and as ``<feature>_x`` the same on a roughly symmetric scale."""
     ticks = usable_ticks(records, "volume", positive=["open", "close"])
     prices = [F.when(F.col(name) > 0, F.col(name)) for name in ("open", "high", "low", "close")]
     figures = {
@@ -89,7 +89,8 @@ def _per_symbol(aggregate: Column) -> Column:
 def _with_deviations(rows: DataFrame) -> DataFrame:
     """Add ``<feature>_z``: the distance from the symbol's median, in robust standard deviations."""
     offsets = {
-        f"{name}_z": F.col(f"{name}_x") - _per_symbol(F.median(f"{name}_x")) for name in _LEAST_SPREAD
+        f"{name}_z": F.col(f"{name}_x") - _per_symbol(F.median(f"{name}_x"))
+        for name in _LEAST_SPREAD
     }
 
     def scaled(offset: str, least: float) -> Column:
@@ -127,8 +128,9 @@ def _with_independent_parts(rows: DataFrame) -> DataFrame:
         taken, *names = names
         link = {name: F.col(f"{taken}_{name}") for name in names}
         rest = {name: F.sqrt(1 - link[name] ** 2) for name in names}
+        explaining = F.col(f"{taken}_part")
         parts = {
-            f"{name}_part": (F.col(f"{name}_part") - link[name] * F.col(f"{taken}_part")) / rest[name]
+            f"{name}_part": (F.col(f"{name}_part") - link[name] * explaining) / rest[name]
             for name in names
         }
         partial = {

@@ -27,9 +27,8 @@ class Evaluation:
     baseline_error: float | None
 
     def __post_init__(self) -> None:
-        _log.info(
-            "Held-out %s: model %s, baseline %s", self.measure, self.model_error, self.baseline_error
-        )
+        errors = (self.model_error, self.baseline_error)
+        _log.info("Held-out %s: model %s, baseline %s", self.measure, *errors)
 
 
 def earlier_mean(value: Column | str, count: int) -> Column:

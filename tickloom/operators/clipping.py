@@ -104,7 +104,8 @@ def _clip_across_tasks(values: DataFrame, keys: Sequence[str], reach: float) ->
     finished = []
     for passes in itertools.count():
         groups = materialize(groups)
-        finished.append(groups.where(~F.col("has_outlier")).withColumn("round_count", F.lit(passes)))
+        settled = groups.where(~F.col("has_outlier"))
+        finished.append(settled.withColumn("round_count", F.lit(passes)))
         ranges = groups.where("has_outlier").select(*keys, "value_count", "low", "high")
         if ranges.isEmpty():
             return reduce(DataFrame.unionByName, finished).drop("low", "high", "has_outlier")

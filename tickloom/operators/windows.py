@@ -88,7 +88,8 @@ def trailing_totals(
     if any(length <= 0 or length % slide for length in lengths):
         raise ValueError(f"Lengths must be positive multiples of {slide} minutes, got {lengths}.")
     timeline = symbol_timeline()
-    reach = F.least(F.lead("window_end").over(timeline), F.col("window_end") + minutes(max(lengths)))
+    expiry = F.col("window_end") + minutes(max(lengths))
+    reach = F.least(F.lead("window_end").over(timeline), expiry)
     cumulative = aggregate_windows(ticks, Windows.tumbling(slide), totals).select(
         "symbol",
         "window_end",

@@ -95,8 +95,9 @@ def restated_intervals(
         )
 
     sides = {side: F.col(side) for side in ("old", "new")}
+    both_sums = {side: sums(side) for side in sides}
     return (
-        aggregate_windows(versions, intervals, {side: sums(side) for side in sides}, time="event_time")
+        aggregate_windows(versions, intervals, both_sums, time="event_time")
         .where(sides["old"] != sides["new"])
         .select(
             *WINDOW,
@@ -117,7 +118,8 @@ def _latest_versions(ticks: DataFrame, order: tuple[str, str]) -> DataFrame:
 
 
 def _merged(current: DataFrame, fetched: DataFrame) -> DataFrame:
-    stored = current.select(*_KEY, "merge_action", F.struct(*FLAT_PRICE_NAMES.values()).alias("old"))
+    stored_prices = F.struct(*FLAT_PRICE_NAMES.values())
+    stored = current.select(*_KEY, "merge_action", stored_prices.alias("old"))
     old, new, earlier_action = F.col("old"), F.col("prices"), F.col("merge_action")
     action = (
         F.when(old.isNull(), "inserted")

@@ -33,14 +33,15 @@ def frozen_runs(records: DataFrame, min_ticks: int = 5, min_minutes: int = 10) -
     pieces = _runs_within_blocks(time_blocks(ticks, ["symbol"]))
     pieces = pieces.where(F.col("opens_block") | F.col("closes_block") | long_enough)
 
-    timeline = Window.partitionBy("symbol").orderBy("run_start", "first_tick_id")
+    order = ("run_start", "first_tick_id")
+    timeline = Window.partitionBy("symbol").orderBy(*order)
     continues = F.col("opens_block") & _same_as_before(timeline)
     return (
         pieces.withColumn("continues", continues)
         .withColumn("run", F.count_if(~F.col("continues")).over(timeline))
         .groupBy("symbol", "run", "open", "close")
         .agg(
-            F.min_by("first_tick_id", F.struct("run_start", "first_tick_id")).alias("first_tick_id"),
+            F.min_by("first_tick_id", F.struct(*order)).alias("first_tick_id"),
             F.min("run_start").alias("run_start"),
             F.max("run_end").alias("run_end"),
             F.sum("tick_count").alias("tick_count"),

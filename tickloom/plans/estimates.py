@@ -63,5 +63,5 @@ def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_distinct_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different symbols and ticks each period holds, to gauge coverage and resends."""
+    """Estimated different symbols and ticks per period, to gauge coverage and resends."""
     return distinct_counts(read_ticks(spark, data_dir))

@@ -47,7 +47,8 @@ def batch_load(records: DataFrame, batches: Windows = MINUTES) -> DataFrame:
 
 def missing_offsets(records: DataFrame) -> DataFrame:
     """Each range of offsets that is missing between two records of a partition."""
-    delivered = with_offset_block(records.select(*PARTITION, "record_offset", "arrived_at").distinct())
+    positions = records.select(*PARTITION, "record_offset", "arrived_at")
+    delivered = with_offset_block(positions.distinct())
     record = F.struct("record_offset", "arrived_at")
     neighbours = with_earlier_max(delivered, "before", record, PARTITION, ["record_offset"])
     first, last = F.col("before.record_offset") + 1, F.try_subtract("record_offset", F.lit(1))

@@ -75,13 +75,12 @@ def daily_summary(records: DataFrame) -> DataFrame:
         "first_open": rounded(first_by_arrival("open")),
         "last_close": rounded(last_by_arrival("close")),
     }
+    figures = (average("close"), profit(), amount("volume"))
     return (
         usable_ticks(records, *CORE_FIELDS, exact=True)
         .groupBy("symbol", F.to_date("arrived_at").alias("trade_date"))
         .agg(*named(totals(*CORE_FIELDS) | ends))
-        .select(
-            "trade_date", "symbol", "tick_count", *ends, average("close"), profit(), amount("volume")
-        )
+        .select("trade_date", "symbol", "tick_count", *ends, *figures)
     )
 
 

@@ -19,7 +19,7 @@ def loss_by_wait(
     waits: Sequence[int] = (0, 1, 5, 15, 60, 360),
     intervals: Windows = INTERVALS,
 ) -> DataFrame:
-    """Per symbol, what is lost if intervals of event time close ``waits`` minutes after their end."""
+    """Each symbol's loss if intervals of event time close ``waits`` minutes after their end."""
 
     def loss(wait: int) -> Column:
         lost = F.col("overdue") >= minutes(wait)

@@ -82,7 +82,8 @@ def forward_returns(
     bars = bars.withColumn("slot", slot_number(F.col("window_end"), intervals.length))
 
     def position(hold: int) -> Column:
-        held = Window.partitionBy("symbol").orderBy("slot").rangeBetween(1, hold // intervals.length)
+        slots = hold // intervals.length
+        held = Window.partitionBy("symbol").orderBy("slot").rangeBetween(1, slots)
         return F.struct(
             F.lit(hold).alias("hold_minutes"),
             F.first("first_close").over(held).alias("entry"),

@@ -57,9 +57,10 @@ def check_feed(records: DataFrame, strict: bool = False) -> DataFrame:
 
     # First each block of offsets is checked as if it were the whole partition.
     same_block = Window.partitionBy(*PARTITION, "block")
+    first_in_block = F.min(F.when(F.col("refused"), offset)).over(same_block)
     blocks = (
         with_offset_block(verdicts.distinct())
-        .withColumn("first_refused_offset", F.min(F.when(F.col("refused"), offset)).over(same_block))
+        .withColumn("first_refused_offset", first_in_block)
         .groupBy(*PARTITION, "block", "first_refused_offset")
         .agg(
             F.count("*").alias("record_count"),

@@ -21,7 +21,7 @@ def write_profit_report(records: DataFrame, path: str) -> DataFrame:
 
 
 def write_volume_report(records: DataFrame, path: str) -> DataFrame:
-    """Write the running top four of each interval to ``path``, and return them with their wording."""
+    """Write each interval's running top four to ``path``, and return them with their wording."""
     leaders = materialize(top_running_volume(records))
     save_report(volume_report(leaders), path)
     return leaders.withColumns({"heading": F.lit(VOLUME_HEADING), "report_line": volume_line()})

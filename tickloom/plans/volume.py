@@ -69,7 +69,8 @@ def top_volume_changes(
     def entry(time: Column, old: Column, new: Column) -> Column:
         return F.struct(time.alias("window_end"), old.alias("old_rank"), new.alias("new_rank"))
 
-    now, afterwards = entry(end, no_rank, rank), entry(end + minutes(intervals.length), rank, no_rank)
+    now = entry(end, no_rank, rank)
+    afterwards = entry(end + minutes(intervals.length), rank, no_rank)
     old, new = F.col("old_rank"), F.col("new_rank")
     kind = F.when(old.isNull(), "entered").when(new.isNull(), "left").otherwise("moved")
     return (
@@ -101,7 +102,7 @@ def volume_subtotals(records: DataFrame) -> DataFrame:
 
 
 def daily_rhythm(records: DataFrame) -> DataFrame:
-    """24 rows per symbol: its ticks and volume at each UTC hour of the day, and which is its peak."""
+    """24 rows per symbol: its ticks and volume at each UTC hour of the day, with the peak marked."""
     hours = volume_totals(records, HOURS)
     hour, units = F.col("hour_of_day"), F.col("volume_units")
     traded = hours.groupBy("symbol", F.hour("window_start").alias("hour_of_day")).agg(

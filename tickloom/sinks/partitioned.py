@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from tickloom import storage
 
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -51,7 +53,7 @@ class PartitionedTable:
         content = rows.select(*self._columns()).drop(self.partition)
         content.write.mode("overwrite").parquet(self._folder(value))
 
-    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def upsert(self, changes: DataFrame, merge: Merge) -> None:
         """Replace the partitions that ``changes`` touch by ``merge(their rows, changes)``.
 
         ``changes`` is read twice, and merging it a second time must alter nothing. Swapping a

@@ -107,13 +107,14 @@ class VolumeSurges(WindowJob):
         slot = slot_number(F.col("window_end"), self.windows.length)
         before = Window.partitionBy("symbol").orderBy("slot").rangeBetween(-self.lookback, -1)
         total, count = F.col("earlier_units"), F.col("earlier_count")
-        surges = (count >= self.min_intervals) & (total > 0) & (volume * count > total * self.factor)
+        has_usual = (count >= self.min_intervals) & (total > 0)
         return (
             intervals.withColumn("slot", slot)
             .withColumn("earlier_units", F.sum(volume).over(before))
             .withColumn("earlier_count", F.count("*").over(before))
-            .where(F.col("is_new") & surges)
-            .select(*WINDOW, "symbol", amount("volume"), mean_of(total, count).alias("usual_volume"))
+            .where(F.col("is_new") & has_usual & (volume * count > total * self.factor))
+            .withColumn("usual_volume", mean_of(total, count))
+            .select(*WINDOW, "symbol", amount("volume"), "usual_volume")
             .withColumn("surge_ratio", F.col("volume") / F.col("usual_volume"))
         )
 

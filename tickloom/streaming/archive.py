@@ -19,6 +19,8 @@ from tickloom.storage import cached
 from tickloom.streaming.base import StreamJob
 from tickloom.streaming.feeds import Feed
 
+_SCHEMA = f"{RECORD_SCHEMA}, symbol string, tick_time string, {FLAT_PRICE_SCHEMA}, trade_date date"
+
 
 class TickArchive(StreamJob):
     """Stores each usable broker record once, in a table partitioned by day of arrival.
@@ -33,10 +35,7 @@ class TickArchive(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, topic: str = LIVE_TOPIC) -> None:
         super().__init__(spark, folder)
         self.topic = topic
-        schema = (
-            f"{RECORD_SCHEMA}, symbol string, tick_time string, {FLAT_PRICE_SCHEMA}, trade_date date"
-        )
-        self._ticks = PartitionedTable(spark, f"{self.folder}/ticks", schema, "trade_date")
+        self._ticks = PartitionedTable(spark, f"{self.folder}/ticks", _SCHEMA, "trade_date")
         self._quarantine = self.log("quarantine", QUARANTINE_SCHEMA)
 
     def plan(self, feed: Feed) -> DataFrame:
@@ -71,7 +70,8 @@ class TickArchive(StreamJob):
         days, first, last = ticks.agg(F.collect_set(day), F.min(arrival), F.max(arrival)).first()
         if not days:
             return
-        stored = self._ticks.read(days).where(arrival.between(time_literal(first), time_literal(last)))
+        same_time = arrival.between(time_literal(first), time_literal(last))
+        stored = self._ticks.read(days).where(same_time)
         self._ticks.append(ticks.distinct().join(stored, list(RECORD_COLUMNS), "left_anti"))
 
 

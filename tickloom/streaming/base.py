@@ -78,7 +78,7 @@ class StreamJob(ABC):
     def start(
         self, feed: Feed, batch_interval: str = BATCH_INTERVAL, name: str | None = None
     ) -> StreamingQuery:
-        """Start the query. A bounded feed has nothing to wait for, so its batches follow at once."""
+        """Start the query. The batches of a bounded feed follow one another without waiting."""
         trigger = {"availableNow": True} if feed.bounded else {"processingTime": batch_interval}
         writer = self.plan(feed).writeStream.foreachBatch(self.write).trigger(**trigger)
         # A query keeps a copy of the settings that it was started with.
@@ -125,7 +125,8 @@ class StreamJob(ABC):
         if is_local(self.spark):
             # Every state partition commits files in every batch; more than cores gain nothing.
             cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(min(shuffle_partitions(self.spark), cores))
+            partitions = min(shuffle_partitions(self.spark), cores)
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         return settings | self.settings
 
 

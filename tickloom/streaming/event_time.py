@@ -28,9 +28,9 @@ class EventTimeAverage(WindowJob):
     Whether a tick is in time depends on its own arrival alone, so neither batching nor a tick dated
     far ahead can make another one late. Those that miss a window are kept in :meth:`missed`.
 
-    The query has two branches. One totals the windows, watermarked by their closing times. The other
-    picks out the missed ticks, watermarked by arrival. Spark goes by the lower of two watermarks,
-    so it is the arrival clock that closes the windows.
+    The query has two branches. One totals the windows, watermarked by their closing times. The
+    other picks out the missed ticks, watermarked by arrival. Spark goes by the lower of two
+    watermarks, so it is the arrival clock that closes the windows.
     """
 
     windows = SLIDING
@@ -67,7 +67,8 @@ class EventTimeAverage(WindowJob):
         missed = (
             with_clock(placed, "arrived_at", feed.max_disorder)
             .where(from_instant(F.col("clock")) >= closes_at)
-            .select(F.struct(*WINDOW, "tick_id", "symbol", "event_time", "arrived_at").alias("missed"))
+            .select(*WINDOW, "tick_id", "symbol", "event_time", "arrived_at")
+            .select(F.struct("*").alias("missed"))
         )
         return sums.unionByName(missed, allowMissingColumns=True)
 

@@ -87,7 +87,9 @@ def run_analysis(
 
 
 def _check_arguments(analysis: int, **texts: str) -> None:
-    missing = [name for name, text in texts.items() if not isinstance(text, str) or not text.strip()]
+    missing = [
+        name for name, text in texts.items() if not isinstance(text, str) or not text.strip()
+    ]
     if missing:
         raise ValueError(f"Missing {', '.join(missing)}.")
     if isinstance(analysis, bool) or not isinstance(analysis, int):

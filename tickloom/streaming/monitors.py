@@ -85,10 +85,11 @@ class HeavySymbols(StreamJob):
             parts = merged.agg(F.sum("added"), F.max("total_before")).first()
             leading = merged.orderBy(estimate.desc(), "symbol")
             runner_up = leading.offset(self.counters).first()
+            deduction = runner_up.estimated_volume if runner_up else 0
             # Counters that fall to zero keep their row, which also carries the total.
             summary = leading.limit(self.counters).select(
                 "symbol",
-                (estimate - (runner_up.estimated_volume if runner_up else 0)).alias("estimated_volume"),
+                (estimate - deduction).alias("estimated_volume"),
                 F.lit(float(sum(part or 0 for part in parts))).alias("total_volume"),
             )
             self._summaries.write(summary, batch_id)

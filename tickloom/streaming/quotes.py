@@ -49,7 +49,7 @@ class LatestQuotes(StreamJob):
 
     Keeping the newer of two quotes gives the same table in any order and however often it is done,
     so late ticks and repeated batches need no special care. Symbols are hashed into ``buckets``
-    partitions, of which a batch rewrites those it touches; the number is fixed once data is written.
+    partitions, of which a batch rewrites those it touches. Their number is fixed for good.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 4) -> None:
