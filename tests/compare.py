@@ -1,7 +1,9 @@
 """Comparing results with DuckDB and with plain Python."""
 
 import math
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from datetime import datetime
 
 import duckdb
 import pyarrow as pa
@@ -26,6 +28,26 @@ def flat_ticks(data_dir: str, condition: str) -> list[dict]:
     return query(data_dir, statement).to_pylist()
 
 
+def grouped(rows: Iterable, key: Callable) -> dict[object, list]:
+    """``rows`` by their ``key``, each group in the order given."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return dict(groups)
+
+
+def arrival_hour(tick: dict) -> datetime:
+    """The start of the clock hour in which ``tick`` arrived."""
+    return tick["arrived_at"].replace(minute=0, second=0, microsecond=0)
+
+
+def assert_is_percentile(estimate: float, values: list[float], share: float) -> None:
+    """Check that ``estimate`` is one of ``values`` and within half a percent of the right rank."""
+    assert estimate in values
+    assert sum(value < estimate for value in values) / len(values) <= share + 0.005
+    assert sum(value <= estimate for value in values) / len(values) >= share - 0.005
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """Check column names, types and rows of ``result`` against the SQL statement ``name``."""
     actual, expected = result.toArrow(), query(data_dir, expected_sql(name))

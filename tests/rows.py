@@ -7,6 +7,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.sources.tables import SCHEMAS
 
 # A Saturday evening. Six hours on, the tests' time zone skips an hour.
 START = datetime(2025, 3, 8, 20)
@@ -80,10 +83,15 @@ def fetched(row: dict, minute: float = 1000) -> dict:
     return row | {"backfill_id": next(_ids), "fetched_at": at(minute)}
 
 
+def frame(spark: SparkSession, rows: list[dict], table: str = "ticks") -> DataFrame:
+    """``rows`` as a DataFrame with the columns of ``table``."""
+    return spark.createDataFrame(_as_arrow(table, rows), SCHEMAS[table])
+
+
 def write_file(path: Path, table: str, rows: list[dict]) -> str:
     """Write ``rows`` as one Parquet file with the columns of ``table``."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, pa.schema(_COLUMNS[table])), path)
+    pq.write_table(_as_arrow(table, rows), path)
     return str(path)
 
 
@@ -92,3 +100,7 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     for table in _COLUMNS:
         write_file(folder / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)
+
+
+def _as_arrow(table: str, rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, pa.schema(_COLUMNS[table]))

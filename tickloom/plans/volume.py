@@ -102,7 +102,7 @@ def volume_subtotals(records: DataFrame) -> DataFrame:
 
 
 def daily_rhythm(records: DataFrame) -> DataFrame:
-    """24 rows per symbol: its ticks and volume at each UTC hour of the day, with the peak marked."""
+    """24 rows per symbol: ticks and volume at each UTC hour of the day, with the peak marked."""
     hours = volume_totals(records, HOURS)
     hour, units = F.col("hour_of_day"), F.col("volume_units")
     traded = hours.groupBy("symbol", F.hour("window_start").alias("hour_of_day")).agg(
