@@ -15,8 +15,8 @@ from tickloom.operators.windows import WINDOW, aggregate_windows, symbol_timelin
 from tickloom.sources.tables import read_ticks
 
 _RIDGE = 0.01
-# exp() of anything greater would not be finite.
-_MAX_LOG_VOLUME = 700.0
+# About the logarithm of the largest double.
+_MAX_LOG_VOLUME = 709.0
 
 
 def forecast_volume(records: DataFrame) -> Evaluation:
@@ -26,7 +26,7 @@ def forecast_volume(records: DataFrame) -> Evaluation:
     and on how busy the whole market has just been.
     """
     sums = {"tick_count": F.count("*"), "volume": F.sum("volume")}
-    log_volume, log_ticks = F.log1p("volume"), F.log("tick_count")
+    log_volume, log_ticks = _log_volume("volume"), F.log("tick_count")
     market_ticks = F.log(F.sum("tick_count").over(Window.partitionBy("window_end")))
     features = F.array(
         *(earlier_mean(log_volume, count) for count in (1, 3, 12, 36)),
@@ -46,7 +46,7 @@ def forecast_volume(records: DataFrame) -> Evaluation:
     )
 
     if training.isEmpty():
-        scored = held_out.withColumn("prediction", F.log1p("previous_volume"))
+        scored = held_out.withColumn("prediction", _log_volume("previous_volume"))
     else:
         model = LinearRegression(solver="normal", regParam=_RIDGE).fit(_vectorized(training))
         scored = held_out.withColumn("prediction", _linear_score(model))
@@ -56,7 +56,7 @@ def forecast_volume(records: DataFrame) -> Evaluation:
     )
 
     def error(guess: str) -> Column:
-        return F.sqrt(F.avg((F.log1p(guess) - F.log1p("actual_volume")) ** 2))
+        return F.sqrt(F.avg((_log_volume(guess) - _log_volume("actual_volume")) ** 2))
 
     errors = predictions.agg(error("predicted_volume"), error("previous_volume")).first()
     return Evaluation(predictions, "root mean squared error of log(1 + volume)", *errors)
@@ -101,6 +101,10 @@ def predict_gains(records: DataFrame) -> Evaluation:
     return Evaluation(predictions, "mean squared error", *errors)
 
 
+def _log_volume(volume: str) -> Column:
+    return F.least(F.log1p(volume), F.lit(_MAX_LOG_VOLUME))
+
+
 def _vectorized(cases: DataFrame) -> DataFrame:
     return cases.withColumn("features", array_to_vector("features"))
 

@@ -40,7 +40,9 @@ def peer_groups(records: DataFrame, groups: int = 4, seed: int = 0) -> DataFrame
     scaled = with_standard_features(profiles, FEATURES)
     if scaled is None:
         return profiles.withColumn("cluster_id", F.lit(0))
-    model = KMeans(k=groups, seed=seed, maxIter=100, tol=1e-2).fit(scaled)
+    # Spark's k-means fails when asked for more clusters than there are different points.
+    clusters = min(groups, scaled.select("features").distinct().count())
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-2).fit(scaled)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     cluster_id = F.get(numbers, F.col("prediction")).alias("cluster_id")

@@ -1,12 +1,16 @@
-"""Telling calm market phases from turbulent ones, and how good the buy advice is in each."""
+"""Telling calm market phases from turbulent ones, and how good the buy advice is in each.
 
-from pyspark.ml.clustering import GaussianMixture
+Each symbol's move and volume are first placed within its own history, as ranks. So a bad price
+counts for no more than any large move, and it does not matter which symbols happen to trade.
+"""
+
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
-from tickloom.functions.clock import INTERVALS
+from tickloom.functions.clock import INTERVALS, Windows
 from tickloom.functions.measures import last_by_arrival, profit_key, totals
 from tickloom.learning.scaling import with_standard_features
 from tickloom.operators.cleaning import usable_ticks
@@ -16,39 +20,56 @@ from tickloom.operators.windows import WINDOW, aggregate_windows, symbol_timelin
 from tickloom.sources.tables import read_ticks
 from tickloom.storage import materialize
 
+LEVELS = ("move_level", "volume_level")
+
+# A level is a mean as if this many ordinary returns had been seen too, so a few decide nothing.
+_PRIOR_RETURNS = 5
 
-def market_intervals(records: DataFrame) -> DataFrame:
-    """One row for each interval in which some symbol has a return.
 
-    ``typical_move`` is the median absolute return and ``typical_volume`` the median volume of the
-    symbols. ``pick_symbol`` has the greatest profit, and ``pick_next_return`` is its return in the
-    following interval.
+def market_intervals(records: DataFrame, memory: int = 3) -> DataFrame:
+    """One row for each interval in which some symbol has a return, with ``return_count``.
+
+    ``move_level`` and ``volume_level`` tell how high the symbols' absolute returns and volumes rank
+    in their own histories, from -0.5 to 0.5, over this interval and the ``memory - 1`` before it.
+    ``pick_symbol`` has the greatest profit, and ``pick_next_return`` is its return in the following
+    interval.
     """
     ticks = usable_ticks(records, "open", "volume", positive=["close"], exact=True)
-    figures = {"last_close": last_by_arrival("close"), "volume": F.sum("volume")}
-    bars = with_log_return(aggregate_windows(ticks, INTERVALS, totals("open", "close") | figures))
-    bars = bars.withColumn("next_return", F.lead("log_return").over(symbol_timeline()))
-    return (
+    figures = totals("open", "close", "volume") | {"last_close": last_by_arrival("close")}
+    bars = with_log_return(aggregate_windows(ticks, INTERVALS, figures)).withColumns(
+        {
+            "next_return": F.lead("log_return").over(symbol_timeline()),
+            "move_level": _place_in_history(F.abs("log_return")),
+            "volume_level": _place_in_history(F.col("volume_units").cast("double")),
+        }
+    )
+    intervals = materialize(
         with_rank(bars, "rank", profit_key(), WINDOW)
         .groupBy(*WINDOW)
         .agg(
-            F.median(F.abs("log_return")).alias("typical_move"),
-            F.median("volume").alias("typical_volume"),
+            F.count("log_return").alias("return_count"),
+            *(F.sum(level).alias(level) for level in LEVELS),
             F.min_by("symbol", "rank").alias("pick_symbol"),
             F.min_by("next_return", "rank").alias("pick_next_return"),
         )
-        .where(F.col("typical_move").isNotNull())
+        .where(F.col("return_count") > 0)
     )
+    recent = Windows(memory * INTERVALS.length, INTERVALS.length)
+    means = {level: F.sum(level) / (F.sum("return_count") + _PRIOR_RETURNS) for level in LEVELS}
+    levels = aggregate_windows(intervals, recent, means, keys=(), time="window_start")
+    joined = intervals.drop(*LEVELS).join(levels.drop("window_start"), "window_end")
+    return joined.select(intervals.columns)
 
 
-def market_regimes(records: DataFrame, seed: int = 0) -> DataFrame:
+def market_regimes(records: DataFrame, memory: int = 3, seed: int = 0) -> DataFrame:
     """:func:`market_intervals` with each one's ``turbulence`` (0 to 1) and ``regime``.
 
-    A mixture of two Gaussians is fitted to the logarithms of typical move and volume; the component
-    with the larger moves is the turbulent one. ``regime_hit_rate`` is the share of the regime's
-    picks that went on to rise.
+    K-means splits the levels in two; the cluster with the larger moves is the turbulent one.
+    ``regime_hit_rate`` is the share of the regime's picks that went on to rise. Ranks and clusters
+    come from the whole history, so this describes the past and is no forecast.
     """
-    intervals = materialize(market_intervals(records).orderBy("window_start"))
+    # A fixed row order makes the seeded choice of starting points repeatable.
+    intervals = materialize(market_intervals(records, memory).orderBy("window_start"))
     regime = F.when(F.col("turbulence") > 0.5, "turbulent").otherwise("calm")
     labelled = _with_turbulence(intervals, seed).withColumn("regime", regime)
     hits = F.avg((F.col("pick_next_return") > 0).cast("double")).alias("regime_hit_rate")
@@ -59,18 +80,30 @@ def market_regimes(records: DataFrame, seed: int = 0) -> DataFrame:
     )
 
 
+def _place_in_history(value: Column) -> Column:
+    """From -0.5 to 0.5 among the symbol's intervals with a return. Equal values share a place."""
+    has_return = F.col("log_return").isNotNull()
+    history = Window.partitionBy("symbol", has_return)
+    rising = history.orderBy(value)
+    below = (F.rank().over(rising) - 1) / F.count("*").over(history)
+    return F.when(has_return, (below + F.cume_dist().over(rising) - 1) / 2)
+
+
 def _with_turbulence(intervals: DataFrame, seed: int) -> DataFrame:
-    logarithms = {
-        "log_move": F.log1p(F.col("typical_move") * 10_000),
-        "log_volume": F.log1p("typical_volume"),
-    }
-    scaled = with_standard_features(intervals.withColumns(logarithms), list(logarithms))
+    """Add the chance of being turbulent, taking both clusters as equally wide normal clouds."""
+    scaled = with_standard_features(intervals, LEVELS)
     if scaled is None:
         return intervals.withColumn("turbulence", F.lit(0.0))
-    model = GaussianMixture(k=2, seed=seed, maxIter=50, tol=0.1).fit(scaled)
-    moves = [component.mean[0] for component in model.gaussians]
-    turbulence = vector_to_array("probability")[moves.index(max(moves))]
-    return model.transform(scaled).withColumn("turbulence", turbulence)
+    model = KMeans(k=2, seed=seed, maxIter=100, tol=1e-2).fit(scaled)
+    calm, turbulent = sorted(centre.tolist() for centre in model.clusterCenters())
+    variance = model.summary.trainingCost / (sum(model.summary.clusterSizes) * len(LEVELS))
+
+    def squared_distance(centre: list[float]) -> Column:
+        point = vector_to_array("features")
+        return sum((point[axis] - value) ** 2 for axis, value in enumerate(centre))
+
+    evidence = (squared_distance(calm) - squared_distance(turbulent)) / (2 * max(variance, 1e-9))
+    return scaled.withColumn("turbulence", 1 / (1 + F.exp(-evidence)))
 
 
 @job

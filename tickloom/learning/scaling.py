@@ -6,17 +6,21 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Values are held within this size, so that their squares add up to a finite number.
+_LARGEST = 1e100
+
 
 def with_standard_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame | None:
     """Add the vector ``features``: ``columns`` with mean 0 and variance 1, constant ones as 0.
 
     Gives None if no column varies, since there is then nothing to learn.
     """
-    moments = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in columns)).first()
+    values = [F.greatest(F.least(name, F.lit(_LARGEST)), F.lit(-_LARGEST)) for name in columns]
+    moments = rows.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in values)).first()
     if not any(spread for _, spread in moments):
         return None
     scaled = (
-        (F.col(name) - mean) / spread if spread else F.lit(0.0)
-        for name, (mean, spread) in zip(columns, moments)
+        (value - mean) / spread if spread else F.lit(0.0)
+        for value, (mean, spread) in zip(values, moments)
     )
     return rows.withColumn("features", array_to_vector(F.array(*scaled)))
