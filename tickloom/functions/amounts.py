@@ -6,6 +6,7 @@ as whole numbers of *units* (10^-8). Columns that hold units are named ``*_units
 """
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,13 +79,15 @@ def exact_sum(value: Column) -> Column:
 def quotient_key(dividend: Column, divisor: Column) -> Column:
     """A sort key for the quotient of two whole numbers, the divisor being positive.
 
-    Equal quotients get equal keys. Different ones are told apart down to 10^-18, which is exact
-    for any two means of up to a billion values each.
+    Equal quotients get equal keys. Different ones are told apart down to 10^-24, which is exact
+    for any two means of up to 10^12 values each. Only where a remainder exceeds 10^26, and its
+    digits no longer fit into a decimal, is the fraction taken from doubles.
     """
     rest = dividend % divisor
-    return F.struct(
-        ((dividend - rest) / divisor).alias("whole"), (rest * 10**12 / divisor).alias("fraction")
-    )
+    exact = F.try_multiply(rest, F.lit(10**12)) / F.try_multiply(divisor, F.lit(Decimal("1e-6")))
+    rough = (rest.cast("double") / divisor * 1e18).cast("decimal(38,6)")
+    whole = (dividend - rest) / divisor
+    return F.struct(whole.alias("whole"), F.coalesce(exact, rough).alias("fraction"))
 
 
 def _is_plain(value: Column) -> Column:

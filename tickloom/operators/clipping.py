@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.sequences import group_sizes
 from tickloom.session import max_group_rows
-from tickloom.storage import materialize
+from tickloom.storage import materialize, save_points
 
 # The numpy step travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -101,9 +101,9 @@ def _clip_across_tasks(values: DataFrame, keys: Sequence[str], reach: float) ->
         ((least < greatest) & ((least < low) | (high < greatest))).alias("has_outlier"),
     ]
     groups = values.groupBy(*keys).agg(F.count("*").alias("value_count"), *summary)
-    finished = []
+    save, finished = save_points(values.sparkSession, "clipping"), []
     for passes in itertools.count():
-        groups = materialize(groups)
+        groups = save(groups)
         settled = groups.where(~F.col("has_outlier"))
         finished.append(settled.withColumn("round_count", F.lit(passes)))
         ranges = groups.where("has_outlier").select(*keys, "value_count", "low", "high")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.storage import materialize
+from tickloom.storage import Save, save_points
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
@@ -14,15 +14,16 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     number of passes grows with the logarithm of a group's size, however long its chains are. All
     steps are aggregations or joins with one match per row, so no task gathers a group.
     """
-    links = materialize(_smaller_first(links))
-    groups = hooks = _hooked_to_roots(links)
+    save = save_points(links.sparkSession, "connected-groups")
+    links = save(_smaller_first(links))
+    groups = hooks = _hooked_to_roots(links, save)
     while True:
         between_roots = _replaced(_replaced(links, "symbol_a", hooks), "symbol_b", hooks)
-        links = materialize(_smaller_first(between_roots).distinct())
+        links = save(_smaller_first(between_roots).distinct())
         if links.isEmpty():
-            return groups
-        hooks = _hooked_to_roots(links)
-        groups = materialize(_replaced(groups, "group_symbol", hooks).unionByName(hooks))
+            return groups.select("symbol", "group_symbol")
+        hooks = _hooked_to_roots(links, save)
+        groups = save(_replaced(groups, "group_symbol", hooks).unionByName(hooks))
 
 
 def _smaller_first(links: DataFrame) -> DataFrame:
@@ -31,14 +32,14 @@ def _smaller_first(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("symbol_a") != F.col("symbol_b"))
 
 
-def _hooked_to_roots(links: DataFrame) -> DataFrame:
+def _hooked_to_roots(links: DataFrame, save: Save) -> DataFrame:
     """Point each symbol at its smallest neighbour, then double the pointers until they rest."""
     hooks = links.groupBy(F.col("symbol_b").alias("symbol")).agg(
         F.min("symbol_a").alias("group_symbol")
     )
     while True:
         remembered = hooks.withColumn("before", F.col("group_symbol"))
-        jumped = materialize(_replaced(remembered, "group_symbol", hooks))
+        jumped = save(_replaced(remembered, "group_symbol", hooks))
         hooks = jumped.drop("before")
         if jumped.where(F.col("before") != F.col("group_symbol")).isEmpty():
             return hooks

@@ -66,8 +66,7 @@ def strongest_movers(records: DataFrame, windows: Windows = SLIDING, top: int =
     gain, opens = gain_units(), F.col("open_units")
     movers = total_windows(ticks, windows, totals("open", "close")).where(gain != 0)
     movers = movers.withColumn("side", F.when(gain > 0, "gainer").otherwise("loser"))
-    # Gains are small shares of a price, so they are compared in parts per million.
-    strength = quotient_key(F.abs(gain) * 10**6, opens)
+    strength = quotient_key(F.abs(gain), opens)
     percent = (gain.cast("double") * 100 / opens.cast("double")).alias("gain_percent")
     return top_ranks(movers, "side_rank", strength, ["window_end", "side"], top).select(
         *WINDOW, "side", "side_rank", "symbol", percent

@@ -1,14 +1,18 @@
 """Intermediate data, kept in the cluster's shared folder so that it outlives any executor."""
 
+import itertools
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.session import is_local
+from tickloom.sinks.files import save_table
+
+Save = Callable[[DataFrame], DataFrame]
 
 _log = logging.getLogger(__name__)
 
@@ -58,6 +62,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_points(spark: SparkSession, purpose: str) -> Save:
+    """A function that does for each pass of a loop what :func:`materialize` does once.
+
+    It writes a table, whose size Spark knows. A checkpoint would inherit the size estimate of the
+    joins behind it, whose digits multiply from pass to pass until planning comes to a halt.
+    """
+    folder, numbers = new_folder(spark, purpose), itertools.count()
+    return lambda rows: save_table(rows, f"{folder}/{next(numbers)}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' cache for the length of a block."""
