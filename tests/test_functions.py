@@ -68,12 +68,14 @@ def test_quotients_are_ordered_exactly(spark):
     chance = random.Random(1)
     pairs = [(1, 3), (2, 6), (-1, 3), (0, 5), (0, 1), (10**30 + 1, 7), (10**30, 7)]
     pairs += [(10**9 - 1, 10**9), (10**9 - 2, 10**9 - 1), (-(10**20) - 1, 10**9), (-(10**11), 1)]
+    pairs += [(10**12 - 1, 10**12), (10**12 - 2, 10**12 - 1), (10**35, 3 * 10**35 + 10**22)]
     pairs += [(chance.randint(-30, 30), chance.randint(1, 12)) for _ in range(200)]
-    rows = spark.createDataFrame([(Decimal(a), b) for a, b in pairs], "a decimal(38,0), b long")
+    decimals = [(Decimal(a), Decimal(b)) for a, b in pairs]
+    rows = spark.createDataFrame(decimals, "a decimal(38,0), b decimal(38,0)")
     place = F.dense_rank().over(Window.orderBy(quotient_key(F.col("a"), F.col("b"))))
     ascending = sorted({Fraction(*pair) for pair in pairs})
     for a, b, rank in rows.withColumn("place", place).collect():
-        assert ascending[rank - 1] == Fraction(int(a), b)
+        assert ascending[rank - 1] == Fraction(int(a), int(b))
 
 
 def test_only_real_times_in_the_exact_format_are_read(spark):
