@@ -68,6 +68,11 @@ def test_topic_and_group_reach_the_broker_as_given(spark, tmp_path, monkeypatch)
     assert started == {"topic": "prices", "bounded": False, "batch_interval": "1 minute"}
 
 
+def test_options_that_would_make_records_late_are_refused(spark):
+    with pytest.raises(ValueError, match="maxOffsetsPerTrigger"):
+        run_analysis(spark, **ARGUMENTS, broker_options={"maxOffsetsPerTrigger": "10"})
+
+
 def test_only_the_brokers_own_timestamp_is_taken_as_arrival(spark):
     stamp = at(0).replace(tzinfo=UTC)
     rows = [(b"k", "ß".encode(), "t", 3, 7, stamp, kind) for kind in (LOG_APPEND_TIME, 0)]

@@ -8,10 +8,11 @@ import pytest
 
 from tests.compare import arrival_hour, assert_is_percentile, assert_same_rows, flat_ticks, grouped
 from tests.inbox import Inbox, clock_mark
-from tests.rows import at, message, record, tick, write_tables
+from tests.rows import at, frame, message, record, tick, write_tables
+from tickloom.plans.profit import top_profit
 from tickloom.streaming.alerts import QuietSymbols
 from tickloom.streaming.analyses import MovingAverageClose, PurchasePick, TopRunningVolume
-from tickloom.streaming.archive import TickArchive
+from tickloom.streaming.archive import TickArchive, as_tick_records
 from tickloom.streaming.event_time import CorrectedVolume, DistinctVolume, EventTimeAverage
 from tickloom.streaming.monitors import (
     HeavySymbols,
@@ -124,6 +125,17 @@ def test_the_archive_knows_a_record_however_long_ago_it_came(spark, tmp_path):
     assert len(list((tmp_path / "job" / "ticks").glob("trade_date=*"))) == 2
 
 
+def test_the_analyses_of_history_run_on_the_archive(spark, tmp_path):
+    records = [
+        message(1, symbol, 1.0, close, partition_id=partition, record_offset=5)
+        for partition, (symbol, close) in enumerate([("AAA", 2.0), ("BBB", 4.0)])
+    ]
+    ticks = as_tick_records(Inbox(spark, tmp_path, TickArchive).deliver(records))
+    assert ticks.dtypes == frame(spark, []).dtypes
+    assert ticks.select("tick_id").distinct().count() == 2
+    assert_same_rows(top_profit(ticks).select("symbol", "profit"), [("BBB", 3.0)] * 2)
+
+
 def test_delay_percentiles(spark, market):
     hours = grouped(flat_ticks(market, "event_time IS NOT NULL"), arrival_hour)
     for hour, count, most, *estimates in stream_approx_delay_percentiles(spark, market).collect():

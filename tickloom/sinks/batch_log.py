@@ -1,6 +1,5 @@
 """Exactly-once output from ``foreachBatch``."""
 
-import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,23 +28,26 @@ class BatchLog:
         folders = [self.path] if storage.exists(self.spark, self.path) else []
         return self.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*folders)
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch that was written."""
-        return self.spark.read.schema(self.schema).parquet(self._folder(batch_id))
+    def read_batch(self, batch_id: int | None) -> DataFrame:
+        """The rows of one batch that was written; no rows for None."""
+        folders = [] if batch_id is None else [self._folder(batch_id)]
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read_last(self) -> DataFrame:
         """The rows last written."""
-        return self.read_last_before(sys.maxsize)
+        written = storage.partition_values(self.spark, self.path, "batch_id")
+        return self.read_batch(max(map(int, written), default=None))
 
     def read_last_before(self, batch_id: int) -> DataFrame:
         """The rows last written before ``batch_id``, for state that each batch hands to the next.
 
-        A repeated batch finds the same state as its first attempt did.
+        A repeated batch finds the same state as its first attempt did. The search goes backwards,
+        so it takes no longer after a year of batches than on the first day.
         """
-        written = map(int, storage.partition_values(self.spark, self.path, "batch_id"))
-        last = max((earlier for earlier in written if earlier < batch_id), default=None)
-        folders = [] if last is None else [self._folder(last)]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        for earlier in reversed(range(batch_id)):
+            if storage.exists(self.spark, self._folder(earlier)):
+                return self.read_batch(earlier)
+        return self.read_batch(None)
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"

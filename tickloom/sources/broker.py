@@ -10,6 +10,8 @@ from tickloom.functions.clock import from_instant
 # Kafka's code for a timestamp that the broker set when it stored the record.
 LOG_APPEND_TIME = 1
 
+_HOLDING_BACK = {"maxoffsetspertrigger", "minoffsetspertrigger"}
+
 
 def stream_topic(
     spark: SparkSession,
@@ -22,7 +24,13 @@ def stream_topic(
 
     While there is no checkpoint, reading begins at the latest offsets. ``options`` go to Spark's
     Kafka source, for instance ``startingOffsets`` or the ``kafka.`` settings of a secured cluster.
+    Every batch must read to the end of the topic, because the wall clock closes the windows in the
+    meantime. Options that hold records back are therefore refused.
     """
+    options = dict(options or {})
+    for name in options:
+        if name.lower() in _HOLDING_BACK:
+            raise ValueError(f"With {name}, records could come too late for their windows.")
     defaults = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
@@ -31,7 +39,7 @@ def stream_topic(
         # Records are often routed by symbol. This splits a busy symbol's partition among tasks.
         "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
-    return as_messages(spark.readStream.load(format="kafka", **(defaults | dict(options or {}))))
+    return as_messages(spark.readStream.load(format="kafka", **(defaults | options)))
 
 
 def as_messages(kafka_records: DataFrame) -> DataFrame:

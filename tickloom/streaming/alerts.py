@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.catalog import job
 from tickloom.functions.amounts import UNITS_TYPE, mean_of
-from tickloom.functions.clock import MINUTES, Windows, minutes, slot_number
+from tickloom.functions.clock import INTERVALS, MINUTES, Windows, minutes, slot_number
 from tickloom.functions.measures import amount, totals
 from tickloom.operators.cleaning import is_usable
 from tickloom.operators.windows import WINDOW, WINDOW_SCHEMA
@@ -122,7 +122,8 @@ class VolumeSurges(WindowJob):
 @job
 def stream_quiet_symbol_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a symbol is silent for over 10 minutes, and the time it came back."""
-    return QuietSymbols.in_new_folder(spark).replay(data_dir)
+    # Nobody waits for the alerts of a replay, so it takes the longest windows that hide no pause.
+    return QuietSymbols.in_new_folder(spark, windows=INTERVALS).replay(data_dir)
 
 
 @job

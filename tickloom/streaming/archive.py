@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
-from tickloom.functions.clock import time_literal
+from tickloom.functions.clock import epoch_millis
 from tickloom.sinks.partitioned import PartitionedTable
 from tickloom.sources.messages import (
     LIVE_TOPIC,
@@ -14,12 +14,23 @@ from tickloom.sources.messages import (
     decode,
     rejection_reason,
 )
-from tickloom.sources.tables import FLAT_PRICE_SCHEMA, flat_price_columns
+from tickloom.sources.tables import (
+    FLAT_PRICE_NAMES,
+    FLAT_PRICE_SCHEMA,
+    PRICE_FIELDS,
+    flat_price_columns,
+)
 from tickloom.storage import cached
 from tickloom.streaming.base import StreamJob
 from tickloom.streaming.feeds import Feed
 
-_SCHEMA = f"{RECORD_SCHEMA}, symbol string, tick_time string, {FLAT_PRICE_SCHEMA}, trade_date date"
+# Spark skips Parquet row groups by the number arrival_millis, which it does not by a timestamp_ntz.
+_SCHEMA = (
+    f"{RECORD_SCHEMA}, symbol string, tick_time string, {FLAT_PRICE_SCHEMA}, "
+    "arrival_millis bigint, trade_date date"
+)
+# Room for this many bits of partition number below the offset in a tick's id.
+_PARTITION_BITS = 16
 
 
 class TickArchive(StreamJob):
@@ -45,6 +56,7 @@ class TickArchive(StreamJob):
             "symbol",
             "tick_time",
             *flat_price_columns(),
+            epoch_millis(F.col("arrived_at")).alias("arrival_millis"),
             F.to_date("arrived_at").alias("trade_date"),
             F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
             "reason",
@@ -66,15 +78,23 @@ class TickArchive(StreamJob):
         return self._quarantine.read().drop("batch_id")
 
     def _store(self, ticks: DataFrame) -> None:
-        arrival, day = F.col("arrived_at"), F.col("trade_date").cast("string")
+        arrival, day = F.col("arrival_millis"), F.col("trade_date").cast("string")
         days, first, last = ticks.agg(F.collect_set(day), F.min(arrival), F.max(arrival)).first()
         if not days:
             return
-        same_time = arrival.between(time_literal(first), time_literal(last))
-        stored = self._ticks.read(days).where(same_time)
+        stored = self._ticks.read(days).where(arrival.between(first, last))
         self._ticks.append(ticks.distinct().join(stored, list(RECORD_COLUMNS), "left_anti"))
 
 
+def as_tick_records(archived: DataFrame) -> DataFrame:
+    """An archive with the columns of ``ticks``, as input for any analysis of stored history."""
+    tick_id = F.shiftleft("record_offset", _PARTITION_BITS) + F.col("partition_id")
+    prices = F.struct(*(F.col(FLAT_PRICE_NAMES[field]).alias(field) for field in PRICE_FIELDS))
+    return archived.select(
+        tick_id.alias("tick_id"), "arrived_at", "symbol", "tick_time", prices.alias("price_data")
+    )
+
+
 def archive_summary(archived: DataFrame) -> DataFrame:
     """What an archive holds per day and symbol."""
     return archived.groupBy("trade_date", "symbol").agg(

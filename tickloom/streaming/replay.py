@@ -57,7 +57,7 @@ class Replay:
         files than batches is copied, to cut it up.
         """
         stored = self._read(self.path)
-        if len(stored.inputFiles()) >= min_batches:
+        if min_batches == 1 or len(stored.inputFiles()) >= min_batches:
             return self._play_files(self.path, min_batches)
         return self._play_copy(
             lambda: stored.write.option("maxRecordsPerFile", stored.count() // min_batches + 1),

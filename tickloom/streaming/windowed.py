@@ -70,13 +70,14 @@ class WindowJob(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.publish(batch, batch_id)
+            # A count reads every partition, which the state store needs in order to commit.
+            if batch.count() > 0:
+                self.publish(batch, batch_id)
 
     def publish(self, batch: DataFrame, batch_id: int) -> bool:
-        """Write the output of one cached batch, and tell whether any window closed in it."""
+        """Write the output of one cached batch, and tell whether a window with ticks closed."""
         closed = batch.where(F.col("symbol").isNotNull())
-        # A count reads every partition, which the state store needs in order to commit.
-        if closed.count() == 0:
+        if closed.isEmpty():
             return False
         self.output.write(self.finish(closed, batch_id), batch_id)
         return True
