@@ -25,24 +25,25 @@ def with_decayed_sums(series: DataFrame, sums: Mapping[str, tuple[Column, float]
     placed = series.withColumns(
         {"block": F.floor(step / _BLOCK_STEPS), "position": step % _BLOCK_STEPS + 1}
     )
-    partial = {name: _from_own_block(term, decay) for name, (term, decay) in sums.items()}
-    whole = {name: F.col(name) + _from_earlier_blocks(name, sums[name][1]) for name in sums}
-    return placed.withColumns(partial).withColumns(whole).drop("block", "position")
-
-
-def _from_own_block(term: Column, decay: float) -> Column:
     so_far = Window.partitionBy("symbol", "block").orderBy("position")
-    weight = F.pow(F.lit(decay), "position")
-    return F.sum(term / weight).over(so_far) * weight
-
-
-def _from_earlier_blocks(partial: str, decay: float) -> Column:
+    own, openings, whole = {}, {}, {}
+    for name, (term, decay) in sums.items():
+        weight = F.pow(F.lit(decay), "position")
+        own[name] = F.sum(term / weight).over(so_far) * weight
+        openings[f"{name}_opening"] = _opening_value(name, decay)
+        whole[name] = F.col(name) + F.first(f"{name}_opening").over(so_far) * weight
+    smoothed = placed.withColumns(own).withColumns(openings).withColumns(whole)
+    return smoothed.drop("block", "position", *openings)
+
+
+def _opening_value(own: str, decay: float) -> Column:
+    """In the first row of a block: what the earlier blocks' ``own`` sums add up to by then."""
     earlier = Window.partitionBy("symbol").orderBy("block")
     earlier = earlier.rangeBetween(Window.unboundedPreceding, -1)
-    closing_values = F.collect_list(F.when(F.col("position") == _BLOCK_STEPS, F.col(partial)))
-    opening = F.aggregate(
+    closing_values = F.collect_list(F.when(F.col("position") == _BLOCK_STEPS, F.col(own)))
+    folded = F.aggregate(
         closing_values.over(earlier),
         F.lit(0.0),
         lambda carried, closing: carried * decay**_BLOCK_STEPS + closing,
     )
-    return opening * F.pow(F.lit(decay), "position")
+    return F.when(F.col("position") == 1, folded)
