@@ -13,10 +13,6 @@ from tickloom.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session,
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        # Many tiny queries gain nothing from the optimising compiler or a parallel collector.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC"
-        ),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the time zone, so the tests use one with daylight saving time.
