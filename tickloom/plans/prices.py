@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
-from tickloom.functions.amounts import UNITS_PER_ONE, mean_of, rounded
+from tickloom.functions.amounts import UNITS_PER_ONE, rounded
 from tickloom.functions.clock import MINUTES, SLIDING, Windows, minutes
 from tickloom.functions.measures import amount, average, last_by_arrival, totals
 from tickloom.operators.cleaning import usable_ticks

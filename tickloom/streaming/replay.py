@@ -25,14 +25,18 @@ _FILES_PER_CORE = 16
 # Small row groups let all cores share in reading a batch of few files.
 _COPY_ROW_GROUP_BYTES = 4 * 2**20
 
-_LAST_FEED = {
+_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_BY_FILE = {
     # A replay can be run again from its table, so it does without a second checksum per state file.
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    # After few, large batches, state loads faster from a snapshot than from a log of its changes.
+    # While more is to come, the next batch with data emits whatever has closed in the meantime.
+    _NO_DATA_BATCHES: "false",
+}
+_BY_ARRIVAL = {
+    **_BY_FILE,
+    # The job restarts after each large batch, and would have to apply a log of it all over again.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
 }
-# While more is to come, the next batch with data emits whatever has closed in the meantime.
-_EARLIER_FEED = {**_LAST_FEED, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -97,7 +101,7 @@ class Replay:
         if min_batches > 1:
             per_batch = min(per_batch, (files - 1) // (min_batches - 1))
         rows = stream_table(self.spark, path, self.table, max(1, per_batch))
-        feed = self._feed(rows, _ANY_DISORDER)
+        feed = self._with_marks(Feed(rows, _ANY_DISORDER, bounded=True, settings=_BY_FILE))
         # A mark takes effect after its batch, so it may only travel with data that is one batch.
         if self.closes_windows and files > max(1, per_batch):
             yield feed
@@ -115,7 +119,8 @@ class Replay:
     def _play_stretches(self, copy: str, min_stretches: int) -> Iterator[Feed]:
         inbox = f"{copy}/inbox"
         storage.make_folder(self.spark, inbox)
-        feed = self._feed(stream_table(self.spark, inbox, self.table, nested=True), max_disorder=1)
+        rows = stream_table(self.spark, inbox, self.table, nested=True)
+        feed = self._with_marks(Feed(rows, bounded=True, settings=_BY_ARRIVAL))
         waiting = set(map(int, storage.partition_values(self.spark, copy, "stretch")))
         stretches = sorted(waiting.union(range(1, min_stretches + 1)))
         for stretch in stretches:
@@ -130,8 +135,7 @@ class Replay:
     def _marks(self) -> str:
         return f"{self.folder}/marks"
 
-    def _feed(self, rows: DataFrame, max_disorder: int) -> Feed:
-        feed = Feed(rows, max_disorder, bounded=True, settings=_EARLIER_FEED)
+    def _with_marks(self, feed: Feed) -> Feed:
         if not self.closes_windows:
             return feed
         storage.make_folder(self.spark, self._marks)
@@ -146,4 +150,4 @@ class Replay:
         if not any(name.endswith(".parquet") for name in written):
             end = F.lit(_END_OF_FEED).cast("timestamp_ntz").alias("arrived_at")
             self.spark.range(1, numPartitions=1).select(end).write.parquet(self._marks, "append")
-        return replace(feed, settings=_LAST_FEED)
+        return replace(feed, settings={**feed.settings, _NO_DATA_BATCHES: "true"})
