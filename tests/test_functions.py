@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.amounts import exact_sum, quotient_key, rounded, to_units
+from tickloom.functions.amounts import exact_sum, mean_key, quotient_key, rounded, to_units
 from tickloom.functions.clock import (
     Windows,
     epoch_millis,
@@ -64,15 +64,27 @@ def test_rounding_is_half_up(spark):
     assert evaluate(spark, "double", HALF_WAY, rounded) == [units(x) / 10**8 for x in HALF_WAY]
 
 
-def test_quotients_are_ordered_exactly(spark):
+@pytest.mark.parametrize(
+    ("key", "divisor_type", "large"),
+    [
+        (mean_key, "bigint", [(10**11 - 1, 10**11), (10**11 - 2, 10**11 - 1)]),
+        (
+            quotient_key,
+            "decimal(38,0)",
+            [(10**12 - 1, 10**12), (10**12 - 2, 10**12 - 1), (10**35, 3 * 10**35 + 10**22)],
+        ),
+    ],
+)
+def test_quotients_are_ordered_exactly(spark, key, divisor_type, large):
     chance = random.Random(1)
-    pairs = [(1, 3), (2, 6), (-1, 3), (0, 5), (0, 1), (10**30 + 1, 7), (10**30, 7)]
+    pairs = [(1, 3), (2, 6), (-1, 3), (0, 5), (0, 1), (10**30 + 1, 7), (10**30, 7), *large]
     pairs += [(10**9 - 1, 10**9), (10**9 - 2, 10**9 - 1), (-(10**20) - 1, 10**9), (-(10**11), 1)]
-    pairs += [(10**12 - 1, 10**12), (10**12 - 2, 10**12 - 1), (10**35, 3 * 10**35 + 10**22)]
+    # Equal quotients of which only one dividend fits into a long.
+    pairs += [(sign * (2**62 + 1) * times, 3 * times) for sign in (1, -1) for times in (1, 7)]
     pairs += [(chance.randint(-30, 30), chance.randint(1, 12)) for _ in range(200)]
     decimals = [(Decimal(a), Decimal(b)) for a, b in pairs]
     rows = spark.createDataFrame(decimals, "a decimal(38,0), b decimal(38,0)")
-    place = F.dense_rank().over(Window.orderBy(quotient_key(F.col("a"), F.col("b"))))
+    place = F.dense_rank().over(Window.orderBy(key(F.col("a"), F.col("b").cast(divisor_type))))
     ascending = sorted({Fraction(*pair) for pair in pairs})
     for a, b, rank in rows.withColumn("place", place).collect():
         assert ascending[rank - 1] == Fraction(int(a), int(b))

@@ -76,12 +76,27 @@ def exact_sum(value: Column) -> Column:
     )
 
 
+def mean_key(units: Column, count: Column) -> Column:
+    """A sort key that orders means exactly, for counts of up to 10^11.
+
+    It is a long division in three steps: the whole part, 26 binary places, and the rest. Decimals
+    divide slowly, so they are used only for sums too large for a long.
+    """
+    small = units.try_cast("long")
+    rest = F.coalesce(small % count, (units % count).cast("long"))
+    shifted = rest * 2**26
+    return F.struct(
+        F.coalesce(F.call_function("div", small, count), (units - rest) / count).alias("whole"),
+        F.call_function("div", shifted, count).alias("places"),
+        (shifted % count / count).alias("rest"),
+    )
+
+
 def quotient_key(dividend: Column, divisor: Column) -> Column:
     """A sort key for the quotient of two whole numbers, the divisor being positive.
 
-    Equal quotients get equal keys. Different ones are told apart down to 10^-24, which is exact
-    for any two means of up to 10^12 values each. Only where a remainder exceeds 10^26, and its
-    digits no longer fit into a decimal, is the fraction taken from doubles.
+    Equal quotients get equal keys, and different ones are told apart down to 10^-24. Only where a
+    remainder exceeds 10^26, too many digits for a decimal, is the fraction taken from doubles.
     """
     rest = dividend % divisor
     exact = F.try_multiply(rest, F.lit(10**12)) / F.try_multiply(divisor, F.lit(Decimal("1e-6")))

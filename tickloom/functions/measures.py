@@ -7,7 +7,7 @@ in any order. The other functions read the totals by their column names.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.amounts import exact_sum, from_units, mean_of, quotient_key
+from tickloom.functions.amounts import exact_sum, from_units, mean_key, mean_of
 
 Aggregates = dict[str, Column]
 
@@ -69,4 +69,4 @@ def profit() -> Column:
 
 def profit_key() -> Column:
     """A sort key that orders profits exactly."""
-    return quotient_key(gain_units(), F.col("tick_count"))
+    return mean_key(gain_units(), F.col("tick_count"))
