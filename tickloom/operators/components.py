@@ -1,52 +1,52 @@
-"""Connected groups of linked symbols."""
+"""Connected groups of linked nodes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import lookup_join
 from tickloom.storage import Save, save_points
 
 
 def smallest_connected(links: DataFrame) -> DataFrame:
-    """For each ``symbol`` connected with a smaller one: the smallest, as ``group_symbol``.
+    """For each ``node`` connected with a smaller one: the smallest, as ``root``.
 
-    ``links`` has ``symbol_a`` and ``symbol_b``. Every symbol hooks onto its smallest neighbour, the
-    trees so formed shrink to their roots, and the links between roots are treated the same way. The
-    number of passes grows with the logarithm of a group's size, however long its chains are. All
-    steps are aggregations or joins with one match per row, so no task gathers a group.
+    The two columns of ``links`` are the ends of each link. Every node hooks onto its smallest
+    neighbour, the trees so formed shrink to their roots, and the links between roots are treated
+    the same way. The number of passes grows with the logarithm of a group's size, however long its
+    chains are. All steps are aggregations or lookups that spread a heavy key, so even a giant group
+    is never left to one task.
     """
     save = save_points(links.sparkSession, "connected-groups")
-    links = save(_smaller_first(links))
+    links = save(_smaller_first(links.toDF("low", "high")))
     groups = hooks = _hooked_to_roots(links, save)
     while True:
-        between_roots = _replaced(_replaced(links, "symbol_a", hooks), "symbol_b", hooks)
+        numbered = links.withColumn("link", F.xxhash64("low", "high"))
+        between_roots = _replaced(_replaced(numbered, "low", hooks, "link"), "high", hooks, "link")
         links = save(_smaller_first(between_roots).distinct())
         if links.isEmpty():
-            return groups.select("symbol", "group_symbol")
+            return groups.select("node", "root")
         hooks = _hooked_to_roots(links, save)
-        groups = save(_replaced(groups, "group_symbol", hooks).unionByName(hooks))
+        groups = save(_replaced(groups, "root", hooks, "node").unionByName(hooks))
 
 
 def _smaller_first(links: DataFrame) -> DataFrame:
-    ends = ("symbol_a", "symbol_b")
-    ordered = links.select(F.least(*ends).alias("symbol_a"), F.greatest(*ends).alias("symbol_b"))
-    return ordered.where(F.col("symbol_a") != F.col("symbol_b"))
+    ends = ("low", "high")
+    ordered = links.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    return ordered.where(F.col("low") != F.col("high"))
 
 
 def _hooked_to_roots(links: DataFrame, save: Save) -> DataFrame:
-    """Point each symbol at its smallest neighbour, then double the pointers until they rest."""
-    hooks = links.groupBy(F.col("symbol_b").alias("symbol")).agg(
-        F.min("symbol_a").alias("group_symbol")
-    )
+    """Point each node at its smallest neighbour, then double the pointers until they rest."""
+    hooks = save(links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
     while True:
-        remembered = hooks.withColumn("before", F.col("group_symbol"))
-        jumped = save(_replaced(remembered, "group_symbol", hooks))
+        jumped = save(_replaced(hooks.withColumn("before", F.col("root")), "root", hooks, "node"))
         hooks = jumped.drop("before")
-        if jumped.where(F.col("before") != F.col("group_symbol")).isEmpty():
+        if jumped.where(F.col("before") != F.col("root")).isEmpty():
             return hooks
 
 
-def _replaced(rows: DataFrame, column: str, hooks: DataFrame) -> DataFrame:
-    """Replace the symbol in ``column`` by the one it is hooked onto, if any."""
-    targets = hooks.select(F.col("symbol").alias(column), F.col("group_symbol").alias("target"))
-    joined = rows.join(targets, column, "left")
+def _replaced(rows: DataFrame, column: str, hooks: DataFrame, spread_by: str) -> DataFrame:
+    """Replace the node in ``column`` by the one it is hooked onto, if any."""
+    targets = hooks.select(F.col("node").alias(column), F.col("root").alias("target"))
+    joined = lookup_join(rows, targets, [column], spread_by, "left")
     return joined.withColumn(column, F.coalesce("target", column)).drop("target")

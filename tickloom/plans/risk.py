@@ -8,6 +8,7 @@ from tickloom.functions.clock import INTERVALS, Windows
 from tickloom.operators.cleaning import usable_ticks
 from tickloom.operators.components import smallest_connected
 from tickloom.operators.correlation import strong_links, strong_pairs, tile_returns
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.returns import interval_prices, interval_returns
 from tickloom.operators.sequences import earlier_blocks, time_blocks, within_block
 from tickloom.sources.tables import read_ticks
@@ -123,14 +124,16 @@ def groups_moving_together(
     prices = materialize(interval_prices(records, intervals))
     tiles = tile_returns(interval_returns(prices), intervals.length, min_returns)
     connected = smallest_connected(strong_links(tiles, min_returns, min_correlation))
+    connected = connected.toDF("symbol", "group_symbol")
     sizes = connected.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size"))
-    return (
+    members = (
         prices.select("symbol")
         .distinct()
         .join(connected, "symbol", "left")
         .withColumn("group_symbol", F.coalesce("group_symbol", "symbol"))
-        .join(sizes, "group_symbol", "left")
-        .select("symbol", "group_symbol", F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    )
+    return lookup_join(members, sizes, ["group_symbol"], "symbol", "left").select(
+        "symbol", "group_symbol", F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
 
 

@@ -9,11 +9,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.session import is_local
+from tickloom.session import is_local, using_settings
 from tickloom.sinks.files import save_table
 
 Save = Callable[[DataFrame], DataFrame]
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _log = logging.getLogger(__name__)
 
 
@@ -66,10 +68,16 @@ def save_points(spark: SparkSession, purpose: str) -> Save:
     """A function that does for each pass of a loop what :func:`materialize` does once.
 
     It writes a table, whose size Spark knows. A checkpoint would inherit the size estimate of the
-    joins behind it, whose digits multiply from pass to pass until planning comes to a halt.
+    joins behind it, whose digits multiply from pass to pass until planning comes to a halt. Nothing
+    reads the shuffle files behind a finished table again, so Spark is told to free them at once.
     """
     folder, numbers = new_folder(spark, purpose), itertools.count()
-    return lambda rows: save_table(rows, f"{folder}/{next(numbers)}")
+
+    def save(rows: DataFrame) -> DataFrame:
+        with using_settings(spark, {_FREE_SHUFFLE_FILES: "true"}):
+            return save_table(rows, f"{folder}/{next(numbers)}")
+
+    return save
 
 
 @contextmanager
@@ -88,6 +96,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as a whole URI, which means the same to code that knows no default system."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Whether ``location`` is a single file."""
     files, path = _locate(spark, location)
