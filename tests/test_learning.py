@@ -151,14 +151,14 @@ def test_planted_anomalies_stand_out_against_each_symbols_own_normal(spark):
     found = [(row.symbol, row.window_start, row.main_cause) for row in scored if row.is_anomaly]
     planted = [("SMALL", 1000, "volume"), ("LARGE", 1000, "profit"), ("LARGE", 1010, "tick_rate")]
     assert_same_rows(found, [(symbol, at(minute), cause) for symbol, minute, cause in planted])
-    assert [row.anomaly_score for row in scored if row.symbol == "NEW"] == [None]
+    assert [0 < row.anomaly_score < 5 for row in scored if row.symbol == "NEW"] == [True]
 
 
 def test_every_interval_is_scored_and_few_are_anomalies(spark, market):
     scored = learned_trading_anomalies(spark, market).collect()
     intervals = intervals_of(market, "volume IS NOT NULL AND open > 0 AND close > 0")
     assert_same_rows([(row.symbol, row.window_start) for row in scored], intervals)
-    assert all(0 <= (row.anomaly_score or 0) < math.inf for row in scored)
+    assert all(0 <= row.anomaly_score < math.inf for row in scored)
     assert 0 < statistics.fmean(row.is_anomaly for row in scored) < 0.1
 
 

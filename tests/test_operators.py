@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, grouped
 from tests.rows import at, frame, tick
+from tickloom.operators import medians
 from tickloom.operators.components import smallest_connected
 from tickloom.operators.correlation import strong_links, strong_pairs, tile_returns
 from tickloom.operators.joins import lookup_join
@@ -132,3 +133,17 @@ def test_smoothing_forgets_nothing_of_a_long_history(spark, decay):
 def test_a_row_can_be_repeated_more_often_than_one_array_holds(spark):
     rows = repeat_rows(spark.createDataFrame([(1,), (4096,), (9000,)], ["times"]), F.col("times"))
     assert_same_rows(rows, [(times, step) for times in (1, 4096, 9000) for step in range(times)])
+
+
+def test_only_an_oversize_group_is_sorted_across_tasks(spark, small_tasks, monkeypatch):
+    rows = spark.range(600).withColumn("key", F.greatest(F.col("id") % 6, F.lit(3)))
+    across_tasks, slow_keys = medians._sorted_across_tasks, set()
+
+    def watched(some, *arguments):
+        slow_keys.update(row.key for row in some.collect())
+        return across_tasks(some, *arguments)
+
+    monkeypatch.setattr(medians, "_sorted_across_tasks", watched)
+    expected = [(3, 400, 297, 300), (4, 100, 298, 304), (5, 100, 299, 305)]
+    assert_same_rows(middle_values(rows, ["key"], "id"), expected)
+    assert slow_keys == {3}

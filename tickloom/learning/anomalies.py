@@ -18,6 +18,7 @@ from tickloom.functions.clock import INTERVALS
 from tickloom.operators.cleaning import usable_ticks
 from tickloom.operators.windows import WINDOW, aggregate_windows
 from tickloom.sources.tables import read_ticks
+from tickloom.storage import materialize
 
 # Per feature, the least spread that a model assumes, so that a pegged coin's first small move or a
 # rare coin's second tick in an interval is not infinitely surprising.
@@ -35,11 +36,16 @@ def score_intervals(records: DataFrame, min_intervals: int = 12, limit: float =
     """Each symbol's intervals with an ``anomaly_score`` in standard deviations.
 
     ``is_anomaly`` tells whether the score exceeds ``limit``, and ``main_cause`` names the feature
-    furthest from its normal level. Symbols with fewer than ``min_intervals`` have no normal yet:
-    their rows get a null score and are no anomalies.
+    furthest from its normal level. Symbols with fewer than ``min_intervals`` have no normal of
+    their own yet, and are measured against the levels and spreads of the whole market.
     """
-    rows = _with_independent_parts(_with_deviations(_interval_features(records)))
+    features = materialize(_interval_features(records))
     known = F.col("interval_count") >= min_intervals
+    chosen = {
+        name: F.when(known, F.col(name)).otherwise(pooled)
+        for name, pooled in _pooled_deviations(features).items()
+    }
+    rows = _with_independent_parts(_with_deviations(features).withColumns(chosen))
     score = F.sqrt(sum(F.col(f"{name}_part") ** 2 for name in _LEAST_SPREAD))
     furthest = F.greatest(
         *(
@@ -54,9 +60,9 @@ def score_intervals(records: DataFrame, min_intervals: int = 12, limit: float =
         "volume",
         "profit",
         "price_range",
-        F.when(known, score).alias("anomaly_score"),
-        (known & (score > limit)).alias("is_anomaly"),
-        F.when(known, furthest["name"]).alias("main_cause"),
+        score.alias("anomaly_score"),
+        (score > limit).alias("is_anomaly"),
+        furthest["name"].alias("main_cause"),
     )
 
 
@@ -102,6 +108,17 @@ def _with_deviations(rows: DataFrame) -> DataFrame:
     )
 
 
+def _pooled_deviations(features: DataFrame) -> dict[str, Column]:
+    """Each ``<feature>_z`` by the quartiles of all symbols' intervals together."""
+    estimates = (F.percentile_approx(f"{name}_x", [0.25, 0.5, 0.75]) for name in _LEAST_SPREAD)
+    deviations = {}
+    for name, quartiles in zip(_LEAST_SPREAD, features.agg(*estimates).first(), strict=True):
+        lower, middle, upper = quartiles or (0.0, 0.0, 0.0)
+        spread = max(_LEAST_SPREAD[name], (upper - lower) / 2 * _MAD_TO_DEVIATION)
+        deviations[f"{name}_z"] = (F.col(f"{name}_x") - middle) / spread
+    return deviations
+
+
 def _with_independent_parts(rows: DataFrame) -> DataFrame:
     """Add ``<feature>_part``: what the features before it do not explain of each deviation.
 

@@ -6,16 +6,21 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Values are held within this size, so that their squares add up to a finite number.
-_LARGEST = 1e100
+from tickloom.functions.amounts import finite_or_null
 
 
 def with_standard_features(rows: DataFrame, columns: Sequence[str]) -> DataFrame | None:
     """Add the vector ``features``: ``columns`` with mean 0 and variance 1, constant ones as 0.
 
-    Gives None if no column varies, since there is then nothing to learn.
+    A column is first divided by its largest finite size, so that no square overflows. An infinite
+    value counts as twice that size. Gives None if no column varies, as there is nothing to learn.
     """
-    values = [F.greatest(F.least(name, F.lit(_LARGEST)), F.lit(-_LARGEST)) for name in columns]
+    finite = [finite_or_null(F.col(name)) for name in columns]
+    sizes = rows.agg(*(F.max(F.abs(value)) for value in finite)).first()
+    values = [
+        F.coalesce(value / (size or 1.0), 2 * F.signum(name))
+        for name, value, size in zip(columns, finite, sizes, strict=True)
+    ]
     moments = rows.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in values)).first()
     if not any(spread for _, spread in moments):
         return None

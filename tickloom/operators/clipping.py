@@ -8,7 +8,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup_join
@@ -74,8 +74,14 @@ def _clip_lists(values: pa.ListArray, weights: pa.ListArray, reach: float) -> pa
     active = np.ones(size, bool)
     while active.any():
         kept_count[active] = np.bincount(group, weight, size)[active]
-        mean[active] = (np.bincount(group, weight * value, size) / kept_count)[active]
-        distance = np.abs(value - mean[group])
+        # Dividing by a power of two near a group's largest size is exact and keeps squares finite.
+        largest = np.zeros(size)
+        np.maximum.at(largest, group, np.abs(value))
+        exponent = np.frexp(largest)[1]
+        scaled = np.ldexp(value, -exponent[group])
+        centre = np.bincount(group, weight * scaled, size) / kept_count
+        mean[active] = np.ldexp(centre, exponent)[active]
+        distance = np.abs(scaled - centre[group])
         spread = np.sqrt(np.bincount(group, weight * distance**2, size) / kept_count)[group]
         outlier = (spread > 0) & (distance > reach * spread)
         active = np.bincount(group, outlier, size) > 0
@@ -88,11 +94,23 @@ def _clip_lists(values: pa.ListArray, weights: pa.ListArray, reach: float) -> pa
     )
 
 
+def _mean_plus(deviations: float) -> Column:
+    """Aggregate: the mean plus some standard deviations, at a scale where squares stay in range."""
+
+    def at(scale: float) -> Column:
+        scaled = F.col("value") / scale
+        return (F.avg(scaled) + deviations * F.stddev_pop(scaled)) * scale
+
+    largest = F.max(F.abs("value"))
+    extreme = F.when(largest > 2.0**300, at(2.0**600)).when(largest < 2.0**-300, at(2.0**-600))
+    return extreme.otherwise(at(1.0))
+
+
 def _clip_across_tasks(values: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
     """What a group keeps is always a range, so a pass only hands on two numbers per group."""
-    least, greatest, mean = F.min("value"), F.max("value"), F.avg("value")
-    low = F.greatest(least, mean - reach * F.stddev_pop("value"))
-    high = F.least(greatest, mean + reach * F.stddev_pop("value"))
+    least, greatest = F.min("value"), F.max("value")
+    mean = _mean_plus(0)
+    low, high = F.greatest(least, _mean_plus(-reach)), F.least(greatest, _mean_plus(reach))
     summary = [
         F.count("*").alias("kept_count"),
         mean.alias("mean"),

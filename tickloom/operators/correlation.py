@@ -32,6 +32,7 @@ CHUNK_INTERVALS = 2048
 _LEAST_BLOCK_SYMBOLS = 32
 # Below this share of the raw sum of squares, a variance from matrix products has lost digits.
 _CANCELLATION = 1e-6
+_VALUES_PER_STEP = 2**20
 
 
 def tile_returns(
@@ -148,11 +149,16 @@ def _pair_moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     # Nearly constant series are redone relative to one of their own values, which leaves a truly
     # constant one with a variance of exactly zero.
     cancelled = (squares_x < _CANCELLATION * raw_x) | (squares_y < _CANCELLATION * raw_y)
-    for i, j in np.argwhere(cancelled & (count > 1)):
-        both = np.stack([x[i], y[j]])[:, has_x[i] & has_y[j]]
-        shifted = both - both[:, :1]
-        a, b = shifted - shifted.mean(axis=1, keepdims=True)
-        moments[1:, i, j] = [*(both[:, 0] + shifted.mean(axis=1)), a @ a, b @ b, a @ b]
+    pairs = np.argwhere(cancelled & (count > 1))
+    step = max(_VALUES_PER_STEP // x.shape[1], 1)
+    for first in range(0, len(pairs), step):
+        i, j = pairs[first : first + step].T
+        shared, both = has_x[i] & has_y[j], np.stack([x[i], y[j]])
+        origins = both[:, np.arange(len(i)), shared.argmax(axis=1)]
+        shifted = (both - origins[:, :, None]) * shared
+        means = shifted.sum(axis=2) / count[i, j]
+        a, b = (shifted - means[:, :, None]) * shared
+        moments[1:, i, j] = [*(origins + means), *np.sum([a * a, b * b, a * b], axis=2)]
     return moments
 
 

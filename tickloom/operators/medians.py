@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.sequences import group_sizes, range_blocks, with_running_sum
+from tickloom.operators.sequences import range_blocks, with_running_sum
 from tickloom.session import max_group_rows
 from tickloom.storage import materialize
 
@@ -14,13 +14,17 @@ from tickloom.storage import materialize
 def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group: ``value_count``, ``lower_middle`` and ``upper_middle`` of a non-null column.
 
-    The two middles are the same value when the count is odd; their mean is the median. Groups are
-    sorted in memory only after a count has shown that every one of them fits.
+    The two middles are the same value when the count is odd; their mean is the median. A group is
+    sorted in memory after a count has shown that it fits. Only the others are sorted across tasks.
     """
-    largest, _ = group_sizes(rows, keys)
-    if largest <= max_group_rows(rows.sparkSession):
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("oversize"))
+    oversize = materialize(sizes.where(F.col("oversize") > max_group_rows(rows.sparkSession)))
+    if oversize.isEmpty():
         return _sorted_in_memory(rows, keys, value)
-    return _sorted_across_tasks(rows, keys, value)
+    marked = lookup_join(rows.select(*keys, value), oversize, keys, value, "left")
+    fits = F.col("oversize").isNull()
+    large = _sorted_across_tasks(marked.where(~fits), keys, value)
+    return _sorted_in_memory(marked.where(fits), keys, value).unionByName(large)
 
 
 def _middle_positions() -> dict[str, Column]:
