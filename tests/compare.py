@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from datetime import datetime
+from fractions import Fraction
 
 import duckdb
 import pyarrow as pa
@@ -28,6 +29,20 @@ def flat_ticks(data_dir: str, condition: str) -> list[dict]:
     return query(data_dir, statement).to_pylist()
 
 
+def exact(value: float) -> Fraction:
+    """``value`` as it is written, rounded half up to 8 decimals."""
+    size = Fraction(math.floor(Fraction(repr(abs(value))) * 10**8 + Fraction(1, 2)), 10**8)
+    return size if value >= 0 else -size
+
+
+def as_double(value: Fraction) -> float:
+    """The nearest double, which may be infinite."""
+    try:
+        return float(value)
+    except OverflowError:
+        return math.inf if value > 0 else -math.inf
+
+
 def grouped(rows: Iterable, key: Callable) -> dict[object, list]:
     """``rows`` by their ``key``, each group in the order given."""
     groups = defaultdict(list)

@@ -1,19 +1,27 @@
-"""Finite numbers of any size may be nonsense, but they must not stop a job. All are made up."""
+"""Finite numbers of any size count, exactly. All of them are made up for the tests."""
 
+import math
 import random
+from collections import Counter
+from datetime import timedelta
+from fractions import Fraction
 
 import pytest
 
-from tests.compare import assert_same_rows
-from tests.rows import at, frame, tick, write_tables
+from tests.compare import as_double, assert_same_rows, exact, grouped
+from tests.rows import START, at, frame, payload, record, tick, write_tables
 from tickloom.catalog import all_jobs
+from tickloom.plans.bad_prices import clipped_closes, price_spikes
+from tickloom.plans.prices import volume_weighted_close
 from tickloom.plans.profit import strongest_movers
+from tickloom.plans.volume import rank_by_volume
+from tickloom.session import MAX_GROUP_ROWS, using_settings
 
-EXTREMES = (1.7e308, -1.7e308, 1e300, 9e19, -9e19, 1e15, 2.5, 1e-8, 1e-300, 5e-324)
+JOBS = all_jobs()
+EXTREMES = (1.7e308, -1.7e308, 1e300, 1e20, 9e19, -9e19, 1e15, 2.5, 1e-8, 1e-300, 5e-324)
 
 
-@pytest.fixture(scope="module")
-def wild_market(tmp_path_factory) -> str:
+def wild_ticks() -> list[dict]:
     chance = random.Random(1)
     ticks = []
     for minute in range(0, 300, 2):
@@ -21,7 +29,32 @@ def wild_market(tmp_path_factory) -> str:
         ticks.append(tick(minute, "HUGE", 1e-8, 9e19 * chance.random(), 9e19))
         ticks.append(tick(minute, "TOP", 5e-324, 1.7e308 * chance.random(), 1.7e308))
         ticks += [tick(minute, name, 5.0, chance.gauss(5, 0.1), chance.random()) for name in "ABC"]
-    return write_tables(tmp_path_factory.mktemp("wild"), ticks=ticks)
+    return ticks
+
+
+@pytest.fixture(scope="module")
+def wild_market(tmp_path_factory) -> str:
+    ticks = wild_ticks()
+    messages = [record(0, payload(row), arrived_at=row["arrived_at"]) for row in ticks]
+    return write_tables(tmp_path_factory.mktemp("wild"), ticks=ticks, tick_messages=messages)
+
+
+def window_totals(slide: int) -> dict:
+    """By the end of each 10-minute window and by symbol: the count and the exact sums."""
+    windows = {}
+    for row in wild_ticks():
+        minute = (row["arrived_at"] - START) // timedelta(minutes=slide) * slide
+        prices = {name: exact(value) for name, value in row["price_data"].items()}
+        volume = abs(prices["volume"])
+        prices |= {"count": 1, "volume": volume, "turnover": prices["close"] * volume}
+        for end in range(minute + slide, minute + 11, slide):
+            windows.setdefault(at(end), {}).setdefault(row["symbol"], Counter()).update(prices)
+    return windows
+
+
+def ranking(scores: dict) -> list[tuple[int, str, Fraction]]:
+    order = sorted(scores, key=lambda symbol: (-scores[symbol], symbol))
+    return [(rank, symbol, scores[symbol]) for rank, symbol in enumerate(order, 1)]
 
 
 @pytest.mark.parametrize(
@@ -33,17 +66,87 @@ def wild_market(tmp_path_factory) -> str:
         "forecast_interval_volume",
         "learned_market_regimes",
         "moving_avg_crossovers",
-        "percent_gainers_losers",
         "predict_profit_direction",
-        "sliding_profit_ranking",
     ],
 )
 def test_a_job_gets_through_extreme_numbers(spark, wild_market, name):
-    assert all_jobs()[name](spark, wild_market).collect()
+    assert JOBS[name](spark, wild_market).collect()
+
+
+def test_profits_and_their_ranks_are_exact_in_batch_and_on_the_stream(spark, wild_market):
+    expected = []
+    for end, sums in window_totals(5).items():
+        profits = {name: (s["close"] - s["open"]) / s["count"] for name, s in sums.items()}
+        for rank, name, profit in ranking(profits):
+            mean = as_double(sums[name]["close"] / sums[name]["count"])
+            expected.append((end, name, as_double(profit), rank, sums[name]["count"], mean))
+    columns = ["window_end", "symbol", "profit", "profit_rank", "tick_count", "avg_close"]
+    assert_same_rows(JOBS["sliding_profit_ranking"](spark, wild_market).select(columns), expected)
+    winners = JOBS["stream_top_profit"](spark, wild_market).select(columns[:3])
+    assert_same_rows(winners, [row[:3] for row in expected if row[3] == 1])
+
+
+@pytest.mark.parametrize("name", ["running_volume_top_four", "stream_running_volume_top_four"])
+def test_running_volumes_rank_exactly_even_beyond_the_doubles(spark, wild_market, name):
+    running, expected = Counter(), []
+    for end, sums in window_totals(10).items():
+        running.update({symbol: totals["volume"] for symbol, totals in sums.items()})
+        expected += [(end, *place, as_double(total)) for *place, total in ranking(running)[:4]]
+    assert_same_rows(JOBS[name](spark, wild_market), expected)
+
+
+def test_weighted_prices_and_percentages_are_exact(spark, wild_market):
+    weighted, movers = [], []
+    for end, sums in window_totals(5).items():
+        for name, s in sums.items():
+            price = float(s["turnover"] / s["volume"]) if s["volume"] else None
+            weighted.append((end, name, price))
+        gains = {name: sums[name]["close"] / sums[name]["open"] - 1 for name in ("HUGE", *"ABC")}
+        for names in grouped(gains, lambda name: gains[name] > 0).values():
+            order = ranking({name: abs(gains[name]) for name in names})
+            movers += [(end, rank, name, float(100 * gains[name])) for rank, name, _ in order]
+    prices = JOBS["sliding_volume_weighted_price"](spark, wild_market)
+    assert_same_rows(prices.select("window_end", "symbol", "weighted_close"), weighted)
+    found = strongest_movers(frame(spark, [row for row in wild_ticks() if row["symbol"] != "WILD"]))
+    assert_same_rows(found.select("window_end", "side_rank", "symbol", "gain_percent"), movers)
+
+
+def test_a_huge_volume_ranks_first_and_takes_its_share(spark):
+    ticks = frame(spark, [tick(0, "BIG", volume=1e20), tick(0, "AAA", volume=5.0)])
+    ranked = rank_by_volume(ticks).select("symbol", "volume", "volume_share", "volume_rank")
+    assert sorted(ranked.collect()) == [("AAA", 5, pytest.approx(5e-20), 2), ("BIG", 1e20, 1, 1)]
+
+
+def test_products_that_cancel_leave_the_exact_rest(spark):
+    traded = {"A": [(0.01, 1.0), (5e6, 1e9), (-5e6, 1e9)], "B": [(1.0, 1), (1e17, 1), (-1e17, 1)]}
+    ticks = [tick(0, name, 1.0, *pair) for name, pairs in traded.items() for pair in pairs]
+    found = dict(volume_weighted_close(frame(spark, ticks))["symbol", "weighted_close"].collect())
+    assert found == pytest.approx({"A": 0.01 / (2e9 + 1), "B": 1 / 3}, rel=1e-12, abs=0)
 
 
 def test_percentages_of_huge_prices_rank_among_the_others(spark):
     prices = {"A": (2.0, 3.2), "B": (6e19, 9e19), "C": (1e-8, 9e19), "D": (2.0, 2.8)}
-    movers = strongest_movers(frame(spark, [tick(0, name, *prices[name]) for name in prices]))
+    ticks = [tick(0, name, *prices[name]) for name in prices]
+    # E gains a share of 10^-108 more than B, which no double could tell.
+    ticks += [tick(0, "E", 6e99, 9e99), tick(0, "E", 1e-8, 2e-8)]
+    movers = strongest_movers(frame(spark, ticks), top=5)
     ranks = [(row.side_rank, row.symbol) for row in movers.collect() if row.window_start == at(0)]
-    assert_same_rows(ranks, enumerate("CABD", 1))
+    assert_same_rows(ranks, enumerate("CAEBD", 1))
+
+
+def test_spikes_among_huge_prices_are_judged_exactly(spark):
+    closes = [1e300] * 5 + [1.2e300, 1.2000000000000004e300, 8e299, 1.0]
+    spikes = price_spikes(frame(spark, [tick(0, "AAA", close=close) for close in closes]))
+    assert sorted(row.close_price for row in spikes.collect()) == [1.0, 1.2000000000000004e300]
+
+
+@pytest.mark.parametrize("group_rows", ["10", "1000"])
+def test_both_clipping_routes_drop_an_outlier_of_any_size(spark, group_rows):
+    usual = [10 + step / 100 for step in range(30)]
+    scales = {"A": (1.0, 1e160), "B": (1e-200, 1e-190), "C": (1e300, -1.7e308)}
+    ticks = [tick(0, name, close=close * scales[name][0]) for name in scales for close in usual]
+    ticks += [tick(0, name, close=outlier) for name, (_, outlier) in scales.items()]
+    with using_settings(spark, {MAX_GROUP_ROWS: group_rows}):
+        found = clipped_closes(frame(spark, ticks)).collect()
+    unscaled = [(r.symbol, r.kept_count, r.avg_close / scales[r.symbol][0]) for r in found]
+    assert_same_rows(unscaled, [(name, 30, math.fsum(usual) / 30) for name in scales])

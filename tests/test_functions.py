@@ -1,9 +1,8 @@
 """Column expressions against Python's decimals, fractions and datetimes."""
 
-import math
 import random
 from datetime import UTC, datetime
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
@@ -12,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.amounts import exact_sum, mean_key, quotient_key, rounded, to_units
+from tests.compare import as_double, exact
+from tickloom.functions.amounts import rounded
 from tickloom.functions.clock import (
     Windows,
     epoch_millis,
@@ -20,21 +20,19 @@ from tickloom.functions.clock import (
     parse_tick_time,
     to_instant,
 )
+from tickloom.functions.exact import BASE, Exact
+from tickloom.functions.measures import totals, units
 from tickloom.functions.text import profit_line
 
 # Up to 15 digits, all of which a double keeps.
 AMOUNTS = st.builds(
     lambda digits, exponent: float(Decimal(digits).scaleb(exponent)),
     st.integers(-(10**15) + 1, 10**15 - 1),
-    st.integers(-16, 0),
+    st.integers(-16, 8) | st.integers(-16, 293),
 )
 HALF_WAY = [5e-9, -5e-9, 4.9e-9, 0.123456785, 9999999.99999999, 1e7, 0.1, 0.2, -0.0]
 
 
-def units(value: float) -> int:
-    return int(Decimal(repr(value)).scaleb(8).to_integral_value(ROUND_HALF_UP))
-
-
 def evaluate(spark, kind: str, values: list, expression) -> list:
     rows = spark.createDataFrame([(value,) for value in values], f"value {kind}")
     return [result for (result,) in rows.select(expression(F.col("value"))).collect()]
@@ -44,50 +42,54 @@ def evaluate(spark, kind: str, values: list, expression) -> list:
 @given(st.lists(AMOUNTS, min_size=100, max_size=200))
 def test_sums_are_exact_at_eight_decimals(spark, values):
     values = values + HALF_WAY
-    rows = spark.createDataFrame(enumerate(values), "place int, value double")
-    sums = dict(rows.rollup("place").agg(exact_sum(F.col("value"))).collect())
-    assert sums.pop(None) == sum(map(units, values))
-    assert sums == dict(enumerate(map(units, values)))
+    rows = [*enumerate(values), *((-1, value) for value in [*values, None])]
+    rows, sums = spark.createDataFrame(rows, "place int, value double"), totals("value")
+    merged = sums.merged(sums.parts(rows, ["place"]), ["place"])
+    found = dict(merged.select("place", units("value").text()).collect())
+    expected = {-1: sum(map(exact, values)), **dict(enumerate(map(exact, values)))}
+    assert {place: Fraction(int(text), 10**8) for place, text in found.items()} == expected
 
 
 def test_amounts_with_more_digits_than_a_double_keeps_read_back_unchanged(spark):
     values = [2.0**53 + 2, 4.98625610465279e16, -1.2345678901234567e18, 9.999999999999998e19]
-    assert [int(exact) / 10**8 for exact in evaluate(spark, "double", values, to_units)] == values
+    values += [sign * 1.7976931348623157 * 10.0**n for sign in (1, -1) for n in range(11, 309)]
+    assert evaluate(spark, "double", values, lambda _: Exact.of_double("value").mean()) == values
 
 
-def test_sums_pass_over_what_is_no_amount(spark):
-    rows = spark.createDataFrame([(None,), (math.nan,), (math.inf,), (1e300,)], "value double")
-    assert rows.agg(exact_sum(F.col("value"))).first()[0] == 0
+def test_rounding_is_half_up(spark):
+    assert evaluate(spark, "double", HALF_WAY, rounded) == [float(exact(x)) for x in HALF_WAY]
 
 
-def test_rounding_is_half_up(spark):
-    assert evaluate(spark, "double", HALF_WAY, rounded) == [units(x) / 10**8 for x in HALF_WAY]
-
-
-@pytest.mark.parametrize(
-    ("key", "divisor_type", "large"),
-    [
-        (mean_key, "bigint", [(10**11 - 1, 10**11), (10**11 - 2, 10**11 - 1)]),
-        (
-            quotient_key,
-            "decimal(38,0)",
-            [(10**12 - 1, 10**12), (10**12 - 2, 10**12 - 1), (10**35, 3 * 10**35 + 10**22)],
-        ),
-    ],
-)
-def test_quotients_are_ordered_exactly(spark, key, divisor_type, large):
+def test_numbers_and_their_means_are_ordered_exactly_however_they_are_split(spark):
     chance = random.Random(1)
-    pairs = [(1, 3), (2, 6), (-1, 3), (0, 5), (0, 1), (10**30 + 1, 7), (10**30, 7), *large]
+    pairs = [(1, 3), (2, 6), (-1, 3), (0, 5), (0, 1), (10**30 + 1, 7), (10**30, 7)]
+    pairs += [(10**11 - 1, 10**11), (10**11 - 2, 10**11 - 1)]
     pairs += [(10**9 - 1, 10**9), (10**9 - 2, 10**9 - 1), (-(10**20) - 1, 10**9), (-(10**11), 1)]
-    # Equal quotients of which only one dividend fits into a long.
+    # Equal quotients of which only one dividend fits into a long, and the edges of the longs.
     pairs += [(sign * (2**62 + 1) * times, 3 * times) for sign in (1, -1) for times in (1, 7)]
+    pairs += [(sign * 2**63 + step, 1) for sign in (1, -1) for step in (-1, 0, 1)]
+    pairs += [(sign * 10**317 + step, 30) for sign in (1, -1) for step in (-1, 0, 1)]
     pairs += [(chance.randint(-30, 30), chance.randint(1, 12)) for _ in range(200)]
-    decimals = [(Decimal(a), Decimal(b)) for a, b in pairs]
-    rows = spark.createDataFrame(decimals, "a decimal(38,0), b decimal(38,0)")
-    place = F.dense_rank().over(Window.orderBy(key(F.col("a"), F.col("b").cast(divisor_type))))
-    ascending = sorted({Fraction(*pair) for pair in pairs})
-    for a, b, rank in rows.withColumn("place", place).collect():
-        assert ascending[rank - 1] == Fraction(int(a), int(b))
+
+    def splits(number: int):
+        if abs(number) < 10**37:
+            yield Decimal(number), None
+        low = chance.randint(-(10**25), 10**25)
+        limbs = [(number - low) // BASE**place % BASE for place in range(40)]
+        yield Decimal(low), list(map(Decimal, [*limbs, (number - low) // BASE**40]))
+
+    schema = "a string, b bigint, a_units struct<low: decimal(38,0), high: array<decimal(38,0)>>"
+    rows = spark.createDataFrame([(str(a), b, one) for a, b in pairs for one in splits(a)], schema)
+    number = units("a")
+    places = (F.dense_rank().over(Window.orderBy(k)) for k in (number.key(), number.mean_key("b")))
+    figures = (number.sign(), number.mean("b"), (number * "b" - number).text())
+    numbers, means = sorted({a for a, _ in pairs}), sorted({Fraction(*pair) for pair in pairs})
+    found = rows.select("a", "b", *places, *figures).collect()
+    for a, b, rank, mean_rank, sign, mean, text in found:
+        a = int(a)
+        assert (numbers[rank - 1], means[mean_rank - 1]) == (a, Fraction(a, b))
+        assert (sign, int(text)) == ((a > 0) - (a < 0), a * b - a)
+        assert mean == pytest.approx(as_double(Fraction(a, b * 10**8)), rel=1e-15, abs=0)
 
 
 def test_only_real_times_in_the_exact_format_are_read(spark):

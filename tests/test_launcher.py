@@ -1,9 +1,12 @@
 """The entry point, the broker source and the command line. Hosts and groups are made up."""
 
 import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -56,23 +59,19 @@ def test_topic_and_group_reach_the_broker_as_given(spark, tmp_path, monkeypatch)
 
     monkeypatch.setattr(DataStreamReader, "load", load)
     monkeypatch.setattr(TopProfit, "run", run)
-    run_analysis(spark, **ARGUMENTS, broker_options={"minPartitions": "40"})
+    limits = {"minPartitions": "40", "maxOffsetsPerTrigger": "10"}
+    run_analysis(spark, **ARGUMENTS, broker_options=limits)
     assert options == {
         "format": "kafka",
         "kafka.bootstrap.servers": ARGUMENTS["source"],
         "subscribe": "prices",
         "kafka.group.id": "desk",
         "startingOffsets": "latest",
-        "minPartitions": "40",
+        **limits,
     }
     assert started == {"topic": "prices", "bounded": False, "batch_interval": "1 minute"}
 
 
-def test_options_that_would_make_records_late_are_refused(spark):
-    with pytest.raises(ValueError, match="maxOffsetsPerTrigger"):
-        run_analysis(spark, **ARGUMENTS, broker_options={"maxOffsetsPerTrigger": "10"})
-
-
 def test_only_the_brokers_own_timestamp_is_taken_as_arrival(spark):
     stamp = at(0).replace(tzinfo=UTC)
     rows = [(b"k", "ß".encode(), "t", 3, 7, stamp, kind) for kind in (LOG_APPEND_TIME, 0)]
@@ -82,13 +81,48 @@ def test_only_the_brokers_own_timestamp_is_taken_as_arrival(spark):
     assert abs(by_producer.arrived_at - now) < timedelta(minutes=1)
 
 
+def test_the_producers_time_keeps_a_backlog_apart_but_never_lies_ahead(spark):
+    now = datetime.now(UTC)
+    stamps = [at(0).replace(tzinfo=UTC), now + timedelta(days=9)]
+    records = spark.createDataFrame([(b"", b"", "t", 0, 0, one, 0) for one in stamps], KAFKA_SCHEMA)
+    past, future = (row.arrived_at for row in as_messages(records, producer_time=True).collect())
+    assert past == at(0) and abs(future - now.replace(tzinfo=None)) < timedelta(minutes=1)
+
+
+def test_the_wall_clock_waits_until_a_backlog_has_been_read(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, TopProfit)
+    feed, beat = inbox.feed(), {"arrived_at": None}
+    wall_clock = F.when(F.col("arrived_at").isNull(), F.localtimestamp())
+    feed = replace(feed, rows=feed.rows.withColumn("wall_clock", wall_clock))
+    inbox.add([message(1, "AAA"), beat])
+    assert inbox.job.run([feed]).isEmpty()
+    inbox.add([beat])
+    assert inbox.job.run([feed]).count() == 2
+
+
+def test_a_followed_folder_gets_its_volume_reports_during_a_silence(spark, tmp_path, capsys):
+    arrival = datetime.now(UTC).replace(tzinfo=None) - timedelta(minutes=35)
+    only = message(0, "AAA", volume=2.0, arrived_at=arrival)
+    write_file(tmp_path / "inbox/0.parquet", "tick_messages", [only])
+    arguments = (spark, str(tmp_path / "inbox"), "quotes", "desk", str(tmp_path), 3)
+    printed, deadline = "", time.monotonic() + 120
+    with ThreadPoolExecutor() as pool:
+        pool.submit(run_analysis, *arguments, batch_interval="1 second", follow=True, console=True)
+        while printed.count("AAA --> 2.0") < 3 and time.monotonic() < deadline:
+            time.sleep(0.2)
+            printed += capsys.readouterr().out
+        for query in spark.streams.active:
+            query.stop()
+    assert printed.count("AAA --> 2.0") >= 3
+
+
 def test_the_wall_clock_closes_the_windows_of_a_silent_live_feed(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, TopProfit)
     inbox.add([message(1, "AAA", 1.0, 3.0)])
     query = inbox.job.start(inbox.feed(bounded=False).with_heartbeat(), "500 milliseconds")
     deadline = time.monotonic() + 120
     try:
-        while not list(tmp_path.glob("job/output/*/_SUCCESS")) and time.monotonic() < deadline:
+        while not list(tmp_path.glob("job/output/day=*")) and time.monotonic() < deadline:
             query.awaitTermination(0.2)
         assert query.isActive
     finally:

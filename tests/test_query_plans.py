@@ -3,7 +3,7 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tickloom.catalog import all_jobs
 from tickloom.operators.joins import lookup_join
@@ -11,7 +11,13 @@ from tickloom.session import MAX_BROADCAST_BYTES, using_settings
 
 JOBS = all_jobs()
 HISTORY_JOBS = [name for name, job in JOBS.items() if ".plans." in job.__module__]
-WITH_PYTHON_STEP = {"clipped_avg_close", "correlated_pairs", "symbol_spelling_variants"}
+WITH_PYTHON_STEP = {
+    "clipped_avg_close",
+    "comovement_groups",
+    "correlated_pairs",
+    "percent_gainers_losers",
+    "symbol_spelling_variants",
+}
 
 
 @pytest.fixture
@@ -23,9 +29,29 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def all_plans(spark, awkward_market, plan_of, monkeypatch):
+    """The plans of all that a job collects, checkpoints or writes on its way, and of its result."""
+    plans = []
+
+    def record(owner: type, action: str, rows_of=lambda rows: rows) -> None:
+        run = getattr(owner, action)
+
+        def recorded(self, *arguments, **options):
+            plans.append(plan_of(rows_of(self)))
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    record(type(spark.range(0)), "collect")
+    record(type(spark.range(0)), "checkpoint")
+    record(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return lambda name: plan_of(JOBS[name](spark, awkward_market)) + "".join(plans)
+
+
 @pytest.mark.parametrize("name", HISTORY_JOBS)
-def test_no_plan_pairs_all_rows_or_leaves_the_jvm_unasked(spark, awkward_market, plan_of, name):
-    plan = plan_of(JOBS[name](spark, awkward_market))
+def test_no_plan_pairs_all_rows_or_leaves_the_jvm_unasked(all_plans, name):
+    plan = all_plans(name)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert bool(re.search("EvalPython|InPandas|InArrow", plan)) == (name in WITH_PYTHON_STEP)
 
@@ -39,6 +65,14 @@ def test_ticks_are_read_once_and_reduced_before_the_shuffle(spark, awkward_marke
     assert "partial_" in plan.rpartition("Exchange")[2]
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("running_volume_top_four", 1), ("out_of_order_ticks", 2), ("cross_rates", 3)],
+)
+def test_the_scans_of_a_whole_job_are_few(all_plans, name, scans):
+    assert all_plans(name).count("FileScan") == scans
+
+
 def test_filters_and_nested_columns_reach_the_scan(spark, awkward_market, plan_of):
     plan = plan_of(JOBS["interval_purchase_pick"](spark, awkward_market), "formatted")
     assert "struct<arrived_at:timestamp_ntz,symbol:string,price_data:struct<volume:double>>" in plan

@@ -53,11 +53,11 @@ def test_the_console_shows_ten_symbols_while_the_output_has_all(spark, tmp_path,
 def test_each_job_sets_aside_only_what_it_cannot_use(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, MovingAverageClose)
     no_close = message(1, "AAA", close=None)
-    records = [no_close, no_close, message(1, "AAA", close=1e20), record(2, None)]
+    records = [no_close, no_close, message(1, "BIG", close=1e20), record(2, None)]
     records += [message(1, "BBB", volume=None), record(2, None, topic="other"), clock_mark(20)]
-    assert_same_rows(inbox.deliver(records).select("symbol"), [("BBB",), ("BBB",)])
+    assert_same_rows(inbox.deliver(records).select("symbol"), [("BBB",), ("BIG",)] * 2)
     reasons = Counter(row.reason for row in inbox.job.quarantined().collect())
-    assert reasons == {"bad_price": 2, "out_of_range": 1, "empty": 1}
+    assert reasons == {"bad_price": 2, "empty": 1}
 
 
 def test_a_quiet_symbol_is_reported_before_it_returns(spark, tmp_path):
@@ -127,8 +127,8 @@ def test_the_archive_knows_a_record_however_long_ago_it_came(spark, tmp_path):
 
 def test_the_analyses_of_history_run_on_the_archive(spark, tmp_path):
     records = [
-        message(1, symbol, 1.0, close, partition_id=partition, record_offset=5)
-        for partition, (symbol, close) in enumerate([("AAA", 2.0), ("BBB", 4.0)])
+        message(1, symbol, 1.0, close, partition_id=partition, record_offset=offset)
+        for symbol, close, partition, offset in [("AAA", 2.0, 0, 6), ("BBB", 4.0, 65_536, 5)]
     ]
     ticks = as_tick_records(Inbox(spark, tmp_path, TickArchive).deliver(records))
     assert ticks.dtypes == frame(spark, []).dtypes

@@ -1,5 +1,6 @@
 """Streaming results depend neither on batching nor on stops, crashes and restarts."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -7,10 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, assert_same_rows, query
 from tests.inbox import Inbox, clock_mark
-from tests.rows import message, tick, write_file, write_tables
+from tests.rows import at, message, record, tick, write_file, write_tables
 from tickloom.catalog import expected_sql
+from tickloom.session import REPLAY_BATCH_BYTES, using_settings
 from tickloom.streaming.alerts import QuietSymbols, VolumeSurges
 from tickloom.streaming.analyses import (
+    ClockedVolumeReport,
     CombinedBoard,
     IntervalVolumes,
     MovingAverageClose,
@@ -21,7 +24,10 @@ from tickloom.streaming.analyses import (
 from tickloom.streaming.archive import TickArchive, archive_summary
 from tickloom.streaming.base import LateInputError, StreamJob
 from tickloom.streaming.event_time import CorrectedVolume, DistinctVolume, EventTimeAverage
+from tickloom.streaming.launcher import ANALYSES, run_analysis
+from tickloom.streaming.monitors import DelayPercentiles
 from tickloom.streaming.quotes import Candles, LatestQuotes
+from tickloom.streaming.reconciliation import Reconciliation
 
 # Each job with the SQL statement of its result.
 STATEMENTS = {
@@ -43,6 +49,18 @@ STATEMENTS = {
 A_CENTURY = 100 * 365 * 24 * 60
 
 
+@pytest.fixture
+def one_file_per_batch(spark):
+    with using_settings(spark, {REPLAY_BATCH_BYTES: "1"}):
+        yield
+
+
+def add_file(folder: Path, table: str, number: int, rows: list[dict]) -> None:
+    """Write a file of a table. The stream takes the files in the order of their numbers."""
+    path = write_file(folder / f"{table}.parquet/{number}.parquet", table, rows)
+    os.utime(path, (number + 1, number + 1))
+
+
 def assert_complete(job: StreamJob, market: str) -> None:
     result = archive_summary(job.result()) if isinstance(job, TickArchive) else job.result()
     assert_matches_sql(result, STATEMENTS[type(job)], market)
@@ -76,8 +94,7 @@ def test_a_crash_after_a_write_loses_and_repeats_nothing(
     inbox.deliver(first)
 
     inbox.add(second)
-    # Windows come out in the batch after the one that brought their ticks.
-    doomed = crashing(inbox.job, after_writes=2 if job_class.closes_windows else 1)
+    doomed = crashing(inbox.job, after_writes=1)
     with pytest.raises(StreamingQueryException, match="made up for the test"):
         doomed.run([inbox.feed()])
 
@@ -91,12 +108,13 @@ def test_a_crash_after_a_write_loses_and_repeats_nothing(
 @pytest.mark.parametrize(
     "job_class", [TopRunningVolume, TickArchive, EventTimeAverage, DistinctVolume, QuietSymbols]
 )
+@pytest.mark.usefixtures("one_file_per_batch")
 def test_a_table_may_be_spread_over_files_in_any_order(spark, awkward_market, tmp_path, job_class):
     shuffled = query(awkward_market, f"FROM {job_class.table}").to_pylist()
     for number, rows in enumerate(thirds(shuffled)):
         write_file(tmp_path / f"{job_class.table}.parquet/{number}.parquet", job_class.table, rows)
     job = job_class(spark, tmp_path / "job")
-    job.replay(tmp_path, min_batches=3)
+    job.replay(tmp_path)
     assert len(committed_batches(job)) >= 3
     assert_complete(job, awkward_market)
 
@@ -105,25 +123,22 @@ def committed_batches(job: StreamJob) -> list[Path]:
     return list(Path(job.folder, "checkpoint", "commits").glob("[0-9]*"))
 
 
-@pytest.mark.parametrize(
-    ("job_class", "replay"),
-    [(CorrectedVolume, StreamJob.replay), (IntervalVolumes, StreamJob.replay_by_arrival)],
-)
+@pytest.mark.parametrize("job_class", [CorrectedVolume, IntervalVolumes])
 def test_an_interrupted_replay_goes_on_and_a_finished_one_adds_nothing(
-    spark, awkward_market, tmp_path, job_class, replay
+    spark, awkward_market, tmp_path, job_class
 ):
     with pytest.raises(StreamingQueryException, match="made up for the test"):
-        replay(crashing(job_class(spark, tmp_path), after_writes=2), awkward_market, 3)
+        crashing(job_class(spark, tmp_path), after_writes=2).replay(awkward_market, runs=3)
     for _ in range(2):
         job = job_class(spark, tmp_path)
-        replay(job, awkward_market, 3)
+        job.replay(awkward_market, runs=3)
         assert_complete(job, awkward_market)
 
 
 def test_a_finished_replay_leaves_no_copy_of_its_table(spark, tmp_path):
     market = write_tables(tmp_path / "tables", ticks=[tick(minute, "AAA") for minute in range(9)])
     job = LatestQuotes(spark, tmp_path / "job")
-    job.replay(market, min_batches=3)
+    job.replay(market, runs=3)
     assert len(committed_batches(job)) == 3
     assert not list(Path(job.folder, "replay").rglob("*.parquet"))
 
@@ -141,8 +156,77 @@ def test_a_restart_does_not_read_finished_input_again(spark, tmp_path):
     assert committed_batches(inbox.job) == batches
 
 
-def test_input_for_a_closed_window_is_not_dropped_in_silence(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, Candles)
-    inbox.deliver([tick(1, "AAA"), tick(30, "AAA")])
+def test_input_behind_a_watermark_is_not_dropped_in_silence(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, DelayPercentiles)
+    inbox.deliver([tick(1, "AAA"), tick(300, "AAA")])
     with pytest.raises(LateInputError):
         inbox.deliver([tick(2, "AAA")])
+
+
+def test_a_tick_for_a_closed_window_corrects_the_output(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, QuietSymbols)
+    assert inbox.deliver([tick(0, "AAA"), tick(15, "AAA"), clock_mark(20)]).count() == 1
+    assert inbox.deliver([tick(7, "AAA")]).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job_class",
+    [*(job_class for job_class, _ in ANALYSES.values()), VolumeSurges]
+    + [IntervalVolumes, CorrectedVolume, LatestQuotes, DistinctVolume],
+)
+def test_each_run_takes_up_the_files_added_since(spark, awkward_market, tmp_path, job_class):
+    table, numbers = job_class.table, {chosen: number for number, (chosen, _) in ANALYSES.items()}
+    rows = query(awkward_market, f"FROM {table} ORDER BY arrived_at").to_pylist()
+    first, second, third = thirds(rows)
+    job = job_class(spark, tmp_path / f"analysis_{numbers.get(job_class)}")
+    source = str(tmp_path / f"{table}.parquet")
+    for age, part in enumerate([first, third, second]):
+        add_file(tmp_path, table, 10**9 - age * 10**8, part)
+        if job_class in numbers:
+            run_analysis(spark, source, "quotes", "desk", str(tmp_path), numbers[job_class])
+        else:
+            job_class(spark, job.folder).replay(tmp_path, runs=2)
+    assert_complete(job, awkward_market)
+
+
+@pytest.mark.usefixtures("one_file_per_batch")
+def test_a_replay_closes_windows_as_it_goes_and_holds_no_state(spark, tmp_path):
+    for day in range(4):
+        add_file(tmp_path, "tick_messages", day, [message(1440 * day + 1, "AAA")])
+    job, spans = PurchasePick(spark, tmp_path / "job"), []
+    job.announce = lambda output: spans.append([row.window_end for row in output.collect()])
+    query = job.start(next(job.replay_of(str(tmp_path / "tick_messages.parquet")).feeds()))
+    query.awaitTermination()
+    assert spans == [[at(1440 * day + 10)] for day in range(4)]
+    assert not any(progress.stateOperators for progress in query.recentProgress)
+
+
+@pytest.mark.parametrize(
+    ("job_class", "statement"),
+    [
+        (ClockedVolumeReport, "stream_report_through_silence"),
+        (Reconciliation, "stream_reconcile_collectors"),
+    ],
+)
+@pytest.mark.usefixtures("one_file_per_batch")
+def test_neither_a_crash_nor_the_order_of_the_sources_changes_a_replay(
+    spark, awkward_market, tmp_path, job_class, statement
+):
+    for table, direction in (("tick_messages", "ASC"), ("ticks", "DESC")):
+        rows = query(awkward_market, f"FROM {table} ORDER BY arrived_at {direction}").to_pylist()
+        for number, part in enumerate(thirds(rows)):
+            add_file(tmp_path, table, number, part)
+    with pytest.raises(StreamingQueryException, match="made up for the test"):
+        crashing(job_class(spark, tmp_path / "job"), after_writes=2).replay(tmp_path)
+    result = job_class(spark, tmp_path / "job").replay(tmp_path)
+    assert_matches_sql(result, statement, awkward_market)
+
+
+def test_bad_messages_are_set_aside_at_once_and_take_no_room_in_the_panes(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, TopProfit)
+    inbox.add([message(1, "AAA"), *(record(1, f"made-up junk {n}") for n in range(1000))])
+    with pytest.raises(StreamingQueryException, match="made up for the test"):
+        crashing(inbox.job, after_writes=1).run([inbox.feed()])
+    assert inbox.run().isEmpty()
+    assert inbox.job.quarantined().count() == inbox.job.quarantined().distinct().count() == 1000
+    assert spark.read.parquet(f"{inbox.job.folder}/panes").count() == 1

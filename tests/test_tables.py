@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.compare import assert_matches_sql, assert_same_rows, query
-from tests.rows import at, fetched, frame, tick
+from tests.rows import at, fetched, frame, tick, write_file
 from tickloom import storage
 from tickloom.plans.backfill import apply_backfill, history_table, load_history
 from tickloom.plans.incremental import (
     continue_running_volume,
+    daily_summary_refresh,
     load_day,
     load_days_before,
     summary_table,
@@ -18,6 +19,7 @@ from tickloom.plans.incremental import (
 from tickloom.plans.quality import drop_resent_ticks
 from tickloom.session import using_settings
 from tickloom.sinks.files import save_table
+from tickloom.sinks.batch_log import Notes
 from tickloom.sinks.partitioned import PartitionedTable
 from tickloom.sources.tables import read_table, read_ticks
 
@@ -120,16 +122,24 @@ def test_a_result_never_replaces_existing_files(spark, tmp_path):
     assert (tmp_path / "precious").exists()
 
 
-def test_a_scratch_folder_is_removed_only_by_the_run_that_made_it(spark, tmp_path):
-    with storage.scratch_folder(spark, str(tmp_path)) as folder:
-        Path(folder, "file").touch()
-    assert not list(tmp_path.iterdir())
+def test_loading_a_day_opens_only_the_files_of_that_day(spark, tmp_path, monkeypatch):
+    for day in range(3):
+        write_file(tmp_path / f"ticks.parquet/{day}.parquet", "ticks", [tick(day * A_DAY, "AAA")])
 
-    with pytest.raises(KeyError), storage.scratch_folder(spark, str(tmp_path)) as abandoned:
-        raise KeyError
-    with storage.scratch_folder(spark, str(tmp_path)) as resumed:
-        assert resumed == abandoned
-    assert Path(abandoned).exists()
+    def spoil_and_load(*arguments):
+        for day in range(2):
+            (tmp_path / f"ticks.parquet/{day}.parquet").write_text("Spoiled for the test.")
+        load_day(*arguments)
+
+    monkeypatch.setattr("tickloom.plans.incremental.load_day", spoil_and_load)
+    assert daily_summary_refresh(spark, str(tmp_path)).count() == 3
+
+
+def test_a_note_that_was_cut_off_counts_as_not_written(spark, tmp_path):
+    notes = Notes(spark, str(tmp_path))
+    notes.write({"clock": 5}, 0)
+    (tmp_path / "1").write_text('{"clo')
+    assert notes.read_all() == {0: {"clock": 5}}
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):

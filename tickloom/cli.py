@@ -39,6 +39,9 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=VALUE",
         help="for Spark's Kafka source, such as startingOffsets=earliest; may be repeated",
     )
+    analysis.add_argument(
+        "--producer-time", action="store_true", help="trust timestamps that the producer has set"
+    )
     analysis.add_argument(
         "--max-disorder", type=int, default=1, help="minutes a window stays open after its end"
     )
@@ -73,6 +76,7 @@ def _analyse(arguments: argparse.Namespace) -> None:
         analysis=arguments.number,
         batch_interval=arguments.batch_interval,
         broker_options=dict(arguments.broker_option),
+        producer_time=arguments.producer_time,
         max_disorder=arguments.max_disorder,
         follow=arguments.follow,
         console=not arguments.quiet,

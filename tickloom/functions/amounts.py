@@ -1,25 +1,15 @@
-"""Exact arithmetic on prices and volumes.
-
-Pegged prices and round lots make ties common, and floating-point sums would break those ties by
-the order in which rows happen to be added. So amounts are rounded half up to 8 decimals and added
-as whole numbers of *units* (10^-8). Columns that hold units are named ``*_units``.
-"""
+"""Prices and volumes as doubles. For exact arithmetic on them see ``exact``."""
 
 import math
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UNITS_PER_ONE = 10**8
-UNITS_TYPE = "decimal(38,0)"
-
-# Amounts must stay below this size, which leaves their sums ten digits of headroom.
-AMOUNT_LIMIT = 1e20
 # The least value that is still above zero at 8 decimals.
 SMALLEST_AMOUNT = 5e-9
 # Below this size a number of 8 decimals has at most 15 digits, all of which a double keeps.
-_PLAIN_LIMIT = 1e7
+PLAIN_LIMIT = 1e7
 
 
 def is_finite(value: Column) -> Column:
@@ -32,79 +22,7 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def is_amount(value: Column) -> Column:
-    """True where ``value`` is finite and small enough for exact arithmetic."""
-    return (value > -AMOUNT_LIMIT) & (value < AMOUNT_LIMIT)
-
-
-def to_units(value: Column) -> Column:
-    """A double as units, rounded half up; null where it is no amount."""
-    return (value.try_cast("decimal(28,8)") * UNITS_PER_ONE).cast(UNITS_TYPE)
-
-
-def from_units(units: Column) -> Column:
-    """Units as a double, for output."""
-    return units.cast("double") / UNITS_PER_ONE
-
-
 def rounded(value: Column) -> Column:
     """A double rounded half up to 8 decimals, still as a double."""
-    return F.when(_is_plain(value), value).otherwise(F.round(value, 8))
-
-
-def mean_of(units: Column, count: Column) -> Column:
-    """The mean of ``count`` amounts that add up to ``units``; null if there are none."""
-    return F.try_divide(units.cast("double"), count * float(UNITS_PER_ONE))
-
-
-def exact_sum(value: Column) -> Column:
-    """Aggregate: the sum of ``to_units(value)``, or 0 without values.
-
-    Turning a double into a decimal goes through text and would cost more than the rest of a scan.
-    Nearly all values already have at most 8 decimals, so they are added as two longs, the whole
-    part and the rest. Only the others take the decimal route.
-    """
-    plain, whole, scaled = _is_plain(value), F.rint(value), F.rint(value * UNITS_PER_ONE)
-
-    def total(part: Column) -> Column:
-        return F.coalesce(F.sum(part), F.lit(0)).cast(UNITS_TYPE)
-
-    return (
-        total(F.when(plain, whole.cast("long"))) * UNITS_PER_ONE
-        + total(F.when(plain, (scaled - whole * UNITS_PER_ONE).cast("long")))
-        + total(F.when(~plain, to_units(value)))
-    )
-
-
-def mean_key(units: Column, count: Column) -> Column:
-    """A sort key that orders means exactly, for counts of up to 10^11.
-
-    It is a long division in three steps: the whole part, 26 binary places, and the rest. Decimals
-    divide slowly, so they are used only for sums too large for a long.
-    """
-    small = units.try_cast("long")
-    rest = F.coalesce(small % count, (units % count).cast("long"))
-    shifted = rest * 2**26
-    return F.struct(
-        F.coalesce(F.call_function("div", small, count), (units - rest) / count).alias("whole"),
-        F.call_function("div", shifted, count).alias("places"),
-        (shifted % count / count).alias("rest"),
-    )
-
-
-def quotient_key(dividend: Column, divisor: Column) -> Column:
-    """A sort key for the quotient of two whole numbers, the divisor being positive.
-
-    Equal quotients get equal keys, and different ones are told apart down to 10^-24. Only where a
-    remainder exceeds 10^26, too many digits for a decimal, is the fraction taken from doubles.
-    """
-    rest = dividend % divisor
-    exact = F.try_multiply(rest, F.lit(10**12)) / F.try_multiply(divisor, F.lit(Decimal("1e-6")))
-    rough = (rest.cast("double") / divisor * 1e18).cast("decimal(38,6)")
-    whole = (dividend - rest) / divisor
-    return F.struct(whole.alias("whole"), F.coalesce(exact, rough).alias("fraction"))
-
-
-def _is_plain(value: Column) -> Column:
-    """True where ``value`` is known to have at most 8 decimals already."""
-    return (F.abs(value) < _PLAIN_LIMIT) & (F.rint(value * UNITS_PER_ONE) / UNITS_PER_ONE == value)
+    is_round = F.rint(value * UNITS_PER_ONE) / UNITS_PER_ONE == value
+    return F.when((F.abs(value) < PLAIN_LIMIT) & is_round, value).otherwise(F.round(value, 8))

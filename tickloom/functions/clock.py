@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 _TICK_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}\z"
 _EPOCH = datetime(1970, 1, 1)
 
+MINUTES_PER_DAY = 24 * 60
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -44,6 +46,16 @@ class Windows:
         spans = (f"{count} minutes" for count in (self.length, self.slide, self.offset))
         return F.window(time, *spans)
 
+    def ends_around(self, minute: Column) -> tuple[Column, Column]:
+        """In epoch minutes, the ends of the first and the last window that hold ``minute``."""
+        since_end = F.pmod(minute - (self.offset + self.length), F.lit(self.slide))
+        since_start = F.pmod(minute - self.offset, F.lit(self.slide))
+        return minute - since_end + self.slide, minute - since_start + self.length
+
+    def last_end_by(self, minute: int) -> int:
+        """In epoch minutes, the end of the last window that is over at ``minute``."""
+        return minute - (minute - self.offset - self.length) % self.slide
+
 
 SLIDING = Windows(length=10, slide=5)
 INTERVALS = Windows.tumbling(10)
@@ -83,4 +95,20 @@ def epoch_millis(time: Column) -> Column:
 
 def slot_number(time: Column, length: int) -> Column:
     """How many whole spans of ``length`` minutes lie between the epoch and ``time``."""
-    return F.floor(F.unix_seconds(to_instant(time)) / (60 * length))
+    return F.floor(epoch_minute(time) / length)
+
+
+def epoch_minute(time: Column) -> Column:
+    """Whole minutes since the epoch, rounded down."""
+    seconds = (time - time_literal(datetime.min)).cast("long")
+    return F.floor(seconds / 60) - (_EPOCH - datetime.min).days * MINUTES_PER_DAY
+
+
+def minute_time(minute: Column) -> Column:
+    """The time at which an :func:`epoch_minute` begins."""
+    return time_literal(_EPOCH) + minutes(minute)
+
+
+def epoch_day(time: Column) -> Column:
+    """Whole days since the epoch, rounded down."""
+    return F.unix_date(F.to_date(time))

@@ -4,15 +4,87 @@ Totals are additive, so partial results from different tasks, panes or micro-bat
 in any order. The other functions read the totals by their column names.
 """
 
-from pyspark.sql import Column
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.amounts import exact_sum, from_units, mean_key, mean_of
+from tickloom.functions.exact import BASE, Exact, limbs_sql, odd_units_sql, tier_sql
 
 Aggregates = dict[str, Column]
+# For each name, the aggregate over ticks and the one that merges its results.
+TwoSteps = dict[str, tuple[Column, Column]]
 
 # An estimated percentile is off by at most one part in this many of the group's rows.
 _PERCENTILE_ACCURACY = 2000
+# Arrival and id in one number of fixed width, which unlike a struct allows hash aggregation.
+_ARRIVAL_KEY = """
+    cast(cast(arrived_at - timestamp_ntz '1970-01-01' as decimal(18,6)) * 1000000 as decimal(18,0))
+    * 20000000000000000000 + tick_id"""
+
+
+@dataclass(frozen=True)
+class Totals:
+    """``tick_count``, and the exact sum of each of the ``fields`` as ``<field>_units``.
+
+    Ticks are added as longs, apart for each tier of size. That gives a group one *part* for all
+    ordinary amounts, and a bounded number of further ones if it has amounts from about 10^18 up.
+    The parts of a group are then merged.
+
+    Attributes:
+        fields: The columns to add up.
+        products: Further sums ``<name>_units``, each of two fields' units multiplied.
+        others: Further aggregates of any kind.
+    """
+
+    fields: Sequence[str] = ()
+    products: Mapping[str, tuple[str, str]] = field(default_factory=dict)
+    others: TwoSteps = field(default_factory=dict)
+
+    def parts(self, ticks: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+        """Reduce ``ticks`` to the parts of each group."""
+        tiers = [f"{name}_tier" for name in self.fields]
+        limbs = {name: limbs_sql(name, f"{name}_odd") for name in self.fields}
+        limbs |= {name: _product(limbs[a], limbs[b]) for name, (a, b) in self.products.items()}
+        sums = [
+            F.expr(f"sum(coalesce({limb}, 0)) as {name}_{place}")
+            for name in limbs
+            for place, limb in enumerate(limbs[name])
+        ]
+        others = {name: steps[0] for name, steps in self.others.items()}
+        return (
+            ticks.selectExpr(
+                "*",
+                *(f"{tier_sql(name)} as {name}_tier" for name in self.fields),
+                *(f"{odd_units_sql(name, tier_sql(name))} as {name}_odd" for name in self.fields),
+            )
+            .groupBy(*keys, *tiers)
+            .agg(F.expr("count(*) as tick_count"), *sums, *named(others))
+        )
+
+    def merged(self, parts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+        """One row of totals for each group of ``parts``."""
+
+        def total(name: str, *factors: str) -> Column:
+            limbs = [f"{name}_{place}" for place in range(3 * len(factors))]
+            return Exact.of_limbs(limbs, " + ".join(f"{one}_tier" for one in factors)).total()
+
+        sums = {"tick_count": F.sum("tick_count")}
+        sums |= {f"{name}_units": total(name, name) for name in self.fields}
+        sums |= {f"{name}_units": total(name, *pair) for name, pair in self.products.items()}
+        sums |= {name: steps[1] for name, steps in self.others.items()}
+        return parts.groupBy(*keys).agg(*named(sums))
+
+
+def _product(left: Sequence[str], right: Sequence[str]) -> list[str]:
+    """The limbs of a product by long multiplication, with one round of carries."""
+    columns = [
+        " + ".join(f"{left[i]} * {right[place - i]}" for i in range(3) if 0 <= place - i < 3)
+        for place in range(5)
+    ]
+    pairs = zip([*columns, "0"], ["0", *columns], strict=True)
+    return [f"({own}) % {BASE} + ({lower}) div {BASE}" for own, lower in pairs]
 
 
 def named(aggregates: Aggregates) -> list[Column]:
@@ -20,20 +92,35 @@ def named(aggregates: Aggregates) -> list[Column]:
     return [aggregate.alias(name) for name, aggregate in aggregates.items()]
 
 
-def totals(*fields: str) -> Aggregates:
-    """``tick_count``, and the exact sum of each field as ``<field>_units``."""
-    sums = {f"{field}_units": exact_sum(F.col(field)) for field in fields}
-    return {"tick_count": F.count("*"), **sums}
+def totals(*fields: str, **others: tuple[Column, Column]) -> Totals:
+    """The :class:`Totals` of some fields."""
+    return Totals(fields, others=others)
 
 
-def first_by_arrival(value: Column | str) -> Column:
-    """Aggregate: ``value`` of the earliest tick by arrival, then by id."""
-    return F.min_by(value, F.struct("arrived_at", "tick_id"))
+def in_two_steps(aggregate, **values: Column | str) -> TwoSteps:
+    """For an ``aggregate`` such as the sum or the maximum, which can merge its own results."""
+    return {name: (aggregate(value), aggregate(name)) for name, value in values.items()}
 
 
 def last_by_arrival(value: Column | str) -> Column:
     """Aggregate: ``value`` of the latest tick by arrival, then by id."""
-    return F.max_by(value, F.struct("arrived_at", "tick_id"))
+    return F.max_by(value, F.expr(_ARRIVAL_KEY))
+
+
+def of_first_tick(**values: str) -> TwoSteps:
+    """Columns of the earliest tick by arrival, then by id."""
+    return _of_end_tick(F.min, F.min_by, "first_tick", values)
+
+
+def of_last_tick(**values: str) -> TwoSteps:
+    """Columns of the latest tick by arrival, then by id."""
+    return _of_end_tick(F.max, F.max_by, "last_tick", values)
+
+
+def _of_end_tick(end, at_end, key: str, values: dict[str, str]) -> TwoSteps:
+    order = F.expr(_ARRIVAL_KEY)
+    chosen = {name: (at_end(value, order), at_end(name, key)) for name, value in values.items()}
+    return in_two_steps(end, **{key: order}) | chosen
 
 
 def sum_if(condition: Column, value: Column) -> Column:
@@ -47,26 +134,31 @@ def approximate_percentiles(value: str, shares: dict[str, float]) -> Aggregates:
     return {name: estimates[position] for position, name in enumerate(shares)}
 
 
-def average(field: str) -> Column:
-    """The mean of a totalled field, as ``avg_<field>``."""
-    return mean_of(F.col(f"{field}_units"), F.col("tick_count")).alias(f"avg_{field}")
+def units(name: str) -> Exact:
+    """The total in the column ``<name>_units``."""
+    return Exact.stored(f"{name}_units")
+
+
+def average(name: str) -> Column:
+    """The mean of a totalled field, as ``avg_<name>``."""
+    return units(name).mean("tick_count").alias(f"avg_{name}")
 
 
-def amount(field: str) -> Column:
-    """The total ``<field>_units`` as a double named ``field``."""
-    return from_units(F.col(f"{field}_units")).alias(field)
+def amount(name: str) -> Column:
+    """The total ``<name>_units`` as a double named ``name``."""
+    return units(name).mean().alias(name)
 
 
-def gain_units() -> Column:
+def gain_units() -> Exact:
     """The sum of closes minus the sum of opens."""
-    return F.col("close_units") - F.col("open_units")
+    return units("close") - units("open")
 
 
 def profit() -> Column:
     """Mean close minus mean open."""
-    return mean_of(gain_units(), F.col("tick_count")).alias("profit")
+    return gain_units().mean("tick_count").alias("profit")
 
 
 def profit_key() -> Column:
     """A sort key that orders profits exactly."""
-    return mean_key(gain_units(), F.col("tick_count"))
+    return gain_units().mean_key("tick_count")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tickloom.catalog import job
 from tickloom.functions.clock import INTERVALS
-from tickloom.functions.measures import gain_units, totals
+from tickloom.functions.measures import gain_units, in_two_steps, totals
 from tickloom.learning.holdout import Evaluation, earlier_mean, split_cases
 from tickloom.operators.cleaning import usable_ticks
-from tickloom.operators.windows import WINDOW, aggregate_windows, symbol_timeline
+from tickloom.operators.windows import WINDOW, aggregate_windows, total_windows, symbol_timeline
 from tickloom.sources.tables import read_ticks
 
 _RIDGE = 0.01
@@ -68,8 +68,8 @@ def predict_gains(records: DataFrame) -> Evaluation:
     The model is a logistic regression on the symbol's recent momentum, on how often its price stood
     still, and on the market's last direction. Only signs are used, so bad prices cannot dominate.
     """
-    ticks = usable_ticks(records, "open", "close", exact=True)
-    sums = totals("open", "close") | {"balance": F.avg(F.signum(F.col("close") - F.col("open")))}
+    ticks = usable_ticks(records, "open", "close")
+    sums = totals("open", "close", **in_two_steps(F.sum, signs=F.expr("signum(close - open)")))
     direction = F.col("direction")
     features = F.array(
         *(earlier_mean(direction, count) for count in (1, 3, 36)),
@@ -78,8 +78,9 @@ def predict_gains(records: DataFrame) -> Evaluation:
         *(earlier_mean("market_direction", count) for count in (1, 3)),
     )
     training, held_out = split_cases(
-        aggregate_windows(ticks, INTERVALS, sums)
-        .withColumn("direction", F.signum(gain_units()))
+        total_windows(ticks, INTERVALS, sums)
+        .withColumn("balance", F.col("signs") / F.col("tick_count"))
+        .withColumn("direction", gain_units().sign())
         .withColumn("market_direction", F.avg(direction).over(Window.partitionBy("window_end")))
         .withColumn("label", (direction > 0).cast("double"))
         .select("symbol", *WINDOW, "label", features.alias("features"))

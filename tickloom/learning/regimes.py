@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tickloom.catalog import job
 from tickloom.functions.clock import INTERVALS, Windows
-from tickloom.functions.measures import last_by_arrival, profit_key, totals
+from tickloom.functions.measures import of_last_tick, profit_key, totals, units
 from tickloom.learning.scaling import with_standard_features
 from tickloom.operators.cleaning import usable_ticks
 from tickloom.operators.ranking import with_rank
 from tickloom.operators.returns import with_log_return
-from tickloom.operators.windows import WINDOW, aggregate_windows, symbol_timeline
+from tickloom.operators.windows import WINDOW, aggregate_windows, symbol_timeline, total_windows
 from tickloom.sources.tables import read_ticks
 from tickloom.storage import materialize
 
@@ -35,12 +35,12 @@ def market_intervals(records: DataFrame, memory: int = 3) -> DataFrame:
     interval.
     """
     ticks = usable_ticks(records, "open", "volume", positive=["close"], exact=True)
-    figures = totals("open", "close", "volume") | {"last_close": last_by_arrival("close")}
-    bars = with_log_return(aggregate_windows(ticks, INTERVALS, figures)).withColumns(
+    figures = totals("open", "close", "volume", **of_last_tick(last_close="close"))
+    bars = with_log_return(total_windows(ticks, INTERVALS, figures, together="symbol")).withColumns(
         {
             "next_return": F.lead("log_return").over(symbol_timeline()),
             "move_level": _place_in_history(F.abs("log_return")),
-            "volume_level": _place_in_history(F.col("volume_units").cast("double")),
+            "volume_level": _place_in_history(units("volume").mean()),
         }
     )
     intervals = materialize(

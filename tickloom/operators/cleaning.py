@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.amounts import SMALLEST_AMOUNT, finite_or_null, is_amount, is_finite
+from tickloom.functions.amounts import SMALLEST_AMOUNT, finite_or_null, is_finite
 from tickloom.functions.clock import parse_tick_time
 from tickloom.operators.projection import with_columns_once
 from tickloom.sources.tables import PRICE_FIELDS
@@ -25,14 +25,12 @@ def flatten(records: DataFrame) -> DataFrame:
 def is_usable(*finite: str, positive: Sequence[str] = (), exact: bool = False) -> Column:
     """True for records with a symbol whose named fields are finite, or finite and positive.
 
-    With ``exact`` the fields are meant for exact sums: they must be within the range of amounts,
-    and positive means positive at 8 decimals. All tests are plain comparisons of stored fields,
-    so they reach the Parquet scan.
+    With ``exact`` the fields are meant for exact sums: positive then means positive at 8 decimals.
+    All tests are plain comparisons of stored fields, so they reach the Parquet scan.
     """
-    in_range = is_amount if exact else is_finite
     condition = F.col("symbol").isNotNull()
     for field in (*finite, *positive):
-        condition &= in_range(stored(field))
+        condition &= is_finite(stored(field))
     for field in positive:
         condition &= stored(field) >= SMALLEST_AMOUNT if exact else stored(field) > 0
     return condition

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import minutes
-from tickloom.functions.measures import amount, average, profit, profit_key
+from tickloom.functions.measures import amount, average, profit, profit_key, units
 from tickloom.operators.ranking import top_ranks
 from tickloom.operators.windows import WINDOW, repeat_steps, symbol_timeline
 
@@ -28,14 +28,14 @@ def profit_leaders(totals: DataFrame) -> DataFrame:
 
 def purchase_picks(totals: DataFrame, top: int = TOP) -> DataFrame:
     """The most traded symbols of each interval, with ``buy`` set for the first."""
-    leaders = top_ranks(totals, "volume_rank", F.col("volume_units"), ["window_end"], top)
+    leaders = top_ranks(totals, "volume_rank", units("volume").key(), ["window_end"], top)
     buy = (F.col("volume_rank") == 1).alias("buy")
     return leaders.select(*WINDOW, "volume_rank", "symbol", amount("volume"), buy)
 
 
 def with_running_volume(totals: DataFrame) -> DataFrame:
     """Add ``running_volume_units``: all of the symbol's volume before ``window_end``."""
-    return totals.withColumn("running_volume_units", F.sum("volume_units").over(symbol_timeline()))
+    return totals.withColumn("running_volume_units", units("volume").total(symbol_timeline()))
 
 
 def with_standing_time(running: DataFrame, last_end: Column, step: int) -> DataFrame:
@@ -51,8 +51,9 @@ def running_leaders(running: DataFrame, last_end: Column, step: int, top: int =
     the best later. Only the others are carried through the symbol's quiet intervals, which spares
     the full grid of symbols and intervals.
     """
-    score = F.col("running_volume_units")
+    score = F.col("score")
     standing = with_standing_time(running, last_end, step)
+    standing = standing.withColumn("score", units("running_volume").key())
     contenders = top_ranks(standing, "volume_rank", score, ["window_end"], top)
     carried = repeat_steps(contenders, "window_end", F.col("stands_through"), step)
     return top_ranks(carried, "volume_rank", score, ["window_end"], top)

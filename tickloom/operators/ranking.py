@@ -2,11 +2,18 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.exact import Exact
+from tickloom.operators.projection import with_columns_once
 from tickloom.operators.sequences import range_blocks, with_running_sum
 
+# A sum of doubles has fewer bits than this in units, and two different quotients of such sums
+# differ within twice as many binary places.
+_SUM_BITS = 1120
+
 
 def with_rank(rows: DataFrame, name: str, score: Column, within: Sequence[str]) -> DataFrame:
     """Add ``name``: 1, 2, 3 and so on within each group, which has one row per symbol."""
@@ -21,6 +28,34 @@ def top_ranks(
     return with_rank(rows, name, score, within).where(F.col(name) <= count)
 
 
+def top_quotients(
+    rows: DataFrame, name: str, dividend: Exact, divisor: Exact, within: Sequence[str], count: int
+) -> DataFrame:
+    """The ``count`` quotients furthest above zero in each group, and those furthest below it.
+
+    The divisor must be positive. ``sign`` and ``quotient`` are added beside the rank. Doubles pick
+    out the few rows that can be among the first, and Python's integers put those in exact order.
+    """
+
+    @F.arrow_udf("binary")
+    def exact_size(dividends: pa.Array, divisors: pa.Array) -> pa.Array:
+        pairs = zip(dividends.to_pylist(), divisors.to_pylist(), strict=True)
+        sizes = ((abs(int(above)) << 2 * _SUM_BITS) // int(below) for above, below in pairs)
+        return pa.array([size.to_bytes(3 * _SUM_BITS // 8) for size in sizes], pa.binary())
+
+    sides, size = [*within, "sign"], F.abs("quotient")
+    rough = with_columns_once(rows, {"sign": dividend.sign(), "quotient": dividend.ratio(divisor)})
+    last_place = F.nth_value(size, count).over(Window.partitionBy(*sides).orderBy(size.desc()))
+    contenders = (
+        rough.where(F.col("sign") != 0)
+        .withColumn("cut", F.coalesce(last_place * (1 - 1e-12) - 1e-300, F.lit(0.0)))
+        .where(size >= F.least("cut", F.lit(1e300)))
+    )
+    written = with_columns_once(contenders, {"above": dividend.text(), "below": divisor.text()})
+    sized = written.withColumn("size", exact_size("above", "below")).drop("cut", "above", "below")
+    return top_ranks(sized, name, F.col("size"), sides, count).drop("size")
+
+
 def with_overall_rank(rows: DataFrame, name: str, score: Column) -> DataFrame:
     """Add ``name``: the rank among all rows, without bringing them together in one task."""
     best_first = [score.desc(), F.col("symbol")]

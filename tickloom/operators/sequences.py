@@ -9,10 +9,10 @@ blocks after it.
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOURS, MINUTES
+from tickloom.functions.clock import HOURS, MINUTES, Windows
 from tickloom.session import max_group_rows, shuffle_partitions
 from tickloom.storage import materialize
 
@@ -47,12 +47,25 @@ def time_blocks(
     Blocks are hours, or minutes if a count shows that some hour is too large for one task. If a
     burst overfills even a minute, :func:`range_blocks` cuts instead.
     """
-    for spans in (HOURS, MINUTES):
-        blocked = rows.withColumn("block", spans.of(order[0])["start"])
-        largest, total = group_sizes(blocked, [*keys, "block"])
-        if largest <= max_group_rows(rows.sparkSession):
-            return blocked
-    return range_blocks(rows, keys, order, total)
+    spans, total = _fitting_spans(_by_minute(rows, keys, order[0]).count(), keys)
+    if spans is None:
+        return range_blocks(rows, keys, order, total)
+    return rows.withColumn("block", spans.of(order[0])["start"])
+
+
+def _by_minute(rows: DataFrame, keys: Sequence[str], time: str) -> GroupedData:
+    return rows.withColumn("minute", MINUTES.of(time)["start"]).groupBy(*keys, "minute")
+
+
+def _fitting_spans(counts: DataFrame, keys: Sequence[str]) -> tuple[Windows | None, int]:
+    """From counts by minute: the longest spans whose rows fit a task, and the number of rows."""
+    hours = counts.groupBy(*keys, HOURS.of("minute")).agg(
+        F.sum("count").alias("in_hour"), F.max("count").alias("in_minute")
+    )
+    sizes = hours.agg(F.max("in_hour"), F.max("in_minute"), F.sum("in_hour")).first()
+    in_hour, in_minute, total = (size or 0 for size in sizes)
+    limit = max_group_rows(counts.sparkSession)
+    return HOURS if in_hour <= limit else MINUTES if in_minute <= limit else None, total
 
 
 def within_block(keys: Sequence[str], order: Sequence[Column | str] = ARRIVAL_ORDER) -> WindowSpec:
@@ -71,16 +84,38 @@ def with_running_sum(
     """Add ``name``: the sum of ``value`` over the sequence up to and including each row."""
     so_far = within_block(keys, order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.coalesce(F.col(name), F.lit(0)) + F.sum(value).over(so_far)
-    return _with_carry(blocked, name, F.sum, value, keys).withColumn(name, total)
+    return _with_carry(blocked, blocked, name, F.sum, value, keys).withColumn(name, total)
 
 
 def with_earlier_max(
     blocked: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the rows before each row; null if none has one."""
+    carried = _with_carry(blocked, blocked, name, F.max, value, keys)
+    return carried.withColumn(name, _greatest_before(name, value, keys, order))
+
+
+def with_earlier_max_in_time(
+    rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """:func:`with_earlier_max` over :func:`time_blocks`, sizing and summing them up in one scan."""
+    summaries = materialize(
+        _by_minute(rows, keys, order[0]).agg(F.count("*").alias("count"), F.max(value).alias(name))
+    )
+    spans, total = _fitting_spans(summaries, keys)
+    if spans is None:
+        return with_earlier_max(range_blocks(rows, keys, order, total), name, value, keys, order)
+    blocked = rows.withColumn("block", spans.of(order[0])["start"])
+    summaries = summaries.withColumn("block", spans.of("minute")["start"])
+    carried = _with_carry(blocked, summaries, name, F.max, F.col(name), keys)
+    return carried.withColumn(name, _greatest_before(name, value, keys, order))
+
+
+def _greatest_before(
+    carry: str, value: Column, keys: Sequence[str], order: Sequence[Column | str]
+) -> Column:
     before = within_block(keys, order).rowsBetween(Window.unboundedPreceding, -1)
-    greatest = F.greatest(F.col(name), F.max(value).over(before))
-    return _with_carry(blocked, name, F.max, value, keys).withColumn(name, greatest)
+    return F.greatest(F.col(carry), F.max(value).over(before))
 
 
 def with_total_to_date(intervals: DataFrame, name: str, value: Column) -> DataFrame:
@@ -91,13 +126,14 @@ def with_total_to_date(intervals: DataFrame, name: str, value: Column) -> DataFr
 
 def _with_carry(
     blocked: DataFrame,
+    source: DataFrame,
     name: str,
     combine: Callable[[Column], Column],
     value: Column,
     keys: Sequence[str],
 ) -> DataFrame:
-    """Add ``name``: ``value`` combined over all earlier blocks of the row's sequence."""
-    summaries = blocked.groupBy("block", *keys).agg(combine(value).alias(name))
+    """Add ``name``: ``value`` of ``source`` combined over the sequence's earlier blocks."""
+    summaries = source.groupBy("block", *keys).agg(combine(value).alias(name))
     carried = summaries.withColumn(name, combine(F.col(name)).over(earlier_blocks(keys)))
     # The window that follows needs the rows partitioned by block, so this join's shuffle is free.
     return blocked.join(carried.hint("shuffle_hash"), [*keys, "block"])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import Windows, minutes
-from tickloom.functions.measures import Aggregates, named
+from tickloom.functions.measures import Aggregates, Totals, named, units
 from tickloom.operators.projection import repeat_rows
 
 WINDOW = ("window_start", "window_end")
@@ -44,20 +44,21 @@ def aggregate_windows(
 def total_windows(
     rows: DataFrame,
     windows: Windows,
-    totals: Aggregates,
+    totals: Totals,
     keys: Sequence[str] = ("symbol",),
     time: str = "arrived_at",
+    together: str = "window_end",
 ) -> DataFrame:
-    """Like :func:`aggregate_windows`, for additive ``totals``, adding each row only once.
+    """One row of exact ``totals`` per window and key that has rows, adding each row only once.
 
     Rows are totalled in panes, the longest spans that no window edge cuts. Overlapping windows
-    then share the panes' totals instead of each going through the rows again.
+    then share the panes' totals instead of each going through the rows again. The result is
+    partitioned by ``together``, so that a ranking or timeline on that column needs no shuffle.
     """
-    panes = aggregate_windows(rows, panes_of(windows), totals, keys, time)
-    if not windows.overlap:
-        return panes
-    merged = {name: F.sum(name) for name in totals}
-    return aggregate_windows(panes, windows, merged, keys, "window_start")
+    parts = totals.parts(with_window(rows, panes_of(windows), time), [*WINDOW, *keys])
+    if windows.overlap:
+        parts = with_window(parts, windows, "window_start")
+    return totals.merged(parts.repartition(together), [*WINDOW, *keys])
 
 
 def panes_of(windows: Windows) -> Windows:
@@ -76,31 +77,34 @@ def repeat_steps(rows: DataFrame, time: str, through: Column, step: int) -> Data
     return repeated.withColumn(time, F.col(time) + minutes(F.col("steps") * step))
 
 
-def trailing_totals(
-    ticks: DataFrame, lengths: Sequence[int], slide: int, totals: Aggregates
-) -> DataFrame:
-    """Each symbol's additive ``totals`` over several window lengths that end at the same times.
+def trailing_totals(ticks: DataFrame, lengths: Sequence[int], slide: int, field: str) -> DataFrame:
+    """Each symbol's exact totals over several window lengths that end at the same times.
 
-    There is one row per symbol and ``window_end`` at which the longest window holds a tick, with a
-    column ``<total>_<length>`` for each total and length. A window is the difference of two
-    cumulative totals, so a day costs no more than ten minutes.
+    There is one row per symbol and ``window_end`` at which the longest window holds a tick, with
+    ``tick_count_<length>`` and ``<field>_<length>_units`` for each length. A window is the
+    difference of two cumulative totals, so a day costs no more than ten minutes.
     """
     if any(length <= 0 or length % slide for length in lengths):
         raise ValueError(f"Lengths must be positive multiples of {slide} minutes, got {lengths}.")
     timeline = symbol_timeline()
     expiry = F.col("window_end") + minutes(max(lengths))
     reach = F.least(F.lead("window_end").over(timeline), expiry)
-    cumulative = aggregate_windows(ticks, Windows.tumbling(slide), totals).select(
+    panes = total_windows(ticks, Windows.tumbling(slide), Totals([field]), together="symbol")
+    cumulative = panes.select(
         "symbol",
         "window_end",
         (reach - minutes(slide)).alias("through"),
-        *(F.sum(name).over(timeline).alias(name) for name in totals),
+        F.sum("tick_count").over(timeline).alias("tick_count"),
+        units(field).total(timeline).alias("total_units"),
     )
-
-    def within(name: str, length: int) -> Column:
-        earlier = F.lag(name, length // slide, 0).over(timeline)
-        return (F.col(name) - earlier).alias(f"{name}_{length}")
-
-    return repeat_steps(cumulative, "window_end", F.col("through"), slide).select(
-        "symbol", "window_end", *(within(name, length) for name in totals for length in lengths)
+    counts, earlier, sums = {}, {}, {}
+    for length in lengths:
+        count_before = F.lag("tick_count", length // slide, 0).over(timeline)
+        counts[f"tick_count_{length}"] = F.col("tick_count") - count_before
+        earlier[f"before_{length}_units"] = F.lag("total_units", length // slide).over(timeline)
+        sums[f"{field}_{length}_units"] = (units("total") - units(f"before_{length}")).column()
+    return (
+        repeat_steps(cumulative, "window_end", F.col("through"), slide)
+        .withColumns(counts | earlier)
+        .select("symbol", "window_end", *counts, *named(sums))
     )

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
-from tickloom.functions.amounts import exact_sum, from_units, mean_of
 from tickloom.functions.clock import INTERVALS, Windows
+from tickloom.functions.measures import amount, in_two_steps, totals, units
 from tickloom.operators.cleaning import flatten, timed, usable_ticks, with_event_time
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.windows import WINDOW, aggregate_windows, with_window
+from tickloom.operators.windows import WINDOW, total_windows, with_window
 from tickloom.sinks.files import save_table
 from tickloom.sinks.partitioned import PartitionedTable
 from tickloom.sources.messages import CORE_FIELDS
@@ -74,8 +74,8 @@ def restated_intervals(
 
     Stored ticks outside the intervals that the backfill reaches are dropped before any shuffle.
     """
-    fetched = timed(usable_ticks(backfill, *CORE_FIELDS, exact=True))
-    stored = timed(usable_ticks(records, *CORE_FIELDS, exact=True))
+    fetched = timed(usable_ticks(backfill, *CORE_FIELDS))
+    stored = timed(usable_ticks(records, *CORE_FIELDS))
     place = ["symbol", "window_start"]
     reached = materialize(with_window(fetched, intervals, "event_time").select(place).distinct())
     stored = lookup_join(with_window(stored, intervals, "event_time"), reached, place, "tick_id")
@@ -85,29 +85,32 @@ def restated_intervals(
         .join(_latest_versions(fetched, _FETCHED_ORDER), _KEY, "full")
         .withColumn("new", F.coalesce("prices", "old"))
     )
+    sides = ("old", "new")
+    prices = {
+        f"{side}_{field}": F.col(side)[FLAT_PRICE_NAMES[field]]
+        for side in sides
+        for field in CORE_FIELDS
+    }
+    counts = {f"{side}_count": F.col(side).isNotNull().cast("int") for side in sides}
+    sums = totals(*prices, **in_two_steps(F.sum, **counts))
+    gains = {side: units(f"{side}_close") - units(f"{side}_open") for side in sides}
+
+    def differs(name: str) -> Column:
+        return (units(f"new_{name}") - units(f"old_{name}")).sign() != 0
+
+    def mean_gain(side: str) -> Column:
+        return units(f"{side}_gain").mean(f"{side}_count").alias(f"{side}_profit")
 
-    def sums(side: str) -> Column:
-        opens, closes, volume = (
-            exact_sum(F.col(side)[FLAT_PRICE_NAMES[field]]) for field in CORE_FIELDS
-        )
-        return F.struct(
-            F.count(side).alias("count"), (closes - opens).alias("gain"), volume.alias("volume")
-        )
-
-    sides = {side: F.col(side) for side in ("old", "new")}
-    both_sums = {side: sums(side) for side in sides}
     return (
-        aggregate_windows(versions, intervals, both_sums, time="event_time")
-        .where(sides["old"] != sides["new"])
+        total_windows(versions.withColumns(prices), intervals, sums, time="event_time")
+        .withColumns({f"{side}_gain_units": gain.column() for side, gain in gains.items()})
+        .where((F.col("old_count") != F.col("new_count")) | differs("gain") | differs("volume"))
         .select(
             *WINDOW,
             "symbol",
-            *(side["count"].alias(f"{name}_count") for name, side in sides.items()),
-            *(
-                mean_of(side["gain"], side["count"]).alias(f"{name}_profit")
-                for name, side in sides.items()
-            ),
-            *(from_units(side["volume"]).alias(f"{name}_volume") for name, side in sides.items()),
+            *counts,
+            *map(mean_gain, sides),
+            *(amount(f"{side}_volume") for side in sides),
         )
     )
 

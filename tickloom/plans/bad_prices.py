@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
-from tickloom.functions.amounts import from_units, rounded, to_units
+from tickloom.functions.amounts import rounded
 from tickloom.functions.clock import HOURS, Windows, minutes
+from tickloom.functions.exact import Exact
+from tickloom.functions.measures import units
 from tickloom.operators.cleaning import usable_ticks
 from tickloom.operators.clipping import clipped_means
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.medians import middle_values
+from tickloom.operators.projection import with_columns_once
 from tickloom.operators.sequences import time_blocks, within_block
 from tickloom.operators.windows import with_window
 from tickloom.sources.tables import read_ticks
@@ -92,21 +95,27 @@ def price_spikes(
     """Ticks whose close is more than ``percent`` off the symbol's exact median of the period."""
     ticks = with_window(usable_ticks(records, positive=["close"], exact=True), periods)
     ticks = ticks.select(*_GROUP, "tick_id", "arrived_at", "close")
-    # Twice the median is a whole number of units, so the comparison below is exact.
-    doubled = to_units(F.col("lower_middle")) + to_units(F.col("upper_middle"))
+    lower, upper = rounded(F.col("lower_middle")), rounded(F.col("upper_middle"))
     medians = materialize(
         middle_values(ticks, _GROUP, "close")
         .where(F.col("value_count") >= min_ticks)
-        .select(*_GROUP, doubled.alias("doubled"), (from_units(doubled) / 2).alias("median_close"))
+        .withColumn("median_close", lower / 2 + upper / 2)
+        .drop("value_count")
     )
     close = rounded(F.col("close"))
     ratio = close / F.col("median_close")
     # Doubles rule out nearly all ticks cheaply; units decide for the rest.
-    suspect = F.abs(ratio - 1) > percent / 100 - 1e-9
-    distance = F.abs(to_units(F.col("close")) * 2 - F.col("doubled"))
+    suspects = lookup_join(ticks, medians, _GROUP, "tick_id")
+    suspects = suspects.where(F.abs(ratio - 1) > percent / 100 - 1e-9)
+    prices = ("close", "lower_middle", "upper_middle")
+    exact = {f"{price}_units": Exact.of_double(price).column() for price in prices}
+    # Twice the median is a whole number of units, so these comparisons are exact.
+    doubled = units("lower_middle") + units("upper_middle")
+    above, below = (units("close") * 200 - doubled * (100 + by) for by in (percent, -percent))
+    margins = {"above_units": above.column(), "below_units": below.column()}
     return (
-        lookup_join(ticks, medians, _GROUP, "tick_id")
-        .where(suspect & (distance * 100 > F.col("doubled") * percent))
+        with_columns_once(with_columns_once(suspects, exact), margins)
+        .where((units("above").sign() > 0) | (units("below").sign() < 0))
         .withColumns({"close_price": close, "price_ratio": ratio})
         .select("tick_id", "symbol", "arrived_at", "close_price", "median_close", "price_ratio")
     )

@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
-from tickloom.functions.amounts import from_units, is_amount, rounded, to_units
+from tickloom.functions.amounts import is_finite, rounded
 from tickloom.functions.clock import HOURS, time_literal
+from tickloom.functions.exact import Exact
 from tickloom.functions.measures import (
     amount,
     average,
-    first_by_arrival,
-    last_by_arrival,
-    named,
+    in_two_steps,
+    of_first_tick,
+    of_last_tick,
     profit,
     totals,
+    units,
 )
 from tickloom.operators.cleaning import usable_ticks
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.ranking import with_overall_rank
-from tickloom.operators.windows import aggregate_windows
 from tickloom.sinks.files import save_table
 from tickloom.sinks.partitioned import PartitionedTable
 from tickloom.sources.messages import CORE_FIELDS
-from tickloom.sources.tables import read_table, read_ticks
+from tickloom.sources.tables import file_key, read_table, read_ticks, without_files
 from tickloom.storage import materialize, new_folder
 
 
@@ -36,51 +37,48 @@ def continue_running_volume(
     The new totals are written to ``next_snapshot_path``, dated just after the last tick that they
     cover, so a run from there over the same ticks adds nothing.
     """
-    usable = snapshots.where(F.col("symbol").isNotNull() & is_amount(F.col("total_volume")))
+    usable = snapshots.where(F.col("symbol").isNotNull() & is_finite(F.col("total_volume")))
     latest = F.max(F.struct("saved_at", "total_volume")).alias("latest")
     openings = materialize(usable.groupBy("symbol").agg(latest).select("symbol", "latest.*"))
 
-    ticks = usable_ticks(records, "volume", exact=True)
+    ticks = usable_ticks(records, "volume")
     saved_at = F.col("saved_at")
     new_ticks = lookup_join(ticks, openings.drop("total_volume"), ["symbol"], "tick_id", "left")
     new_ticks = new_ticks.where(saved_at.isNull() | (F.col("arrived_at") >= saved_at))
-    added = (
-        aggregate_windows(new_ticks, HOURS, {**totals("volume"), "last": F.max("arrived_at")})
-        .groupBy("symbol")
-        .agg(F.sum("volume_units").alias("added"), F.max("last").alias("last_arrival"))
+    figures = totals("volume", **in_two_steps(F.max, last_arrival="arrived_at"))
+    added = figures.merged(figures.parts(new_ticks, ["symbol", HOURS.of("arrived_at")]), ["symbol"])
+
+    volumes = ("opening_volume", "added_volume", "running_volume")
+    sums = materialize(
+        openings.join(added, "symbol", "full")
+        .withColumnRenamed("volume_units", "added_volume_units")
+        .withColumn("opening_volume_units", Exact.of_double("total_volume").column())
+        .withColumn("running_volume_units", (units(volumes[0]) + units(volumes[1])).column())
+        .withColumn("score", units("running_volume").key())
     )
-
-    opening = F.coalesce(to_units(F.col("total_volume")), F.lit(0))
-    addition = F.coalesce("added", F.lit(0))
-    volumes = {"opening_volume": opening, "added_volume": addition}
-    volumes["running_volume"] = opening + addition
-    sums = openings.join(added, "symbol", "full").withColumns(
-        {f"{name}_units": units for name, units in volumes.items()}
-    )
-    sums = materialize(sums)
     covers_until = F.col("last_arrival") + F.expr("INTERVAL '0.000001' SECOND")
     next_snapshot = sums.select(
         "symbol",
         F.coalesce(covers_until, saved_at).alias("saved_at"),
-        from_units(F.col("running_volume_units")).alias("total_volume"),
+        units("running_volume").mean().alias("total_volume"),
     )
     save_table(next_snapshot, next_snapshot_path)
-    ranked = with_overall_rank(sums, "volume_rank", F.col("running_volume_units"))
+    ranked = with_overall_rank(sums, "volume_rank", F.col("score"))
     return ranked.select("symbol", saved_at, *map(amount, volumes), "volume_rank")
 
 
 def daily_summary(records: DataFrame) -> DataFrame:
     """Per day of arrival and symbol: ticks, first open, last close, mean close, profit, volume."""
-    ends = {
-        "first_open": rounded(first_by_arrival("open")),
-        "last_close": rounded(last_by_arrival("close")),
-    }
-    figures = (average("close"), profit(), amount("volume"))
-    return (
-        usable_ticks(records, *CORE_FIELDS, exact=True)
-        .groupBy("symbol", F.to_date("arrived_at").alias("trade_date"))
-        .agg(*named(totals(*CORE_FIELDS) | ends))
-        .select("trade_date", "symbol", "tick_count", *ends, *figures)
+    ends = of_first_tick(first_open="open") | of_last_tick(last_close="close")
+    sums, day = totals(*CORE_FIELDS, **ends), ["trade_date", "symbol"]
+    ticks = usable_ticks(records, *CORE_FIELDS).withColumn("trade_date", F.to_date("arrived_at"))
+    return sums.merged(sums.parts(ticks, [*day, F.hour("arrived_at")]), day).select(
+        *day,
+        "tick_count",
+        *(rounded(F.col(name)).alias(name) for name in ("first_open", "last_close")),
+        average("close"),
+        profit(),
+        amount("volume"),
     )
 
 
@@ -120,11 +118,14 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily summary per symbol: the past days loaded, then the newest loaded and refreshed."""
     records = read_ticks(spark, data_dir)
     summary = summary_table(spark, new_folder(spark, "daily-summary"))
-    (last_arrival,) = records.agg(F.max("arrived_at")).first()
-    if last_arrival is not None:
-        newest = last_arrival.date()
-        load_days_before(records, summary, newest)
-        load_day(records, summary, newest)
+    day = F.to_date("arrived_at")
+    files = records.groupBy(file_key()).agg(F.min(day), F.max(day)).collect()
+    if files:
+        newest = max(last for _, _, last in files)
+        older = [key for key, _, last in files if last < newest]
+        newer = [key for key, first, _ in files if first == newest]
+        load_days_before(without_files(records, newer), summary, newest)
+        load_day(without_files(records, older), summary, newest)
         # The newest day is still filling, so it is loaded again from a fresh listing of the table.
-        load_day(read_ticks(spark, data_dir), summary, newest)
+        load_day(without_files(read_ticks(spark, data_dir), older), summary, newest)
     return summary.read()

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
-from tickloom.functions.amounts import mean_of
-from tickloom.functions.measures import totals
+from tickloom.functions.measures import units
 from tickloom.operators.cleaning import usable_ticks
+from tickloom.operators.projection import with_columns_once
 from tickloom.operators.returns import interval_prices
 from tickloom.operators.smoothing import with_decayed_sums
 from tickloom.operators.windows import symbol_timeline, trailing_totals
@@ -18,23 +18,24 @@ from tickloom.sources.tables import read_ticks
 
 def crossovers(records: DataFrame, fast: int = 10, slow: int = 60, slide: int = 5) -> DataFrame:
     """The times at which a symbol's ``fast``-minute mean close crosses its ``slow``-minute mean."""
-    ticks = usable_ticks(records, "open", "close", exact=True)
-    fast_sum, fast_count = F.col(f"close_units_{fast}"), F.col(f"tick_count_{fast}")
-    slow_sum, slow_count = F.col(f"close_units_{slow}"), F.col(f"tick_count_{slow}")
+    ticks = usable_ticks(records, "open", "close")
+    fast_sum, fast_count = units(f"close_{fast}"), f"tick_count_{fast}"
+    slow_sum, slow_count = units(f"close_{slow}"), f"tick_count_{slow}"
+    sums = trailing_totals(ticks, [fast, slow], slide, "close").where(F.col(fast_count) > 0)
     # Cross-multiplied, so that equal means are recognised exactly.
-    lead = fast_sum * slow_count - slow_sum * fast_count
+    sums = sums.withColumn("lead_units", (fast_sum * slow_count - slow_sum * fast_count).column())
     return (
-        trailing_totals(ticks, [fast, slow], slide, totals("close"))
-        .where((fast_count > 0) & (lead != 0))
-        .withColumn("advice", F.when(lead > 0, "buy").otherwise("sell"))
+        with_columns_once(sums, {"lead": units("lead").sign()})
+        .where(F.col("lead") != 0)
+        .withColumn("advice", F.when(F.col("lead") > 0, "buy").otherwise("sell"))
         .withColumn("earlier_advice", F.lag("advice").over(symbol_timeline()))
         .where(F.col("advice") != F.col("earlier_advice"))
         .select(
             "symbol",
             "window_end",
             "advice",
-            mean_of(fast_sum, fast_count).alias("fast_avg"),
-            mean_of(slow_sum, slow_count).alias("slow_avg"),
+            fast_sum.mean(fast_count).alias("fast_avg"),
+            slow_sum.mean(slow_count).alias("slow_avg"),
         )
     )
 

@@ -9,7 +9,7 @@ from tickloom.catalog import job
 from tickloom.functions.clock import INTERVALS, Windows, epoch_millis, minutes
 from tickloom.functions.measures import sum_if
 from tickloom.operators.cleaning import timed, usable_ticks
-from tickloom.operators.sequences import ARRIVAL_ORDER, time_blocks, with_earlier_max
+from tickloom.operators.sequences import ARRIVAL_ORDER, with_earlier_max_in_time
 from tickloom.operators.windows import with_window
 from tickloom.sources.tables import read_ticks
 
@@ -46,10 +46,10 @@ def overtaken_ticks(records: DataFrame) -> DataFrame:
     """
     ticks = usable_ticks(records).select("tick_id", "symbol", "arrived_at", "tick_time")
     event_time, newest = F.col("event_time"), F.col("newest_seen")
-    blocked = timed(time_blocks(ticks, ["symbol"])).where(event_time <= F.col("arrived_at"))
+    credible = timed(ticks).where(event_time <= F.col("arrived_at"))
     behind = (epoch_millis(newest) - epoch_millis(event_time)).alias("behind_ms")
     return (
-        with_earlier_max(blocked, "newest_seen", event_time, ["symbol"], ARRIVAL_ORDER)
+        with_earlier_max_in_time(credible, "newest_seen", event_time, ["symbol"], ARRIVAL_ORDER)
         .where(event_time < newest)
         .select("tick_id", "symbol", event_time, newest, behind)
     )

@@ -6,39 +6,41 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
-from tickloom.functions.amounts import from_units, rounded
+from tickloom.functions.amounts import rounded
 from tickloom.functions.clock import INTERVALS, Windows, slot_number
 from tickloom.functions.measures import (
-    first_by_arrival,
+    amount,
     gain_units,
     last_by_arrival,
+    of_first_tick,
+    of_last_tick,
     profit_key,
-    sum_if,
     totals,
+    units,
 )
 from tickloom.operators.cleaning import usable_ticks
 from tickloom.operators.ranking import with_rank
 from tickloom.operators.returns import in_preceding_interval, with_log_return
 from tickloom.operators.sequences import with_total_to_date
-from tickloom.operators.windows import WINDOW, aggregate_windows
+from tickloom.operators.windows import WINDOW, aggregate_windows, total_windows
 from tickloom.sources.messages import CORE_FIELDS
 from tickloom.sources.tables import read_ticks
 
 
 def breadth(records: DataFrame, intervals: Windows = INTERVALS) -> DataFrame:
     """Rising, falling and flat symbols per interval, and the running balance of the first two."""
-    ticks = usable_ticks(records, *CORE_FIELDS, exact=True)
-    rising, falling, volume = gain_units() > 0, gain_units() < 0, F.col("volume_units")
+    ticks = usable_ticks(records, *CORE_FIELDS)
+    moves = {"rising": "direction > 0", "falling": "direction < 0", "flat": "direction = 0"}
+    volumes = {f"{move}_volume": units("volume").where(moves[move]) for move in list(moves)[:2]}
     counts = (
-        aggregate_windows(ticks, intervals, totals(*CORE_FIELDS))
+        total_windows(ticks, intervals, totals(*CORE_FIELDS))
+        .withColumn("direction", gain_units().sign())
         .groupBy(*WINDOW)
         .agg(
-            F.count_if(rising).alias("rising_count"),
-            F.count_if(falling).alias("falling_count"),
-            F.count_if(gain_units() == 0).alias("flat_count"),
-            from_units(sum_if(rising, volume)).alias("rising_volume"),
-            from_units(sum_if(falling, volume)).alias("falling_volume"),
+            *(F.count_if(F.expr(holds)).alias(f"{move}_count") for move, holds in moves.items()),
+            *(volume.total().alias(f"{name}_units") for name, volume in volumes.items()),
         )
+        .select(*WINDOW, *(f"{move}_count" for move in moves), *map(amount, volumes))
     )
     balance = F.col("rising_count") - F.col("falling_count")
     return with_total_to_date(counts, "breadth_line", balance)
@@ -77,8 +79,8 @@ def forward_returns(
     if any(hold <= 0 or hold % intervals.length for hold in holds):
         raise ValueError(f"Holding times must be whole intervals, got {holds}.")
     ticks = usable_ticks(records, "open", "volume", positive=["close"], exact=True)
-    ends = {"first_close": first_by_arrival("close"), "last_close": last_by_arrival("close")}
-    bars = aggregate_windows(ticks, intervals, totals(*CORE_FIELDS) | ends)
+    ends = of_first_tick(first_close="close") | of_last_tick(last_close="close")
+    bars = total_windows(ticks, intervals, totals(*CORE_FIELDS, **ends), together="symbol")
     bars = bars.withColumn("slot", slot_number(F.col("window_end"), intervals.length))
 
     def position(hold: int) -> Column:
@@ -91,7 +93,7 @@ def forward_returns(
         )
 
     bars = bars.withColumn("positions", F.array(*map(position, holds)))
-    scores = {"profit": profit_key(), "volume": F.col("volume_units")}
+    scores = {"profit": profit_key(), "volume": units("volume").key()}
     for rule, score in scores.items():
         bars = with_rank(bars, f"{rule}_rank", score, ["window_end"])
     picked_by = F.array(*(F.when(F.col(f"{rule}_rank") == 1, rule) for rule in scores))

@@ -6,16 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
-from tickloom.functions.amounts import UNITS_PER_ONE, rounded
+from tickloom.functions.amounts import rounded
 from tickloom.functions.clock import MINUTES, SLIDING, Windows, minutes
-from tickloom.functions.measures import amount, average, last_by_arrival, totals
+from tickloom.functions.measures import (
+    Totals,
+    amount,
+    average,
+    in_two_steps,
+    last_by_arrival,
+    totals,
+    units,
+)
 from tickloom.operators.cleaning import usable_ticks
 from tickloom.operators.picks import average_closes
-from tickloom.operators.sequences import time_blocks, with_earlier_max
+from tickloom.operators.sequences import with_earlier_max_in_time
 from tickloom.operators.windows import (
     WINDOW,
     aggregate_windows,
-    panes_of,
     repeat_steps,
     symbol_timeline,
     total_windows,
@@ -26,7 +33,7 @@ from tickloom.sources.tables import read_ticks
 
 def moving_average_close(records: DataFrame, windows: Windows = SLIDING) -> DataFrame:
     """Each symbol's mean close per window of arrival time. A quiet symbol has no row."""
-    ticks = usable_ticks(records, "open", "close", exact=True)
+    ticks = usable_ticks(records, "open", "close")
     return average_closes(total_windows(ticks, windows, totals("close")))
 
 
@@ -39,12 +46,12 @@ def moving_averages_by_length(
         return F.struct(
             F.lit(length).alias("length_minutes"),
             F.col(f"tick_count_{length}").alias("tick_count"),
-            F.col(f"close_units_{length}").alias("close_units"),
+            F.col(f"close_{length}_units").alias("close_units"),
         )
 
-    ticks = usable_ticks(records, "open", "close", exact=True)
+    ticks = usable_ticks(records, "open", "close")
     return (
-        trailing_totals(ticks, lengths, slide, totals("close"))
+        trailing_totals(ticks, lengths, slide, "close")
         .select("window_end", "symbol", F.inline(F.array(*map(of_length, lengths))))
         .where(F.col("tick_count") > 0)
         .select("length_minutes", "window_end", "symbol", "tick_count", average("close"))
@@ -56,17 +63,16 @@ def volume_weighted_close(records: DataFrame, windows: Windows = SLIDING) -> Dat
 
     The weighted mean is null without volume, and never leaves the range of the window's closes.
     """
-    ticks = usable_ticks(records, "open", "close", "volume", exact=True)
-    close = rounded(F.col("close"))
-    sums = {**totals("close", "volume"), "turnover": F.sum(close * rounded(F.col("volume")))}
-    panes = aggregate_windows(
-        ticks, panes_of(windows), {**sums, "lowest": F.min(close), "highest": F.max(close)}
+    ticks = usable_ticks(records, "open", "close", "volume")
+    bounds = in_two_steps(F.min, lowest="close") | in_two_steps(F.max, highest="close")
+    sums = Totals(("close", "volume"), {"turnover": ("close", "volume")}, bounds)
+    quotient = F.col("quotient")
+    within = F.greatest(F.least(quotient, rounded(F.col("highest"))), rounded(F.col("lowest")))
+    weighted = F.when(quotient.isNotNull(), within)
+    divided = total_windows(ticks, windows, sums).withColumn(
+        "quotient", units("turnover").ratio(units("volume"), decimals=8)
     )
-    merged = {name: F.sum(name) for name in sums}
-    merged |= {"lowest": F.min("lowest"), "highest": F.max("highest")}
-    weighted = F.col("turnover") * UNITS_PER_ONE / F.col("volume_units")
-    weighted = F.when(F.col("volume_units") > 0, F.greatest(F.least(weighted, "highest"), "lowest"))
-    return aggregate_windows(panes, windows, merged, time="window_start").select(
+    return divided.select(
         *WINDOW, "symbol", amount("volume"), average("close"), weighted.alias("weighted_close")
     )
 
@@ -106,7 +112,7 @@ def prices_in_busiest_coin(records: DataFrame, max_age: int = 10) -> DataFrame:
     order = ("arrived_at", "is_quoted", "tick_id")
     sequence = ticks.withColumn("is_quoted", F.col("symbol") != base_symbol)
     base_tick = F.when(~F.col("is_quoted"), F.struct("arrived_at", "tick_id", "close"))
-    priced = with_earlier_max(time_blocks(sequence, [], order), "base", base_tick, [], order)
+    priced = with_earlier_max_in_time(sequence, "base", base_tick, [], order)
     fresh = F.col("base.arrived_at") >= F.col("arrived_at") - minutes(max_age)
     return priced.where("is_quoted").select(
         "tick_id",

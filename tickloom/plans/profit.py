@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
-from tickloom.functions.amounts import quotient_key
 from tickloom.functions.clock import SLIDING, Windows, minutes
-from tickloom.functions.measures import average, gain_units, profit, profit_key, totals
+from tickloom.functions.measures import average, gain_units, profit, profit_key, totals, units
 from tickloom.operators.cleaning import timed, usable_ticks
 from tickloom.operators.picks import TOP, profit_leaders
-from tickloom.operators.ranking import top_ranks, with_rank
+from tickloom.operators.ranking import top_quotients, top_ranks, with_rank
 from tickloom.operators.windows import WINDOW, symbol_timeline, total_windows
 from tickloom.sources.tables import read_ticks
 
 
 def price_totals(records: DataFrame, windows: Windows = SLIDING) -> DataFrame:
     """Tick count and exact sums of open and close per window of arrival time and symbol."""
-    ticks = usable_ticks(records, "open", "close", exact=True)
+    ticks = usable_ticks(records, "open", "close")
     return total_windows(ticks, windows, totals("open", "close"))
 
 
@@ -43,7 +42,7 @@ def compare_clocks(records: DataFrame, windows: Windows = SLIDING) -> DataFrame:
         F.struct(F.lit(clock).alias("clock"), F.col(time).alias("time"))
         for clock, time in clocks.items()
     )
-    ticks = timed(usable_ticks(records, "open", "close", exact=True))
+    ticks = timed(usable_ticks(records, "open", "close"))
     placed = ticks.select("symbol", "open", "close", F.inline(F.array(*readings)))
     sums = total_windows(placed, windows, totals("open", "close"), ["clock", "symbol"], "time")
     winners = top_ranks(sums, "profit_rank", profit_key(), ["window_end", "clock"], 1)
@@ -63,14 +62,11 @@ def compare_clocks(records: DataFrame, windows: Windows = SLIDING) -> DataFrame:
 def strongest_movers(records: DataFrame, windows: Windows = SLIDING, top: int = TOP) -> DataFrame:
     """Each window's ``top`` gainers and losers by profit as a percentage of the mean open."""
     ticks = usable_ticks(records, positive=["open", "close"], exact=True)
-    gain, opens = gain_units(), F.col("open_units")
-    movers = total_windows(ticks, windows, totals("open", "close")).where(gain != 0)
-    movers = movers.withColumn("side", F.when(gain > 0, "gainer").otherwise("loser"))
-    strength = quotient_key(F.abs(gain), opens)
-    percent = (gain.cast("double") * 100 / opens.cast("double")).alias("gain_percent")
-    return top_ranks(movers, "side_rank", strength, ["window_end", "side"], top).select(
-        *WINDOW, "side", "side_rank", "symbol", percent
-    )
+    sums = total_windows(ticks, windows, totals("open", "close"))
+    movers = top_quotients(sums, "side_rank", gain_units(), units("open"), ["window_end"], top)
+    side = F.when(F.col("sign") > 0, "gainer").otherwise("loser").alias("side")
+    percent = (F.col("quotient") * 100).alias("gain_percent")
+    return movers.select(*WINDOW, side, "side_rank", "symbol", percent)
 
 
 def leader_streaks(records: DataFrame, windows: Windows = SLIDING) -> DataFrame:

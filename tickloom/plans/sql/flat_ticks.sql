@@ -1,8 +1,9 @@
 -- Every stored tick with flat fields: null unless finite, and also as whole units of 10^-8.
+-- An amount too large for these decimals is an error here, so that no statement passes over one.
 SELECT *,
-       CAST(TRY_CAST(CAST(open AS VARCHAR) AS DECIMAL(28, 8)) * 100000000 AS HUGEINT) AS open_units,
-       CAST(TRY_CAST(CAST(close AS VARCHAR) AS DECIMAL(28, 8)) * 100000000 AS HUGEINT) AS close_units,
-       CAST(TRY_CAST(CAST(volume AS VARCHAR) AS DECIMAL(28, 8)) * 100000000 AS HUGEINT) AS volume_units
+       CAST(CAST(CAST(open AS VARCHAR) AS DECIMAL(28, 8)) * 100000000 AS HUGEINT) AS open_units,
+       CAST(CAST(CAST(close AS VARCHAR) AS DECIMAL(28, 8)) * 100000000 AS HUGEINT) AS close_units,
+       CAST(CAST(CAST(volume AS VARCHAR) AS DECIMAL(28, 8)) * 100000000 AS HUGEINT) AS volume_units
 FROM (
     SELECT *,
            time_bucket(INTERVAL 10 MINUTE, arrived_at) AS interval_start,

@@ -47,9 +47,9 @@ numbers AS (
 )
 SELECT *,
        time_bucket(INTERVAL 10 MINUTE, arrived_at) AS interval_start,
-       CAST(TRY_CAST(CAST(open AS VARCHAR) AS DECIMAL(28, 8)) * 100000000 AS HUGEINT) AS open_units,
-       CAST(TRY_CAST(CAST(close AS VARCHAR) AS DECIMAL(28, 8)) * 100000000 AS HUGEINT) AS close_units,
-       CAST(TRY_CAST(CAST(volume AS VARCHAR) AS DECIMAL(28, 8)) * 100000000 AS HUGEINT) AS volume_units,
+       CAST(CAST(CAST(open AS VARCHAR) AS DECIMAL(28, 8)) * 100000000 AS HUGEINT) AS open_units,
+       CAST(CAST(CAST(close AS VARCHAR) AS DECIMAL(28, 8)) * 100000000 AS HUGEINT) AS close_units,
+       CAST(CAST(CAST(volume AS VARCHAR) AS DECIMAL(28, 8)) * 100000000 AS HUGEINT) AS volume_units,
        CASE WHEN regexp_full_match(coalesce(payload, ''), '[ \t\r\n]*') THEN 'empty'
             WHEN object IS NULL THEN 'malformed'
             WHEN symbol IS NULL THEN 'no_symbol'

@@ -1,6 +1,6 @@
 WITH openings AS (
     SELECT symbol, saved_at,
-           CAST(TRY_CAST(CAST(total_volume AS VARCHAR) AS DECIMAL(28, 8)) * 100000000 AS HUGEINT) AS saved_units
+           CAST(CAST(CAST(if(isfinite(total_volume), total_volume, NULL) AS VARCHAR) AS DECIMAL(28, 8)) * 100000000 AS HUGEINT) AS saved_units
     FROM volume_snapshots
     WHERE symbol IS NOT NULL AND saved_units IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY saved_at DESC, total_volume DESC) = 1

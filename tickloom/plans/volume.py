@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
-from tickloom.functions.amounts import UNITS_TYPE
 from tickloom.functions.clock import HOURS, INTERVALS, Windows, minutes
-from tickloom.functions.measures import amount, totals
+from tickloom.functions.measures import amount, totals, units
 from tickloom.operators.cleaning import usable_ticks
 from tickloom.operators.picks import (
     TOP,
@@ -16,36 +15,45 @@ from tickloom.operators.picks import (
     with_standing_time,
 )
 from tickloom.operators.ranking import with_rank
-from tickloom.operators.windows import WINDOW, aggregate_windows, repeat_steps
+from tickloom.operators.windows import WINDOW, aggregate_windows, repeat_steps, total_windows
 from tickloom.sources.tables import read_ticks
 from tickloom.storage import materialize
 
 
-def volume_totals(records: DataFrame, intervals: Windows = INTERVALS) -> DataFrame:
+def volume_totals(
+    records: DataFrame, intervals: Windows = INTERVALS, together: str = "window_end"
+) -> DataFrame:
     """Tick count and exact volume per interval of arrival time and symbol."""
     if intervals.overlap:
         raise ValueError("Volume intervals must not overlap, or ticks would be counted twice.")
-    ticks = usable_ticks(records, "volume", exact=True)
-    return aggregate_windows(ticks, intervals, totals("volume"))
+    ticks = usable_ticks(records, "volume")
+    return total_windows(ticks, intervals, totals("volume"), together=together)
 
 
 def rank_by_volume(records: DataFrame, intervals: Windows = INTERVALS) -> DataFrame:
     """Every symbol's volume per interval, with its share of the market and its rank."""
     ranked = with_rank(
-        volume_totals(records, intervals), "volume_rank", F.col("volume_units"), ["window_end"]
+        volume_totals(records, intervals), "volume_rank", units("volume").key(), ["window_end"]
+    )
+    return _with_volume_share(ranked, within="window_end").select(
+        *WINDOW, "symbol", "tick_count", amount("volume"), "volume_share", "volume_rank"
     )
-    share = _volume_share(within="window_end")
-    return ranked.select(*WINDOW, "symbol", "tick_count", amount("volume"), share, "volume_rank")
 
 
 def rank_by_running_volume(records: DataFrame, intervals: Windows = INTERVALS) -> DataFrame:
     """Every known symbol's total so far and its rank after each interval, however long quiet."""
     running, last_end = _running_volumes(records, intervals)
-    standing = with_standing_time(running, last_end, intervals.length)
+    standing = with_standing_time(running, last_end, intervals.length).select(
+        "symbol",
+        "window_end",
+        "stands_through",
+        *map(amount, ("volume", "running_volume")),
+        units("running_volume").key().alias("score"),
+    )
     grid = repeat_steps(standing, "window_end", F.col("stands_through"), intervals.length)
-    volume = F.when(F.col("steps") == 0, amount("volume")).otherwise(0.0).alias("volume")
-    return with_rank(grid, "volume_rank", F.col("running_volume_units"), ["window_end"]).select(
-        "window_end", "symbol", volume, amount("running_volume"), "volume_rank"
+    volume = F.when(F.col("steps") == 0, F.col("volume")).otherwise(0.0).alias("volume")
+    return with_rank(grid, "volume_rank", F.col("score"), ["window_end"]).select(
+        "window_end", "symbol", volume, "running_volume", "volume_rank"
     )
 
 
@@ -103,10 +111,10 @@ def volume_subtotals(records: DataFrame) -> DataFrame:
 
 def daily_rhythm(records: DataFrame) -> DataFrame:
     """24 rows per symbol: ticks and volume at each UTC hour of the day, with the peak marked."""
-    hours = volume_totals(records, HOURS)
-    hour, units = F.col("hour_of_day"), F.col("volume_units")
+    hours = volume_totals(records, HOURS, together="symbol")
+    hour, volume = F.col("hour_of_day"), units("volume")
     traded = hours.groupBy("symbol", F.hour("window_start").alias("hour_of_day")).agg(
-        F.struct(F.sum("tick_count").alias("ticks"), F.sum(units).alias("units")).alias("sums")
+        F.struct(F.sum("tick_count").alias("ticks"), volume.total().alias("units")).alias("sums")
     )
     by_hour = F.map_from_entries(F.collect_list(F.struct(hour, "sums"))).alias("by_hour")
     sums = F.try_element_at("by_hour", hour)
@@ -115,18 +123,18 @@ def daily_rhythm(records: DataFrame) -> DataFrame:
         .agg(by_hour)
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .withColumn("tick_count", F.coalesce(sums["ticks"], F.lit(0)))
-        .withColumn("volume_units", F.coalesce(sums["units"], F.lit(0).cast(UNITS_TYPE)))
+        .withColumn("volume_units", sums["units"])
     )
-    busiest_first = Window.partitionBy("symbol").orderBy(units.desc(), hour)
+    busiest_first = Window.partitionBy("symbol").orderBy(volume.key().desc(), hour)
     is_peak = (F.row_number().over(busiest_first) == 1).alias("is_peak")
-    share = _volume_share(within="symbol")
-    return all_hours.select("symbol", hour, "tick_count", amount("volume"), share, is_peak)
+    return _with_volume_share(all_hours, within="symbol").select(
+        "symbol", hour, "tick_count", amount("volume"), "volume_share", is_peak
+    )
 
 
-def _volume_share(within: str) -> Column:
-    total = F.sum("volume_units").over(Window.partitionBy(within))
-    share = F.try_divide(F.col("volume_units").cast("double"), total.cast("double"))
-    return share.alias("volume_share")
+def _with_volume_share(rows: DataFrame, within: str) -> DataFrame:
+    summed = rows.withColumn("all_units", units("volume").total(Window.partitionBy(within)))
+    return summed.withColumn("volume_share", units("volume").ratio(units("all")))
 
 
 def _running_volumes(records: DataFrame, intervals: Windows) -> tuple[DataFrame, Column]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.catalog import job
 from tickloom.functions.clock import INTERVALS, SLIDING, Windows, minutes
-from tickloom.functions.measures import amount, gain_units, profit_key
+from tickloom.functions.measures import amount, gain_units, profit_key, units
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.ranking import with_rank
 from tickloom.plans.profit import price_totals
@@ -34,7 +34,7 @@ def pick_by_volume(
 ) -> DataFrame:
     """Per list and interval: its most traded member, how many traded, and their total volume."""
     listed = members(watchlists)
-    ranked = _with_market_rank(volume_totals(records, intervals), F.col("volume_units"))
+    ranked = _with_market_rank(volume_totals(records, intervals), units("volume").key())
     volumes = ranked.select("window_end", "symbol", "rank", amount("volume"))
     picks = (
         lookup_join(volumes, listed, ["symbol"], "window_end")
@@ -59,7 +59,7 @@ def count_profit_wins(
     listed = members(watchlists)
     sums = materialize(price_totals(records, windows))
     ranks = _with_market_rank(sums, profit_key()).select(
-        "window_end", "symbol", "rank", (gain_units() > 0).alias("gainful")
+        "window_end", "symbol", "rank", (gain_units().sign() > 0).alias("gainful")
     )
     wins = (
         lookup_join(ranks, listed, ["symbol"], "window_end")

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.tickloom.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.tickloom.maxBroadcastBytes"
+REPLAY_BATCH_BYTES = "spark.tickloom.replayBatchBytes"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -41,6 +42,12 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))
 
 
+def replay_batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of stored files in one micro-batch of a replay; by default 128 MB a core."""
+    default = 128 * 2**20 * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(REPLAY_BATCH_BYTES, str(default)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,8 +1,12 @@
 """Exactly-once output from ``foreachBatch``."""
 
+import json
+from collections.abc import Container
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom import storage
 
@@ -51,3 +55,49 @@ class BatchLog:
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
+
+
+@dataclass(frozen=True)
+class DayLog:
+    """Like :class:`BatchLog`, but filed by day first, so that a few days can be read alone."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def write(self, rows: DataFrame, day: Column, batch_id: int) -> None:
+        """Store ``rows`` as the output of one batch, each under its number of the ``day``."""
+        filed = rows.withColumns({"day": day, "batch_id": F.lit(batch_id)}).hint("rebalance", "day")
+        writer = filed.write.partitionBy("day", "batch_id").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+    def read(self, days: Container[int]) -> DataFrame:
+        """The rows of some days, each with its ``batch_id``."""
+        present = storage.partition_values(self.spark, self.path, "day")
+        folders = [f"{self.path}/day={day}" for day in sorted(present) if int(day) in days]
+        reader = self.spark.read.schema(f"{self.schema}, day bigint, batch_id bigint")
+        if folders:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*folders).drop("day")
+
+
+@dataclass(frozen=True)
+class Notes:
+    """Small numbered JSON documents, such as what one batch has to tell the next."""
+
+    spark: SparkSession
+    path: str
+
+    def write(self, note: Any, number: int) -> None:
+        """Store ``note`` in place of any earlier one with that number."""
+        storage.write_text(self.spark, f"{self.path}/{number}", json.dumps(note) + "\n")
+
+    def read(self, number: int) -> Any:
+        """A note; None if it was never written, or only in part by a step that will be repeated."""
+        text = storage.read_text(self.spark, f"{self.path}/{number}") or ""
+        return json.loads(text) if text.endswith("\n") else None
+
+    def read_all(self) -> dict[int, Any]:
+        """All whole notes by their numbers."""
+        numbers = map(int, filter(str.isdigit, storage.child_names(self.spark, self.path)))
+        return {number: note for number in numbers if (note := self.read(number)) is not None}

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,12 +64,38 @@ class PartitionedTable:
         touched = self.partitions_of(changes)
         merged = merge(self.read(touched), changes)
         if self._present().intersection(touched):
-            merged.select(*self._columns()).write.mode("overwrite").parquet(self._pending)
-            storage.make_folder(self.spark, f"{self._pending}/_ready")
+            self._stage(merged)
             self._finish_pending()
         elif touched:
             self.replace(merged)
 
+    def read_tail(self, first: int) -> DataFrame:
+        """The rows of the integer partitions from ``first`` on."""
+        return self.read(self._tail(first))
+
+    def replace_tail(self, first: int, replaced: Column, rows: DataFrame) -> None:
+        """Put ``rows`` in place of those that are ``replaced``, from partition ``first`` on.
+
+        Like an upsert, this can be repeated after a failure at any point.
+        """
+        self._finish_pending()
+        tail = self._tail(first)
+        if not tail:
+            self.replace(rows)
+            return
+        staged = self._stage(self.read(tail).where(~replaced).unionByName(rows))
+        for emptied in tail.difference(self.partitions_of(staged)):
+            self.replace_one(emptied, staged.limit(0))
+        self._finish_pending()
+
+    def _tail(self, first: int) -> set[str]:
+        return {value for value in self._present() if int(value) >= first}
+
+    def _stage(self, rows: DataFrame) -> DataFrame:
+        rows.select(*self._columns()).write.mode("overwrite").parquet(self._pending)
+        storage.make_folder(self.spark, f"{self._pending}/_ready")
+        return self.spark.read.schema(self.schema).parquet(self._pending)
+
     @property
     def _pending(self) -> str:
         return f"{self.path}/_pending/rows"

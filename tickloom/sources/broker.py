@@ -1,5 +1,6 @@
 """Reading a Kafka topic. This needs Spark's ``spark-sql-kafka-0-10`` package."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from tickloom.functions.clock import from_instant
 # Kafka's code for a timestamp that the broker set when it stored the record.
 LOG_APPEND_TIME = 1
 
-_HOLDING_BACK = {"maxoffsetspertrigger", "minoffsetspertrigger"}
+_log = logging.getLogger(__name__)
 
 
 def stream_topic(
@@ -19,18 +20,20 @@ def stream_topic(
     topic: str,
     consumer_group: str,
     options: Mapping[str, str] | None = None,
+    producer_time: bool = False,
 ) -> DataFrame:
     """The records of one topic as a stream with the columns of ``tick_messages``.
 
     While there is no checkpoint, reading begins at the latest offsets. ``options`` go to Spark's
     Kafka source, for instance ``startingOffsets`` or the ``kafka.`` settings of a secured cluster.
-    Every batch must read to the end of the topic, because the wall clock closes the windows in the
-    meantime. Options that hold records back are therefore refused.
+    Rate limits such as ``maxOffsetsPerTrigger`` are fine. See :func:`as_messages` for the times.
     """
-    options = dict(options or {})
-    for name in options:
-        if name.lower() in _HOLDING_BACK:
-            raise ValueError(f"With {name}, records could come too late for their windows.")
+    if not producer_time:
+        _log.warning(
+            "Unless the broker stamps the records of %s, a backlog counts as arriving when it is "
+            "read. Ask for the producer's time to keep its windows.",
+            topic,
+        )
     defaults = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
@@ -39,17 +42,20 @@ def stream_topic(
         # Records are often routed by symbol. This splits a busy symbol's partition among tasks.
         "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
-    return as_messages(spark.readStream.load(format="kafka", **(defaults | options)))
+    records = spark.readStream.load(format="kafka", **(defaults | dict(options or {})))
+    return as_messages(records, producer_time)
 
 
-def as_messages(kafka_records: DataFrame) -> DataFrame:
+def as_messages(kafka_records: DataFrame, producer_time: bool = False) -> DataFrame:
     """Rows of Spark's Kafka source with the columns of ``tick_messages``.
 
-    ``arrived_at`` is the broker's own timestamp. A producer's timestamp may be far off and would
-    close windows early or miss them, so such a record arrives with the batch that reads it.
+    ``arrived_at`` is the broker's own timestamp where the topic has one. By Kafka's default it has
+    the producer's instead, which may be far off, so such a record arrives with the batch that reads
+    it. With ``producer_time`` that timestamp is trusted, unless it lies in the future.
     """
-    stamped_by_broker = F.col("timestampType") == LOG_APPEND_TIME
-    arrival = F.when(stamped_by_broker, F.col("timestamp")).otherwise(F.current_timestamp())
+    stamp, now = F.col("timestamp"), F.current_timestamp()
+    otherwise = F.least(stamp, now) if producer_time else now
+    arrival = F.when(F.col("timestampType") == LOG_APPEND_TIME, stamp).otherwise(otherwise)
     return kafka_records.select(
         F.col("offset").alias("record_offset"),
         "topic",

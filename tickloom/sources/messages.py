@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.amounts import finite_or_null, is_amount
+from tickloom.functions.amounts import finite_or_null
 from tickloom.operators.projection import with_columns_once
 from tickloom.sources.tables import PRICE_FIELDS
 
@@ -102,11 +102,8 @@ def decode(
     )
 
 
-def rejection_reason(needed: Sequence[str] = CORE_FIELDS, exact: bool = False) -> Column:
-    """Why a decoded record cannot serve a job that reads the ``needed`` fields; null if it can.
-
-    With ``exact``, a number too large for exact sums is a reason as well.
-    """
+def rejection_reason(needed: Sequence[str] = CORE_FIELDS) -> Column:
+    """Why a decoded record cannot serve a job that reads the ``needed`` fields; null if it can."""
     payload = F.col("payload")
     blank = payload.isNull() | payload.rlike(r"\A[ \t\r\n]*\z")
     reason = (
@@ -117,9 +114,6 @@ def rejection_reason(needed: Sequence[str] = CORE_FIELDS, exact: bool = False) -
     for field in needed:
         fault = "bad_volume" if field == "volume" else "bad_price"
         reason = reason.when(F.col(field).isNull(), fault)
-    if exact:
-        for field in needed:
-            reason = reason.when(~is_amount(F.col(field)), "out_of_range")
     return reason
 
 

@@ -3,6 +3,8 @@
 A table is a Parquet file, or a folder of them, named ``<table>.parquet``.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tickloom.storage import is_file
 
 PRICE_FIELDS = ("close", "high", "low", "open", "volume")
 
+_FILE_KEY = "xxhash64(_metadata.file_path)"
 _PRICE_DATA = "price_data struct<" + ", ".join(f"{name}: double" for name in PRICE_FIELDS) + ">"
 
 SCHEMAS = {
@@ -64,21 +67,25 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tick_messages")
 
 
-def stream_table(
-    spark: SparkSession,
-    path: str,
-    table: str,
-    files_per_batch: int | None = None,
-    nested: bool = False,
-) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, table: str, **options) -> DataFrame:
     """Read the Parquet file or folder at ``path`` as a stream with the schema of ``table``.
 
-    With ``nested``, files in subfolders that are no partitions count as well.
+    ``options`` go to Spark's file source. A file that appears later is read however old it is.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", nested)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxFileAge="36500d", **options)
     if is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
+
+
+def file_key() -> Column:
+    """A number for the file that a row of a stored table comes from."""
+    return F.expr(_FILE_KEY)
+
+
+def without_files(stored: DataFrame, keys: Collection[int]) -> DataFrame:
+    """A stored table without the files that have these keys. Spark does not open them."""
+    if not keys:
+        return stored
+    return stored.where(f"{_FILE_KEY} not in ({', '.join(f'{key}L' for key in keys)})")

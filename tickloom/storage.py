@@ -5,7 +5,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,23 +41,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new subfolder of ``parent`` that is removed again when the block ends without an error.
-
-    One that a failed run left behind is handed out instead, to go on from, and is not removed.
-    """
-    left_behind = [name for name in child_names(spark, parent) if name.startswith("scratch-")]
-    if left_behind:
-        yield f"{parent}/{left_behind[0]}"
-        return
-    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-    make_folder(spark, folder)
-    yield folder
-    files, path = _locate(spark, folder)
-    files.delete(path, True)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for a result that is read more than once."""
     shared_folder(rows.sparkSession)
@@ -114,6 +97,22 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     files.mkdirs(path)
 
 
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make ``text`` the content of a small file."""
+    files, path = _locate(spark, location)
+    with closing(files.create(path, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The content of a small file; None if it does not exist."""
+    files, path = _locate(spark, location)
+    if not files.exists(path):
+        return None
+    with closing(files.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     files, path = _locate(spark, folder)

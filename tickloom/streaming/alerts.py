@@ -4,17 +4,16 @@ Both jobs reduce ticks to windows first and compare only those. The little that
 from earlier batches is handed on in a small table.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
-from tickloom.functions.amounts import UNITS_TYPE, mean_of
 from tickloom.functions.clock import INTERVALS, MINUTES, Windows, minutes, slot_number
-from tickloom.functions.measures import amount, totals
+from tickloom.functions.measures import amount, in_two_steps, totals, units
 from tickloom.operators.cleaning import is_usable
+from tickloom.operators.projection import with_columns_once
 from tickloom.operators.windows import WINDOW, WINDOW_SCHEMA
-from tickloom.streaming.feeds import Feed
-from tickloom.streaming.windowed import WindowJob, last_window_end, masked_ticks
+from tickloom.streaming.windowed import Span, WindowJob, masked_ticks
 
 
 class QuietSymbols(WindowJob):
@@ -27,8 +26,10 @@ class QuietSymbols(WindowJob):
 
     windows = MINUTES
     schema = (
-        "symbol string, last_seen timestamp_ntz, alert_at timestamp_ntz, resumed_at timestamp_ntz"
+        "symbol string, last_seen timestamp_ntz, alert_at timestamp_ntz, resumed_at timestamp_ntz, "
+        "window_end timestamp_ntz"
     )
+    carries = True
 
     def __init__(
         self, spark: SparkSession, folder: str, windows: Windows | None = None, max_pause: int = 10
@@ -37,27 +38,30 @@ class QuietSymbols(WindowJob):
         if self.windows.length > max_pause:
             raise ValueError("A window longer than the allowed pause could hide one.")
         self.max_pause = max_pause
-        self._latest = self.log("latest", "symbol string, last_seen timestamp_ntz, alerted boolean")
+        first = in_two_steps(F.min, first_seen="arrived_at")
+        self.totals = totals(**first, **in_two_steps(F.max, last_seen="arrived_at"))
 
-    def plan(self, feed: Feed) -> DataFrame:
-        seen = {"first_seen": F.min("arrived_at"), "last_seen": F.max("arrived_at")}
-        return self.by_arrival(feed.rows, feed, seen)
+    def ticks(self, rows: DataFrame) -> DataFrame:
+        return masked_ticks(rows, is_usable())
 
-    def finish(self, closed: DataFrame, batch_id: int) -> DataFrame:
-        now = closed.agg(F.max("last_seen")).scalar()
-        resumed_at, due = F.col("resumed_at"), F.col("due")
+    def carry(self, closed: DataFrame, as_of: Column) -> DataFrame:
+        latest = closed.groupBy("symbol").agg(F.max("last_seen").alias("last_seen"))
+        return latest.withColumn("window_end", as_of)
+
+    def finish(self, closed: DataFrame, span: Span) -> DataFrame:
+        reported = closed.where((F.col("window_end") <= span.since) & F.lit(span.continues))
+        now, before = (rows.agg(F.max("last_seen")).scalar() for rows in (closed, reported))
+        alert_at, resumed_at = F.col("alert_at"), F.col("resumed_at")
         timeline = Window.partitionBy("symbol").orderBy("last_seen")
-        pauses = (
-            closed.select("symbol", "first_seen", "last_seen", F.lit(False).alias("alerted"))
-            .unionByName(self._latest.read_last_before(batch_id), allowMissingColumns=True)
-            .withColumn("alert_at", F.col("last_seen") + minutes(self.max_pause))
-            .withColumn("resumed_at", F.lead("first_seen").over(timeline))
-            .withColumn("due", F.coalesce(resumed_at, now) > F.col("alert_at"))
+        pauses = closed.select(
+            "symbol",
+            "last_seen",
+            (F.col("last_seen") + minutes(self.max_pause)).alias("alert_at"),
+            F.lead("first_seen").over(timeline).alias("resumed_at"),
+            F.coalesce(F.lead("window_end").over(timeline), span.through).alias("window_end"),
         )
-        ongoing = pauses.where(resumed_at.isNull())
-        self._latest.write(ongoing.select("symbol", "last_seen", due.alias("alerted")), batch_id)
-        news = pauses.where(due & (resumed_at.isNotNull() | ~F.col("alerted")))
-        return news.select("symbol", "last_seen", "alert_at", resumed_at)
+        is_news = resumed_at.isNotNull() | (F.coalesce(before, alert_at) <= alert_at)
+        return pauses.where((F.coalesce(resumed_at, now) > alert_at) & is_news)
 
     def result(self) -> DataFrame:
         alerts = super().result().groupBy("symbol", "last_seen", "alert_at")
@@ -74,6 +78,8 @@ class VolumeSurges(WindowJob):
     schema = (
         f"{WINDOW_SCHEMA}, symbol string, volume double, usual_volume double, surge_ratio double"
     )
+    totals = totals("volume")
+    carries = True
 
     def __init__(
         self,
@@ -88,34 +94,35 @@ class VolumeSurges(WindowJob):
         self.factor = factor
         self.lookback = lookback
         self.min_intervals = min_intervals
-        schema = f"{WINDOW_SCHEMA}, symbol string, volume_units {UNITS_TYPE}"
-        self._recent = self.log("recent", schema)
-
-    def plan(self, feed: Feed) -> DataFrame:
-        ticks = masked_ticks(feed.rows, is_usable("volume", exact=True))
-        return self.by_arrival(ticks, feed, totals("volume"))
-
-    def finish(self, closed: DataFrame, batch_id: int) -> DataFrame:
-        volume = F.col("volume_units")
-        intervals = closed.select(*WINDOW, "symbol", volume, F.lit(True).alias("is_new"))
-        intervals = intervals.unionByName(
-            self._recent.read_last_before(batch_id), allowMissingColumns=True
-        )
-        horizon = last_window_end(closed) - minutes(self.lookback * self.windows.length)
-        self._recent.write(intervals.where(F.col("window_end") > horizon).drop("is_new"), batch_id)
 
-        slot = slot_number(F.col("window_end"), self.windows.length)
+    def ticks(self, rows: DataFrame) -> DataFrame:
+        return masked_ticks(rows, is_usable("volume"), "volume")
+
+    def carry(self, closed: DataFrame, as_of: Column) -> DataFrame:
+        horizon = as_of - minutes(self.lookback * self.windows.length)
+        return closed.where(F.col("window_end") > horizon)
+
+    def finish(self, closed: DataFrame, span: Span) -> DataFrame:
         before = Window.partitionBy("symbol").orderBy("slot").rangeBetween(-self.lookback, -1)
-        total, count = F.col("earlier_units"), F.col("earlier_count")
-        has_usual = (count >= self.min_intervals) & (total > 0)
-        return (
-            intervals.withColumn("slot", slot)
-            .withColumn("earlier_units", F.sum(volume).over(before))
+        earlier, scaled = units("earlier"), units("scaled")
+        compared = (
+            closed.withColumn("slot", slot_number(F.col("window_end"), self.windows.length))
+            .withColumn("earlier_units", units("volume").total(before))
             .withColumn("earlier_count", F.count("*").over(before))
-            .where(F.col("is_new") & has_usual & (volume * count > total * self.factor))
-            .withColumn("usual_volume", mean_of(total, count))
-            .select(*WINDOW, "symbol", amount("volume"), "usual_volume")
-            .withColumn("surge_ratio", F.col("volume") / F.col("usual_volume"))
+            .where(F.col("earlier_count") >= self.min_intervals)
+            .withColumn("scaled_units", (units("volume") * "earlier_count").column())
+        )
+        excess = {"excess_units": (scaled - earlier * self.factor).column()}
+        return (
+            with_columns_once(compared, excess)
+            .where((earlier.sign() > 0) & (units("excess").sign() > 0))
+            .select(
+                *WINDOW,
+                "symbol",
+                amount("volume"),
+                earlier.mean("earlier_count").alias("usual_volume"),
+                scaled.ratio(earlier).alias("surge_ratio"),
+            )
         )
 
 

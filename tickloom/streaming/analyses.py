@@ -5,13 +5,20 @@
 3. Every 10 minutes, the most traded symbols: since the start, or within those 10 minutes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
-from tickloom.functions.amounts import UNITS_TYPE
-from tickloom.functions.clock import SLIDING, Windows
-from tickloom.functions.measures import amount, average, profit, profit_key
+from tickloom.functions.clock import SLIDING, Windows, minutes
+from tickloom.functions.measures import (
+    amount,
+    average,
+    in_two_steps,
+    profit,
+    profit_key,
+    totals,
+    units,
+)
 from tickloom.operators.picks import (
     TOP,
     average_closes,
@@ -22,9 +29,10 @@ from tickloom.operators.picks import (
 )
 from tickloom.operators.ranking import with_rank
 from tickloom.operators.reports import average_report, profit_report, volume_report
-from tickloom.operators.windows import WINDOW, WINDOW_SCHEMA
+from tickloom.operators.windows import WINDOW, WINDOW_SCHEMA, repeat_steps
 from tickloom.sources.messages import CORE_FIELDS
-from tickloom.streaming.windowed import MessageJob, last_window_end
+from tickloom.streaming.base import REPLAY_RUNS
+from tickloom.streaming.windowed import MessageJob, Span
 
 
 class MovingAverageClose(MessageJob):
@@ -32,9 +40,10 @@ class MovingAverageClose(MessageJob):
 
     windows = SLIDING
     fields = ("open", "close")
+    totals = totals("close")
     schema = f"{WINDOW_SCHEMA}, symbol string, tick_count bigint, avg_close double"
 
-    def finish(self, closed: DataFrame, batch_id: int) -> DataFrame:
+    def finish(self, closed: DataFrame, span: Span) -> DataFrame:
         return average_closes(closed)
 
     def report(self, output: DataFrame) -> DataFrame:
@@ -46,9 +55,10 @@ class TopProfit(MessageJob):
 
     windows = SLIDING
     fields = ("open", "close")
+    totals = totals(*fields)
     schema = f"{WINDOW_SCHEMA}, symbol string, profit double"
 
-    def finish(self, closed: DataFrame, batch_id: int) -> DataFrame:
+    def finish(self, closed: DataFrame, span: Span) -> DataFrame:
         return profit_leaders(closed)
 
     def report(self, output: DataFrame) -> DataFrame:
@@ -59,6 +69,7 @@ class VolumeJob(MessageJob):
     """A job that ranks symbols by volume, of which it shows the first ``top``."""
 
     fields = ("volume",)
+    totals = totals(*fields)
 
     def __init__(self, spark: SparkSession, folder: str, *, top: int = TOP, **options) -> None:
         super().__init__(spark, folder, **options)
@@ -70,23 +81,33 @@ class PurchasePick(VolumeJob):
 
     schema = f"{WINDOW_SCHEMA}, volume_rank int, symbol string, volume double, buy boolean"
 
-    def finish(self, closed: DataFrame, batch_id: int) -> DataFrame:
+    def finish(self, closed: DataFrame, span: Span) -> DataFrame:
         return purchase_picks(closed, self.top)
 
 
-class TopRunningVolume(VolumeJob):
+class RunningVolumeJob(MessageJob):
+    """A job that carries every symbol's volume since the start, without expiry."""
+
+    carries = True
+
+    def carry(self, closed: DataFrame, as_of: Column) -> DataFrame:
+        others = (merge.alias(name) for name, (_, merge) in self.totals.others.items())
+        sums = closed.groupBy("symbol").agg(units("volume").total().alias("volume_units"), *others)
+        return sums.withColumn("window_end", as_of)
+
+
+class TopRunningVolume(RunningVolumeJob, VolumeJob):
     """Analysis 3 since the start. Totals never expire, so a quiet symbol keeps its place.
 
-    Intervals in which nothing was traded are reported along with the next one that has a tick.
+    A live feed gets its report every interval, with or without ticks. The reports of a bounded feed
+    end with the last interval that has one.
     """
 
     schema = "window_end timestamp_ntz, volume_rank int, symbol string, running_volume double"
 
-    def finish(self, closed: DataFrame, batch_id: int) -> DataFrame:
-        running = _with_carried_volume(self, closed, batch_id)
-        leaders = running_leaders(running, last_window_end(closed), self.windows.length, self.top)
-        reported_before = F.col("carried") & (F.col("steps") == 0)
-        return leaders.where(~reported_before).select(
+    def finish(self, closed: DataFrame, span: Span) -> DataFrame:
+        running = with_running_volume(closed)
+        return running_leaders(running, span.through, self.windows.length, self.top).select(
             "window_end", "volume_rank", "symbol", amount("running_volume")
         )
 
@@ -94,34 +115,67 @@ class TopRunningVolume(VolumeJob):
         return volume_report(output)
 
 
-class IntervalVolumes(MessageJob):
+class ClockedVolumeReport(TopRunningVolume):
+    """Analysis 3 with the age of its totals: ``last_tick_at`` is the last arrival they cover.
+
+    The clock of a bounded feed runs on for ``linger`` minutes after the topic's last record.
+    """
+
+    schema = f"{TopRunningVolume.schema}, last_tick_at timestamp_ntz"
+
+    def __init__(self, spark: SparkSession, folder: str, *, linger: int = 60, **options) -> None:
+        super().__init__(spark, folder, **options)
+        self.linger = linger
+        self.totals = totals("volume", **in_two_steps(F.max, last_tick_at="arrived_at"))
+
+    def stops_at(self, clock: int, last_end: int) -> int:
+        return clock + self.linger
+
+    def finish(self, closed: DataFrame, span: Span) -> DataFrame:
+        step = self.windows.length
+        # This window sees one row per interval of the span, however many symbols and ticks it has.
+        next_change = F.lead("window_end").over(Window.orderBy("window_end"))
+        changes = (
+            closed.groupBy("window_end")
+            .agg(F.max("last_tick_at").alias("last_tick_at"))
+            .withColumn("through", F.coalesce(next_change - minutes(step), span.through))
+        )
+        ages = repeat_steps(changes, "window_end", F.col("through"), step).drop("through", "steps")
+        return super().finish(closed, span).join(ages, "window_end")
+
+    def result(self) -> DataFrame:
+        return super().result().withColumnRenamed("window_end", "report_at")
+
+
+class IntervalVolumes(RunningVolumeJob):
     """Every traded symbol's ticks and volume per interval, with its volume since the start."""
 
     fields = ("volume",)
+    totals = totals(*fields)
     schema = (
         f"{WINDOW_SCHEMA}, symbol string, tick_count bigint, volume double, running_volume double"
     )
 
-    def finish(self, closed: DataFrame, batch_id: int) -> DataFrame:
-        running = _with_carried_volume(self, closed, batch_id).where(~F.col("carried"))
-        return running.select(
+    def finish(self, closed: DataFrame, span: Span) -> DataFrame:
+        return with_running_volume(closed).select(
             *WINDOW, "symbol", "tick_count", amount("volume"), amount("running_volume")
         )
 
 
-class CombinedBoard(MessageJob):
+class CombinedBoard(RunningVolumeJob):
     """All three analyses per interval from one read of the feed."""
 
     fields = CORE_FIELDS
+    totals = totals(*fields)
     schema = (
         f"{WINDOW_SCHEMA}, symbol string, avg_close double, profit double, volume double, "
         "running_volume double, profit_rank int, volume_rank int, both_pick boolean"
     )
 
-    def finish(self, closed: DataFrame, batch_id: int) -> DataFrame:
-        board = _with_carried_volume(self, closed, batch_id).where(~F.col("carried"))
+    def finish(self, closed: DataFrame, span: Span) -> DataFrame:
+        board = with_running_volume(closed).where(F.col("window_end") > span.since)
         board = with_rank(board, "profit_rank", profit_key(), ["window_end"])
-        board = with_rank(board, "volume_rank", F.col("volume_units"), ["window_end"])
+        board = with_rank(board, "volume_rank", units("volume").key(), ["window_end"])
         return board.select(
             *WINDOW,
             "symbol",
@@ -135,21 +189,6 @@ class CombinedBoard(MessageJob):
         )
 
 
-def _with_carried_volume(owner: MessageJob, closed: DataFrame, batch_id: int) -> DataFrame:
-    """Running volumes for the ``closed`` intervals, continued from the totals of earlier batches.
-
-    Those totals are a table with one row per symbol, which is saved anew for the next batch. They
-    are part of the result, marked ``carried`` and dated to the last interval that they cover.
-    """
-    schema = f"symbol string, window_end timestamp_ntz, volume_units {UNITS_TYPE}"
-    saved = owner.log("totals", schema)
-    opening = saved.read_last_before(batch_id).withColumn("carried", F.lit(True))
-    both = closed.withColumn("carried", F.lit(False)).unionByName(opening, allowMissingColumns=True)
-    closing = both.groupBy("symbol").agg(F.sum("volume_units").alias("volume_units"))
-    saved.write(closing.withColumn("window_end", last_window_end(closed)), batch_id)
-    return with_running_volume(both)
-
-
 @job
 def stream_moving_avg_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analysis 1 on the feed: each symbol's mean close over 10 minutes, every 5 minutes."""
@@ -175,6 +214,12 @@ def stream_running_volume_top_four(spark: SparkSession, data_dir: str) -> DataFr
     return TopRunningVolume.in_new_folder(spark).replay(data_dir)
 
 
+@job
+def stream_report_through_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analysis 3 by the clock, while the feed stalls and for an hour after it has stopped."""
+    return ClockedVolumeReport.in_new_folder(spark).replay(data_dir)
+
+
 @job
 def stream_purchase_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four most traded symbols of each 10 minutes of the feed, and which of them to buy."""
@@ -190,4 +235,4 @@ def stream_combined_board(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stream_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume job stopped twice in mid-stream, each time going on from its checkpoint."""
-    return IntervalVolumes.in_new_folder(spark).replay_by_arrival(data_dir, min_runs=3)
+    return IntervalVolumes.in_new_folder(spark).replay(data_dir, REPLAY_RUNS)

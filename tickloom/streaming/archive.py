@@ -29,8 +29,6 @@ _SCHEMA = (
     f"{RECORD_SCHEMA}, symbol string, tick_time string, {FLAT_PRICE_SCHEMA}, "
     "arrival_millis bigint, trade_date date"
 )
-# Room for this many bits of partition number below the offset in a tick's id.
-_PARTITION_BITS = 16
 
 
 class TickArchive(StreamJob):
@@ -87,8 +85,12 @@ class TickArchive(StreamJob):
 
 
 def as_tick_records(archived: DataFrame) -> DataFrame:
-    """An archive with the columns of ``ticks``, as input for any analysis of stored history."""
-    tick_id = F.shiftleft("record_offset", _PARTITION_BITS) + F.col("partition_id")
+    """An archive with the columns of ``ticks``, as input for any analysis of stored history.
+
+    A tick's id orders by offset and then by partition, with room for all archived partitions.
+    """
+    (last_partition,) = archived.agg(F.max("partition_id")).first()
+    tick_id = F.col("record_offset") * ((last_partition or 0) + 1) + F.col("partition_id")
     prices = F.struct(*(F.col(FLAT_PRICE_NAMES[field]).alias(field) for field in PRICE_FIELDS))
     return archived.select(
         tick_id.alias("tick_id"), "arrived_at", "symbol", "tick_time", prices.alias("price_data")

@@ -17,8 +17,8 @@ from tickloom.streaming.feeds import Feed
 from tickloom.streaming.replay import Replay
 
 BATCH_INTERVAL = "1 minute"
-# Into how many batches, at least, a stored table is cut for jobs that revise earlier results.
-REPLAY_BATCHES = 3
+# In how many runs a stored table is played to jobs whose point is to build on earlier batches.
+REPLAY_RUNS = 3
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State lives on disk instead of in the executors' heap, unless the session says otherwise.
@@ -36,7 +36,7 @@ _start_lock = threading.Lock()
 
 
 class LateInputError(Exception):
-    """A bounded feed held rows for windows that the job had already closed."""
+    """A bounded feed held rows that a watermark had already passed."""
 
 
 class StreamJob(ABC):
@@ -49,10 +49,6 @@ class StreamJob(ABC):
     # The stored table whose columns the job expects of its feed.
     table: ClassVar[str] = "ticks"
     output_mode: ClassVar[str] = "append"
-    # Whether some output waits for the arrival clock to pass.
-    closes_windows: ClassVar[bool] = False
-    # Session settings that the query depends on.
-    settings: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -82,7 +78,7 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if feed.bounded else {"processingTime": batch_interval}
         writer = self.plan(feed).writeStream.foreachBatch(self.write).trigger(**trigger)
         # A query keeps a copy of the settings that it was started with.
-        with _start_lock, using_settings(self.spark, self._settings() | dict(feed.settings)):
+        with _start_lock, using_settings(self.spark, self._settings()):
             return writer.start(
                 outputMode=self.output_mode,
                 queryName=name,
@@ -105,15 +101,14 @@ class StreamJob(ABC):
 
     def replay_of(self, path: str) -> Replay:
         """The stored table at ``path``, ready to be played to this job with :meth:`run`."""
-        return Replay(self.spark, path, self.table, f"{self.folder}/replay", self.closes_windows)
+        return Replay(self.spark, path, self.table, f"{self.folder}/replay")
 
-    def replay(self, data_dir: str, min_batches: int = 1) -> DataFrame:
-        """Run over the job's table in a folder of tables, file by file, last windows included."""
-        return self.run(self.replay_of(table_path(data_dir, self.table)).by_file(min_batches))
+    def replay(self, data_dir: str, runs: int = 1) -> DataFrame:
+        """Run over what is new of the job's table in a folder of tables, last windows included.
 
-    def replay_by_arrival(self, data_dir: str, min_runs: int = REPLAY_BATCHES) -> DataFrame:
-        """Like :meth:`replay`, in order of arrival, with a stop and restart after each stretch."""
-        return self.run(self.replay_of(table_path(data_dir, self.table)).by_arrival(min_runs))
+        With several ``runs`` the job is stopped and started again while input is still to come.
+        """
+        return self.run(self.replay_of(table_path(data_dir, self.table)).feeds(runs))
 
     def log(self, name: str, schema: str) -> BatchLog:
         """A table in the job's folder that is written batch by batch."""
@@ -127,7 +122,7 @@ class StreamJob(ABC):
             cores = self.spark.sparkContext.defaultParallelism
             partitions = min(shuffle_partitions(self.spark), cores)
             settings["spark.sql.shuffle.partitions"] = str(partitions)
-        return settings | self.settings
+        return settings
 
 
 def _watch(query: StreamingQuery) -> set[int]:

@@ -1,10 +1,18 @@
 """Streaming jobs on the ticks' own time, each with its own way of treating late ticks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
-from tickloom.functions.clock import INTERVALS, SLIDING, Windows, from_instant, minutes
+from tickloom.functions.clock import (
+    INTERVALS,
+    SLIDING,
+    Windows,
+    epoch_day,
+    epoch_millis,
+    epoch_minute,
+    minutes,
+)
 from tickloom.functions.measures import named, sum_if, totals
 from tickloom.operators.cleaning import (
     comparable_prices,
@@ -15,11 +23,12 @@ from tickloom.operators.cleaning import (
 )
 from tickloom.operators.picks import average_closes
 from tickloom.operators.windows import WINDOW, WINDOW_SCHEMA, aggregate_windows, with_window
+from tickloom.sinks.batch_log import DayLog
 from tickloom.sinks.partitioned import PartitionedTable
 from tickloom.storage import cached
-from tickloom.streaming.base import REPLAY_BATCHES, StreamJob
-from tickloom.streaming.feeds import Feed, with_clock
-from tickloom.streaming.windowed import WindowJob, masked_ticks
+from tickloom.streaming.base import REPLAY_RUNS, StreamJob
+from tickloom.streaming.feeds import Feed
+from tickloom.streaming.windowed import Span, WindowJob, masked_ticks
 
 
 class EventTimeAverage(WindowJob):
@@ -27,14 +36,10 @@ class EventTimeAverage(WindowJob):
 
     Whether a tick is in time depends on its own arrival alone, so neither batching nor a tick dated
     far ahead can make another one late. Those that miss a window are kept in :meth:`missed`.
-
-    The query has two branches. One totals the windows, watermarked by their closing times. The
-    other picks out the missed ticks, watermarked by arrival. Spark goes by the lower of two
-    watermarks, so it is the arrival clock that closes the windows.
     """
 
     windows = SLIDING
-    settings = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+    totals = totals("close")
     schema = f"{WINDOW_SCHEMA}, symbol string, tick_count bigint, avg_close double"
 
     def __init__(
@@ -48,55 +53,46 @@ class EventTimeAverage(WindowJob):
             "arrived_at timestamp_ntz",
         )
 
-    def plan(self, feed: Feed) -> DataFrame:
-        usable = is_usable("open", "close", exact=True) & F.col("event_time").isNotNull()
-        # Rows that only move the clock are placed by their arrival.
-        time = F.when(F.col("symbol").isNull(), F.col("arrived_at")).otherwise(F.col("event_time"))
-        ticks = masked_ticks(with_event_time(feed.rows), usable).withColumn("time", time)
-        closes_at = F.col("window_end") + minutes(self.grace)
-        placed = with_window(ticks, self.windows, "time").withColumn("closes_at", closes_at)
-
-        in_time = placed.where(F.col("arrived_at") < closes_at)
-        sums = (
-            with_clock(in_time, "closes_at", feed.max_disorder)
-            .groupBy("clock", *WINDOW, "symbol")
-            .agg(*named(totals("close")))
-            .drop("clock")
-        )
-        # A condition on the clock column stays above the watermark, so all rows move the clock.
-        missed = (
-            with_clock(placed, "arrived_at", feed.max_disorder)
-            .where(from_instant(F.col("clock")) >= closes_at)
-            .select(*WINDOW, "tick_id", "symbol", "event_time", "arrived_at")
-            .select(F.struct("*").alias("missed"))
-        )
-        return sums.unionByName(missed, allowMissingColumns=True)
+    def ticks(self, rows: DataFrame) -> DataFrame:
+        usable = is_usable("open", "close") & F.col("event_time").isNotNull()
+        ticks = masked_ticks(with_event_time(rows), usable, "tick_id", "event_time", "close")
+        is_late = F.col("symbol").isNotNull() & (self._own_ends()[0] < self._first_open_end())
+        return ticks.withColumn("aside", F.when(is_late, True))
+
+    def window_ends(self) -> tuple[Column, Column]:
+        first, last = self._own_ends()
+        return F.greatest(first, self._first_open_end()), last
 
-    def finish(self, closed: DataFrame, batch_id: int) -> DataFrame:
+    def finish(self, closed: DataFrame, span: Span) -> DataFrame:
         return average_closes(closed)
 
-    def publish(self, batch: DataFrame, batch_id: int) -> bool:
-        published = super().publish(batch, batch_id)
-        missed = batch.where(F.col("missed").isNotNull()).select("missed.*")
-        if not missed.isEmpty():
-            self._missed.write(missed, batch_id)
-        return published
+    def set_aside(self, rows: DataFrame, batch_id: int) -> None:
+        missed = (
+            with_window(rows, self.windows, "event_time")
+            .where(F.col("arrived_at") >= F.col("window_end") + minutes(self.grace))
+            .select(*WINDOW, "tick_id", "symbol", "event_time", "arrived_at")
+        )
+        self._missed.write(missed, batch_id)
 
     def missed(self) -> DataFrame:
         """One row for each tick and window that the tick came too late for."""
         return self._missed.read().drop("batch_id")
 
+    def _own_ends(self) -> tuple[Column, Column]:
+        return self.windows.ends_around(epoch_minute(F.col("event_time")))
+
+    def _first_open_end(self) -> Column:
+        return self.windows.ends_around(epoch_minute(F.col("arrived_at")) - self.grace)[0]
+
 
 class DistinctVolume(StreamJob):
     """Ticks and volume per interval of event time, with resent ticks counted once.
 
-    Only ticks dated within ``max_offset`` minutes of their arrival are used. That bounds how long
-    the state store must remember a tick: every copy arrives before the watermark passes its event
-    time. Each batch logs what its new ticks add, so the totals are current long before that.
+    Only ticks dated within ``max_offset`` minutes of their arrival are used. A table holds a
+    fingerprint of 16 bytes for every tick seen, filed by its own time, and a batch looks only at
+    the stretch of time that it touches. So copies are recognised in any order and after any delay.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -109,28 +105,30 @@ class DistinctVolume(StreamJob):
         self.max_offset = max_offset
         schema = f"{WINDOW_SCHEMA}, symbol string, tick_count bigint, volume double"
         self._additions = self.log("output", schema)
+        self._seen = DayLog(spark, f"{self.folder}/seen", "minute bigint, fingerprint binary")
 
     def plan(self, feed: Feed) -> DataFrame:
-        plausible = F.abs(F.col("event_time") - F.col("arrived_at")) <= minutes(self.max_offset)
-        prices = comparable_prices()
-        ticks = timed(usable_ticks(feed.rows, "volume")).where(plausible).withColumns(prices)
-        # One tick may be ahead by the full offset, and the next behind by as much.
-        delay = 2 * self.max_offset + feed.max_disorder + 1
-        # Unlike dropDuplicates, an aggregation merges copies before the shuffle, so a flood of one
-        # tick stays cheap. A tick is new if all its copies came in the batch that reports it.
-        return (
-            with_clock(ticks.select("event_time", "symbol", *prices), "event_time", delay)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("clock", "symbol", *prices)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .select("symbol", from_instant(F.col("clock")).alias("event_time"), "sent_volume")
-        )
+        time = F.col("event_time")
+        plausible = F.abs(time - F.col("arrived_at")) <= minutes(self.max_offset)
+        prices = F.array(*comparable_prices().values()).cast("string")
+        content = F.concat_ws(" ", epoch_millis(time).cast("string"), prices, "symbol")
+        ticks = timed(usable_ticks(feed.rows, "volume")).where(plausible)
+        return ticks.select(F.unhex(F.md5(content)).alias("fingerprint"), "symbol", time, "volume")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        sums = {"tick_count": F.count("*"), "volume": F.sum(F.abs("sent_volume"))}
-        added = aggregate_windows(batch, self.intervals, sums, time="event_time")
-        self._additions.write(added, batch_id)
+        day, minute = epoch_day(F.col("event_time")), epoch_minute(F.col("event_time"))
+        sums = {"tick_count": F.count("*"), "volume": F.sum("volume")}
+        with cached(batch.distinct()) as ticks:
+            days, first, last = ticks.agg(F.collect_set(day), F.min(minute), F.max(minute)).first()
+            if not days:
+                return
+            earlier = (F.col("batch_id") < batch_id) & F.col("minute").between(first, last)
+            seen = self._seen.read(set(days)).where(earlier)
+            with cached(ticks.join(seen, "fingerprint", "left_anti")) as new:
+                added = aggregate_windows(new, self.intervals, sums, time="event_time")
+                self._additions.write(added, batch_id)
+                filed = new.select(minute.alias("minute"), "fingerprint", day.alias("day"))
+                self._seen.write(filed, F.col("day"), batch_id)
 
     def result(self) -> DataFrame:
         sums = {name: F.sum(name) for name in ("tick_count", "volume")}
@@ -192,10 +190,10 @@ def stream_event_time_moving_avg(spark: SparkSession, data_dir: str) -> DataFram
 @job
 def stream_distinct_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume per 10 minutes of the ticks' own time, without counting a resent tick twice."""
-    return DistinctVolume.in_new_folder(spark).replay_by_arrival(data_dir)
+    return DistinctVolume.in_new_folder(spark).replay(data_dir, REPLAY_RUNS)
 
 
 @job
 def stream_late_volume_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of 10-minute volumes on the ticks' own time, corrected by every late tick."""
-    return CorrectedVolume.in_new_folder(spark).replay(data_dir, REPLAY_BATCHES)
+    return CorrectedVolume.in_new_folder(spark).replay(data_dir, REPLAY_RUNS)

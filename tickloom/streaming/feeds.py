@@ -1,19 +1,21 @@
 """What a streaming job reads: a stream of rows, and what is known about their order.
 
-Windows close by the arrival clock, the greatest ``arrived_at`` read so far. So that it also moves
-when no data does, a feed may carry *clock marks*: rows in which every other column is null. A live
-feed has one every second, and a finished replay ends with one dated far ahead. Marks count in no
-result.
+Windows close by the arrival clock. On a live feed that is the greatest ``arrived_at`` read so far,
+or the wall clock once there is nothing more to read. In a replay it is the earliest arrival that
+is still to come.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import from_instant, to_instant
 
+# The columns by which a job tells the time.
+CLOCK_COLUMNS = ("arrived_at", "wall_clock", "origin")
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -21,38 +23,39 @@ class Feed:
 
     Attributes:
         rows: The stream.
-        max_disorder: By how many minutes a row's arrival may lie behind those of earlier batches.
+        max_disorder: By how many minutes a live row's arrival is expected to lie, at most, behind
+            those of earlier batches.
         bounded: Whether a job stops once it has read what is there, instead of waiting for more.
-        settings: Session settings for the query that reads this feed.
+        backlog: For a replay, the minute of the earliest arrival in each piece of the table that
+            is yet to be read. Its rows name their piece in the column ``origin``.
     """
 
     rows: DataFrame
     max_disorder: int = 1
     bounded: bool = False
-    settings: Mapping[str, str] = field(default_factory=dict)
-
-    def with_marks(self, marks: DataFrame) -> "Feed":
-        """This feed with a stream of clock marks mixed in."""
-        return replace(self, rows=self.rows.unionByName(marks, allowMissingColumns=True))
+    backlog: Mapping[int, int] | None = None
 
     def with_heartbeat(self) -> "Feed":
-        """This live feed with the wall clock mixed in, so that windows close during a silence."""
-        beats = self.rows.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-        return self.with_marks(beats.select(from_instant(F.col("timestamp")).alias("arrived_at")))
-
-    def of_topic(self, topic: str) -> "Feed":
-        """This feed of broker records, narrowed to one topic. Clock marks stay."""
-        wanted = F.col("topic").isNull() | (F.col("topic") == topic)
-        return replace(self, rows=self.rows.where(wanted))
+        """This live feed with a row every second that has only a ``wall_clock``.
 
-
-def with_clock(rows: DataFrame, time: str, delay: int) -> DataFrame:
-    """Add ``clock``: the column ``time`` with a watermark ``delay`` minutes behind it."""
-    clocked = rows.withColumn("clock", to_instant(F.col(time)))
-    return clocked.withWatermark("clock", f"{delay} minutes")
-
-
-def with_window_bounds(aggregated: DataFrame) -> DataFrame:
-    """Replace the ``window`` over a ``clock`` by ``window_start`` and ``window_end`` in UTC."""
-    bounds = {f"window_{edge}": from_instant(F.col("window")[edge]) for edge in ("start", "end")}
-    return aggregated.withColumns(bounds).drop("window")
+        Such rows count in no result. They let windows close during a silence.
+        """
+        beats = self.rows.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+        beats = beats.select(from_instant(F.col("timestamp")).alias("wall_clock"))
+        return replace(self, rows=self.rows.unionByName(beats, allowMissingColumns=True))
+
+    def clocked(self) -> DataFrame:
+        """The rows with all ``CLOCK_COLUMNS``, null where this feed has no use for one."""
+        kinds = {"wall_clock": "timestamp_ntz", "origin": "bigint"}
+        missing = kinds.keys() - set(self.rows.columns)
+        return self.rows.withColumns({name: F.lit(None).cast(kinds[name]) for name in missing})
+
+    def watermarked(self, rows: DataFrame) -> DataFrame:
+        """Add ``clock``: the arrival of this feed's ``rows``, for Spark's stateful operators.
+
+        Stored files may come in any order, so only a live feed gets a watermark.
+        """
+        clocked = rows.withColumn("clock", to_instant(F.col("arrived_at")))
+        if self.backlog is not None:
+            return clocked
+        return clocked.withWatermark("clock", f"{self.max_disorder} minutes")

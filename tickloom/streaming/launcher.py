@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from tickloom.catalog import job
+from tickloom.session import replay_batch_bytes
 from tickloom.sources.broker import stream_topic
 from tickloom.sources.messages import LIVE_TOPIC
 from tickloom.sources.tables import stream_table, table_path
@@ -41,6 +42,7 @@ def run_analysis(
     *,
     batch_interval: str = BATCH_INTERVAL,
     broker_options: Mapping[str, str] | None = None,
+    producer_time: bool = False,
     max_disorder: int = 1,
     follow: bool = False,
     console: bool = False,
@@ -57,6 +59,7 @@ def run_analysis(
         analysis: The number of the analysis.
         batch_interval: How often a live source is asked for new records.
         broker_options: Further options for Spark's Kafka source.
+        producer_time: Take the producer's timestamp as arrival where the broker sets none.
         max_disorder: How many minutes a window of a live source stays open after its end.
         follow: Keep waiting for new files under a path, instead of playing it to its end.
         console: Print a report for every window.
@@ -77,13 +80,13 @@ def run_analysis(
     chosen = job_class(spark, folder, topic=topic, console=console)
     name = f"analysis {analysis} of {topic} for {consumer_group}"
     if _SERVERS.fullmatch(source):
-        records = stream_topic(spark, source, topic, consumer_group, broker_options)
-        feed = Feed(records, max_disorder).with_heartbeat()
+        records = stream_topic(spark, source, topic, consumer_group, broker_options, producer_time)
     elif follow:
-        feed = Feed(stream_table(spark, source, chosen.table), max_disorder)
+        limit = replay_batch_bytes(spark)
+        records = stream_table(spark, source, chosen.table, maxBytesPerTrigger=limit)
     else:
-        return chosen.run(chosen.replay_of(source).by_file(), name=name)
-    return chosen.run([feed], batch_interval, name)
+        return chosen.run(chosen.replay_of(source).feeds(), name=name)
+    return chosen.run([Feed(records, max_disorder).with_heartbeat()], batch_interval, name)
 
 
 def _check_arguments(analysis: int, **texts: str) -> None:

@@ -8,8 +8,8 @@ from tickloom.functions.clock import HOURS, epoch_millis, from_instant
 from tickloom.functions.measures import approximate_percentiles, named
 from tickloom.operators.cleaning import timed, usable_ticks
 from tickloom.storage import cached
-from tickloom.streaming.base import REPLAY_BATCHES, StreamJob
-from tickloom.streaming.feeds import Feed, with_clock
+from tickloom.streaming.base import REPLAY_RUNS, StreamJob
+from tickloom.streaming.feeds import Feed
 
 _PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -18,7 +18,7 @@ class DelayPercentiles(StreamJob):
     """Per hour of arrival: how many milliseconds after their own time the ticks came in.
 
     Each open hour is one quantile sketch in the state store. Every batch logs the hours that it
-    changed, so the current hour can be watched before it is over.
+    changed, so the current hour can be watched before it is over. In a replay all hours stay open.
     """
 
     output_mode = "update"
@@ -34,7 +34,7 @@ class DelayPercentiles(StreamJob):
         figures = {"tick_count": F.count("*"), "max_ms": F.max("delay")}
         figures |= approximate_percentiles("delay", _PERCENTILES)
         return (
-            with_clock(timed(feed.rows).withColumn("delay", delay), "arrived_at", feed.max_disorder)
+            feed.watermarked(timed(feed.rows).withColumn("delay", delay))
             .groupBy(HOURS.of("clock"))
             .agg(*named(figures))
             .select(from_instant(F.col("window.start")).alias("hour_start"), *figures)
@@ -107,10 +107,10 @@ class HeavySymbols(StreamJob):
 @job
 def stream_approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's delay hour by hour: its median, its slow tail and its maximum."""
-    return DelayPercentiles.in_new_folder(spark).replay(data_dir, REPLAY_BATCHES)
+    return DelayPercentiles.in_new_folder(spark).replay(data_dir, REPLAY_RUNS)
 
 
 @job
 def stream_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that dominate traded volume, found without a total for every symbol."""
-    return HeavySymbols.in_new_folder(spark).replay(data_dir, REPLAY_BATCHES)
+    return HeavySymbols.in_new_folder(spark).replay(data_dir, REPLAY_RUNS)

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
-from tickloom.functions.measures import first_by_arrival, last_by_arrival
+from tickloom.functions.measures import Totals, in_two_steps, of_first_tick, of_last_tick
 from tickloom.operators.cleaning import is_usable, timed, usable_ticks
 from tickloom.operators.windows import WINDOW, WINDOW_SCHEMA
 from tickloom.sinks.partitioned import PartitionedTable
 from tickloom.sources.messages import CORE_FIELDS
 from tickloom.sources.tables import FLAT_PRICE_NAMES, FLAT_PRICE_SCHEMA
 from tickloom.storage import cached
-from tickloom.streaming.base import REPLAY_BATCHES, StreamJob
+from tickloom.streaming.base import REPLAY_RUNS, StreamJob
 from tickloom.streaming.feeds import Feed
-from tickloom.streaming.windowed import WindowJob, masked_ticks
+from tickloom.streaming.windowed import Span, WindowJob, masked_ticks
 
 # The first three decide which of two quotes is newer.
 _QUOTE = ("event_time", "arrived_at", "tick_id", "open_price", "close_price", "volume")
@@ -28,19 +28,18 @@ class Candles(WindowJob):
 
     schema = f"{WINDOW_SCHEMA}, symbol string, {FLAT_PRICE_SCHEMA}, tick_count bigint"
 
-    def plan(self, feed: Feed) -> DataFrame:
+    @property
+    def totals(self) -> Totals:
         prices = ("open", "high", "low", "close")
-        candle = {
-            "open_price": first_by_arrival("open"),
-            "high_price": F.max(F.greatest(*prices)),
-            "low_price": F.min(F.least(*prices)),
-            "close_price": last_by_arrival("close"),
-            "volume": F.sum("volume"),
-            "tick_count": F.count("*"),
-        }
-        return self.by_arrival(masked_ticks(feed.rows, is_usable(*CORE_FIELDS)), feed, candle)
-
-    def finish(self, closed: DataFrame, batch_id: int) -> DataFrame:
+        candle = of_first_tick(open_price="open") | of_last_tick(close_price="close")
+        candle |= in_two_steps(F.max, high_price=F.greatest(*prices))
+        candle |= in_two_steps(F.min, low_price=F.least(*prices))
+        return Totals(others=candle | in_two_steps(F.sum, volume="volume"))
+
+    def ticks(self, rows: DataFrame) -> DataFrame:
+        return masked_ticks(rows, is_usable(*CORE_FIELDS), "tick_id", *FLAT_PRICE_NAMES)
+
+    def finish(self, closed: DataFrame, span: Span) -> DataFrame:
         return closed.select(*WINDOW, "symbol", *FLAT_PRICE_NAMES.values(), "tick_count")
 
 
@@ -89,4 +88,4 @@ def stream_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of each symbol's newest quote, which late ticks never push back."""
-    return LatestQuotes.in_new_folder(spark).replay(data_dir, REPLAY_BATCHES)
+    return LatestQuotes.in_new_folder(spark).replay(data_dir, REPLAY_RUNS)

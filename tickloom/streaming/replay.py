@@ -1,42 +1,47 @@
 """Playing a stored table to a streaming job.
 
-A replay is a series of bounded feeds. The job reads each to its end, stops, and takes up the next
-from its checkpoint. No replay relies on the order of the table's rows or files, and one that is
-started again goes on where it was interrupted.
+Spark's file source reads the files where they lie, in batches of bounded size, and its checkpoint
+knows which it has read. So a replay that is started again goes on where it was interrupted, and
+takes up the files that have been added since. No result depends on the order of rows or files.
 """
 
-import math
+import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom import storage
-from tickloom.functions.clock import epoch_millis
-from tickloom.sources.tables import SCHEMAS, stream_table
+from tickloom.functions.clock import epoch_millis, epoch_minute, from_instant
+from tickloom.session import replay_batch_bytes
+from tickloom.sinks.batch_log import Notes
+from tickloom.sources.tables import SCHEMAS, file_key, stream_table, without_files
 from tickloom.streaming.feeds import Feed
 
-# In minutes: longer than any history. The last clock mark outlasts it even for the year 9999.
-_ANY_DISORDER = 10_000 * 366 * 24 * 60
-_END_OF_FEED = "+25000-01-01"
-_LONGEST_STRETCH_MILLIS = 7 * 24 * 60 * 60 * 1000
-_FILES_PER_CORE = 16
-# Small row groups let all cores share in reading a batch of few files.
-_COPY_ROW_GROUP_BYTES = 4 * 2**20
-
-_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-_BY_FILE = {
-    # A replay can be run again from its table, so it does without a second checksum per state file.
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    # While more is to come, the next batch with data emits whatever has closed in the meantime.
-    _NO_DATA_BATCHES: "false",
-}
-_BY_ARRIVAL = {
-    **_BY_FILE,
-    # The job restarts after each large batch, and would have to apply a log of it all over again.
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
-}
+# Spark takes no file whose name starts with an underscore for data.
+_NO_FILE = "_none"
+
+
+class _LeadIn(NamedTuple):
+    """One file, whose rows before each of the ``cuts`` (epoch milliseconds) get a run each."""
+
+    key: int = 0
+    name: str = ""
+    cuts: tuple[int, ...] = ()
+
+    def run(self) -> Column:
+        """The number of the run that a stored row belongs to; null for the last."""
+        numbers = (
+            F.when((file_key() == self.key) & (F.col("arrived_at") < _time(cut)), number)
+            for number, cut in enumerate(self.cuts)
+        )
+        return F.coalesce(*numbers, F.lit(None).cast("bigint"))
+
+    def origin(self) -> Column:
+        return F.coalesce(self.run(), file_key()).alias("origin")
 
 
 @dataclass(frozen=True)
@@ -44,110 +49,66 @@ class Replay:
     """The stored ``table`` at ``path``, played to one job.
 
     Attributes:
-        folder: Where the replay keeps its own files, which belong with the job's checkpoint.
-        closes_windows: Whether to end with a clock mark, for a job that waits for the clock.
+        folder: Where the replay keeps its notes, which belong with the job's checkpoint.
+        played: For a job that waits for the clock, gives the origins that it has read so far.
     """
 
     spark: SparkSession
     path: str
     table: str
     folder: str
-    closes_windows: bool
+    played: Callable[[], set[int]] | None = None
 
-    def by_file(self, min_batches: int = 1) -> Iterator[Feed]:
-        """Play the files where they lie, in ``min_batches`` or more batches of bounded size.
+    def feeds(self, runs: int = 1) -> Iterator[Feed]:
+        """Bounded feeds, of which the job reads one, stops, and takes up the next.
 
-        Any file may hold any time, so windows stay open until the end. Only a table with fewer
-        files than batches is copied, to cut it up.
+        All runs but the last bring the early arrivals of one file, so that even a table of a single
+        file comes in several batches. The number of runs is fixed when a job first starts.
         """
-        stored = self._read(self.path)
-        if min_batches == 1 or len(stored.inputFiles()) >= min_batches:
-            return self._play_files(self.path, min_batches)
-        return self._play_copy(
-            lambda: stored.write.option("maxRecordsPerFile", stored.count() // min_batches + 1),
-            lambda copy: self._play_files(copy, min_batches),
-        )
-
-    def by_arrival(self, min_stretches: int) -> Iterator[Feed]:
-        """Play the table as it once arrived, in equally long stretches of at most a week.
-
-        Windows close along the way, so a job's state does not grow with the length of the history.
-        The price is a copy of the table, filed by stretch, for as long as the replay runs.
-        """
-        return self._play_copy(
-            lambda: self._filed_by_stretch(min_stretches),
-            lambda copy: self._play_stretches(copy, min_stretches),
-        )
-
-    def _play_copy(
-        self, writer: Callable[[], DataFrameWriter], play: Callable[[str], Iterator[Feed]]
-    ) -> Iterator[Feed]:
-        """A checkpoint knows its input by file name, so a job must never be given a second copy."""
-        played = f"{self.folder}/played"
-        if storage.exists(self.spark, played):
-            return
-        with storage.scratch_folder(self.spark, self.folder) as scratch:
-            copy, complete = f"{scratch}/copy", f"{scratch}/complete"
-            if not storage.exists(self.spark, complete):
-                small_groups = writer().option("parquet.block.size", _COPY_ROW_GROUP_BYTES)
-                small_groups.mode("overwrite").parquet(copy)
-                storage.make_folder(self.spark, complete)
-            yield from play(copy)
-            storage.make_folder(self.spark, played)
-
-    def _play_files(self, path: str, min_batches: int) -> Iterator[Feed]:
-        files = len(self._read(path).inputFiles())
-        per_batch = min(files, _FILES_PER_CORE * self.spark.sparkContext.defaultParallelism)
-        if min_batches > 1:
-            per_batch = min(per_batch, (files - 1) // (min_batches - 1))
-        rows = stream_table(self.spark, path, self.table, max(1, per_batch))
-        feed = self._with_marks(Feed(rows, _ANY_DISORDER, bounded=True, settings=_BY_FILE))
-        # A mark takes effect after its batch, so it may only travel with data that is one batch.
-        if self.closes_windows and files > max(1, per_batch):
-            yield feed
-        yield self._ended(feed)
-
-    def _filed_by_stretch(self, min_stretches: int) -> DataFrameWriter:
-        stored = self._read(self.path)
+        notes = Notes(self.spark, self.folder)
+        begun = notes.read_all()
+        lead_in = _LeadIn(*begun[0]) if begun else self._lead_in(runs)
+        for run in range(max(begun, default=0), len(lead_in.cuts) + 1):
+            if run not in begun:
+                notes.write(lead_in, run)
+            rows = reduce(DataFrame.unionByName, self._sources(lead_in, run))
+            yield Feed(rows, bounded=True, backlog=self._backlog(lead_in))
+
+    def _lead_in(self, runs: int) -> _LeadIn:
+        head = runs > 1 and self._stored().select(file_key(), "_metadata.file_name").first()
+        if not head:
+            return _LeadIn()
         ends = (epoch_millis(end("arrived_at")) for end in (F.min, F.max))
-        first, last = (time or 0 for time in stored.agg(*ends).first())
-        count = max(min_stretches, math.ceil((last - first) / _LONGEST_STRETCH_MILLIS))
-        arrival = epoch_millis(F.col("arrived_at"))
-        stretch = F.width_bucket(arrival, F.lit(first), F.lit(last + 1), count)
-        return stored.withColumn("stretch", stretch).write.partitionBy("stretch")
-
-    def _play_stretches(self, copy: str, min_stretches: int) -> Iterator[Feed]:
-        inbox = f"{copy}/inbox"
-        storage.make_folder(self.spark, inbox)
-        rows = stream_table(self.spark, inbox, self.table, nested=True)
-        feed = self._with_marks(Feed(rows, bounded=True, settings=_BY_ARRIVAL))
-        waiting = set(map(int, storage.partition_values(self.spark, copy, "stretch")))
-        stretches = sorted(waiting.union(range(1, min_stretches + 1)))
-        for stretch in stretches:
-            if stretch in waiting:
-                storage.move(self.spark, f"{copy}/stretch={stretch}", f"{inbox}/{stretch}")
-            yield self._ended(feed) if stretch == stretches[-1] else feed
-
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[self.table]).parquet(path)
-
-    @property
-    def _marks(self) -> str:
-        return f"{self.folder}/marks"
-
-    def _with_marks(self, feed: Feed) -> Feed:
-        if not self.closes_windows:
-            return feed
-        storage.make_folder(self.spark, self._marks)
-        marks = self.spark.readStream.schema("arrived_at timestamp_ntz").parquet(self._marks)
-        return feed.with_marks(marks)
-
-    def _ended(self, feed: Feed) -> Feed:
-        """Write the clock mark that closes all windows, unless it is there already."""
-        if not self.closes_windows:
-            return feed
-        written = storage.child_names(self.spark, self._marks)
-        if not any(name.endswith(".parquet") for name in written):
-            end = F.lit(_END_OF_FEED).cast("timestamp_ntz").alias("arrived_at")
-            self.spark.range(1, numPartitions=1).select(end).write.parquet(self._marks, "append")
-        return replace(feed, settings={**feed.settings, _NO_DATA_BATCHES: "true"})
+        first, last = self._stored().where(file_key() == head[0]).agg(*ends).first()
+        cuts = (first + 1 + (last - first) * run // runs for run in range(1, runs))
+        return _LeadIn(*head, tuple(cuts))
+
+    def _sources(self, lead_in: _LeadIn, run: int) -> Iterator[DataFrame]:
+        """A source for each run, since a checkpoint fixes their number. Later ones see no file."""
+        head = re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", unquote(lead_in.name))
+        for number in range(len(lead_in.cuts) + 1):
+            is_last = number == len(lead_in.cuts)
+            rows = stream_table(
+                self.spark,
+                self.path,
+                self.table,
+                pathGlobFilter=_NO_FILE if number > run else "*" if is_last else head,
+                maxBytesPerTrigger=replay_batch_bytes(self.spark),
+            )
+            own = lead_in.run().eqNullSafe(None if is_last else number)
+            yield rows.where(own).select("*", lead_in.origin())
+
+    def _backlog(self, lead_in: _LeadIn) -> dict[int, int]:
+        if self.played is None:
+            return {}
+        played = self.played()
+        pieces = without_files(self._stored(), played).groupBy(lead_in.origin())
+        earliest = pieces.agg(epoch_minute(F.min("arrived_at"))).collect()
+        return {origin: minute for origin, minute in earliest if origin not in played}
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[self.table]).parquet(self.path)
+
+
+def _time(millis: int) -> Column:
+    return from_instant(F.timestamp_millis(F.lit(millis)))

@@ -1,22 +1,39 @@
-"""Jobs that aggregate each symbol's ticks in windows of arrival time.
+"""Jobs that total each symbol's ticks in windows of time.
 
-Spark's state store holds the open windows and emits each once, when the arrival clock has passed
-its end. All symbols of a window come out in the same micro-batch, so whatever compares them, such
-as a ranking, is plain batch code on that small output.
+A micro-batch is reduced to totals per symbol and *pane*, the ticks that count in the same windows,
+and these go to a table. When the clock has passed a window's end, its panes are merged and its
+output is written. All symbols of a window close together, so whatever compares them, such as a
+ranking, is plain batch code.
+
+Nothing is held in memory between batches, however long the history or great its disorder. Nor is a
+tick ever too late: one for a closed window has the output written again from that window on.
+
+Times in the bookkeeping are minutes since the epoch.
 """
 
+import logging
 from abc import abstractmethod
-from typing import ClassVar
+from contextlib import nullcontext
+from dataclasses import asdict, dataclass, field, replace
+from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import INTERVALS, Windows, minutes
-from tickloom.functions.measures import Aggregates, named, totals
+from tickloom.functions.clock import (
+    INTERVALS,
+    MINUTES_PER_DAY,
+    Windows,
+    epoch_day,
+    epoch_minute,
+    minute_time,
+)
+from tickloom.functions.measures import Totals
 from tickloom.operators.cleaning import flatten
-from tickloom.operators.projection import repeat_rows
-from tickloom.operators.windows import panes_of
+from tickloom.operators.windows import WINDOW
+from tickloom.sinks.batch_log import DayLog, Notes
 from tickloom.sinks.console import print_report
+from tickloom.sinks.partitioned import PartitionedTable
 from tickloom.sources.messages import (
     LIVE_TOPIC,
     QUARANTINE_SCHEMA,
@@ -26,29 +43,60 @@ from tickloom.sources.messages import (
 )
 from tickloom.storage import cached
 from tickloom.streaming.base import StreamJob
-from tickloom.streaming.feeds import Feed, with_clock, with_window_bounds
+from tickloom.streaming.feeds import CLOCK_COLUMNS, Feed
+from tickloom.streaming.replay import Replay
+
+_log = logging.getLogger(__name__)
+
+
+class Span(NamedTuple):
+    """The windows that end after ``since``, up to and including ``through``.
+
+    ``continues`` is false for the first span, and for one that goes back over earlier output.
+    """
+
+    since: Column
+    through: Column
+    continues: bool
 
 
-def masked_ticks(records: DataFrame, usable: Column) -> DataFrame:
-    """Flat ticks in which every row that is not ``usable`` has lost its symbol.
+@dataclass(frozen=True)
+class _Progress:
+    """What a job knows after a batch.
 
-    Spark would move a filter below the watermark, where it would stop clock marks as well. Masked
-    rows still move the clock, and end up in one group per window that is dropped afterwards.
+    Attributes:
+        clock: The latest arrival or heartbeat.
+        first_end: The end of the first window with a tick.
+        last_end: The end of the last one.
+        published: The output is right for all windows that end by this time.
+        carried_by: The batch whose carried rows are those as of ``published``, if any.
+        origins: The pieces of a replayed table that this batch brought.
     """
-    return flatten(records).withColumn("symbol", F.when(usable, F.col("symbol")))
 
+    clock: int | None = None
+    first_end: int | None = None
+    last_end: int | None = None
+    published: int | None = None
+    carried_by: int | None = None
+    origins: list[int] = field(default_factory=list)
 
-def last_window_end(closed: DataFrame) -> Column:
-    """The end of the last window that a batch closed."""
-    return closed.agg(F.max("window_end")).scalar()
+
+def masked_ticks(records: DataFrame, usable: Column, *columns: str) -> DataFrame:
+    """The clock, ``symbol`` and flat ``columns`` of stored ticks; no symbol unless ``usable``."""
+    symbol = F.when(usable, F.col("symbol")).alias("symbol")
+    return flatten(records).select(*CLOCK_COLUMNS, symbol, *columns)
 
 
 class WindowJob(StreamJob):
-    """Writes the rows of each window exactly once, as soon as the window has closed."""
+    """Keeps a table with the rows of each closed window exactly once."""
 
-    closes_windows = True
-    # The columns of the output.
+    # The columns of the output, among them window_end.
     schema: ClassVar[str]
+    totals: Totals
+    # How many minutes after its end a window still expects ticks.
+    grace: int = 0
+    # Whether the output of a window depends on earlier ones; see carry.
+    carries: ClassVar[bool] = False
     windows: Windows = INTERVALS
 
     def __init__(self, spark: SparkSession, folder: str, windows: Windows | None = None) -> None:
@@ -56,45 +104,161 @@ class WindowJob(StreamJob):
         if windows and windows.overlap and not self.windows.overlap:
             raise ValueError(f"{type(self).__name__} needs windows that do not overlap.")
         self.windows = windows or self.windows
-        self.output = self.log("output", self.schema)
+        by_day = f"{self.schema}, day int"
+        self.output = PartitionedTable(spark, f"{self.folder}/output", by_day, "day")
+        self._progress = Notes(spark, f"{self.folder}/progress")
 
     @abstractmethod
-    def finish(self, closed: DataFrame, batch_id: int) -> DataFrame:
-        """The output for the windows that closed in one batch."""
+    def ticks(self, rows: DataFrame) -> DataFrame:
+        """For every row of the feed: its clock, what is totalled, and ``symbol`` if it is usable.
+
+        Rows with a value in the optional column ``aside`` go to :meth:`set_aside`.
+        """
+
+    @abstractmethod
+    def finish(self, closed: DataFrame, span: Span) -> DataFrame:
+        """The output for the totals of a span's windows and the rows carried into it."""
+
+    def carry(self, closed: DataFrame, as_of: Column) -> DataFrame:
+        """Condense the totals and carried rows up to some time into what later windows need."""
+        raise NotImplementedError
+
+    def set_aside(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows that :meth:`ticks` has marked, in the batch that reads them."""
+        raise NotImplementedError
+
+    def announce(self, output: DataFrame) -> None:
+        """Called with the output of every span once it is written."""
+
+    def window_ends(self) -> tuple[Column, Column]:
+        """The ends of the first and the last window in which a tick counts."""
+        return self.windows.ends_around(epoch_minute(F.col("arrived_at")))
+
+    def stops_at(self, clock: int, last_end: int) -> int:
+        """How far the clock of a bounded feed may run."""
+        return last_end
 
-    def by_arrival(self, ticks: DataFrame, feed: Feed, aggregates: Aggregates) -> DataFrame:
-        """``aggregates`` of the feed's ``ticks`` per window of arrival time and symbol."""
-        clocked = with_clock(ticks, "arrived_at", feed.max_disorder)
-        grouped = clocked.groupBy(self.windows.of("clock"), "symbol")
-        return with_window_bounds(grouped.agg(*named(aggregates)))
+    def plan(self, feed: Feed) -> DataFrame:
+        self._feed, self._backlog = feed, dict(feed.backlog or {})
+        first, last = self.window_ends()
+        counts = F.col("symbol").isNotNull() & (first <= last)
+        ends = {"first_end": F.when(counts, first), "last_end": F.when(counts, last)}
+        return self.ticks(feed.clocked()).withColumns(ends)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        used = batch.where(F.col("first_end").isNotNull())
+        parts = self.totals.parts(used, ["first_end", "last_end", "symbol"])
+        panes = DayLog(self.spark, f"{self.folder}/panes", parts.schema.toDDL())
         with cached(batch):
-            # A count reads every partition, which the state store needs in order to commit.
-            if batch.count() > 0:
-                self.publish(batch, batch_id)
-
-    def publish(self, batch: DataFrame, batch_id: int) -> bool:
-        """Write the output of one cached batch, and tell whether a window with ticks closed."""
-        closed = batch.where(F.col("symbol").isNotNull())
-        if closed.isEmpty():
-            return False
-        self.output.write(self.finish(closed, batch_id), batch_id)
-        return True
+            seen = _summary(batch)
+            if seen.aside:
+                self.set_aside(batch.where(F.col("aside").isNotNull()), batch_id)
+            if seen.first_end is not None:
+                panes.write(parts, F.floor(F.col("last_end") / MINUTES_PER_DAY), batch_id)
+
+        progress = self._advanced(_Progress(**self._progress.read(batch_id - 1) or {}), seen)
+        if progress.published is not None:
+            through = self._closed_through(progress)
+            if through > progress.published:
+                self._publish(panes, progress, through, batch_id)
+                progress = replace(progress, published=through, carried_by=batch_id)
+        self._progress.write(asdict(progress), batch_id)
 
     def result(self) -> DataFrame:
-        return self.output.read().drop("batch_id")
+        return self.output.read().drop("day")
+
+    def replay_of(self, path: str) -> Replay:
+        def played() -> set[int]:
+            return {key for note in self._progress.read_all().values() for key in note["origins"]}
+
+        return replace(super().replay_of(path), played=played)
+
+    def _advanced(self, before: _Progress, seen: Row) -> _Progress:
+        for origin in seen.origins:
+            self._backlog.pop(origin, None)
+        after = replace(before, clock=_known(max, before.clock, seen.clock), origins=seen.origins)
+        if seen.first_end is None:
+            return after
+        published = _known(min, before.published, seen.first_end - self.windows.slide)
+        if before.published not in (None, published) and before.carried_by is not None:
+            _log.warning("Late ticks reopen %d minutes of output.", before.published - published)
+        return replace(
+            after,
+            first_end=_known(min, before.first_end, seen.first_end),
+            last_end=_known(max, before.last_end, seen.last_end),
+            published=published,
+            carried_by=before.carried_by if published == before.published else None,
+        )
+
+    def _closed_through(self, progress: _Progress) -> int:
+        limits = list(self._backlog.values())
+        if self._feed.backlog is None:
+            limits.append(progress.clock - self._feed.max_disorder)
+        if self._feed.bounded:
+            limits.append(self.stops_at(progress.clock, progress.last_end) + self.grace)
+        return self.windows.last_end_by(min(limits) - self.grace)
+
+    def _publish(self, panes: DayLog, progress: _Progress, through: int, batch_id: int) -> None:
+        since, continues = progress.published, progress.carried_by is not None
+        span = Span(minute_time(F.lit(since)), minute_time(F.lit(through)), continues)
+        closed = self._closed(panes, since, through)
+        if self.carries:
+            carried = self.log("carried", self.carry(closed, span.since).schema.toDDL())
+            opening = carried.read_batch(progress.carried_by)
+            if not continues and progress.first_end <= since:
+                opening = self.carry(self._closed(panes, progress.first_end - 1, since), span.since)
+            closed = closed.unionByName(opening, allowMissingColumns=True)
+
+        is_new = F.col("window_end") > span.since
+        with cached(closed) if self.carries else nullcontext():
+            if self.carries:
+                carried.write(self.carry(closed, span.through), batch_id)
+            rows = self.finish(closed, span).where(is_new)
+            rows = rows.withColumn("day", epoch_day(F.col("window_end")))
+            self.output.replace_tail(since // MINUTES_PER_DAY, is_new, rows)
+        self.announce(self.output.read_tail(since // MINUTES_PER_DAY).where(is_new).drop("day"))
+
+    def _closed(self, panes: DayLog, since: int, through: int) -> DataFrame:
+        """The totals of each symbol in the windows that end after ``since``, up to ``through``."""
+        length, end = self.windows.length, F.col("ends_at")
+        bounds = {"window_start": minute_time(end - length), "window_end": minute_time(end)}
+        ends = F.explode(F.sequence("first_end", "last_end", F.lit(self.windows.slide)))
+        days = range(since // MINUTES_PER_DAY, (through + length) // MINUTES_PER_DAY + 1)
+        parts = (
+            panes.read(days)
+            .where(f"last_end > {since} and first_end <= {through}")
+            .withColumn("ends_at", ends)
+            .where(end.between(since + 1, through))
+            .withColumns(bounds)
+        )
+        return self.totals.merged(parts.repartition("window_end"), [*WINDOW, "symbol"])
+
+
+def _summary(batch: DataFrame) -> Row:
+    """The wall clock counts only in a batch without records, so a backlog keeps its windows."""
+    aside = F.col("aside") if "aside" in batch.columns else F.lit(None)
+    return batch.agg(
+        epoch_minute(F.coalesce(F.max("arrived_at"), F.max("wall_clock"))).alias("clock"),
+        F.min("first_end").alias("first_end"),
+        F.max("last_end").alias("last_end"),
+        F.count(aside).alias("aside"),
+        F.collect_set("origin").alias("origins"),
+    ).first()
+
+
+def _known(choose, *minutes: int | None) -> int | None:
+    return choose((minute for minute in minutes if minute is not None), default=None)
 
 
 class MessageJob(WindowJob):
     """A window job on the raw records of one topic, with exact totals of the fields it needs.
 
-    Each record is read and decoded once. One that is unusable goes through the aggregation as a
-    group of its own and is written to :meth:`quarantined` when its first window closes.
+    Each record is read and decoded once. One that is unusable is in :meth:`quarantined` after the
+    batch that read it.
     """
 
     table = "tick_messages"
-    # The price fields that a message must have, and that are added up.
+    # The price fields that a message must have.
     fields: ClassVar[tuple[str, ...]]
 
     def __init__(
@@ -118,34 +282,26 @@ class MessageJob(WindowJob):
         """The records that the job could not use, each with its ``reason``."""
         return self._quarantine.read().drop("batch_id")
 
-    def plan(self, feed: Feed) -> DataFrame:
-        reason = F.col("reason")
-        decoded = decode(feed.of_topic(self.topic).rows, self.fields)
-        is_rejected = reason.isNotNull() & F.col("topic").isNotNull()
-        ticks = decoded.withColumn("reason", rejection_reason(self.fields, exact=True)).withColumns(
-            {
-                "symbol": F.when(reason.isNull(), F.col("symbol")),
-                "rejected": F.when(is_rejected, F.struct(*RECORD_COLUMNS, "payload", reason)),
-            }
+    def ticks(self, rows: DataFrame, *carried: str) -> DataFrame:
+        # Records of other topics stay as blank rows, which tell that their file has been read.
+        is_own, reason = F.col("topic") == self.topic, F.col("reason")
+        own = {
+            "payload": F.when(is_own, F.col("payload")),
+            "arrived_at": F.when(is_own | F.col("topic").isNull(), F.col("arrived_at")),
+        }
+        decoded = decode(rows.withColumns(own), self.fields)
+        rejected = F.when(is_own & reason.isNotNull(), F.struct(*RECORD_COLUMNS, "payload", reason))
+        return decoded.withColumn("reason", rejection_reason(self.fields)).select(
+            *CLOCK_COLUMNS,
+            F.when(reason.isNull(), F.col("symbol")).alias("symbol"),
+            *self.fields,
+            *carried,
+            rejected.alias("aside"),
         )
-        rows, time = with_clock(ticks, "arrived_at", feed.max_disorder), "clock"
-        sums = totals(*self.fields)
-        if self.windows.length > 2 * self.windows.slide:
-            # With this much overlap, a second state store costs less than a copy of each tick
-            # for each of its windows.
-            panes = panes_of(self.windows).of(time)
-            rows, time = rows.groupBy(panes, "symbol", "rejected").agg(*named(sums)), "window"
-            sums = {name: F.sum(name) for name in sums}
-        grouped = rows.groupBy(self.windows.of(time), "symbol", "rejected")
-        return with_window_bounds(grouped.agg(*named(sums)))
-
-    def publish(self, batch: DataFrame, batch_id: int) -> bool:
-        published = super().publish(batch.drop("rejected"), batch_id)
-        last_slide = F.col("window_end") - minutes(self.windows.slide)
-        rejected = batch.where(F.col("rejected.arrived_at") >= last_slide)
-        if not rejected.isEmpty():
-            copies = repeat_rows(rejected, F.col("tick_count"))
-            self._quarantine.write(copies.select("rejected.*"), batch_id)
-        if published and self.console:
-            print_report(self.report(self.output.read_batch(batch_id)))
-        return published
+
+    def set_aside(self, rows: DataFrame, batch_id: int) -> None:
+        self._quarantine.write(rows.select("aside.*"), batch_id)
+
+    def announce(self, output: DataFrame) -> None:
+        if self.console:
+            print_report(self.report(output))
