@@ -72,7 +72,8 @@ def test_the_seed_decides_the_draws_and_the_partitioning_does_not(skewed):
 
 
 def test_the_sample_run_has_its_budget(spark, sample_corpus):
-    words = sum(len(row.text.encode().split()) for row in read_corpus(spark, sample_corpus).collect())
+    docs = read_corpus(spark, sample_corpus).collect()
+    words = sum(len(doc.text.encode().split()) for doc in docs)
     drawn = tokens_by_source(source_mixture(spark, sample_corpus).collect())
     assert len(drawn) == 20 and drawn.total() == pytest.approx(1.5 * words, rel=0.01)
 

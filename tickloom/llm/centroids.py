@@ -54,7 +54,7 @@ class CentroidGraph:
         """For each query, the least ratio at which it would probe one of its row of ``lists``."""
         rows, places = np.nonzero(lists >= 0)
         distances = np.full(lists.shape, np.inf)
-        distances[rows, places] = _pair_distances(queries, rows, self.centroids, lists[rows, places])
+        distances[rows, places] = _pair_distances(queries, rows, self.centroids, lists[lists >= 0])
         nearest = _nearest(queries, self.centroids, 1)[1][:, 0]
         return distances.min(axis=1) / np.maximum(nearest, np.finfo(np.float32).tiny)
 

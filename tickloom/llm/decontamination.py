@@ -93,8 +93,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
 
     leaks = keyed(benchmark_matches(docs, benchmark, **options), "doc_id")
     leaks = leaks.select("id", "has_id", F.lit(True).alias("leaks")).distinct()
-    rows = lookup_join(keyed(carried(docs), "row.doc_id"), leaks, ["id", "has_id"], "row.text", "left")
-    return rows.where(F.col("leaks").isNull()).select("row.*")
+    rows = keyed(carried(docs), "row.doc_id")
+    marked = lookup_join(rows, leaks, ["id", "has_id"], "row.text", "left")
+    return marked.where(F.col("leaks").isNull()).select("row.*")
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list]:

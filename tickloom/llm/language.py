@@ -153,12 +153,12 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.9, max_bits_per_byte: float = 7.0
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.9, max_bits_per_byte: float = 8.0
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, whose text is clearly in one of the model's languages.
 
     A text is rejected if it is undetermined, if two languages fit it about equally well, or if
-    even the best one hardly compresses it, as with an unknown script.
+    not even the best one compresses it, as with an unknown script.
     """
     rows = identify_language(carried(docs).withColumn("text", F.col("row.text")), model)
     is_clear = (F.col("score") >= min_score) & (F.col("bits_per_byte") <= max_bits_per_byte)

@@ -72,7 +72,7 @@ def mixing_schedule(
     Sorted by ``progress``, every stretch of the schedule has the target weights.
 
     Null is a source like any other. Documents without tokens are never drawn. Rows equal in
-    ``doc_id`` and ``source`` are drawn together, and their tokens add up. Other columns are ignored.
+    ``doc_id`` and ``source`` are drawn together, their tokens added up. Other columns are ignored.
     """
     if not (0 < budget <= max_epochs and 0 <= entropy <= 1):
         raise ValueError("The budget must lie in (0, max_epochs], and the entropy in [0, 1].")

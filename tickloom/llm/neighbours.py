@@ -8,7 +8,6 @@ query probes the lists whose centroids are nearly as close as its closest.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -118,7 +117,8 @@ def tuned_ratio(
     in_beam = np.zeros((len(asked), len(graph.centroids) + 1), bool)
     for probed in graph.probes(asked, 1.0, _beam(k)):
         in_beam[probed] = True
-    needed = np.where(in_beam[rows[:, None], lists].any(axis=1), 1, graph.ratios(asked[rows], lists))
+    is_found = in_beam[rows[:, None], lists].any(axis=1)
+    needed = np.where(is_found, 1, graph.ratios(asked[rows], lists))
     return float(np.quantile(needed, recall, method="higher"))
 
 

@@ -96,7 +96,7 @@ class PassageIndex:
     def _align(
         self, chars: np.ndarray, passage: np.ndarray, bin_number: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each band and diagonal: the edits of the best alignment that ends there, and where."""
+        """For each band and diagonal: the edits of the best alignment on it, and where it ends."""
         longest, sizes = self._chars.shape[1], self.sizes[passage]
         steps = np.arange((1 << self._bin_shift) + 2 * self._most_edits, dtype=np.int32)[:, None]
         lowest = (bin_number << self._bin_shift) - longest - self._most_edits

@@ -72,7 +72,7 @@ def assign_shards(
 
     All columns are kept, but for any named ``shard`` or ``slot``. Texts play no part in the
     choice, so copies are spread like all other documents. Null is a key like any other, and rows
-    that repeat a key each get a slot of their own, in the order of their contents.
+    that repeat a key each get a slot of their own, in the order of their contents' hashes.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("A ring needs shards and virtual nodes, and no negative slack.")
@@ -92,7 +92,8 @@ def assign_shards(
     room = capacities(sum(counts.values()), shards, slack)
     shares = list(_walk(segments, counts, [shard for _, shard in nodes], room))
 
-    clockwise = Window.partitionBy("segment").orderBy("place", F.col("row").cast("string"))
+    contents = F.xxhash64(F.col("row").cast("string"))
+    clockwise = Window.partitionBy("segment").orderBy("place", contents)
     return (
         located.withColumn("rank", F.row_number().over(clockwise) - 1)
         .join(_broadcast_table(spark, shares, _Share._fields), "segment")

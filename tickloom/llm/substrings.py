@@ -106,7 +106,8 @@ def _runs(
     tables = []
     for first in range(0, max(len(merger), 1), _SUFFIXES_PER_SORT):
         rows = slice(first, first + _SUFFIXES_PER_SORT)
-        runs, spans = sorted_runs(data, pieces.take(rows), doc_id[rows], position[rows], merger[rows])
+        places = (column[rows] for column in (doc_id, position, merger))
+        runs, spans = sorted_runs(data, pieces.take(rows), *places)
         runs = runs.append_column("settled", pa.repeat(b"", len(runs)))
         tables.append(runs)
         if settled := np.column_stack(spans).tobytes():

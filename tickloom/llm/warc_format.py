@@ -15,7 +15,7 @@ _LONGEST_HEAD = 2**24
 
 
 class Record(NamedTuple):
-    """What a member held, with header names in lower case, and what is wrong with it, if anything."""
+    """What a member held, with header names in lower case, and any fault found in it."""
 
     offset: int
     headers: dict[str, str]
@@ -153,4 +153,5 @@ def _agrees(labelled_digest: str | None, content: bytes) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return False
     actual = hashlib.new(algorithm, content).digest()
-    return stated.rstrip("=") in (base64.b32encode(actual).decode().lower().rstrip("="), actual.hex())
+    in_base_32 = base64.b32encode(actual).decode().lower().rstrip("=")
+    return stated.rstrip("=") in (in_base_32, actual.hex())
