@@ -100,10 +100,11 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list]:
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty()).toDF("id", "text")
+    items = items.where(F.col("text") != "").distinct()
     blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
     for block in range(blocks):
         in_block = F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block
-        yield items.where(in_block & (F.col("text") != "")).collect()
+        yield items.where(in_block).collect()
 
 
 def _passages(items: list, size: int, min_chars: int) -> Iterator[tuple[int, int, np.ndarray]]:

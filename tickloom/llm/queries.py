@@ -1,8 +1,11 @@
 """Each operator applied to its whole table, as a function of a session and a folder of tables."""
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.catalog import Job
 from tickloom.llm.corpus import held_out, read_corpus, text_or_empty
 from tickloom.llm.decontamination import contamination
 from tickloom.llm.jaccard import jaccard_classes
@@ -19,6 +22,11 @@ from tickloom.storage import new_folder
 GOOD_QUALITY = 0.7
 
 
+def expected_sql(query: Job) -> str:
+    """DuckDB SQL that states what ``query`` returns, for those that have a file in ``sql``."""
+    return (files(__package__) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")
+
+
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class and links at a similarity of 0.85 on four-word shingles."""
     return jaccard_classes(read_corpus(spark, data_dir), words=4, threshold=0.85)
