@@ -25,6 +25,7 @@ from tickloom.storage import materialize
 _LEAST_SPREAD = {"profit": 1e-4, "price_range": 0.25, "volume": 0.25, "tick_rate": 0.25}
 # Turns a median absolute deviation into the standard deviation of normally distributed values.
 _MAD_TO_DEVIATION = 1.4826
+_DEVIATIONS_IN_NINE_TENTHS = 3.29
 _CAP = 3.0
 # Correlations are shrunk as if this many uncorrelated intervals had been seen as well, and never
 # count fully. That keeps the model invertible.
@@ -109,12 +110,16 @@ def _with_deviations(rows: DataFrame) -> DataFrame:
 
 
 def _pooled_deviations(features: DataFrame) -> dict[str, Column]:
-    """Each ``<feature>_z`` by the quartiles of all symbols' intervals together."""
-    estimates = (F.percentile_approx(f"{name}_x", [0.25, 0.5, 0.75]) for name in _LEAST_SPREAD)
+    """Each ``<feature>_z`` by the intervals of all symbols together.
+
+    The market mixes calm symbols with lively ones, so its spread is taken from nine tenths of the
+    intervals and not from the middle half.
+    """
+    estimates = (F.percentile_approx(f"{name}_x", [0.05, 0.5, 0.95]) for name in _LEAST_SPREAD)
     deviations = {}
-    for name, quartiles in zip(_LEAST_SPREAD, features.agg(*estimates).first(), strict=True):
-        lower, middle, upper = quartiles or (0.0, 0.0, 0.0)
-        spread = max(_LEAST_SPREAD[name], (upper - lower) / 2 * _MAD_TO_DEVIATION)
+    for name, percentiles in zip(_LEAST_SPREAD, features.agg(*estimates).first(), strict=True):
+        lower, middle, upper = percentiles or (0.0, 0.0, 0.0)
+        spread = max(_LEAST_SPREAD[name], (upper - lower) / _DEVIATIONS_IN_NINE_TENTHS)
         deviations[f"{name}_z"] = (F.col(f"{name}_x") - middle) / spread
     return deviations
 
