@@ -13,7 +13,6 @@ from tickloom.session import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS, build_session,
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the time zone, so the tests use one with daylight saving time.
         "spark.sql.session.timeZone": "America/St_Johns",

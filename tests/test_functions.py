@@ -73,12 +73,13 @@ def test_numbers_and_their_means_are_ordered_exactly_however_they_are_split(spar
 
     def splits(number: int):
         if abs(number) < 10**37:
-            yield Decimal(number), None
+            yield Decimal(number), None, number if abs(number) < 9e18 else None
         low = chance.randint(-(10**25), 10**25)
         limbs = [(number - low) // BASE**place % BASE for place in range(40)]
-        yield Decimal(low), list(map(Decimal, [*limbs, (number - low) // BASE**40]))
+        yield Decimal(low), list(map(Decimal, [*limbs, (number - low) // BASE**40])), None
 
-    schema = "a string, b bigint, a_units struct<low: decimal(38,0), high: array<decimal(38,0)>>"
+    parts = "low: decimal(38,0), high: array<decimal(38,0)>, small: bigint"
+    schema = f"a string, b bigint, a_units struct<{parts}>"
     rows = spark.createDataFrame([(str(a), b, one) for a, b in pairs for one in splits(a)], schema)
     number = units("a")
     places = (F.dense_rank().over(Window.orderBy(k)) for k in (number.key(), number.mean_key("b")))

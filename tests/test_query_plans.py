@@ -79,9 +79,10 @@ def test_filters_and_nested_columns_reach_the_scan(spark, awkward_market, plan_o
     assert re.search(r"PushedFilters:.*IsNotNull\(symbol\).*LessThan\(price_data.volume", plan)
 
 
-def test_only_each_tasks_best_symbols_are_shuffled_for_a_ranking(spark, awkward_market, plan_of):
-    plan = plan_of(JOBS["sliding_top_profit"](spark, awkward_market))
-    assert re.search("WindowGroupLimit.*Partial", plan)
+def test_a_ranking_shuffles_nothing_or_only_each_tasks_best_symbols(all_plans):
+    plan = all_plans("sliding_top_profit")
+    assert plan.count("Exchange") == 2 and plan.index("Aggregate") < plan.index("Exchange")
+    assert re.search("WindowGroupLimit.*Partial", all_plans("running_volume_top_four"))
 
 
 @pytest.mark.parametrize(("limit", "broadcasts"), [(10_000, True), (1_000, False)])

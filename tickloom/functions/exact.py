@@ -6,13 +6,14 @@ as whole numbers of *units* (10^-8). Columns that hold units are named ``*_units
 
 A number of units is the sum of a decimal, ``low``, and an array of *limbs*, ``high``, of which limb
 ``i`` counts ``BASE ** i`` times. For ordinary amounts the array is null, and no expression here
-then does any work on arrays.
+then does any work on arrays. A number that fits is also kept as a long, ``small``, since decimals
+are slow.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.functions.amounts import PLAIN_LIMIT, UNITS_PER_ONE
@@ -30,23 +31,29 @@ def tier_sql(value: str) -> str:
     return f"if(abs({value}) >= 1e18, cast((log10(abs({value})) - 9.5) / 9 as int), 0)"
 
 
-def odd_units_sql(value: str, tier: str) -> str:
-    """A double's units, shifted down by its tier, or null where the double itself gives them.
+def large_text_sql(value: str) -> str:
+    """A double of 16 places or more in scientific notation; null for any other.
 
-    Turning a double into a decimal goes through text and would cost more than the rest of a scan,
-    but nearly all values are small and already have at most 8 decimals. Large ones are written with
-    the fewest digits that read back the same, which not every Java version does by itself.
+    It has the fewest digits that read back the same, which not every Java version finds by itself.
     """
     short, longer, longest = (f"format_string('%.{places}E', {value})" for places in (14, 15, 16))
     reads_back = (f"when cast({text} as double) = {value} then {text}" for text in (short, longer))
-    text = f"case {' '.join(reads_back)} else {longest} end"
-    exponent = f"cast(substring_index({text}, 'E', -1) as int) + 8 - 9 * {tier}"
+    return f"if(abs({value}) >= 1e15, case {' '.join(reads_back)} else {longest} end, null)"
+
+
+def odd_units_sql(value: str, tier: str, large_text: str) -> str:
+    """A double's units, shifted down by its tier, or null where the double itself gives them.
+
+    Turning a double into a decimal goes through text and would cost more than the rest of a scan,
+    but nearly all values are small and already have at most 8 decimals.
+    """
+    digits, exponent = (f"substring_index({large_text}, 'E', {side})" for side in (1, -1))
     return f"""case
-        when {value} is null then null
         when abs({value}) < {PLAIN_LIMIT}d and rint({value} * 1e8) / 1e8 = {value} then null
-        when abs({value}) < 1e15
+        when {large_text} is null
             then cast(cast({value} as decimal(28,8)) * {UNITS_PER_ONE} as {_WHOLE})
-        else cast(concat(substring_index({text}, 'E', 1), 'E', {exponent}) as {_WHOLE}) end"""
+        else cast(concat({digits}, 'E', cast({exponent} as int) + 8 - 9 * {tier}) as {_WHOLE})
+        end"""
 
 
 def limbs_sql(value: str, odd_units: str) -> list[str]:
@@ -61,65 +68,80 @@ def limbs_sql(value: str, odd_units: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Exact:
-    """A number of units, as the SQL expressions of its two parts. Counts are given as SQL too."""
+    """A number of units, as the SQL expressions of its parts. Counts are given as SQL too."""
 
     low: str
     high: str
+    small: str
 
     @classmethod
     def stored(cls, column: str) -> "Exact":
         """The number in a column that :meth:`column` or :meth:`total` made; 0 for null."""
-        return cls(f"coalesce({column}.low, 0)", f"{column}.high")
+        small = f"if({column} is null, 0, {column}.small)"
+        return cls(f"coalesce({column}.low, 0)", f"{column}.high", small)
 
     @classmethod
     def of_double(cls, value: str) -> "Exact":
         """A finite double, rounded half up to 8 decimals; 0 for null."""
         tier = tier_sql(value)
-        units = f"coalesce({odd_units_sql(value, tier)}, cast(rint({value} * 1e8) as bigint), 0)"
-        limbs = _shifted([units], tier)
-        return cls(f"if({tier} = 0, {units}, 0)", f"if({tier} = 0, null, {limbs})")
+        odd = odd_units_sql(value, tier, large_text_sql(value))
+        units = f"coalesce({odd}, cast(rint({value} * 1e8) as bigint), 0)"
+        return cls(
+            f"if({tier} = 0, {units}, 0)",
+            f"if({tier} = 0, null, {_shifted([units], tier)})",
+            f"if(abs({value}) >= 1e10, null, cast({units} as bigint))",
+        )
 
     @classmethod
     def of_limbs(cls, limbs: Sequence[str], tier: str) -> "Exact":
         """Three or more longs, lowest first, shifted up by ``tier`` limbs."""
         is_ordinary = " and ".join(f"{part} = 0" for part in (tier, *limbs[3:]))
         first, second, third = limbs[:3]
-        fits_long = f"{third} = 0 and abs({second}) < {4 * BASE} and abs({first}) < {4 * BASE**2}"
-        low = f"""case when not ({is_ordinary}) then 0
-            when {fits_long} then {second} * {BASE} + {first}
-            else (cast({third} as {_WHOLE}) * {BASE} + {second}) * {BASE} + {first} end"""
-        return cls(low, f"if({is_ordinary}, null, {_shifted(limbs, tier)})")
+        fits = f"{third} = 0 and abs({second}) < {4 * BASE} and abs({first}) < {4 * BASE**2}"
+        small = f"if({is_ordinary} and {fits}, {second} * {BASE} + {first}, null)"
+        large = f"(cast({third} as {_WHOLE}) * {BASE} + {second}) * {BASE} + {first}"
+        high = f"if({is_ordinary}, null, {_shifted(limbs, tier)})"
+        return cls(f"coalesce({small}, if({is_ordinary}, {large}, 0))", high, small)
 
     def __add__(self, other: "Exact") -> "Exact":
-        return Exact(f"({self.low} + {other.low})", _combined(self.high, "+", other.high))
+        small = f"try_add({self.small}, {other.small})"
+        return Exact(f"({self.low} + {other.low})", _combined(self.high, "+", other.high), small)
 
     def __sub__(self, other: "Exact") -> "Exact":
-        return Exact(f"({self.low} - {other.low})", _combined(self.high, "-", other.high))
+        small = f"try_subtract({self.small}, {other.small})"
+        return Exact(f"({self.low} - {other.low})", _combined(self.high, "-", other.high), small)
 
     def __mul__(self, count: int | str) -> "Exact":
-        scaled = f"transform({self._limbs}, limb -> limb * {count})"
-        return Exact(self._either(f"{self.low} * {count}", "0"), self._either("null", scaled))
+        return Exact(
+            self._either(f"cast({self.small} as {_WHOLE}) * {count}", "0"),
+            self._either("null", f"transform({self._limbs}, limb -> limb * {count})"),
+            f"try_multiply({self.small}, {count})",
+        )
 
     def where(self, condition: str) -> "Exact":
         """This number where ``condition`` holds, and 0 elsewhere."""
-        return Exact(f"if({condition}, {self.low}, 0)", f"if({condition}, {self.high}, null)")
+        parts = ((self.low, "0"), (self.high, "null"), (self.small, "0"))
+        return Exact(*(f"if({condition}, {part}, {zero})" for part, zero in parts))
 
     def column(self) -> Column:
         """The number as a value that a table can hold."""
-        return F.expr(f"named_struct('low', {self.low}, 'high', {self.high})")
+        return F.expr(_stored(self.low, self.high, self.small))
 
-    def total(self, over: WindowSpec | None = None) -> Column:
-        """Aggregate: the sum, as :meth:`column` gives it. Ticks are added by ``Totals`` instead."""
-        low, highs = F.expr(f"sum({self.low})"), F.expr(f"collect_list({self.high})")
-        if over is not None:
-            low, highs = low.over(over), highs.over(over)
-        add = F.expr(f"(so_far, more) -> {_combined('so_far', '+', 'more')}")
-        high = F.call_function("aggregate", highs, F.expr(f"cast(null as {_LIMBS})"), add)
-        return F.struct(low.alias("low"), high.alias("high"))
+    def total(self, over: str | None = None) -> Column:
+        """Aggregate: the sum, as :meth:`column` gives it, ``over`` a window if one is stated.
+
+        Single ticks are added by ``Totals`` instead, which gathers no lists.
+        """
+        window = f"over ({over})" if over else ""
+        low, highs = f"sum({self.low}) {window}", f"collect_list({self.high}) {window}"
+        add = f"(so_far, more) -> {_zipped('coalesce(so_far, array())', '+', 'more')}"
+        high = f"if(size({highs}) = 0, null, aggregate({highs}, cast(null as {_LIMBS}), {add}))"
+        fits = f"size({highs}) = 0 and {low} > -{_LONG_LIMIT} and {low} < {_LONG_LIMIT}"
+        return F.expr(_stored(low, high, f"if({fits}, cast({low} as bigint), null)"))
 
     def text(self) -> Column:
         """The number of units in decimal digits."""
-        return F.expr(self._either(f"cast({self.low} as string)", _text(self._limbs)))
+        return F.expr(self._either(f"cast({self.small} as string)", _text(self._limbs)))
 
     def sign(self) -> Column:
         """-1.0, 0.0 or 1.0."""
@@ -139,11 +161,11 @@ class Exact:
         above = _scaled(_text(self._limbs), f"-length(below) - {decimals}")
         large = f"try_divide({above}, {_scaled('below', '-length(below)')})"
         large = _let("below", _text(divisor._limbs), large)
-        return F.expr(f"if({self._is_long} and {divisor._is_long}, {small}, {large})")
+        return F.expr(f"if(isnotnull({self.small} & {divisor.small}), {small}, {large})")
 
     def key(self) -> Column:
         """A sort key that orders the numbers exactly."""
-        return F.expr(self._either(_long_key(self._long), _key(self._limbs)))
+        return F.expr(self._either(_long_key(self.small), _key(self._limbs)))
 
     def mean_key(self, count: str) -> Column:
         """A sort key that orders means exactly, for counts of up to 10^11.
@@ -155,8 +177,8 @@ class Exact:
             places, rest = f"{rest} * {2**26} div {count}", f"{rest} * {2**26} % {count} / {count}"
             return f"named_struct('whole', {whole}, 'places', {places}, 'rest', {rest})"
 
-        rest = f"pmod({self._long}, {count})"
-        small = steps(_long_key(f"({self._long} - {rest}) div {count}"), rest)
+        whole = f"{self.small} div {count} - if({self.small} % {count} < 0, 1, 0)"
+        small = steps(_long_key(whole), f"pmod({self.small}, {count})")
         dividend = f"cast(done.rest as {_WHOLE}) * {BASE} + limb"
         large = f"""aggregate(
             reverse({self._limbs}),
@@ -167,26 +189,21 @@ class Exact:
             done -> {steps(_key("done.whole"), "done.rest")})"""
         return F.expr(self._either(small, large))
 
-    @property
-    def _is_long(self) -> str:
-        in_range = f"{self.low} > -{_LONG_LIMIT} and {self.low} < {_LONG_LIMIT}"
-        return f"({self.high} is null and {in_range})"
-
-    @property
-    def _long(self) -> str:
-        return f"cast({self.low} as bigint)"
-
     @property
     def _double(self) -> str:
-        return f"cast({self._long} as double)"
+        return f"cast({self.small} as double)"
 
     @property
     def _limbs(self) -> str:
         spread = f"array(pmod({self.low}, {BASE**2}), 0, {_floor_div(self.low, BASE**2)})"
-        return _combined(spread, "+", self.high)
+        return _zipped(spread, "+", f"coalesce({self.high}, array())")
 
     def _either(self, small: str, large: str) -> str:
-        return f"if({self._is_long}, {small}, {large})"
+        return f"if({self.small} is not null, {small}, {large})"
+
+
+def _stored(low: str, high: str, small: str) -> str:
+    return f"named_struct('low', {low}, 'high', {high}, 'small', {small})"
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -201,10 +218,14 @@ def _shifted(limbs: Sequence[str], tier: str) -> str:
     return f"concat(array_repeat({_ZERO}, {tier}), cast(array({', '.join(limbs)}) as {_LIMBS}))"
 
 
+def _zipped(left: str, operator: str, right: str) -> str:
+    pairs = f"(one, other) -> coalesce(one, 0) {operator} coalesce(other, 0)"
+    return f"zip_with({left}, {right}, {pairs})"
+
+
 def _combined(left: str, operator: str, right: str) -> str:
     """The sum or difference of two arrays of limbs; null if both are."""
-    pairs = f"(one, other) -> coalesce(one, 0) {operator} coalesce(other, 0)"
-    both = f"zip_with(coalesce({left}, array()), coalesce({right}, array()), {pairs})"
+    both = _zipped(f"coalesce({left}, array())", operator, f"coalesce({right}, array())")
     return f"if({left} is null and {right} is null, null, {both})"
 
 

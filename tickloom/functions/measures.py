@@ -10,7 +10,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.exact import BASE, Exact, limbs_sql, odd_units_sql, tier_sql
+from tickloom.functions.exact import (
+    BASE,
+    Exact,
+    large_text_sql,
+    limbs_sql,
+    odd_units_sql,
+    tier_sql,
+)
+from tickloom.session import shuffle_partitions
 
 Aggregates = dict[str, Column]
 # For each name, the aggregate over ticks and the one that merges its results.
@@ -57,14 +65,19 @@ class Totals:
             ticks.selectExpr(
                 "*",
                 *(f"{tier_sql(name)} as {name}_tier" for name in self.fields),
-                *(f"{odd_units_sql(name, tier_sql(name))} as {name}_odd" for name in self.fields),
+                *(f"{large_text_sql(name)} as {name}_text" for name in self.fields),
             )
+            .selectExpr("*", *(f"{_odd_units(name)} as {name}_odd" for name in self.fields))
             .groupBy(*keys, *tiers)
             .agg(F.expr("count(*) as tick_count"), *sums, *named(others))
         )
 
-    def merged(self, parts: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-        """One row of totals for each group of ``parts``."""
+    def merged(self, parts: DataFrame, keys: Sequence[str], together: str = "symbol") -> DataFrame:
+        """One row of totals for each group of ``parts``, partitioned by the key ``together``.
+
+        The number of partitions is stated, because Spark would merge them by their few bytes and
+        not by the work that their rows make.
+        """
 
         def total(name: str, *factors: str) -> Column:
             limbs = [f"{name}_{place}" for place in range(3 * len(factors))]
@@ -74,7 +87,12 @@ class Totals:
         sums |= {f"{name}_units": total(name, name) for name in self.fields}
         sums |= {f"{name}_units": total(name, *pair) for name, pair in self.products.items()}
         sums |= {name: steps[1] for name, steps in self.others.items()}
-        return parts.groupBy(*keys).agg(*named(sums))
+        spread = parts.repartition(shuffle_partitions(parts.sparkSession), together)
+        return spread.groupBy(*keys).agg(*named(sums))
+
+
+def _odd_units(name: str) -> str:
+    return odd_units_sql(name, f"{name}_tier", f"{name}_text")
 
 
 def _product(left: Sequence[str], right: Sequence[str]) -> list[str]:

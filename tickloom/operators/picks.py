@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import minutes
 from tickloom.functions.measures import amount, average, profit, profit_key, units
-from tickloom.operators.ranking import top_ranks
-from tickloom.operators.windows import WINDOW, repeat_steps, symbol_timeline
+from tickloom.operators.ranking import top_ranks, with_rank
+from tickloom.operators.windows import SYMBOL_SO_FAR, WINDOW, repeat_steps, symbol_timeline
 
 # How many symbols a volume ranking shows.
 TOP = 4
@@ -35,25 +35,41 @@ def purchase_picks(totals: DataFrame, top: int = TOP) -> DataFrame:
 
 def with_running_volume(totals: DataFrame) -> DataFrame:
     """Add ``running_volume_units``: all of the symbol's volume before ``window_end``."""
-    return totals.withColumn("running_volume_units", units("volume").total(symbol_timeline()))
+    return totals.withColumn("running_volume_units", units("volume").total(SYMBOL_SO_FAR))
 
 
-def with_standing_time(running: DataFrame, last_end: Column, step: int) -> DataFrame:
-    """Add ``stands_through``: the last ``window_end`` before the symbol's total next changes."""
+def standings(running: DataFrame, step: int) -> DataFrame:
+    """Each running volume with its sort key ``score``, and how long it stands.
+
+    ``stands_through`` is the last ``window_end`` before the symbol's next change, if there is one.
+    """
     next_change = F.lead("window_end").over(symbol_timeline())
-    return running.withColumn("stands_through", F.coalesce(next_change - minutes(step), last_end))
+    return running.select(
+        "symbol",
+        "window_end",
+        "volume_units",
+        "running_volume_units",
+        units("running_volume").key().alias("score"),
+        (next_change - minutes(step)).alias("stands_through"),
+    )
 
 
-def running_leaders(running: DataFrame, last_end: Column, step: int, top: int = TOP) -> DataFrame:
-    """The greatest running volumes after every interval up to ``last_end``, empty ones included.
+def contenders(running: DataFrame, step: int, top: int = TOP) -> DataFrame:
+    """The :func:`standings` that are among the ``top`` of those set in the same interval.
 
-    Totals never fall, so a total that is not among the best of its own interval can never be among
-    the best later. Only the others are carried through the symbol's quiet intervals, which spares
-    the full grid of symbols and intervals.
+    Totals never fall, so no other can ever be among the best later. Carrying only these through
+    the quiet intervals spares the full grid of symbols and intervals.
     """
-    score = F.col("score")
-    standing = with_standing_time(running, last_end, step)
-    standing = standing.withColumn("score", units("running_volume").key())
-    contenders = top_ranks(standing, "volume_rank", score, ["window_end"], top)
-    carried = repeat_steps(contenders, "window_end", F.col("stands_through"), step)
-    return top_ranks(carried, "volume_rank", score, ["window_end"], top)
+    return top_ranks(standings(running, step), "volume_rank", F.col("score"), ["window_end"], top)
+
+
+def ranked_standings(standing: DataFrame, last_end: Column, step: int) -> DataFrame:
+    """The standings after every interval up to ``last_end``, empty ones included, ranked."""
+    grid = repeat_steps(standing, "window_end", F.coalesce("stands_through", last_end), step)
+    return with_rank(grid, "volume_rank", F.col("score"), ["window_end"])
+
+
+def running_leaders(standing: DataFrame, last_end: Column, step: int, top: int = TOP) -> DataFrame:
+    """The first ``top`` of the :func:`ranked_standings` in every interval."""
+    leaders = ranked_standings(standing, last_end, step).where(F.col("volume_rank") <= top)
+    return leaders.select("window_end", "volume_rank", "symbol", amount("running_volume"))

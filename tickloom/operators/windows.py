@@ -17,6 +17,8 @@ from tickloom.operators.projection import repeat_rows
 
 WINDOW = ("window_start", "window_end")
 WINDOW_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz"
+# The frame of a running total along symbol_timeline, as SQL.
+SYMBOL_SO_FAR = "partition by symbol order by window_end rows unbounded preceding"
 
 
 def symbol_timeline() -> WindowSpec:
@@ -58,7 +60,7 @@ def total_windows(
     parts = totals.parts(with_window(rows, panes_of(windows), time), [*WINDOW, *keys])
     if windows.overlap:
         parts = with_window(parts, windows, "window_start")
-    return totals.merged(parts.repartition(together), [*WINDOW, *keys])
+    return totals.merged(parts, [*WINDOW, *keys], together)
 
 
 def panes_of(windows: Windows) -> Windows:
@@ -95,7 +97,7 @@ def trailing_totals(ticks: DataFrame, lengths: Sequence[int], slide: int, field:
         "window_end",
         (reach - minutes(slide)).alias("through"),
         F.sum("tick_count").over(timeline).alias("tick_count"),
-        units(field).total(timeline).alias("total_units"),
+        units(field).total(SYMBOL_SO_FAR).alias("total_units"),
     )
     counts, earlier, sums = {}, {}, {}
     for length in lengths:

@@ -9,13 +9,15 @@ from tickloom.functions.measures import amount, totals, units
 from tickloom.operators.cleaning import usable_ticks
 from tickloom.operators.picks import (
     TOP,
+    contenders,
     purchase_picks,
+    ranked_standings,
     running_leaders,
+    standings,
     with_running_volume,
-    with_standing_time,
 )
 from tickloom.operators.ranking import with_rank
-from tickloom.operators.windows import WINDOW, aggregate_windows, repeat_steps, total_windows
+from tickloom.operators.windows import WINDOW, aggregate_windows, total_windows
 from tickloom.sources.tables import read_ticks
 from tickloom.storage import materialize
 
@@ -42,17 +44,11 @@ def rank_by_volume(records: DataFrame, intervals: Windows = INTERVALS) -> DataFr
 
 def rank_by_running_volume(records: DataFrame, intervals: Windows = INTERVALS) -> DataFrame:
     """Every known symbol's total so far and its rank after each interval, however long quiet."""
-    running, last_end = _running_volumes(records, intervals)
-    standing = with_standing_time(running, last_end, intervals.length).select(
-        "symbol",
-        "window_end",
-        "stands_through",
-        *map(amount, ("volume", "running_volume")),
-        units("running_volume").key().alias("score"),
-    )
-    grid = repeat_steps(standing, "window_end", F.col("stands_through"), intervals.length)
+    standing = standings(_running_volumes(records, intervals), intervals.length)
+    figures = ("stands_through", "score", amount("volume"), amount("running_volume"))
+    standing = materialize(standing.select("symbol", "window_end", *figures))
     volume = F.when(F.col("steps") == 0, F.col("volume")).otherwise(0.0).alias("volume")
-    return with_rank(grid, "volume_rank", F.col("score"), ["window_end"]).select(
+    return ranked_standings(standing, _last_end(standing), intervals.length).select(
         "window_end", "symbol", volume, "running_volume", "volume_rank"
     )
 
@@ -61,17 +57,14 @@ def top_running_volume(
     records: DataFrame, intervals: Windows = INTERVALS, top: int = TOP
 ) -> DataFrame:
     """The ``top`` symbols by volume since the start, after every interval, empty ones included."""
-    running, last_end = _running_volumes(records, intervals)
-    return running_leaders(running, last_end, intervals.length, top).select(
-        "window_end", "volume_rank", "symbol", amount("running_volume")
-    )
+    return _leaders(records, intervals, top)[0]
 
 
 def top_volume_changes(
     records: DataFrame, intervals: Windows = INTERVALS, top: int = TOP
 ) -> DataFrame:
     """Each time a symbol enters, leaves or moves within :func:`top_running_volume`."""
-    running, last_end = _running_volumes(records, intervals)
+    leaders, last_end = _leaders(records, intervals, top)
     end, rank, no_rank = F.col("window_end"), F.col("volume_rank"), F.lit(None).cast("int")
 
     def entry(time: Column, old: Column, new: Column) -> Column:
@@ -82,8 +75,7 @@ def top_volume_changes(
     old, new = F.col("old_rank"), F.col("new_rank")
     kind = F.when(old.isNull(), "entered").when(new.isNull(), "left").otherwise("moved")
     return (
-        running_leaders(running, last_end, intervals.length, top)
-        .select("symbol", F.inline(F.array(now, afterwards)))
+        leaders.select("symbol", F.inline(F.array(now, afterwards)))
         .where(end <= last_end)
         .groupBy("window_end", "symbol")
         .agg(F.max(old).alias("old_rank"), F.max(new).alias("new_rank"))
@@ -133,14 +125,23 @@ def daily_rhythm(records: DataFrame) -> DataFrame:
 
 
 def _with_volume_share(rows: DataFrame, within: str) -> DataFrame:
-    summed = rows.withColumn("all_units", units("volume").total(Window.partitionBy(within)))
+    summed = rows.withColumn("all_units", units("volume").total(f"partition by {within}"))
     return summed.withColumn("volume_share", units("volume").ratio(units("all")))
 
 
-def _running_volumes(records: DataFrame, intervals: Windows) -> tuple[DataFrame, Column]:
-    """Running totals at each symbol's active intervals, and the end of the last interval of all."""
-    sums = materialize(volume_totals(records, intervals))
-    return with_running_volume(sums), sums.agg(F.max("window_end")).scalar()
+def _running_volumes(records: DataFrame, intervals: Windows) -> DataFrame:
+    return with_running_volume(volume_totals(records, intervals, together="symbol"))
+
+
+def _leaders(records: DataFrame, intervals: Windows, top: int) -> tuple[DataFrame, Column]:
+    """The running leaders and the last interval's end, from ``top`` stored rows per interval."""
+    standing = materialize(contenders(_running_volumes(records, intervals), intervals.length, top))
+    last_end = _last_end(standing)
+    return running_leaders(standing, last_end, intervals.length, top), last_end
+
+
+def _last_end(intervals: DataFrame) -> Column:
+    return intervals.agg(F.max("window_end")).scalar()
 
 
 @job

@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     # Spark removes the files behind a checkpointed DataFrame once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every column operation doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

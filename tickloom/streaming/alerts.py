@@ -103,12 +103,13 @@ class VolumeSurges(WindowJob):
         return closed.where(F.col("window_end") > horizon)
 
     def finish(self, closed: DataFrame, span: Span) -> DataFrame:
-        before = Window.partitionBy("symbol").orderBy("slot").rangeBetween(-self.lookback, -1)
+        before = f"""partition by symbol order by slot
+            range between {self.lookback} preceding and 1 preceding"""
         earlier, scaled = units("earlier"), units("scaled")
         compared = (
             closed.withColumn("slot", slot_number(F.col("window_end"), self.windows.length))
             .withColumn("earlier_units", units("volume").total(before))
-            .withColumn("earlier_count", F.count("*").over(before))
+            .withColumn("earlier_count", F.expr(f"count(*) over ({before})"))
             .where(F.col("earlier_count") >= self.min_intervals)
             .withColumn("scaled_units", (units("volume") * "earlier_count").column())
         )

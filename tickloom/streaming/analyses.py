@@ -22,6 +22,7 @@ from tickloom.functions.measures import (
 from tickloom.operators.picks import (
     TOP,
     average_closes,
+    contenders,
     profit_leaders,
     purchase_picks,
     running_leaders,
@@ -106,10 +107,8 @@ class TopRunningVolume(RunningVolumeJob, VolumeJob):
     schema = "window_end timestamp_ntz, volume_rank int, symbol string, running_volume double"
 
     def finish(self, closed: DataFrame, span: Span) -> DataFrame:
-        running = with_running_volume(closed)
-        return running_leaders(running, span.through, self.windows.length, self.top).select(
-            "window_end", "volume_rank", "symbol", amount("running_volume")
-        )
+        standing = contenders(with_running_volume(closed), self.windows.length, self.top)
+        return running_leaders(standing, span.through, self.windows.length, self.top)
 
     def report(self, output: DataFrame) -> DataFrame:
         return volume_report(output)

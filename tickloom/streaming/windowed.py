@@ -231,7 +231,8 @@ class WindowJob(StreamJob):
             .where(end.between(since + 1, through))
             .withColumns(bounds)
         )
-        return self.totals.merged(parts.repartition("window_end"), [*WINDOW, "symbol"])
+        together = "symbol" if self.carries else "window_end"
+        return self.totals.merged(parts, [*WINDOW, "symbol"], together)
 
 
 def _summary(batch: DataFrame) -> Row:
