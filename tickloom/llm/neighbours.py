@@ -205,15 +205,19 @@ def _routed(vectors: DataFrame, width: int, choose_lists) -> DataFrame:
 
 def _scan_lists(postings: pa.Table, probes: pa.Table, width: int, k: int) -> pa.Table:
     """Score each list of a tile against the queries that probe it."""
+    postings = postings.take(np.unique(postings["vec_id"].to_numpy(), return_index=True)[1])
     stored, queries = Vectors.of(postings, width), Vectors.of(probes, width)
-    holds, asks = _membership(postings), _membership(probes)
+    lists = [(np.flatnonzero(holds), stored.values[holds].T) for holds in _membership(postings)]
+    asks = _membership(probes)
     found = [Candidates(*np.empty((2, 0), np.int64), np.empty(0)).packed()]
     step = max(_SCORES_PER_MATRIX // max(len(postings), 1), 1)
     for first in range(0, len(probes) if len(postings) else 0, step):
         some = queries.take(slice(first, first + step))
         scores = np.full((len(some.ids), len(stored.ids)), -np.inf)
-        for members, askers in zip(holds, asks[:, first : first + step], strict=True):
-            scores[np.ix_(askers, members)] = some.values[askers] @ stored.values[members].T
+        for (members, values), asking in zip(lists, asks[:, first : first + step], strict=True):
+            askers = np.flatnonzero(asking)
+            cells = askers[:, None] * len(stored.ids) + members
+            scores.ravel()[cells] = some.values[askers] @ values
         found.append(shortlist(some, stored, scores, k).packed())
     return pa.Table.from_batches(found)
 

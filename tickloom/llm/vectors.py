@@ -19,8 +19,10 @@ _PAIRS_PER_STEP = 2**13
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` of the rows with an id and a finite vector other than zero."""
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    is_zero = F.forall("embedding", lambda value: value == 0)
+    least, greatest = F.array_min("embedding"), F.array_max("embedding")
+    # NaN is the greatest of all values, and a search that fails past a null gives null.
+    is_finite = (greatest < math.inf) & ~F.array_contains("embedding", -math.inf)
+    is_zero = (least == 0) & (greatest == 0)
     rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     return rows.where(F.col("vec_id").isNotNull() & is_finite & ~is_zero)
 
@@ -73,12 +75,12 @@ def shortlist(queries: Vectors, stored: Vectors, scores: np.ndarray, k: int) ->
     The rounding of a matrix product depends on where a vector stands in it. So all that come
     within that error of the best are scored again, in a way that gives equal vectors equal scores.
     """
-    scores[queries.ids[:, None] == stored.ids] = -np.inf
     sizes = np.abs(queries.values).sum(axis=1) * np.abs(stored.values).max()
     error = 4 * stored.values.shape[1] * np.finfo(float).eps * sizes
-    place = max(len(stored.ids) - k, 0)
-    floor = np.maximum(np.partition(scores, place, axis=1)[:, place] - error, np.finfo(float).min)
-    rows, columns = np.nonzero(scores >= floor[:, None])
+    floor = np.maximum(_reached_by(scores, k + 1) - error, np.finfo(float).min)
+    rows, columns = np.divmod(np.flatnonzero(scores >= floor[:, None]), scores.shape[1])
+    is_other = queries.ids[rows] != stored.ids[columns]
+    rows, columns = rows[is_other], columns[is_other]
     exact = np.empty(len(rows))
     for first in range(0, len(rows), _PAIRS_PER_STEP):
         pairs = slice(first, first + _PAIRS_PER_STEP)
@@ -86,6 +88,14 @@ def shortlist(queries: Vectors, stored: Vectors, scores: np.ndarray, k: int) ->
     return Candidates.best_of([Candidates(queries.ids[rows], stored.ids[columns], exact)], k)
 
 
+def _reached_by(scores: np.ndarray, count: int) -> np.ndarray:
+    """For each row a high score that ``count`` columns reach, from the maxima of their groups."""
+    width = max(scores.shape[1] // (4 * count), 1)
+    maxima = np.maximum.reduceat(scores, np.arange(0, scores.shape[1], width), axis=1)
+    place = max(maxima.shape[1] - count, 0)
+    return np.partition(maxima, place, axis=1)[:, place]
+
+
 def ranked(candidates: DataFrame, k: int) -> DataFrame:
     """Merge packed shortlists into ``query_id``, ``rank``, ``vec_id`` and ``score``."""
     by_query = candidates.repartition("query_id").sortWithinPartitions("query_id")
