@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import pack, run_offsets, unpack
 from tickloom.llm.corpus import text_or_empty
+from tickloom.session import shuffle_partitions
 
 BLOCK_BYTES = "spark.tickloom.textBlockBytes"
 
@@ -46,7 +47,7 @@ class Blocks:
         texts = texts.where(F.col("doc_id").isNotNull())
         size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
         needed = math.ceil(size / int(spark.conf.get(BLOCK_BYTES, str(_DEFAULT_BLOCK_BYTES))))
-        return cls(texts, max(needed, spark.sparkContext.defaultParallelism))
+        return cls(texts, max(needed, shuffle_partitions(spark)))
 
     def with_rows(
         self, rows: DataFrame, finish: Callable[[Block, pa.Table], pa.Table], schema: str
