@@ -26,11 +26,13 @@ def lookup_join(
 
 
 def _measured_bytes(flat: DataFrame) -> int:
-    """An upper estimate of the memory that a table without nested columns takes."""
+    """An upper estimate of the memory that a table of plain values and lists of longs takes."""
     size = F.lit(_BYTES_PER_FIELD * len(flat.columns)).cast("long")
     for name, kind in flat.dtypes:
-        if kind == "string":
+        if kind in ("string", "binary"):
             size += F.coalesce(F.octet_length(name), F.lit(0))
+        elif kind == "array<bigint>":
+            size += F.coalesce(F.array_size(name), F.lit(0)).cast("long") * _BYTES_PER_FIELD
     return flat.agg(F.sum(size)).first()[0] or 0
 
 

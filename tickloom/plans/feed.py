@@ -1,6 +1,6 @@
 """Health of the broker feed itself, whatever the payloads say."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.catalog import job
@@ -8,11 +8,14 @@ from tickloom.functions.clock import MINUTES, Windows, minutes
 from tickloom.functions.measures import named
 from tickloom.operators.sequences import with_earlier_max
 from tickloom.operators.windows import aggregate_windows, repeat_steps
-from tickloom.session import max_group_rows
+from tickloom.session import max_group_rows, shuffle_partitions
 from tickloom.sources.tables import read_messages
+from tickloom.storage import materialize
 
 PARTITION = ("topic", "partition_id")
 
+_BATCHES_PER_STRETCH = 1440
+
 
 def with_offset_block(records: DataFrame) -> DataFrame:
     """Cut each broker partition into blocks of as many offsets as one task may hold."""
@@ -32,16 +35,22 @@ def batch_load(records: DataFrame, batches: Windows = MINUTES) -> DataFrame:
         "partition_count": F.count("*"),
         "busiest_partition_rows": F.max("rows"),
     }
-    next_start = F.lead("window_start").over(Window.partitionBy("topic").orderBy("window_start"))
-    spans = (
-        partitions.groupBy("topic", "window_start")
-        .agg(*named(load))
-        .withColumn("through", F.coalesce(next_start - minutes(batches.slide), "window_start"))
+    loads = materialize(partitions.groupBy("topic", "window_start").agg(*named(load)))
+    # A topic's batches are laid out stretch by stretch, so its history is spread over many tasks.
+    start, last = F.col("window_start"), F.col("last_start")
+    stretch = _BATCHES_PER_STRETCH * batches.slide
+    topics = loads.groupBy("topic").agg(
+        F.min(start).alias("window_start"), F.max(start).alias("last_start")
+    )
+    stretches = repeat_steps(topics, "window_start", last, stretch).repartition(
+        shuffle_partitions(records.sparkSession), "topic", start
     )
-    return repeat_steps(spans, "window_start", F.col("through"), batches.slide).select(
+    through = F.least(last, start + minutes(stretch - batches.slide))
+    grid = repeat_steps(stretches, "window_start", through, batches.slide)
+    return grid.join(loads, ["topic", "window_start"], "left").select(
         "topic",
-        F.col("window_start").alias("batch_start"),
-        *(F.when(F.col("steps") == 0, F.col(name)).otherwise(0).alias(name) for name in load),
+        start.alias("batch_start"),
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in load),
     )
 
 

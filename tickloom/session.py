@@ -15,6 +15,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column operation doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A streaming job repeats its plans in every batch, and Spark would keep only 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
