@@ -6,6 +6,7 @@ import re
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, documents, edited, numbered, prose
+from tickloom.llm import jaccard
 from tickloom.llm.corpus import read_corpus
 from tickloom.llm.jaccard import drop_near_duplicates, jaccard_classes
 from tickloom.llm.queries import jaccard_components
@@ -61,6 +62,20 @@ def test_crowds_chains_and_odd_texts_are_exact_in_small_cells(spark, small_block
     assert as_tuples(jaccard_classes(docs, cell_sets=7)) == all_pairs_classes(rows, 5, 80)
 
 
+def test_a_close_crowd_gets_all_its_links_without_being_compared(spark, monkeypatch):
+    base, cell_pairs, compared = prose(0, 300), jaccard._cell_pairs, []
+
+    def counted(*arguments):
+        compared.append(cell_pairs(*arguments).count())
+        return cell_pairs(*arguments)
+
+    monkeypatch.setattr(jaccard, "_cell_pairs", counted)
+    rows = numbered([edited(base, seed, 1 + seed % 2) for seed in range(600)])
+    classes = jaccard_classes(documents(spark, rows), cell_sets=20)
+    assert as_tuples(classes) == all_pairs_classes(rows, 5, 80)
+    assert compared == [0]
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(0, 200)
     rows = [(5, text), (3, edited(text, 0, 1)), (9, text), (7, None), (8, None), (None, "lost")]

@@ -6,7 +6,9 @@ every filter together, so they form one *group*: pairs of groups are filtered, a
 their members expanded and verified.
 
 Groups travel in *cells* of bounded size, and one task handles one pair of cells. It returns link
-counts and a spanning forest, so even a crowd of near copies never becomes a row per pair.
+counts and a spanning forest, so even a crowd of near copies never becomes a row per pair. The
+sets that lie close to a crowd's centre form a *clique*: they are known to be linked with one
+another, so their links are counted without comparing them at all.
 """
 
 from collections.abc import Iterator
@@ -28,7 +30,9 @@ from tickloom.operators.components import smallest_connected
 from tickloom.operators.joins import lookup_join
 from tickloom.storage import Save, save_points
 
-_PROFILE = "doc_id long, size long, set_key binary, home long, prefix array<long>, shared binary"
+_PROFILE = (
+    "doc_id long, size long, set_key binary, home long, prefix array<long>, shared array<long>"
+)
 _LINKS = "set_id long, joined_to long, links long"
 _SHINGLES_PER_SET = 512
 _COLUMNS_PER_PRODUCT = 2048
@@ -65,8 +69,11 @@ def jaccard_classes(
             F.min("doc_id").alias("set_id"), F.count("*").alias("copies")
         )
     )
-    cells = save(_cells(sets, linkable, cell_sets))
-    links = save(_cell_pairs(cells, least).mapInArrow(partial(_verified_links, least), _LINKS))
+    contents = linkable.select(F.col("doc_id").alias("set_id"), "prefix", "shared")
+    cliques = save(_cliques(sets, contents, least, cell_sets, save))
+    cells = save(_cells(sets.join(cliques.drop("copies"), "set_id", "left"), contents, cell_sets))
+    verified = _cell_pairs(cells, least).mapInArrow(partial(_verified_links, least), _LINKS)
+    links = save(verified.unionByName(_clique_links(cliques)))
     documents = profiles.select("doc_id", "size", "set_key")
     classes = _classes(sets, links, save)
     return lookup_join(documents, classes, ["set_key"], "doc_id", "left").select(
@@ -114,7 +121,7 @@ def _profiles(least: Fraction, block: Block, sets: Hashes, magnitudes: np.ndarra
             hashes, counts = sets.keys[span][is_shared].view(np.int64), magnitudes[span][is_shared]
             rarest = np.argsort(counts, kind="stable")[: prefix_sizes[row]]
             homes[row] = hashes[rarest[counts[rarest].argmax()]]
-            prefixes[row], shared[row] = hashes[rarest], hashes.tobytes()
+            prefixes[row], shared[row] = hashes[rarest], hashes
     return pa.table(
         {
             "doc_id": block.doc_ids,
@@ -122,28 +129,75 @@ def _profiles(least: Fraction, block: Block, sets: Hashes, magnitudes: np.ndarra
             "set_key": pa.array(keys, pa.binary()),
             "home": pa.array(homes, pa.int64()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-            "shared": pa.array(shared, pa.binary()),
+            "shared": pa.array(shared, pa.list_(pa.int64())),
         }
     )
 
 
-def _cells(sets: DataFrame, profiles: DataFrame, cell_sets: int) -> DataFrame:
-    """Gather the groups of each home in a cell, or in several where the home is crowded."""
+def _with_parts(sets: DataFrame, cell_sets: int) -> DataFrame:
+    """Add the number of ``parts`` into which a crowded home is split, and each set's ``part``."""
     load = F.sum(F.greatest(F.col("size") / _SHINGLES_PER_SET, F.lit(1.0)))
     homes = sets.groupBy("home").agg(F.ceil(load / cell_sets).alias("parts"))
     placed = lookup_join(sets, homes.where(F.col("parts") > 1), ["home"], "set_id", "left")
-    part = F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1)))
-    contents = profiles.select(F.col("doc_id").alias("set_id"), "prefix", "shared")
-    members = placed.withColumn("cell", F.xxhash64("home", part)).join(contents, "set_id")
+    return placed.withColumn("part", F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1))))
+
+
+def _cliques(
+    sets: DataFrame, contents: DataFrame, least: Fraction, cell_sets: int, save: Save
+) -> DataFrame:
+    """The sets that belong to a ``clique``, with their numbers of copies.
+
+    The centre ``c`` of a crowded home has the shingles that most sets of one of its parts hold. Two
+    sets have at least ``|x & c| + |y & c| - |c|`` shingles in common. So if each would reach the
+    threshold by that bound with a set like itself, they reach it with each other.
+    """
+    sample = _with_parts(sets, cell_sets).where("parts > 1 and part = 0").join(contents, "set_id")
+    centres = save(
+        sample.withColumn("sampled", F.count("*").over(Window.partitionBy("home")))
+        .withColumn("held", F.explode("shared"))
+        .groupBy(F.col("home").alias("clique"), "parts", "sampled", "held")
+        .count()
+        .where(2 * F.col("count") > F.col("sampled"))
+        .groupBy("clique", "parts")
+        .agg(F.collect_list("held").alias("centre"))
+    )
+    # A near copy that lacks the crowd's home has another shingle of the centre as its own.
+    claims = (
+        centres.withColumn("home", F.explode("centre"))
+        .groupBy("home")
+        .agg(F.max(F.struct("parts", "clique"))["clique"].alias("clique"))
+    )
+    near = lookup_join(sets, claims, ["home"], "set_id").join(contents, "set_id")
+    common = 2 * F.size(F.array_intersect("shared", "centre")).cast("long") - F.size("centre")
+    return (
+        lookup_join(near, centres, ["clique"], "set_id")
+        .where(_reaches(least, common, F.col("size"), F.col("size")))
+        .select("set_id", "copies", "clique")
+    )
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    whole = cliques.groupBy("clique").agg(
+        F.min("set_id").alias("joined_to"), F.sum("copies").alias("documents")
+    )
+    links = (F.col("documents") - F.col("copies")).alias("links")
+    return lookup_join(cliques, whole, ["clique"], "set_id").select("set_id", "joined_to", links)
+
+
+def _cells(sets: DataFrame, contents: DataFrame, cell_sets: int) -> DataFrame:
+    """Gather the groups of each clique or other home in a cell, or in several if it is crowded."""
+    home = F.when(F.col("clique").isNull(), F.col("home")).otherwise(F.xxhash64("clique"))
+    placed = _with_parts(sets.withColumn("home", home), cell_sets)
+    members = placed.withColumn("cell", F.xxhash64("home", "part")).join(contents, "set_id")
     groups = (
         members.repartition("cell")
-        .groupBy("cell", "size", "prefix")
+        .groupBy("cell", "clique", "size", "prefix")
         .agg(
-            F.max(F.octet_length("shared") / 8).cast("long").alias("most_common"),
+            F.max(F.size("shared")).cast("long").alias("most_common"),
             F.collect_list(F.struct("set_id", "copies", "shared")).alias("members"),
         )
     )
-    return groups.groupBy("cell").agg(
+    return groups.groupBy("cell", "clique").agg(
         F.collect_list(F.struct("size", "most_common", "prefix", "members")).alias("groups"),
         F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("shingles"),
         F.sum(F.size("members")).alias("sets"),
@@ -153,20 +207,29 @@ def _cells(sets: DataFrame, profiles: DataFrame, cell_sets: int) -> DataFrame:
 
 
 def _cell_pairs(cells: DataFrame, least: Fraction) -> DataFrame:
-    """The groups of two cells that share a prefix shingle, or of one cell with itself."""
-    postings = cells.select("cell", "size", "most_common", F.explode("shingles").alias("shingle"))
-    others = postings.toDF("other", "other_size", "other_common", "shingle")
+    """The groups of two cells that share a prefix shingle, or of one cell with itself.
+
+    A cell first finds the other *units* on each of its shingles. All cells of a clique are one
+    unit, so they never meet.
+    """
+    unit, shingle = F.coalesce("clique", "cell").alias("unit"), F.explode("shingles")
+    postings = cells.select("cell", unit, "size", "most_common", shingle.alias("shingle"))
+    units = postings.groupBy("shingle", F.col("unit").alias("other_unit")).agg(
+        F.min("size").alias("other_size"), F.max("most_common").alias("other_common")
+    )
+    others = postings.select("cell", "unit", "shingle").toDF("other", "other_unit", "shingle")
     common = F.least("most_common", "other_common")
     pairs = (
-        postings.join(others, "shingle")
-        .where(F.col("cell") < F.col("other"))
+        postings.join(units, "shingle")
+        .where(F.col("unit") < F.col("other_unit"))
         .where(_reaches(least, common, F.col("size"), F.col("other_size")))
+        .join(others, ["shingle", "other_unit"])
         .select("cell", "other")
         .distinct()
     )
     contents = cells.select("cell", "groups")
     between = pairs.join(contents, "cell").join(contents.toDF("other", "other_groups"), "other")
-    within = cells.where(F.col("sets") > 1).select("groups")
+    within = cells.where((F.col("sets") > 1) & F.col("clique").isNull()).select("groups")
     return between.select("groups", "other_groups").unionByName(within, allowMissingColumns=True)
 
 
@@ -182,7 +245,7 @@ class _Members(NamedTuple):
     group: np.ndarray
     set_id: np.ndarray
     copies: np.ndarray
-    shingles: list[np.ndarray]
+    shingles: np.ndarray
 
 
 def _link_cells(least: Fraction, left: pa.Array, other: pa.Array | None) -> Iterator[np.ndarray]:
@@ -213,7 +276,7 @@ def _expand(groups: pa.Array, chosen: np.ndarray) -> _Members:
         np.repeat(np.flatnonzero(chosen), lists.value_lengths().to_numpy()),
         members.field("set_id").to_numpy(),
         members.field("copies").to_numpy(),
-        [np.frombuffer(shared.as_buffer(), np.int64) for shared in members.field("shared")],
+        members.field("shared").to_numpy(zero_copy_only=False),
     )
 
 
