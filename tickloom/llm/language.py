@@ -153,7 +153,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(
-    docs: DataFrame, model: LanguageModel, min_score: float = 0.9, max_bits_per_byte: float = 8.0
+    docs: DataFrame, model: LanguageModel, min_score: float = 2 / 3, max_bits_per_byte: float = 8.0
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, whose text is clearly in one of the model's languages.
 
