@@ -17,6 +17,11 @@ def is_finite(value: Column) -> Column:
     return (value > -math.inf) & (value < math.inf)
 
 
+def finite_sql(value: str) -> str:
+    """:func:`is_finite` as SQL, which is much quicker to build than a tree of columns."""
+    return f"{value} > double('-inf') and {value} < double('inf')"
+
+
 def finite_or_null(value: Column) -> Column:
     """``value`` where it is finite."""
     return F.when(is_finite(value), value)

@@ -152,7 +152,8 @@ class Exact:
         plain = f"try_divide({_scaled('digits', '-8')}, {count})"
         # A sum may be too large for a double although the mean is not.
         detour = f"try_divide({_scaled('digits', '-28')}, {count}) * 1e20"
-        large = _let("digits", _text(self._limbs), f"if(abs({plain}) < 'inf', {plain}, {detour})")
+        is_finite = f"abs({plain}) < double('inf')"
+        large = _let("digits", _text(self._limbs), f"if({is_finite}, {plain}, {detour})")
         return F.expr(self._either(f"try_divide({self._double}, {count} * 1e8)", large))
 
     def ratio(self, divisor: "Exact", decimals: int = 0) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.amounts import SMALLEST_AMOUNT, finite_or_null, is_finite
+from tickloom.functions.amounts import SMALLEST_AMOUNT, finite_sql
 from tickloom.functions.clock import parse_tick_time
 from tickloom.operators.projection import with_columns_once
 from tickloom.sources.tables import PRICE_FIELDS
@@ -18,8 +18,10 @@ def stored(field: str) -> Column:
 
 def flatten(records: DataFrame) -> DataFrame:
     """Add each price field as a column: null unless finite, and volume without its sign."""
-    fields = {field: finite_or_null(stored(field)) for field in PRICE_FIELDS}
-    return records.withColumns({**fields, "volume": F.abs(fields["volume"])})
+    values = {field: f"price_data.{field}" for field in PRICE_FIELDS}
+    cleaned = {field: f"if({finite_sql(value)}, {value}, null)" for field, value in values.items()}
+    cleaned["volume"] = f"abs({cleaned['volume']})"
+    return records.withColumns({field: F.expr(value) for field, value in cleaned.items()})
 
 
 def is_usable(*finite: str, positive: Sequence[str] = (), exact: bool = False) -> Column:
@@ -28,12 +30,10 @@ def is_usable(*finite: str, positive: Sequence[str] = (), exact: bool = False) -
     With ``exact`` the fields are meant for exact sums: positive then means positive at 8 decimals.
     All tests are plain comparisons of stored fields, so they reach the Parquet scan.
     """
-    condition = F.col("symbol").isNotNull()
-    for field in (*finite, *positive):
-        condition &= is_finite(stored(field))
-    for field in positive:
-        condition &= stored(field) >= SMALLEST_AMOUNT if exact else stored(field) > 0
-    return condition
+    above_zero = f">= {SMALLEST_AMOUNT}" if exact else "> 0"
+    conditions = [finite_sql(f"price_data.{field}") for field in (*finite, *positive)]
+    conditions += [f"price_data.{field} {above_zero}" for field in positive]
+    return F.expr(" and ".join(["symbol is not null", *conditions]))
 
 
 def usable_ticks(
