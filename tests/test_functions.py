@@ -44,7 +44,7 @@ def test_sums_are_exact_at_eight_decimals(spark, values):
     values = values + HALF_WAY
     rows = [*enumerate(values), *((-1, value) for value in [*values, None])]
     rows, sums = spark.createDataFrame(rows, "place int, value double"), totals("value")
-    merged = sums.merged(sums.parts(rows, ["place"]), ["place"])
+    merged = sums.merged(sums.parts(rows, ["place"]), ["place"], "place")
     found = dict(merged.select("place", units("value").text()).collect())
     expected = {-1: sum(map(exact, values)), **dict(enumerate(map(exact, values)))}
     assert {place: Fraction(int(text), 10**8) for place, text in found.items()} == expected

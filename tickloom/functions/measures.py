@@ -72,7 +72,7 @@ class Totals:
             .agg(F.expr("count(*) as tick_count"), *sums, *named(others))
         )
 
-    def merged(self, parts: DataFrame, keys: Sequence[str], together: str = "symbol") -> DataFrame:
+    def merged(self, parts: DataFrame, keys: Sequence[str], together: str) -> DataFrame:
         """One row of totals for each group of ``parts``, partitioned by the key ``together``.
 
         The number of partitions is stated, because Spark would merge them by their few bytes and
@@ -96,7 +96,7 @@ def _odd_units(name: str) -> str:
 
 
 def _product(left: Sequence[str], right: Sequence[str]) -> list[str]:
-    """The limbs of a product by long multiplication, with one round of carries."""
+    """The limbs of a product by long multiplication, carried once."""
     columns = [
         " + ".join(f"{left[i]} * {right[place - i]}" for i in range(3) if 0 <= place - i < 3)
         for place in range(5)

@@ -46,7 +46,8 @@ def continue_running_volume(
     new_ticks = lookup_join(ticks, openings.drop("total_volume"), ["symbol"], "tick_id", "left")
     new_ticks = new_ticks.where(saved_at.isNull() | (F.col("arrived_at") >= saved_at))
     figures = totals("volume", **in_two_steps(F.max, last_arrival="arrived_at"))
-    added = figures.merged(figures.parts(new_ticks, ["symbol", HOURS.of("arrived_at")]), ["symbol"])
+    hours = figures.parts(new_ticks, ["symbol", HOURS.of("arrived_at")])
+    added = figures.merged(hours, ["symbol"], "symbol")
 
     volumes = ("opening_volume", "added_volume", "running_volume")
     sums = materialize(
@@ -72,7 +73,7 @@ def daily_summary(records: DataFrame) -> DataFrame:
     ends = of_first_tick(first_open="open") | of_last_tick(last_close="close")
     sums, day = totals(*CORE_FIELDS, **ends), ["trade_date", "symbol"]
     ticks = usable_ticks(records, *CORE_FIELDS).withColumn("trade_date", F.to_date("arrived_at"))
-    return sums.merged(sums.parts(ticks, [*day, F.hour("arrived_at")]), day).select(
+    return sums.merged(sums.parts(ticks, [*day, F.hour("arrived_at")]), day, "symbol").select(
         *day,
         "tick_count",
         *(rounded(F.col(name)).alias(name) for name in ("first_open", "last_close")),

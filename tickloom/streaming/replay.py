@@ -68,11 +68,14 @@ class Replay:
         notes = Notes(self.spark, self.folder)
         begun = notes.read_all()
         lead_in = _LeadIn(*begun[0]) if begun else self._lead_in(runs)
+        backlog = self._unplayed(lead_in)
         for run in range(max(begun, default=0), len(lead_in.cuts) + 1):
             if run not in begun:
                 notes.write(lead_in, run)
             rows = reduce(DataFrame.unionByName, self._sources(lead_in, run))
-            yield Feed(rows, bounded=True, backlog=self._backlog(lead_in))
+            played = self.played() if backlog else set()
+            backlog = {origin: minute for origin, minute in backlog.items() if origin not in played}
+            yield Feed(rows, bounded=True, backlog=backlog)
 
     def _lead_in(self, runs: int) -> _LeadIn:
         head = runs > 1 and self._stored().select(file_key(), "_metadata.file_name").first()
@@ -98,13 +101,12 @@ class Replay:
             own = lead_in.run().eqNullSafe(None if is_last else number)
             yield rows.where(own).select("*", lead_in.origin())
 
-    def _backlog(self, lead_in: _LeadIn) -> dict[int, int]:
+    def _unplayed(self, lead_in: _LeadIn) -> dict[int, int]:
+        """The earliest arrival in each piece of the files that have not been read to their end."""
         if self.played is None:
             return {}
-        played = self.played()
-        pieces = without_files(self._stored(), played).groupBy(lead_in.origin())
-        earliest = pieces.agg(epoch_minute(F.min("arrived_at"))).collect()
-        return {origin: minute for origin, minute in earliest if origin not in played}
+        pieces = without_files(self._stored(), self.played()).groupBy(lead_in.origin())
+        return dict(pieces.agg(epoch_minute(F.min("arrived_at"))).collect())
 
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[self.table]).parquet(self.path)
