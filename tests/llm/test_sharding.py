@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
+from tickloom.llm import sharding
 from tickloom.llm.corpus import read_corpus
 from tickloom.llm.queries import ring_shards
 from tickloom.llm.sharding import assign_shards, capacities, ring_nodes
+from tickloom.operators.sequences import range_blocks
+from tickloom.session import MAX_GROUP_ROWS, using_settings
 
 
 def shards_of(spark, count: int, **options) -> dict:
@@ -47,6 +50,22 @@ def test_the_sample_is_balanced_and_no_python_runs_on_the_executors(spark, sampl
     assert not [word for word in ("Python", "Arrow", "RDD", "SinglePartition") if word in plan]
 
 
+def test_crowded_keys_are_sorted_across_tasks_into_the_same_slots(spark, monkeypatch):
+    rows = [(at, "plain") for at in range(1000)] + [(None, str(at)) for at in range(1000)]
+    docs, loads = documents(spark, rows + [(7, "the same row")] * 1000), []
+
+    def measured(*arguments):
+        blocked = range_blocks(*arguments)
+        loads.extend(row["count"] for row in blocked.groupBy("block").count().collect())
+        return blocked
+
+    monkeypatch.setattr(sharding, "range_blocks", measured)
+    expected = Counter(assign_shards(docs).collect())
+    with using_settings(spark, {MAX_GROUP_ROWS: "200"}):
+        assert Counter(assign_shards(docs).collect()) == expected
+    assert 2000 < sum(loads) < 2020 and max(loads) < 400
+
+
 def test_odd_and_repeated_rows_each_get_a_slot(spark):
     rows = [*enumerate([*ODD_TEXTS, prose(0, 50_000)]), (None, "no id"), (1, "other")] * 2
     docs = documents(spark, rows)

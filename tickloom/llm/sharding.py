@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import carried
-from tickloom.session import shuffle_partitions
+from tickloom.operators.sequences import range_blocks, with_running_sum
+from tickloom.session import max_group_rows, shuffle_partitions
+from tickloom.storage import materialize
 
 _RING_START = -(2**63)
 _SECTORS_PER_PARTITION = 8
@@ -72,7 +74,8 @@ def assign_shards(
 
     All columns are kept, but for any named ``shard`` or ``slot``. Texts play no part in the
     choice, so copies are spread like all other documents. Null is a key like any other, and rows
-    that repeat a key each get a slot of their own, in the order of their contents' hashes.
+    that repeat a key each get a slot of their own, in the order of their contents' hashes. Even a
+    key that most rows share is never left to one task.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("A ring needs shards and virtual nodes, and no negative slack.")
@@ -92,10 +95,8 @@ def assign_shards(
     room = capacities(sum(counts.values()), shards, slack)
     shares = list(_walk(segments, counts, [shard for _, shard in nodes], room))
 
-    contents = F.xxhash64(F.col("row").cast("string"))
-    clockwise = Window.partitionBy("segment").orderBy("place", contents)
     return (
-        located.withColumn("rank", F.row_number().over(clockwise) - 1)
+        _ranked(located, counts)
         .join(_broadcast_table(spark, shares, _Share._fields), "segment")
         .where((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("stop")))
         .select(
@@ -106,6 +107,29 @@ def assign_shards(
     )
 
 
+def _ranked(located: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """Each ``row`` with its ``segment`` and its clockwise ``rank`` there, from 0.
+
+    A segment with more rows than a task may hold is sorted across tasks, to the same ranks.
+    """
+    limit = max_group_rows(located.sparkSession)
+    crowded = {segment: count for segment, count in counts.items() if count > limit}
+    is_crowded = F.col("segment").isin(list(crowded))
+    rows = located.withColumn("contents", F.xxhash64(F.col("row").cast("string")))
+    clockwise, columns = ["place", "contents"], ["row", "segment", "number - 1 as rank"]
+    number = F.row_number().over(Window.partitionBy("segment").orderBy(*clockwise))
+    ranked = rows.where(~is_crowded).withColumn("number", number).selectExpr(*columns)
+    if not crowded:
+        return ranked
+
+    # Equal rows are told apart by a number, which is stored so that a repeated task finds it again.
+    copies = materialize(rows.where(is_crowded).withColumn("copy", F.monotonically_increasing_id()))
+    order = [*clockwise, "copy"]
+    blocked = range_blocks(copies, ["segment"], order, sum(crowded.values()))
+    numbered = with_running_sum(blocked, "number", F.lit(1), ["segment"], order)
+    return ranked.unionByName(numbered.selectExpr(*columns))
+
+
 def _segments(places: Sequence[int], sector_bits: int) -> Iterator[_Segment]:
     """Cut the ring at every node, and into equal sectors that make finding a segment a join."""
     width = 1 << sector_bits
