@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tickloom.llm.blocks import BLOCK_BYTES
+from tickloom.llm.blocks import BLOCK_BYTES, MAX_FAN_IN
 from tickloom.session import using_settings
 
 
@@ -15,6 +15,6 @@ def sample_corpus() -> str:
 
 @pytest.fixture
 def small_blocks(spark):
-    """Blocks so small that a few documents fill many of them."""
-    with using_settings(spark, {BLOCK_BYTES: "20000"}):
+    """Blocks so small that a few documents fill many of them, which then work in teams."""
+    with using_settings(spark, {BLOCK_BYTES: "20000", MAX_FAN_IN: "4"}):
         yield

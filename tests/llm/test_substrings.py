@@ -11,10 +11,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.texts import ODD_TEXTS, documents, edited, numbered, prose
+from tickloom.llm.blocks import MAX_FAN_IN
 from tickloom.llm.corpus import read_corpus
 from tickloom.llm.loser_tree import merge_runs
 from tickloom.llm.queries import substring_dedup
 from tickloom.llm.substrings import remove_repeated_substrings
+from tickloom.session import using_settings
 
 
 def by_all_windows(rows, length: int) -> list[tuple]:
@@ -76,6 +78,16 @@ def test_odd_and_periodic_texts_are_exact_whatever_is_hot(spark, small_blocks, l
     assert actual == by_all_windows(rows, length)
 
 
+@pytest.mark.parametrize("fan_in", ["4", "1000"])
+def test_a_passage_in_every_block_stays_once_with_or_without_teams(spark, small_blocks, fan_in):
+    passage = prose(0, 60)
+    rows = numbered([f"{prose(at, 99)} {edited(passage, at, at % 3)} {at}" for at in range(1, 500)])
+    with using_settings(spark, {MAX_FAN_IN: fan_in}):
+        found = remove_repeated_substrings(documents(spark, rows), hot_count=8).collect()
+    actual = sorted((r.doc_id, r.n_bytes, list(map(tuple, r.removed)), r.kept) for r in found)
+    assert actual == by_all_windows(rows, 100)
+
+
 def test_tables_without_repeats_or_rows_stay_as_they_are(spark):
     assert remove_repeated_substrings(documents(spark, [])).collect() == []
     (row,) = remove_repeated_substrings(documents(spark, [(1, prose(0, 99))])).collect()

@@ -10,13 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import pack, run_offsets, unpack
+from tickloom.llm.arrays import run_offsets
 from tickloom.llm.corpus import text_or_empty
+from tickloom.llm.counting import key_magnitudes, magnitudes_of
 from tickloom.session import shuffle_partitions
 
 BLOCK_BYTES = "spark.tickloom.textBlockBytes"
+MAX_FAN_IN = "spark.tickloom.maxFanIn"
 
 _DEFAULT_BLOCK_BYTES = 4 * 2**20
+_DEFAULT_FAN_IN = 2**14
 _BYTES_PER_ROW = 16
 
 
@@ -49,6 +52,15 @@ class Blocks:
         needed = math.ceil(size / int(spark.conf.get(BLOCK_BYTES, str(_DEFAULT_BLOCK_BYTES))))
         return cls(texts, max(needed, shuffle_partitions(spark)))
 
+    @property
+    def teams(self) -> int:
+        """In how many teams the blocks reduce what they have in common before they all meet.
+
+        There is one team as long as a task can hear from every block: ``spark.tickloom.maxFanIn``.
+        """
+        fan_in = int(self.texts.sparkSession.conf.get(MAX_FAN_IN, str(_DEFAULT_FAN_IN)))
+        return 1 if self.count <= fan_in else math.isqrt(self.count)
+
     def with_rows(
         self, rows: DataFrame, finish: Callable[[Block, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
@@ -68,27 +80,19 @@ class Blocks:
         block, that extract, and for each key the magnitude of its count: 1 for once, 2 for two or
         three times, 3 for four to seven times and so on.
 
-        A block sends each key once, so even the most frequent key costs one entry per block. Only
-        a key's bucket and 32 more bits travel. Keys that agree in those share a count, so a count
-        may be too high but never too low, and it is the same wherever the key occurs.
+        A count may be too high but never too low, and it is the same wherever the key occurs.
         """
-        buckets = self.count
 
         def resume(texts: pa.Table, answers: pa.Table) -> pa.Table:
             block = _block(texts)
             found = extract(block)
-            magnitudes, _ = unpack(answers.sort_by("bucket")["magnitudes"])
-            return finish(block, found, magnitudes[np.unique(found.keys, return_inverse=True)[1]])
-
-        requests = self._grouped(self.texts).applyInArrow(
-            lambda texts: _requests(texts["block"][0], extract(_block(texts)).keys, buckets),
-            "block int, bucket int, keys binary, counts binary",
-        )
-        answers = requests.groupBy("bucket").applyInArrow(
-            _answers, "block int, bucket int, magnitudes binary"
-        )
-        both = self._grouped(self.texts).cogroup(answers.groupBy("block"))
-        return both.applyInArrow(resume, schema)
+            return finish(block, found, magnitudes_of(found.keys, answers))
+
+        def keys_of(texts: pa.Table) -> np.ndarray:
+            return extract(_block(texts)).keys
+
+        answers = key_magnitudes(self._grouped(self.texts), keys_of, self.count, self.teams)
+        return self._grouped(self.texts).cogroup(answers).applyInArrow(resume, schema)
 
     def _grouped(self, rows: DataFrame):
         block = F.pmod(F.xxhash64("doc_id"), F.lit(self.count)).cast("int")
@@ -100,26 +104,3 @@ def _block(texts: pa.Table) -> Block:
     doc_ids = ordered["doc_id"].to_numpy()
     firsts = run_offsets(doc_ids)[:-1]
     return Block(doc_ids[firsts], ordered["text"].take(firsts).combine_chunks())
-
-
-def _requests(block: pa.Scalar, keys: np.ndarray, buckets: int) -> pa.Table:
-    keys, counts = np.unique(keys, return_counts=True)
-    bucket = ((keys >> 32) * buckets >> 32).astype(np.int32)
-    offsets = run_offsets(bucket)
-    return pa.table(
-        {
-            "block": pa.repeat(block, len(offsets) - 1),
-            "bucket": bucket[offsets[:-1]],
-            "keys": pack(keys.astype(np.uint32), offsets),
-            "counts": pack(counts.astype(np.uint32), offsets),
-        }
-    )
-
-
-def _answers(requests: pa.Table) -> pa.Table:
-    keys, offsets = unpack(requests["keys"], np.uint32)
-    counts, _ = unpack(requests["counts"], np.uint32)
-    _, slots = np.unique(keys, return_inverse=True)
-    magnitudes = np.frexp(np.bincount(slots, counts))[1].astype(np.uint8)
-    addresses = requests.select(["block", "bucket"])
-    return addresses.append_column("magnitudes", pack(magnitudes[slots], offsets))

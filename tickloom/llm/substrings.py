@@ -38,8 +38,8 @@ def remove_repeated_substrings(
     ``removed`` spans and the ``kept`` bytes, which are binary since a cut may split a character.
 
     Suffixes with the same anchor meet in one merger, unless the anchor occurs about ``hot_count``
-    times or more. Those are spread by their whole piece, and the different pieces that remain are
-    merged once more, window by window. The result does not depend on ``hot_count``.
+    times or more. Those are spread by their whole piece and their block's team, and the pieces that
+    remain are merged once more, window by window. The result does not depend on ``hot_count``.
 
     A null text is empty, and texts shorter than ``length`` stay whole. Rows without ``doc_id`` are
     left out, rows that repeat one count as a single document, and other columns are ignored.
@@ -56,7 +56,7 @@ def remove_repeated_substrings(
 
     runs = blocks.with_counts(
         lambda block: cut_pieces(*unpack(block.texts), length, anchor_bytes),
-        partial(_block_runs, mergers, hot_count),
+        partial(_block_runs, mergers, blocks.teams, hot_count),
         RUN_SCHEMA,
     )
     findings = save_points(docs.sparkSession, "repeated-substrings")(merged(runs))
@@ -67,14 +67,16 @@ def remove_repeated_substrings(
 
 
 def _block_runs(
-    mergers: int, hot_count: int, block: Block, pieces: Pieces, magnitudes: np.ndarray
+    mergers: int, teams: int, hot_count: int, block: Block, pieces: Pieces, magnitudes: np.ndarray
 ) -> pa.Table:
     """The runs of a block. Pieces with a hot anchor go to mergers numbered from ``mergers`` on."""
     data, offsets = unpack(block.texts)
     pieces, magnitudes = pieces.take(magnitudes > 1), magnitudes[magnitudes > 1]
     merger = (pieces.keys % np.uint64(mergers)).astype(np.int64)
+    team = zlib.crc32(block.doc_ids) % teams
     for row in np.flatnonzero(magnitudes >= hot_count.bit_length()):
-        merger[row] = mergers + zlib.crc32(data[pieces.start[row] : pieces.stop[row]]) % mergers
+        piece = data[pieces.start[row] : pieces.stop[row]]
+        merger[row] = mergers + zlib.crc32(piece, team) % mergers
     text = np.searchsorted(offsets, pieces.anchor, "right") - 1
     return _runs(data, pieces, block.doc_ids[text], pieces.anchor - offsets[text], merger)
 
