@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, documents, prose
-from tickloom.llm import qgrams
+from tickloom.llm import decontamination, qgrams
 from tickloom.llm.corpus import read_corpus
 from tickloom.llm.decontamination import benchmark_matches, contamination, decontaminate
 from tickloom.llm.qgrams import PassageIndex, normalised
@@ -83,7 +83,7 @@ def test_edited_recased_and_partial_quotes_go_and_all_else_stays(spark, small_ta
     ]
     clean = list(enumerate([*ODD_TEXTS, short[:40], long_item[:90], prose(6, 500)], 10))
     docs, benchmark = documents(spark, (leaking + clean) * 2), documents(spark, items, BENCHMARK)
-    kept = decontaminate(docs, benchmark, block_chars=500)
+    kept = decontaminate(docs, benchmark, block_passages=8)
     assert kept.dtypes == docs.dtypes
     assert sorted(row[:2] for row in kept.collect()) == sorted(clean * 2)
     flags = {row.doc_id: row[1:] for row in contamination(docs, benchmark).collect()}
@@ -91,6 +91,22 @@ def test_edited_recased_and_partial_quotes_go_and_all_else_stays(spark, small_ta
     assert flags[None][0] and 0 < flags[2][3] <= 5 and flags[10] == (False, 0, None, None)
 
 
+def test_a_long_item_is_split_over_blocks_and_a_shared_passage_indexed_once(spark, monkeypatch):
+    shared, long_item, indexed = prose(0, 15), prose(1, 400).replace(" ", "")[: 64 * 12], []
+
+    def measured(passages, error_rate):
+        indexed.append(len(passages))
+        return PassageIndex(passages, error_rate)
+
+    monkeypatch.setattr(decontamination, "PassageIndex", measured)
+    benchmark = documents(spark, list(enumerate([*[shared] * 300, long_item])), BENCHMARK)
+    docs = documents(spark, [(1, shared), (2, long_item), (3, prose(2, 99))])
+    found = sorted(map(tuple, benchmark_matches(docs, benchmark, block_passages=6).collect()))
+    assert indexed == [6, 6]
+    assert found[:300] == [(1, item, 0, len(shared), 0) for item in range(300)]
+    assert found[300:] == [(2, 300, 64 * number, 128, 0) for number in range(11)]
+
+
 def test_empty_tables_have_no_matches(spark):
     rows = [(1, prose(0, 30))]
     for docs, items in ((rows, []), ([], rows)):

@@ -1,6 +1,5 @@
 """Finding and removing the documents that quote a benchmark, even with small edits."""
 
-import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -8,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from tickloom.llm.arrays import slices_by_size
 from tickloom.llm.corpus import carried, text_or_empty
@@ -15,7 +15,8 @@ from tickloom.llm.qgrams import PassageIndex, normalised
 from tickloom.operators.joins import lookup_join
 from tickloom.storage import save_points
 
-_MATCHES = "doc_id long, item_id long, passage_start int, passage_chars int, edits int"
+_PASSAGES = "item_id long, passage_start int, passage_chars int, digest binary, chars binary"
+_FINDS = "doc_id long, digest binary, edits int"
 _SLICE_BYTES = 2**21
 
 
@@ -25,7 +26,7 @@ def benchmark_matches(
     passage_chars: int = 128,
     error_rate: float = 0.1,
     min_chars: int = 20,
-    block_chars: int = 1_000_000,
+    block_passages: int = 2**14,
 ) -> DataFrame:
     """Every passage of the benchmark that a document holds, with the fewest edits it takes.
 
@@ -34,8 +35,9 @@ def benchmark_matches(
     item is one passage. A passage matches a stretch of a document that differs from it by at most
     ``error_rate`` insertions, deletions and substitutions per character of the passage.
 
-    The benchmark is indexed in blocks of about ``block_chars`` characters, which bounds what the
-    executors are sent, and the corpus is scanned once for each block without being shuffled.
+    A passage that many items share is searched for once. The different passages are indexed in
+    blocks of at most ``block_passages``, which bounds what the executors are sent however long an
+    item is, and the corpus is scanned once for each block without being shuffled.
 
     The columns are ``doc_id``, ``item_id``, ``passage_start``, ``passage_chars`` and ``edits``.
     Null and empty texts match nothing, and neither do items of under ``min_chars`` characters,
@@ -43,21 +45,23 @@ def benchmark_matches(
     """
     if not (0 <= error_rate < 0.5 and 1 <= min_chars <= passage_chars):
         raise ValueError("Passages need at least min_chars characters, and under half may differ.")
+    if block_passages < 1:
+        raise ValueError("A block needs room for at least one passage.")
     spark = docs.sparkSession
     save = save_points(spark, "benchmark-matches")
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty()).toDF("doc_id", "text")
-    found = [spark.createDataFrame([], _MATCHES).limit(0)]
-    for items in _blocks(benchmark, block_chars):
-        if cut := list(_passages(items, passage_chars, min_chars)):
-            item_ids, starts, passages = zip(*cut, strict=True)
-            names = pa.record_batch(
-                [pa.array(item_ids, pa.int64()), pa.array(starts, pa.int32())],
-                ["item_id", "passage_start"],
-            )
-            search = partial(_search, PassageIndex(passages, error_rate), names)
-            found.append(save(texts.mapInArrow(search, _MATCHES)))
-    matches = reduce(DataFrame.unionByName, found)
-    return matches.groupBy(*matches.columns[:-1]).agg(F.min("edits").alias("edits"))
+    cut = partial(_passages, passage_chars, min_chars)
+    passages = save(_texts(benchmark, "item_id").mapInArrow(cut, _PASSAGES).distinct())
+    found = [spark.createDataFrame([], _FINDS).limit(0)]
+    for block in _blocks(passages, block_passages):
+        chars = [np.frombuffer(passage, np.uint32) for passage in block["chars"].to_pylist()]
+        search = partial(_search, PassageIndex(chars, error_rate), block["digest"].combine_chunks())
+        found.append(save(_texts(docs, "doc_id").mapInArrow(search, _FINDS)))
+    finds = reduce(DataFrame.unionByName, found)
+    return (
+        lookup_join(finds, passages.drop("chars"), ["digest"], "doc_id")
+        .groupBy("doc_id", "item_id", "passage_start", "passage_chars")
+        .agg(F.min("edits").alias("edits"))
+    )
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -98,38 +102,57 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
     return marked.where(F.col("leaks").isNull()).select("row.*")
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list]:
-    items = benchmark.select(F.col("item_id").cast("long"), text_or_empty()).toDF("id", "text")
-    items = items.where(F.col("text") != "").distinct()
-    blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / block_chars)
-    for block in range(blocks):
-        in_block = F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block
-        yield items.where(in_block).collect()
+def _texts(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select(F.col(key).cast("long"), text_or_empty().cast("binary")).toDF(key, "text")
+
+
+def _passages(
+    size: int, min_chars: int, items: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each item's passages as normalised code points, with a digest that names equal ones alike."""
+    for item_id, text in (row for batch in items for row in zip(*batch.columns, strict=True)):
+        chars = normalised([text.as_py().decode(errors="replace")])[0][1:-1]
+        if len(chars) < min_chars:
+            continue
+        last = max(len(chars) - size, 0)
+        starts = [*range(0, last, max(size // 2, 1)), last]
+        passages = [chars[start : start + size].tobytes() for start in starts]
+        yield pa.record_batch(
+            {
+                "item_id": pa.repeat(item_id, len(starts)),
+                "passage_start": pa.array(starts, pa.int32()),
+                "passage_chars": np.full(len(starts), min(size, len(chars)), np.int32),
+                "digest": list(map(xxh3_128_digest, passages)),
+                "chars": passages,
+            }
+        )
 
 
-def _passages(items: list, size: int, min_chars: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    for item_id, text in items:
-        chars = normalised([text])[0][1:-1]
-        if len(chars) >= min_chars:
-            last = max(len(chars) - size, 0)
-            for start in [*range(0, last, max(size // 2, 1)), last]:
-                yield item_id, start, chars[start : start + size]
+def _blocks(passages: DataFrame, size: int) -> Iterator[pa.Table]:
+    """All different passages, ``size`` at a time in the order of their digests."""
+    last = b""
+    while True:
+        remaining = passages.where(F.col("digest") > F.lit(last)).select("digest", "chars")
+        block = remaining.distinct().orderBy("digest").limit(size).toArrow()
+        if len(block):
+            yield block
+        if len(block) < size:
+            return
+        last = block["digest"][-1].as_py()
 
 
 def _search(
-    index: PassageIndex, names: pa.RecordBatch, batches: Iterator[pa.RecordBatch]
+    index: PassageIndex, digests: pa.Array, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         first = 0
-        for texts in slices_by_size(batch["text"].cast(pa.binary()), _SLICE_BYTES):
+        for texts in slices_by_size(batch["text"], _SLICE_BYTES):
             found = index.search([text.decode(errors="replace") for text in texts.to_pylist()])
             text, passage, edits = found.T
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(first + text),
-                    "item_id": names["item_id"].take(passage),
-                    "passage_start": names["passage_start"].take(passage),
-                    "passage_chars": index.sizes[passage].astype(np.int32),
+                    "digest": digests.take(passage),
                     "edits": edits.astype(np.int32),
                 }
             )
