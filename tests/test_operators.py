@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, grouped
 from tests.rows import at, frame, tick
 from tickloom.operators import medians
+from tickloom.operators.clipping import clipped_means
 from tickloom.operators.components import smallest_connected
 from tickloom.operators.correlation import strong_links, strong_pairs, tile_returns
 from tickloom.operators.joins import lookup_join
@@ -103,6 +104,14 @@ def test_medians_of_groups_too_large_for_a_task(spark, small_tasks):
     assert_same_rows(middle_values(values, ["key"], "value"), expected)
 
 
+def test_many_groups_that_fit_are_not_gathered_in_a_few_tasks(spark, small_tasks):
+    rows = spark.range(3000).select((F.col("id") % 600).alias("key"), F.col("id").cast("double"))
+    for summarise in (middle_values, clipped_means):
+        groups = summarise(rows, ["key"], "id").withColumn("task", F.spark_partition_id())
+        loads = [load for _, load in groups.groupBy("task").sum("value_count").collect()]
+        assert sum(loads) == 3000 and max(loads) < 200
+
+
 @pytest.mark.parametrize("spacing", [1, 0.05, 0], ids=["hours", "minutes", "one instant"])
 def test_blocks_stay_small_however_dense_the_ticks_are(spark, small_tasks, spacing):
     ticks = [tick(number * spacing, "AAA", tick_id=number) for number in range(600)]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.sequences import group_sizes
+from tickloom.operators.sequences import group_sizes, spread_groups
 from tickloom.session import max_group_rows
 from tickloom.storage import materialize, save_points
 
@@ -40,14 +40,16 @@ def clipped_means(
     reach = deviations * (1 + _LIMIT_TOLERANCE)
     limit = max_group_rows(rows.sparkSession)
     values = rows.select(*keys, F.col(value).alias("value"))
-    if group_sizes(values, keys)[0] <= limit:
-        return _clip_in_memory(values.withColumn("count", F.lit(1)), keys, reach)
+    largest, total = group_sizes(values, keys)
+    if largest <= limit:
+        singles = spread_groups(values, keys, total).withColumn("count", F.lit(1))
+        return _clip_in_memory(singles, keys, reach)
 
     counts = materialize(values.groupBy(*keys, "value").count())
     widths = counts.groupBy(*keys).agg(F.count("*").alias("width"))
     wide = materialize(widths.where(F.col("width") > limit))
     narrow = lookup_join(counts, wide, keys, "value", "left").where(F.col("width").isNull())
-    clipped = _clip_in_memory(narrow, keys, reach)
+    clipped = _clip_in_memory(spread_groups(narrow, keys, counts.count()), keys, reach)
     if wide.isEmpty():
         return clipped
     wide_values = materialize(lookup_join(values, wide.drop("width"), keys, "value"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.sequences import range_blocks, with_running_sum
+from tickloom.operators.sequences import range_blocks, spread_groups, with_running_sum
 from tickloom.session import max_group_rows
 from tickloom.storage import materialize
 
@@ -17,14 +17,18 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     The two middles are the same value when the count is odd; their mean is the median. A group is
     sorted in memory after a count has shown that it fits. Only the others are sorted across tasks.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("oversize"))
-    oversize = materialize(sizes.where(F.col("oversize") > max_group_rows(rows.sparkSession)))
-    if oversize.isEmpty():
-        return _sorted_in_memory(rows, keys, value)
+    limit = max_group_rows(rows.sparkSession)
+    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("group_size")))
+    measured = sizes.agg(F.max("group_size"), F.sum("group_size")).first()
+    largest, total = (size or 0 for size in measured)
+    if largest <= limit:
+        return _sorted_in_memory(spread_groups(rows, keys, total), keys, value)
+    oversize = sizes.where(F.col("group_size") > limit)
     marked = lookup_join(rows.select(*keys, value), oversize, keys, value, "left")
-    fits = F.col("oversize").isNull()
+    fits = F.col("group_size").isNull()
     large = _sorted_across_tasks(marked.where(~fits), keys, value)
-    return _sorted_in_memory(marked.where(fits), keys, value).unionByName(large)
+    small = spread_groups(marked.where(fits), keys, total)
+    return _sorted_in_memory(small, keys, value).unionByName(large)
 
 
 def _middle_positions() -> dict[str, Column]:

@@ -25,6 +25,15 @@ def group_sizes(rows: DataFrame, keys: Sequence[str]) -> tuple[int, int]:
     return largest or 0, total or 0
 
 
+def spread_groups(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Deal whole groups to so many tasks that each gathers about as many rows as one may hold.
+
+    Where the session's own shuffle already does that for ``row_count`` rows, nothing is added.
+    """
+    count = math.ceil(row_count / max_group_rows(rows.sparkSession))
+    return rows.repartition(count, *keys) if count > shuffle_partitions(rows.sparkSession) else rows
+
+
 def range_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], row_count: int = 0
 ) -> DataFrame:
