@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tickloom.llm.arrays import run_offsets
 from tickloom.llm.corpus import text_or_empty
 from tickloom.llm.counting import key_magnitudes, magnitudes_of
+from tickloom.operators.joins import lookup_join
 from tickloom.session import shuffle_partitions
+from tickloom.storage import save_points
 
 BLOCK_BYTES = "spark.tickloom.textBlockBytes"
 MAX_FAN_IN = "spark.tickloom.maxFanIn"
@@ -36,7 +38,8 @@ class Blocks:
 
     The hash of ``doc_id`` chooses the block, so no source or group of copies can crowd one. Rows
     without an id are left out, a null text is empty, and of rows with the same id the one with the
-    greatest text stands for all.
+    greatest text stands for all. An id whose repeats would fill a block is reduced to that row
+    before any text is shuffled.
     """
 
     texts: DataFrame
@@ -48,9 +51,17 @@ class Blocks:
         spark = docs.sparkSession
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty()).toDF("doc_id", "text")
         texts = texts.where(F.col("doc_id").isNotNull())
-        size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
-        needed = math.ceil(size / int(spark.conf.get(BLOCK_BYTES, str(_DEFAULT_BLOCK_BYTES))))
-        return cls(texts, max(needed, shuffle_partitions(spark)))
+        block_bytes = int(spark.conf.get(BLOCK_BYTES, str(_DEFAULT_BLOCK_BYTES)))
+        row_bytes = F.octet_length("text").cast("long") + _BYTES_PER_ROW
+        is_crowded = F.sum(row_bytes) - F.max(row_bytes) > block_bytes
+        ids = texts.groupBy("doc_id").agg(
+            is_crowded.alias("crowded"),
+            F.when(is_crowded, F.max(row_bytes)).otherwise(F.sum(row_bytes)).alias("bytes"),
+        )
+        size, has_crowds = ids.agg(F.sum("bytes"), F.bool_or("crowded")).first()
+        if has_crowds:
+            texts = _without_crowds(texts, ids.where("crowded").drop("bytes"))
+        return cls(texts, max(math.ceil((size or 0) / block_bytes), shuffle_partitions(spark)))
 
     @property
     def teams(self) -> int:
@@ -99,6 +110,14 @@ class Blocks:
         return rows.withColumn("block", block).groupBy("block")
 
 
+def _without_crowds(texts: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``texts`` with a single row for each of the ``crowded`` ids."""
+    save = save_points(texts.sparkSession, "crowded-ids")
+    marked = lookup_join(texts, save(crowded), ["doc_id"], "text", "left")
+    greatest = save(marked.where("crowded").groupBy("doc_id").agg(F.max("text").alias("text")))
+    return marked.where(F.col("crowded").isNull()).drop("crowded").unionByName(greatest)
+
+
 def _block(texts: pa.Table) -> Block:
     ordered = texts.sort_by([("doc_id", "ascending"), ("text", "descending")])
     doc_ids = ordered["doc_id"].to_numpy()
