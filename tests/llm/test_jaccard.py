@@ -38,6 +38,20 @@ def as_tuples(result) -> list[tuple]:
     return sorted(map(tuple, result.collect()))
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """For each join that has run, the number of pairs of cells that it verified."""
+    cell_pairs, counts = jaccard._cell_pairs, []
+
+    def counted(*arguments):
+        pairs = cell_pairs(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard, "_cell_pairs", counted)
+    return counts
+
+
 def test_the_sample_corpus_has_the_classes_of_all_pairs(spark, sample_corpus):
     rows = read_corpus(spark, sample_corpus).select("doc_id", "text").collect()
     assert as_tuples(jaccard_components(spark, sample_corpus)) == all_pairs_classes(rows, 4, 85)
@@ -62,20 +76,27 @@ def test_crowds_chains_and_odd_texts_are_exact_in_small_cells(spark, small_block
     assert as_tuples(jaccard_classes(docs, cell_sets=7)) == all_pairs_classes(rows, 5, 80)
 
 
-def test_a_close_crowd_gets_all_its_links_without_being_compared(spark, monkeypatch):
-    base, cell_pairs, compared = prose(0, 300), jaccard._cell_pairs, []
-
-    def counted(*arguments):
-        compared.append(cell_pairs(*arguments).count())
-        return cell_pairs(*arguments)
-
-    monkeypatch.setattr(jaccard, "_cell_pairs", counted)
+def test_a_close_crowd_gets_all_its_links_without_being_compared(spark, compared):
+    base = prose(0, 300)
     rows = numbered([edited(base, seed, 1 + seed % 2) for seed in range(600)])
     classes = jaccard_classes(documents(spark, rows), cell_sets=20)
     assert as_tuples(classes) == all_pairs_classes(rows, 5, 80)
     assert compared == [0]
 
 
+def test_pages_that_only_share_a_template_are_not_compared(spark, compared):
+    rows = numbered([f"{prose(0, 174)} {prose(seed + 1, 30)}" for seed in range(300)])
+    classes = jaccard_classes(documents(spark, rows), cell_sets=10)
+    assert as_tuples(classes) == sorted((doc_id, 200, doc_id, 0) for doc_id, _ in rows)
+    assert compared == [0]
+
+
+def test_pages_on_either_side_of_the_threshold_get_their_links_in_many_lanes(spark):
+    rows = numbered([f"{prose(0, 84)} {prose(seed + 1, seed // 3)}" for seed in range(69)])
+    classes = jaccard_classes(documents(spark, rows), cell_sets=1)
+    assert as_tuples(classes) == all_pairs_classes(rows, 5, 80)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(0, 200)
     rows = [(5, text), (3, edited(text, 0, 1)), (9, text), (7, None), (8, None), (None, "lost")]

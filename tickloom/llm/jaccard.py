@@ -1,9 +1,9 @@
 """Near duplicates by an exact Jaccard join on word shingles: a grouped prefix join.
 
 Shingles are ordered rarest first. Two sets can only reach the threshold if their first few
-shingles, their *prefixes*, have one in common. Sets with the same prefix and size pass or fail
-every filter together, so they form one *group*: pairs of groups are filtered, and only then are
-their members expanded and verified.
+shingles, their *prefixes*, have one in common, and in the smaller set it lies in the still shorter
+*head*. Sets with the same prefix and size pass or fail every filter together, so they form one
+*group*: pairs of groups are filtered, and only then are their members expanded and verified.
 
 Groups travel in *cells* of bounded size, and one task handles one pair of cells. It returns link
 counts and a spanning forest, so even a crowd of near copies never becomes a row per pair. The
@@ -71,8 +71,9 @@ def jaccard_classes(
     )
     contents = linkable.select(F.col("doc_id").alias("set_id"), "prefix", "shared")
     cliques = save(_cliques(sets, contents, least, cell_sets, save))
-    cells = save(_cells(sets.join(cliques.drop("copies"), "set_id", "left"), contents, cell_sets))
-    verified = _cell_pairs(cells, least).mapInArrow(partial(_verified_links, least), _LINKS)
+    placed = sets.join(cliques.drop("copies"), "set_id", "left")
+    pairs = _cell_pairs(save(_cells(placed, contents, least, cell_sets)), least, cell_sets, save)
+    verified = pairs.mapInArrow(partial(_verified_links, least), _LINKS)
     links = save(verified.unionByName(_clique_links(cliques)))
     documents = profiles.select("doc_id", "size", "set_key")
     classes = _classes(sets, links, save)
@@ -92,9 +93,10 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     classes = jaccard_classes(docs, words, threshold)
     keepers = classes.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     rows = carried(docs).withColumn("doc_id", F.col("row.doc_id").cast("long"))
+    # Ranking before the join lets Spark drop the repeats of an id before it shuffles them.
     repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("row.text")))
-    kept = rows.join(keepers, "doc_id", "left_semi").withColumn("repeat", repeat)
-    return kept.where(F.col("repeat") == 1).select("row.*")
+    firsts = rows.withColumn("repeat", repeat).where(F.col("repeat") == 1)
+    return firsts.join(keepers, "doc_id").select("row.*")
 
 
 def _reaches(least: Fraction, common, size_a, size_b):
@@ -184,7 +186,7 @@ def _clique_links(cliques: DataFrame) -> DataFrame:
     return lookup_join(cliques, whole, ["clique"], "set_id").select("set_id", "joined_to", links)
 
 
-def _cells(sets: DataFrame, contents: DataFrame, cell_sets: int) -> DataFrame:
+def _cells(sets: DataFrame, contents: DataFrame, least: Fraction, cell_sets: int) -> DataFrame:
     """Gather the groups of each clique or other home in a cell, or in several if it is crowded."""
     home = F.when(F.col("clique").isNull(), F.col("home")).otherwise(F.xxhash64("clique"))
     placed = _with_parts(sets.withColumn("home", home), cell_sets)
@@ -197,42 +199,73 @@ def _cells(sets: DataFrame, contents: DataFrame, cell_sets: int) -> DataFrame:
             F.collect_list(F.struct("set_id", "copies", "shared")).alias("members"),
         )
     )
+    # A set has at least this share of its shingles in common with a partner that is no smaller.
+    share = 2 * least / (1 + least)
+    head_size = f"most_common - (size * {share.numerator} - 1) div {share.denominator}"
+    head = F.slice("prefix", 1, F.greatest(F.expr(head_size), F.lit(0)).cast("int"))
     return groups.groupBy("cell", "clique").agg(
         F.collect_list(F.struct("size", "most_common", "prefix", "members")).alias("groups"),
         F.array_distinct(F.flatten(F.collect_list("prefix"))).alias("shingles"),
+        F.array_distinct(F.flatten(F.collect_list(head))).alias("heads"),
         F.sum(F.size("members")).alias("sets"),
         F.min("size").alias("size"),
         F.max("most_common").alias("most_common"),
     )
 
 
-def _cell_pairs(cells: DataFrame, least: Fraction) -> DataFrame:
-    """The groups of two cells that share a prefix shingle, or of one cell with itself.
+def _cell_pairs(cells: DataFrame, least: Fraction, cell_sets: int, save: Save) -> DataFrame:
+    """The groups of two cells, or of one with itself, where a prefix has a shingle of a head.
 
     A cell first finds the other *units* on each of its shingles. All cells of a clique are one
     unit, so they never meet.
     """
-    unit, shingle = F.coalesce("clique", "cell").alias("unit"), F.explode("shingles")
-    postings = cells.select("cell", unit, "size", "most_common", shingle.alias("shingle"))
-    units = postings.groupBy("shingle", F.col("unit").alias("other_unit")).agg(
-        F.min("size").alias("other_size"), F.max("most_common").alias("other_common")
-    )
-    others = postings.select("cell", "unit", "shingle").toDF("other", "other_unit", "shingle")
-    common = F.least("most_common", "other_common")
+    units = cells.withColumn("unit", F.coalesce("clique", "cell"))
+    probes = units.withColumn("shingle", F.explode("shingles"))
+    postings = units.withColumn("shingle", F.explode("heads"))
+    met = save(_units_met(probes, postings, least, cell_sets, save))
+    in_cliques = postings.where(F.col("clique").isNotNull()).select("shingle", "unit", "cell")
+    keys = ["shingle", "other_unit"]
+    ends = ("cell", F.coalesce("other", "other_unit"))
     pairs = (
-        postings.join(units, "shingle")
-        .where(F.col("unit") < F.col("other_unit"))
-        .where(_reaches(least, common, F.col("size"), F.col("other_size")))
-        .join(others, ["shingle", "other_unit"])
-        .select("cell", "other")
+        lookup_join(met, in_cliques.toDF(*keys, "other"), keys, "cell", "left")
+        .select(F.least(*ends).alias("cell"), F.greatest(*ends).alias("other"))
         .distinct()
     )
     contents = cells.select("cell", "groups")
     between = pairs.join(contents, "cell").join(contents.toDF("other", "other_groups"), "other")
-    within = cells.where((F.col("sets") > 1) & F.col("clique").isNull()).select("groups")
+    within = cells.where("sets > 1 and size(heads) > 0 and clique is null").select("groups")
     return between.select("groups", "other_groups").unionByName(within, allowMissingColumns=True)
 
 
+def _units_met(
+    probes: DataFrame, postings: DataFrame, least: Fraction, lane_cells: int, save: Save
+) -> DataFrame:
+    """Each ``cell`` with every ``other_unit`` it may link to; for a clique, on which ``shingle``.
+
+    The cells that probe a frequent shingle are dealt into lanes of about ``lane_cells``, each of
+    which gets its own copy of that shingle's units.
+    """
+    lanes = probes.groupBy("shingle").agg(F.ceil(F.count("*") / lane_cells).alias("lanes"))
+    frequent, count = save(lanes.where(F.col("lanes") > 1)), F.coalesce("lanes", F.lit(1))
+    units = postings.groupBy("shingle", F.col("unit").alias("other_unit")).agg(
+        F.bool_or(F.col("clique").isNotNull()).alias("is_clique"),
+        F.min("size").alias("other_size"),
+        F.max("most_common").alias("other_common"),
+    )
+    dealt = lookup_join(probes, frequent, ["shingle"], "cell", "left")
+    copied = lookup_join(units, frequent, ["shingle"], "other_unit", "left")
+    every_lane = F.explode(F.sequence(F.lit(0), count - 1))
+    common = F.least("most_common", "other_common")
+    return (
+        dealt.withColumn("lane", F.pmod("cell", count))
+        .join(copied.withColumn("lane", every_lane).hint("merge"), ["shingle", "lane"])
+        .where(F.col("unit") != F.col("other_unit"))
+        .where(_reaches(least, common, F.col("size"), F.col("other_size")))
+        .select("cell", "other_unit", F.when(F.col("is_clique"), F.col("shingle")).alias("shingle"))
+        .distinct()
+    )
+
+
 def _verified_links(least: Fraction, pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pairs:
         found = [np.empty((3, 0), np.int64)]
