@@ -3,10 +3,13 @@
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from tests.llm.texts import ODD_TEXTS, documents, numbered
 from tickloom.llm.corpus import read_corpus
 from tickloom.llm.lines import remove_repeated_lines
 from tickloom.llm.queries import line_dedup
+from tickloom.session import using_settings
 
 
 def in_one_pass(rows) -> list[tuple]:
@@ -56,6 +59,23 @@ def test_overlaps_blank_lines_and_odd_texts(spark):
     assert result.columns == [*docs.columns, "n_lines", "n_removed_lines", "removed_lines"]
 
 
+def test_a_row_that_fills_half_the_table_is_cut_in_several_tasks(spark):
+    doc_id = F.expr("if(id % 2 = 0, 0, id)")
+    text = F.concat_ws("\n", F.lit("a\nb\nc"), doc_id).alias("text")
+    docs = spark.range(8000, numPartitions=8).select("id", doc_id.alias("doc_id"), text)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }
+    with using_settings(spark, as_if_large):
+        result = remove_repeated_lines(docs.withColumn("id", F.sha2(F.hex("id"), 512)))
+        rows = result.withColumn("task", F.spark_partition_id()).collect()
+    crowd = [row for row in rows if row.doc_id == 0]
+    assert [row.text for row in crowd] == ["a\nb\nc\n0"] * 4000
+    assert len({row.task for row in crowd}) > 1
+
+
 def test_a_null_id_comes_first_and_an_empty_table_stays_empty(spark):
     result = remove_repeated_lines(documents(spark, [(-5, "a\nb\nc\nd"), (None, "a\nb\nc")]))
     assert {row.doc_id: row.text for row in result.collect()} == {None: "a\nb\nc", -5: "d"}

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import carried, text_or_empty
+from tickloom.storage import save_points
 
 _MARGIN = " \t\r\x0b\x0c"
 _ADDED = ("n_lines", "n_removed_lines", "removed_lines")
@@ -40,6 +41,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         .groupBy(F.col("first.document").alias("document"))
         .agg(F.collect_list("first.place").alias("firsts"))
     )
+    # Spark splits a crowded partition of a join only if both sides come straight from a shuffle.
+    firsts = save_points(docs.sparkSession, "repeated-lines")(firsts).hint("merge")
     marked = _with_lines(rows.join(firsts, "document", "left"))
     marked = marked.withColumn("covered", _covered_lines(window))
 
