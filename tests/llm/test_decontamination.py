@@ -26,6 +26,21 @@ def least_edits(passage: str, text: str) -> int:
     return costs.min()
 
 
+def quote_edits(passage: str, text: str, error_rate: float, quote_chars: int) -> list[int]:
+    """The edits of all long enough stretches of ``passage`` that ``text`` holds in budget."""
+    chars, places = np.array(list(map(ord, text))), np.arange(len(text) + 1)
+    costs, found = np.zeros((0, len(text) + 1), int), []
+    for char in passage:
+        costs = np.vstack([np.zeros_like(places), costs])
+        reached = costs + 1
+        reached[:, 1:] = np.minimum(reached[:, 1:], costs[:, :-1] + (chars != ord(char)))
+        costs = np.minimum.accumulate(reached - places, axis=1) + places
+        for size, edits in enumerate(costs.min(axis=1).tolist(), 1):
+            if size >= min(quote_chars, len(passage)) and edits <= size * error_rate:
+                found.append(edits)
+    return found
+
+
 def with_typos(text: str, dice: random.Random, typos: int, kinds: str = "ids") -> str:
     """Deliberately corrupted text, made up for the test: insertions, deletions, substitutions."""
     chars = list(text)
@@ -62,6 +77,33 @@ def test_the_filter_loses_no_match_within_the_budget(monkeypatch, letters, error
     assert index.search(texts).tolist() == expected
 
 
+@pytest.mark.parametrize("error_rate", [0, 0.1, 0.25])
+@pytest.mark.parametrize("letters", ["ab", "abcdé語"])
+def test_stretches_of_every_start_and_length_are_verified(monkeypatch, letters, error_rate):
+    monkeypatch.setattr(qgrams, "_SLAB_CHARS", 1024)
+    monkeypatch.setattr(qgrams, "_HITS_PER_SORT", 500)
+    dice = random.Random(6)
+
+    def noise(size: int) -> str:
+        return "".join(dice.choices(letters, k=size))
+
+    passages = [noise(size) for size in (20, 31, 60, 130)] + ["a" * 40]
+    texts = ["", "a" * 200, passages[3][:18], passages[3][18:60], passages[3][60:]]
+    for passage in passages * 16:
+        part = passage[dice.randrange(len(passage) // 3) :][: dice.randint(22, 70)]
+        typos = int(len(part) * error_rate) + dice.randint(-1, 2)
+        quote = with_typos(part, dice, typos, dice.choice(["i", "d", "s", "ids"]))
+        texts.append(noise(dice.choice([0, 17])) + quote + noise(dice.choice([0, 20])))
+    index = PassageIndex([normalised([passage])[0][1:-1] for passage in passages], error_rate, 27)
+    expected = [
+        [row, number, min(edits)]
+        for row, text in enumerate(texts)
+        for number, passage in enumerate(passages)
+        if (edits := quote_edits(passage, text, error_rate, 27))
+    ]
+    assert index.search(texts).tolist() == expected
+
+
 def test_exactly_the_quoting_sample_documents_are_flagged(spark, sample_corpus):
     items = [row.text for row in read_corpus(spark, sample_corpus, "benchmark").collect()]
     docs = read_corpus(spark, sample_corpus).collect()
@@ -71,6 +113,18 @@ def test_exactly_the_quoting_sample_documents_are_flagged(spark, sample_corpus):
     assert any(expected.values())
 
 
+def test_a_partial_quote_is_found_wherever_it_starts(spark):
+    item, dice = prose(0, 250), random.Random(0)
+    quotes = [item[start : start + 72] for start in range(len(item) - 71)]
+    quotes += [with_typos(item[start : start + 100], dice, 8) for start in range(len(item) - 99)]
+    scraps = [item[start : start + 50] for start in range(len(item) - 49)]
+    texts = [f"{prose(1, 9, 'wxyz')}{part}{prose(2, 9, 'wxyz')}" for part in quotes + scraps]
+    tables = documents(spark, list(enumerate(texts))), documents(spark, [(1, item)], BENCHMARK)
+    flagged = contamination(*tables).where("contaminated").collect()
+    assert len(flagged) == len(quotes)
+    assert sorted(row.doc_id for row in flagged) == list(range(len(quotes)))
+
+
 def test_edited_recased_and_partial_quotes_go_and_all_else_stays(spark, small_tasks):
     short, long_item = prose(0, 15), prose(1, 200)
     items = [(1, short), (1, short), (2, long_item), (3, None), (4, "x"), (None, prose(2, 15))]
@@ -79,9 +133,10 @@ def test_edited_recased_and_partial_quotes_go_and_all_else_stays(spark, small_ta
         (2, f"{prose(3, 60_000)} {with_typos(short, random.Random(0), 5)}"),
         (3, f"{prose(4, 9)}{long_item[300:500]}{prose(5, 9)}"),
         (4, prose(2, 15)),
+        (5, long_item[:90]),
         (None, short),
     ]
-    clean = list(enumerate([*ODD_TEXTS, short[:40], long_item[:90], prose(6, 500)], 10))
+    clean = list(enumerate([*ODD_TEXTS, short[:40], long_item[:64], prose(6, 500)], 10))
     docs, benchmark = documents(spark, (leaking + clean) * 2), documents(spark, items, BENCHMARK)
     kept = decontaminate(docs, benchmark, block_passages=8)
     assert kept.dtypes == docs.dtypes
@@ -92,11 +147,11 @@ def test_edited_recased_and_partial_quotes_go_and_all_else_stays(spark, small_ta
 
 
 def test_a_long_item_is_split_over_blocks_and_a_shared_passage_indexed_once(spark, monkeypatch):
-    shared, long_item, indexed = prose(0, 15), prose(1, 400).replace(" ", "")[: 64 * 12], []
+    shared, long_item, indexed = prose(0, 15), prose(1, 1000).replace(" ", "")[:4192], []
 
-    def measured(passages, error_rate):
+    def measured(passages, *options):
         indexed.append(len(passages))
-        return PassageIndex(passages, error_rate)
+        return PassageIndex(passages, *options)
 
     monkeypatch.setattr(decontamination, "PassageIndex", measured)
     benchmark = documents(spark, list(enumerate([*[shared] * 300, long_item])), BENCHMARK)
@@ -104,7 +159,7 @@ def test_a_long_item_is_split_over_blocks_and_a_shared_passage_indexed_once(spar
     found = sorted(map(tuple, benchmark_matches(docs, benchmark, block_passages=6).collect()))
     assert indexed == [6, 6]
     assert found[:300] == [(1, item, 0, len(shared), 0) for item in range(300)]
-    assert found[300:] == [(2, 300, 64 * number, 128, 0) for number in range(11)]
+    assert found[300:] == [(2, 300, 368 * number, 512, 0) for number in range(11)]
 
 
 def test_empty_tables_have_no_matches(spark):

@@ -23,17 +23,22 @@ _SLICE_BYTES = 2**21
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
-    passage_chars: int = 128,
+    passage_chars: int = 512,
     error_rate: float = 0.1,
     min_chars: int = 20,
-    block_passages: int = 2**14,
+    block_passages: int = 2**12,
+    quote_chars: int = 72,
 ) -> DataFrame:
-    """Every passage of the benchmark that a document holds, with the fewest edits it takes.
+    """Every passage of the benchmark that a document quotes, with the fewest edits of a quote.
 
-    Case and the amount of white space are ignored. An item is cut into passages of
-    ``passage_chars`` characters that overlap by half, the last one flush with its end; a shorter
-    item is one passage. A passage matches a stretch of a document that differs from it by at most
-    ``error_rate`` insertions, deletions and substitutions per character of the passage.
+    Case and the amount of white space are ignored. A quote is any stretch of an item, wherever it
+    starts, of at least ``quote_chars`` characters (about 13 words), or the whole of a shorter item.
+    A document may differ from it by at most ``error_rate`` insertions, deletions and substitutions
+    per character of the stretch.
+
+    An item of up to ``passage_chars`` characters is one passage. A longer one is cut into passages
+    of that length, the last one flush with its end. They overlap by twice ``quote_chars``, so the
+    cuts have no bearing on which items are found.
 
     A passage that many items share is searched for once. The different passages are indexed in
     blocks of at most ``block_passages``, which bounds what the executors are sent however long an
@@ -45,16 +50,19 @@ def benchmark_matches(
     """
     if not (0 <= error_rate < 0.5 and 1 <= min_chars <= passage_chars):
         raise ValueError("Passages need at least min_chars characters, and under half may differ.")
+    if not min_chars <= quote_chars < passage_chars / 2:
+        raise ValueError("Quotes need at least min_chars characters, and under half a passage.")
     if block_passages < 1:
         raise ValueError("A block needs room for at least one passage.")
     spark = docs.sparkSession
     save = save_points(spark, "benchmark-matches")
-    cut = partial(_passages, passage_chars, min_chars)
+    cut = partial(_passages, passage_chars, 2 * quote_chars, min_chars)
     passages = save(_texts(benchmark, "item_id").mapInArrow(cut, _PASSAGES).distinct())
     found = [spark.createDataFrame([], _FINDS).limit(0)]
     for block in _blocks(passages, block_passages):
         chars = [np.frombuffer(passage, np.uint32) for passage in block["chars"].to_pylist()]
-        search = partial(_search, PassageIndex(chars, error_rate), block["digest"].combine_chunks())
+        index = PassageIndex(chars, error_rate, quote_chars)
+        search = partial(_search, index, block["digest"].combine_chunks())
         found.append(save(_texts(docs, "doc_id").mapInArrow(search, _FINDS)))
     finds = reduce(DataFrame.unionByName, found)
     return (
@@ -107,7 +115,7 @@ def _texts(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _passages(
-    size: int, min_chars: int, items: Iterator[pa.RecordBatch]
+    size: int, overlap: int, min_chars: int, items: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each item's passages as normalised code points, with a digest that names equal ones alike."""
     for item_id, text in (row for batch in items for row in zip(*batch.columns, strict=True)):
@@ -115,7 +123,7 @@ def _passages(
         if len(chars) < min_chars:
             continue
         last = max(len(chars) - size, 0)
-        starts = [*range(0, last, max(size // 2, 1)), last]
+        starts = [*range(0, last, size - overlap), last]
         passages = [chars[start : start + size].tobytes() for start in starts]
         yield pa.record_batch(
             {

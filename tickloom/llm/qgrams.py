@@ -1,23 +1,36 @@
-"""Finding passages in texts within an edit budget: a q-gram filter and a banded alignment.
+"""Finding quotes of passages within an edit budget: a q-gram filter and a banded alignment.
 
-By the q-gram lemma, a passage of ``m`` characters that occurs with at most ``e`` edits shares at
+By the q-gram lemma, a stretch of ``m`` characters that occurs with at most ``e`` edits shares at
 least ``m + 1 - q * (e + 1)`` of its q-grams with that occurrence, all on ``e + 1`` neighbouring
-diagonals. Only bands of diagonals with that many hits are aligned, and no occurrence is lost.
+diagonals. The hits in a band of diagonals are counted in a window that slides along the passage.
+Only bands in which the window gets that many are aligned, and no occurrence is lost.
+
+If a stretch is within the error rate, so is one of its halves. So no stretch of twice the least
+length or more has to be looked for.
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tickloom.llm.arrays import offsets_of, ranges, row_numbers, run_offsets, window_hashes
+from tickloom.llm.arrays import (
+    fold_windows,
+    offsets_of,
+    ranges,
+    row_numbers,
+    run_offsets,
+    window_hashes,
+)
 
 _LONGEST_GRAM = 8
+_SHORT_GRAM = 4
 _SPACE = ord(" ")
 # Values beyond Unicode, which match nothing: between texts, and after the end of a passage.
 _GAP, _PADDING = 0x110000, 0x110001
 _SLAB_CHARS = 2**17
 _HITS_PER_SORT = 2**20
-_BANDS_PER_ALIGNMENT = 2**12
+_BANDS_PER_ALIGNMENT = 2**5
 _BIN_BITS = 32
 
 
@@ -38,17 +51,31 @@ def normalised(texts: Sequence[str], gap: int = 1) -> tuple[np.ndarray, np.ndarr
 
 
 class PassageIndex:
-    """Normalised passages with their edit budgets, and the places of all their q-grams."""
+    """Normalised passages with their edit budgets, and the places of all their q-grams.
+
+    A quote is any stretch of a passage with at least ``quote_chars`` characters. If the passage is
+    shorter, or no such length is given, it is the whole passage.
+    """
 
-    def __init__(self, passages: Sequence[np.ndarray], error_rate: float):
+    def __init__(
+        self, passages: Sequence[np.ndarray], error_rate: float, quote_chars: int | None = None
+    ):
+        self._error_rate = error_rate
         self.sizes = np.array([len(passage) for passage in passages])
-        self.budgets = (self.sizes * error_rate + 1e-9).astype(np.int64)
-        self._chars = np.full((len(passages), self.sizes.max()), _PADDING, np.uint32)
-        self._chars[np.arange(self.sizes.max()) < self.sizes[:, None]] = np.concatenate(passages)
-        # The longest grams that leave an eighth of a passage's length as the lemma's bound.
-        q = np.clip((self.sizes - self.sizes // 8) // (self.budgets + 1), 1, _LONGEST_GRAM)
-        self._needed = self.sizes + 1 - q * (self.budgets + 1)
+        self._chars = np.full((len(passages), self.sizes.max() + 1), _PADDING, np.uint32)
+        lengths = np.arange(self._chars.shape[1])
+        self._chars[lengths < self.sizes[:, None]] = np.concatenate(passages)
+        shortest = np.minimum(self.sizes, quote_chars or self.sizes)
+        self._longest = np.minimum(self.sizes, 2 * shortest - 1)
+        allowed = (lengths * error_rate + 1e-9).astype(np.int64)
+        self.budgets = allowed[self._longest]
         self._most_edits = int(self.budgets.max())
+        # For each passage and number of edits, the length from which a quote may have that many.
+        edits = np.minimum(np.arange(self._most_edits + 1), self.budgets[:, None])
+        self._least = np.maximum(np.searchsorted(allowed, edits), shortest[:, None])
+        # The longest grams that leave an eighth of every quote's length as the lemma's bound.
+        q = np.clip(((self._least - self._least // 8) // (edits + 1)).min(axis=1), 1, _LONGEST_GRAM)
+        self._needed = (self._least + 1 - q[:, None] * (edits + 1)).min(axis=1)
         self._bin_shift = self._most_edits.bit_length()
         self._tables = [
             _GramTable(self._chars, self.sizes, np.flatnonzero(q == size), int(size))
@@ -56,27 +83,28 @@ class PassageIndex:
         ]
 
     def search(self, texts: Sequence[str]) -> np.ndarray:
-        """A row of text, passage and least edits for each passage that a text holds in budget."""
+        """A row of text, passage and least edits for each passage that a text quotes in budget."""
         chars, starts = normalised(texts, gap=self._most_edits + 1)
-        bands = [found for table in self._tables for found in self._crowded_bands(table, chars)]
-        bands = np.unique(np.concatenate([np.empty(0, np.int64), *bands]))
+        bounds = np.concatenate([[0], starts[1:], [len(chars)]])
+        bands = [np.empty((0, 2), np.int64)]
+        for table in self._tables:
+            bands += self._crowded_bands(table, chars, bounds)
+        bands = np.unique(np.concatenate(bands), axis=0)
         matches = [np.empty((0, 3), np.int64)]
         for first in range(0, len(bands), _BANDS_PER_ALIGNMENT):
-            passage, bin_number = np.divmod(bands[first:][:_BANDS_PER_ALIGNMENT], 1 << _BIN_BITS)
-            edits, ends = self._align(chars, passage, bin_number)
-            band, diagonal = np.nonzero(edits <= self.budgets[passage, None])
-            text = np.searchsorted(starts, ends[band, diagonal] - 1, "right") - 1
-            matches.append(_best(np.column_stack([text, passage[band], edits[band, diagonal]])))
+            matches += self._align(chars, bounds, *bands[first:][:_BANDS_PER_ALIGNMENT].T)
         return _best(np.concatenate(matches))
 
-    def _crowded_bands(self, table: "_GramTable", chars: np.ndarray) -> Iterator[np.ndarray]:
-        """Passage and first bin of the bands with enough hits. A band is two bins of diagonals.
+    def _crowded_bands(
+        self, table: "_GramTable", chars: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Rows of band and text with enough hits. A band is a passage and two bins of diagonals.
 
         The text is read in stretches that overlap by the longest occurrence. A stretch with too
         many hits for one sort is halved.
         """
-        longest = self._chars.shape[1]
-        overlap = longest + self._most_edits
+        overlap = int(self._longest.max()) + self._most_edits
+        fewest = int(self._needed[table.passages].min())
         stretches = [(base, _SLAB_CHARS) for base in range(0, len(chars), _SLAB_CHARS)]
         while stretches:
             base, size = stretches.pop()
@@ -85,30 +113,77 @@ class PassageIndex:
                 stretches += [(base, size // 2), (base + size // 2, size // 2)]
                 continue
             entries = ranges(first, counts)
-            diagonals = np.repeat(places + base + longest, counts) - table.place[entries]
-            hits = np.sort(table.passage[entries] << _BIN_BITS | diagonals >> self._bin_shift)
-            fewest = int(self._needed[table.passages].min())
+            in_text, in_passage = np.repeat(places + base, counts), table.place[entries]
+            diagonals = in_text + self._chars.shape[1] - in_passage
+            unsorted = table.passage[entries] << _BIN_BITS | diagonals >> self._bin_shift
+            hits = np.sort(unsorted)
             dense = np.flatnonzero(hits[fewest - 1 :] - hits[: max(len(hits) - fewest + 1, 0)] <= 1)
-            bins = np.unique(hits[dense])
-            in_band = np.searchsorted(hits, bins + 2) - np.searchsorted(hits, bins)
-            yield bins[in_band >= self._needed[bins >> _BIN_BITS]]
+            if len(dense):
+                bins = np.unique(hits[dense])
+                begins = np.searchsorted(hits, bins)
+                in_band = np.searchsorted(hits, bins + 2) - begins
+                own = np.argsort(unsorted)[ranges(begins, in_band)]
+                text = np.searchsorted(bounds, in_text[own], "right") - 1
+                yield self._crowded_windows(np.repeat(bins, in_band), in_passage[own], text)
+
+    def _crowded_windows(self, band: np.ndarray, place: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """Band and text of the hits that enough others follow within the length of a quote."""
+        order = np.lexsort((place, band))
+        band, place, text = band[order], place[order], text[order]
+        passage = band >> _BIN_BITS
+        along = row_numbers(run_offsets(band)) << 32 | place
+        in_window = np.searchsorted(along, along + self._longest[passage]) - np.arange(len(along))
+        crowded = in_window >= self._needed[passage]
+        rows = np.column_stack([band[crowded], text[crowded]])
+        return rows[np.diff(rows, axis=0, prepend=-1).any(axis=1)]
 
     def _align(
-        self, chars: np.ndarray, passage: np.ndarray, bin_number: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For each band and diagonal: the edits of the best alignment on it, and where it ends."""
-        longest, sizes = self._chars.shape[1], self.sizes[passage]
-        steps = np.arange((1 << self._bin_shift) + 2 * self._most_edits, dtype=np.int32)[:, None]
-        lowest = (bin_number << self._bin_shift) - longest - self._most_edits
-        text = chars.take(lowest + np.arange(longest + len(steps))[:, None], mode="clip")
-        costs = np.zeros((len(steps), len(passage)), np.int32)
-        final = costs.copy()
-        for row, wanted in enumerate(self._chars[passage].T):
-            reached = costs + (text[row : row + len(steps)] != wanted)
-            np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
-            costs = np.minimum.accumulate(reached - steps) + steps
-            np.copyto(final, costs, where=sizes == row + 1)
-        return final.T, (lowest + sizes + steps).T
+        self, chars: np.ndarray, bounds: np.ndarray, band: np.ndarray, text: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """Rows of text, passage and least edits for the bands that hold a quote.
+
+        ``reach`` tells, for every diagonal and start in the passage, how far an alignment gets
+        with the edits allowed so far. It loses nothing by spending them only at a difference.
+        """
+        passage, bin_number = np.divmod(band, 1 << _BIN_BITS)
+        starts = np.arange(self.sizes[passage].max() + 1, dtype=np.int32)
+        width = (1 << self._bin_shift) + 2 * self._most_edits
+        lowest = (bin_number << self._bin_shift) - self._chars.shape[1] - self._most_edits
+        places = lowest[:, None] + np.arange(len(starts) + width - 1)
+        is_own = (places >= bounds[text, None]) & (places < bounds[text + 1, None])
+        around = np.where(is_own, chars.take(places, mode="clip"), _GAP)
+        wanted = self._chars[passage, None, : len(starts)]
+        differs = sliding_window_view(around, len(starts), axis=1) != wanted
+        left = self._has_enough_short_grams(differs, passage)
+        if not left.any():
+            return
+        text, passage = text[left], passage[left]
+        stops = np.where(differs[left], starts, starts[-1])
+        reach = stops = np.minimum.accumulate(stops[..., ::-1], axis=2)[..., ::-1]
+        for edits in range(self._most_edits + 1):
+            ends = np.minimum(reach.max(axis=1), self.sizes[passage, None])
+            found = (ends - starts).max(axis=1) >= self._least[passage, edits]
+            yield np.column_stack([text, passage, np.full(len(text), edits)])[found]
+            left = ~found & (edits < self.budgets[passage])
+            if not left.any():
+                return
+            text, passage, stops, reach = text[left], passage[left], stops[left], reach[left]
+            # A substitution, a deletion or an insertion, and then the edits allowed before.
+            edited = np.concatenate([reach[..., 1:], reach[..., -1:]], axis=2)
+            np.maximum(edited[:, 1:, :-1], reach[:, :-1, 1:], out=edited[:, 1:, :-1])
+            np.maximum(edited[:, :-1], reach[:, 1:], out=edited[:, :-1])
+            reach = np.take_along_axis(edited, stops, axis=2)
+
+    def _has_enough_short_grams(self, differs: np.ndarray, passage: np.ndarray) -> np.ndarray:
+        """The lemma again, for grams too frequent to index. It rules out a mere shared phrase."""
+        q = min(_SHORT_GRAM, int(self._least[passage, 0].min()))
+        missing = fold_windows(differs.T, q, np.logical_or).all(axis=1).T
+        allowance = q * self._error_rate
+        excess = np.zeros((len(passage), missing.shape[1] + 1))
+        np.cumsum(missing - allowance, axis=1, out=excess[:, 1:])
+        last_start = np.arange(excess.shape[1]) - (self._least[passage, :1] - q + 1)
+        before = np.take_along_axis(np.maximum.accumulate(excess, axis=1), last_start, axis=1)
+        return ((last_start >= 0) & (excess - before <= allowance * (q - 1) + 1e-6)).any(axis=1)
 
 
 def _best(matches: np.ndarray) -> np.ndarray:
