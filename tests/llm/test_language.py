@@ -91,6 +91,29 @@ def test_ties_go_to_the_smaller_name_and_a_pruned_model_still_scores(spark):
     assert [(row.lang_pred, row.score) for row in found] == [("aa", 0.5)] * 2
 
 
+def test_a_rare_language_keeps_its_share_of_a_string_budget(spark):
+    rows = [(seed, prose(seed, 2000, "abcd"), "ab") for seed in range(20)]
+    docs = documents(spark, [*rows, (20, prose(20, 8, "wxyz"), "xy")], LABELLED)
+    pruned = fit_language_model(docs, max_strings=400)
+    unseen = documents(spark, [(1, prose(21, 30, "abcd")), (2, prose(22, 30, "wxyz"))])
+    found = identify_language(unseen, pruned).select("doc_id", "lang_pred").collect()
+    assert dict(found) == {1: "ab", 2: "xy"}
+    assert keep_known_languages(unseen, pruned).count() == 2
+
+
+def test_every_labelled_language_gets_a_tree(spark):
+    rows = [(seed, prose(seed, 5), f"l{seed:03}") for seed in range(300)]
+    rows += [(None, "abc", "without_ids")] * 500
+    fitted = fit_language_model(documents(spark, rows, LABELLED), sample_docs=1)
+    assert list(fitted.trees) == sorted({lang for *_, lang in rows})
+
+
+@pytest.mark.parametrize("limit", ["max_languages", "max_strings"])
+def test_a_limit_without_room_for_every_language_is_an_error(spark, limit):
+    with pytest.raises(ValueError, match=limit):
+        fit_language_model(documents(spark, TRAINING, LABELLED), **{limit: 1})
+
+
 def test_without_training_rows_everything_is_undetermined(spark, model):
     empty = documents(spark, [], LABELLED)
     (row,) = identify_language(documents(spark, [(1, "abc")]), fit_language_model(empty)).collect()

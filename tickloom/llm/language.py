@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import unpack
@@ -95,42 +95,45 @@ def fit_language_model(
     docs: DataFrame,
     order: int = 4,
     sample_docs: int = 4_000,
-    max_languages: int = 256,
-    max_strings: int = 1_000_000,
+    max_languages: int | None = None,
+    max_strings: int | None = None,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of ``docs``; rows that lack either are passed over.
 
-    Of each of the ``max_languages`` most frequent languages, ``sample_docs`` whole documents are
-    counted on average (all, if there are fewer), chosen by the hash of ``doc_id``. The trees keep
-    the ``max_strings`` most frequent strings in total, which bounds the model's size.
+    Every language gets a tree. Of each, ``sample_docs`` whole documents are counted on average
+    (all, if there are fewer, and never none), chosen by the hash of ``doc_id``. The trees keep all
+    the strings counted, so the model grows with the number of languages.
+
+    To bound its size, give ``max_strings``: each language then keeps its own most frequent strings,
+    up to an equal share of that number. It is an error if there are more languages than either
+    ``max_languages`` or ``max_strings``.
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must lie between 0 and 6.")
     labelled = docs.select("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & (F.col("text") != ""))
-    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = dict(sorted(frequent.take(max_languages)))
-    if not sizes:
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE_STEPS)) / _SAMPLE_STEPS
+    languages = labelled.groupBy("lang").agg(F.greatest(sample_docs / F.count("*"), F.min(lot)))
+    chances = dict(sorted(languages.collect()))
+    if not chances:
         return LanguageModel(order, {})
+    for name, limit in (("max_languages", max_languages), ("max_strings", max_strings)):
+        if limit is not None and len(chances) > limit:
+            raise ValueError(f"{name}={limit} is too small for {len(chances)} labelled languages.")
 
-    number = F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1
-    chance = F.get(F.lit([sample_docs / size for size in sizes.values()]), number)
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE_STEPS)) / _SAMPLE_STEPS
-    # An ending is at least as frequent as its string and is a smaller number, so it is kept first.
+    number = F.array_position(F.lit(list(chances)), F.col("lang")).cast("int") - 1
     counts = (
-        labelled.where(lot < chance)
+        labelled.where(lot <= F.get(F.lit(list(chances.values())), number))
         .select(number.alias("language"), "text")
         .mapInArrow(partial(_count_strings, order), "language int, string long, count long")
         .groupBy("language", "string")
         .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "string", "language")
-        .limit(max_strings)
-        .toArrow()
     )
-    language, strings, count = (column.to_numpy() for column in counts.columns)
-    rows = {name: language == number for number, name in enumerate(sizes)}
-    trees = {name: ContextTree(strings[own], count[own]) for name, own in rows.items() if own.any()}
-    return LanguageModel(order, trees)
+    if max_strings is not None:
+        counts = _most_frequent(counts, max_strings // len(chances))
+    language, strings, count = (column.to_numpy() for column in counts.toArrow().columns)
+    rows = ((name, language == number) for number, name in enumerate(chances))
+    return LanguageModel(order, {name: ContextTree(strings[own], count[own]) for name, own in rows})
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -178,6 +181,12 @@ def _prediction(model: LanguageModel, text: Column) -> Column:
     return predict(text)
 
 
+def _most_frequent(counts: DataFrame, share: int) -> DataFrame:
+    # An ending is at least as frequent as its string and is a smaller number, so it is kept first.
+    rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "string"))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= share).drop("rank")
+
+
 def _count_strings(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count every byte in its longest context and in all shorter ones."""
     for batch in batches:
