run_analysis_by_number: summarise a batch while quarantining it

Symptom: Each analysis went through every decoded batch three times: for its summary, for the quarantine and for the pane totals.
Evidence: On 700,000 messages run_analysis_by_number ran 43 stages with 11 cache scans; four stages per analysis only filled the cache, summarised it and picked out the unusable messages.
Fix: Window jobs now observe the summary during the quarantine write, which also fills the cache. A batch without unusable messages still gets no partition in the quarantine.
Effect: at 1 GB of input CPU 737 -> 798 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.94 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2302 -> 2459 s, shuffle 4.00 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 20.28 -> 11.51 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 744 -> 700 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.94 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -23,9 +23,16 @@ class BatchLog:
     path: str
     schema: str
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store ``rows`` as the output of one batch."""
-        rows.write.mode("overwrite").parquet(self._folder(batch_id))
+    def write(self, rows: DataFrame, batch_id: int, skip_empty: bool = False) -> None:
+        """Store ``rows`` as the output of one batch.
+
+        With ``skip_empty`` a batch without rows gets no partition, so nobody has to count first.
+        """
+        if skip_empty:
+            writer = rows.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        else:
+            rows.write.mode("overwrite").parquet(self._folder(batch_id))
 
     def read(self) -> DataFrame:
         """The rows of all batches, each with its ``batch_id``."""

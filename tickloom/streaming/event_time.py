@@ -72,7 +72,7 @@ class EventTimeAverage(WindowJob):
             .where(F.col("arrived_at") >= F.col("window_end") + minutes(self.grace))
             .select(*WINDOW, "tick_id", "symbol", "event_time", "arrived_at")
         )
-        self._missed.write(missed, batch_id)
+        self._missed.write(missed, batch_id, skip_empty=True)
 
     def missed(self) -> DataFrame:
         """One row for each tick and window that the tick came too late for."""

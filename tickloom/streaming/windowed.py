@@ -17,7 +17,7 @@ from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field, replace
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import (
@@ -124,7 +124,11 @@ class WindowJob(StreamJob):
         raise NotImplementedError
 
     def set_aside(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows that :meth:`ticks` has marked, in the batch that reads them."""
+        """Store the rows that :meth:`ticks` has marked, if any, in the batch that reads them.
+
+        The batch's summary is observed on the way. So this must always run its write, and without
+        a shuffle, behind which Spark would drop the summary of a batch that has no such rows.
+        """
         raise NotImplementedError
 
     def announce(self, output: DataFrame) -> None:
@@ -150,9 +154,7 @@ class WindowJob(StreamJob):
         parts = self.totals.parts(used, ["first_end", "last_end", "symbol"])
         panes = DayLog(self.spark, f"{self.folder}/panes", parts.schema.toDDL())
         with cached(batch):
-            seen = _summary(batch)
-            if seen.aside:
-                self.set_aside(batch.where(F.col("aside").isNotNull()), batch_id)
+            seen = self._screen(batch, batch_id)
             if seen.first_end is not None:
                 panes.write(parts, F.floor(F.col("last_end") / MINUTES_PER_DAY), batch_id)
 
@@ -173,6 +175,15 @@ class WindowJob(StreamJob):
 
         return replace(super().replay_of(path), played=played)
 
+    def _screen(self, batch: DataFrame, batch_id: int) -> Row:
+        """Set the marked rows aside and take the batch's summary, both in one pass over it."""
+        if "aside" not in batch.columns:
+            return batch.agg(*_summary()).first()
+        summary = Observation()
+        observed = batch.observe(summary, *_summary())
+        self.set_aside(observed.where(F.col("aside").isNotNull()), batch_id)
+        return Row(**summary.get)
+
     def _advanced(self, before: _Progress, seen: Row) -> _Progress:
         for origin in seen.origins:
             self._backlog.pop(origin, None)
@@ -235,16 +246,14 @@ class WindowJob(StreamJob):
         return self.totals.merged(parts, [*WINDOW, "symbol"], together)
 
 
-def _summary(batch: DataFrame) -> Row:
+def _summary() -> list[Column]:
     """The wall clock counts only in a batch without records, so a backlog keeps its windows."""
-    aside = F.col("aside") if "aside" in batch.columns else F.lit(None)
-    return batch.agg(
+    return [
         epoch_minute(F.coalesce(F.max("arrived_at"), F.max("wall_clock"))).alias("clock"),
         F.min("first_end").alias("first_end"),
         F.max("last_end").alias("last_end"),
-        F.count(aside).alias("aside"),
         F.collect_set("origin").alias("origins"),
-    ).first()
+    ]
 
 
 def _known(choose, *minutes: int | None) -> int | None:
@@ -301,7 +310,7 @@ class MessageJob(WindowJob):
         )
 
     def set_aside(self, rows: DataFrame, batch_id: int) -> None:
-        self._quarantine.write(rows.select("aside.*"), batch_id)
+        self._quarantine.write(rows.select("aside.*"), batch_id, skip_empty=True)
 
     def announce(self, output: DataFrame) -> None:
         if self.console:
