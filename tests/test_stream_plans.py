@@ -5,8 +5,9 @@ from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_same_rows
 from tests.inbox import Inbox
-from tests.rows import at, message, record
+from tests.rows import at, message, record, tick, write_tables
 from tickloom.streaming.analyses import TopProfit, TopRunningVolume
+from tickloom.streaming.reconciliation import Reconciliation
 
 
 @pytest.fixture
@@ -51,3 +52,22 @@ def test_unusable_messages_move_the_clock_and_only_they_add_to_the_quarantine(sp
     reasons = inbox.job.quarantined().select("reason")
     assert_same_rows(reasons, [("no_symbol",), ("no_symbol",), ("empty",)])
     assert [path.name for path in tmp_path.glob("job/quarantine/batch_id=*")] == ["batch_id=2"]
+
+
+def test_two_collectors_with_odd_and_repeated_rows_share_both_passes(spark, tmp_path, plans):
+    sent, stored = message(1, "AAA", close=2.0), tick(2, "AAA", close=2.0)
+    market = write_tables(
+        tmp_path,
+        tick_messages=[sent, sent, message(3, None), record(4, None), message(5, "", close=4.0)],
+        ticks=[stored, stored, tick(3, None), tick(4, "BBB", close=None), tick(11, "BBB")],
+    )
+    job = Reconciliation(spark, tmp_path / "job")
+    compared = job.replay(market).drop("window_start")
+    assert sum("InMemoryTableScan" in plan for plan in plans) == 2
+    expected = [
+        (at(10), "AAA", 2, 2, 2.0, 2.0, "agree"),
+        (at(10), "", 1, 0, 4.0, None, "feed_only"),
+        (at(20), "BBB", 0, 1, None, 1.0, "store_only"),
+    ]
+    assert_same_rows(compared, expected)
+    assert_same_rows(job.quarantined().select("reason"), [("no_symbol",), ("empty",)])
